@@ -17,19 +17,12 @@ from rankseat.allocation.phases import PHASES, PICK_COLUMNS, Phase, check_schedu
 from rankseat.allocation.small_courses import picks_in_task
 from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.integrity import require_unique_keys
-from rankseat.operators.occupancy import (
-    group_sizes,
-    is_available,
-    is_overfull,
-    placed_persons,
-    resize,
-    seed_placements,
-)
+from rankseat.operators.occupancy import group_sizes, placed_persons, resize, seed_placements
 from rankseat.operators.updates import apply_moves
 from rankseat.plans.per_course import solve_per_course
 from rankseat.plans.rows import union_all
 from rankseat.plans.scratch import LoopTable, materialize
-from rankseat.plans.skew import lookup, number_rows
+from rankseat.plans.skew import number_rows
 
 
 class Mode(StrEnum):
@@ -39,7 +32,7 @@ class Mode(StrEnum):
     """Whoever would if picks were made one at a time in ``MOVE_ORDER`` and ``CHAIN_ORDER``."""
 
     BULK = "bulk"
-    """Whoever wins a reproducible lot. Runs as joins and windows only, for courses of any size."""
+    """In a course too large for one task, whoever wins a reproducible lot."""
 
 
 @dataclass(frozen=True)
@@ -99,22 +92,13 @@ def find_picks(
 
     Before a chain phase, no direct move may be left at either of its ranks.
     """
-    contested = (
-        sizes.groupBy(*COURSE)
-        .agg((F.bool_or(is_overfull()) & F.bool_or(is_available())).alias("contested"))
-        .where("contested")
-    )
-    placed = placed.select(*PERSON, "group_id", "pref_2", "pref_3").dropna(subset="group_id")
-    placed = lookup(placed, contested, COURSE, "left_semi")
-    sizes = lookup(sizes.select(*GROUP, "members", "capacity"), contested, COURSE, "left_semi")
-    if Mode(mode) == Mode.BULK:
-        return materialize(_picks_across_tasks(placed, sizes, phases, bulk_picks))
+    phase_picks = {Mode.EXACT: exact_picks, Mode.BULK: bulk_picks}[Mode(mode)]
     return solve_per_course(
-        placed,
-        sizes,
+        placed.select(*PERSON, "group_id", "pref_2", "pref_3").dropna(subset="group_id"),
+        sizes.select(*GROUP, "members", "capacity"),
         PICK_COLUMNS,
         in_task=partial(picks_in_task, phases=phases),
-        across_tasks=partial(_picks_across_tasks, phases=phases, phase_picks=exact_picks),
+        across_tasks=partial(_picks_across_tasks, phases=phases, phase_picks=phase_picks),
     )
 
 

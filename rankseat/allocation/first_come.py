@@ -1,11 +1,12 @@
 """Serve requests for seats in turn, never beyond capacity and without moving anyone else."""
 
-import pyarrow as pa
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES, rank_of
-from rankseat.keys import GROUP, PERSON
+from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import excess, free_seats
 from rankseat.plans.iteration import until_stable
 from rankseat.plans.per_course import solve_per_course
@@ -20,25 +21,24 @@ def serve_in_turn(requests: DataFrame, sizes: DataFrame) -> DataFrame:
     ``held`` before their first request, and then takes their best preference that has room.
     """
     return solve_per_course(
-        requests,
-        sizes,
+        requests.select(*COURSE, "turn", "person_id", "held", *PREFERENCES),
+        sizes.select(*GROUP, "members", "capacity"),
         "person_id bigint, group_id bigint",
         in_task=_serve_in_task,
         across_tasks=_serve_across_tasks,
     )
 
 
-def _serve_in_task(requests: pa.Table, sizes: pa.Table) -> dict[str, list]:
-    room = {group["group_id"]: group["capacity"] - group["members"] for group in sizes.to_pylist()}
-    queue = requests.sort_by("turn").select(["person_id", "held", *PREFERENCES]).to_pydict()
+def _serve_in_task(requests: list[tuple], sizes: list[tuple]) -> Iterable[tuple]:
+    room = {group: capacity - members for group, members, capacity in sizes}
     seats = {}
-    for person, held, *wishes in zip(*queue.values()):
+    for _, person, held, *wishes in requests:
         if (freed := seats.get(person, held)) in room:
             room[freed] += 1
         seats[person] = next((group for group in wishes if room.get(group, 0) > 0), None)
         if seats[person] is not None:
             room[seats[person]] -= 1
-    return {"person_id": list(seats), "group_id": list(seats.values())}
+    return seats.items()
 
 
 def _serve_across_tasks(requests: DataFrame, sizes: DataFrame) -> DataFrame:

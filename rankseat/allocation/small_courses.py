@@ -5,39 +5,46 @@ from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
-import pyarrow as pa
-
 from rankseat.allocation.phases import Phase
+from rankseat.functions.preferences import FALLBACK_RANKS
 
+# mover_id, src, via, displaced_id, dst
 Pick = tuple[int, int, int | None, int | None, int]
 
 
-def picks_in_task(placed: pa.Table, sizes: pa.Table, phases: Sequence[Phase]) -> dict[str, list]:
-    """Run ``phases`` on one course and return its log of picks by column."""
+def picks_in_task(placed: list[tuple], sizes: list[tuple], phases: Sequence[Phase]) -> list[tuple]:
+    """Run ``phases`` on one course and return its log of picks.
+
+    ``placed`` holds ``(person_id, group_id, pref_2, pref_3)`` by person id, and ``sizes`` holds
+    ``(group_id, members, capacity)``.
+    """
     course = _Course(placed, sizes)
-    log = [
+    picks = (
         (phase.number, *pick)
         for phase in phases
+        if course.overfull() and course.available()
         for pick in (course.moves(phase) if phase.is_direct else course.chains(phase))
-    ]
-    columns = ("phase", "mover_id", "src", "via", "displaced_id", "dst")
-    by_column = {name: [pick[index] for pick in log] for index, name in enumerate(columns)}
-    return {"step": list(range(1, len(log) + 1)), **by_column}
+    )
+    return [(step, *pick) for step, pick in enumerate(picks, start=1)]
 
 
 class _Course:
-    def __init__(self, placed: pa.Table, sizes: pa.Table):
-        people, groups = placed.sort_by("person_id"), sizes["group_id"].to_pylist()
-        ids = people["person_id"].to_pylist()
-        self.group = dict(zip(ids, people["group_id"].to_pylist()))
-        self.wanted = {2: people["pref_2"].to_pylist(), 3: people["pref_3"].to_pylist()}
-        self.size = dict(zip(groups, sizes["members"].to_pylist()))
-        self.capacity = dict(zip(groups, sizes["capacity"].to_pylist()))
+    def __init__(self, placed: list[tuple], sizes: list[tuple]):
+        self.group = {person: group for person, group, _, _ in placed}
+        self.wanted = {rank: [person[rank] for person in placed] for rank in FALLBACK_RANKS}
+        self.size = {group: members for group, members, _ in sizes}
+        self.capacity = {group: capacity for group, _, capacity in sizes}
+
+    def overfull(self) -> set[int]:
+        return {group for group in self.size if self._room(group) < 0}
+
+    def available(self) -> set[int]:
+        return {group for group, size in self.size.items() if size and self._room(group) > 0}
 
     def moves(self, phase: Phase) -> Iterator[Pick]:
         """A source that loses a member stays the least overfull, so each is served in one go."""
         routes = defaultdict(lambda: defaultdict(list))
-        overfull, available = self._overfull(), self._available()
+        overfull, available = self.overfull(), self.available()
         for person, src, dst in self._wishes(phase.mover_rank):
             if src in overfull and dst in available:
                 routes[src][dst].append(person)
@@ -50,7 +57,7 @@ class _Course:
     def chains(self, phase: Phase) -> Iterator[Pick]:
         """The emptiest destination calls its next leaver, whose group calls its next entrant."""
         entrants, leavers = defaultdict(deque), defaultdict(deque)
-        overfull, available = self._overfull(), self._available()
+        overfull, available = self.overfull(), self.available()
         for person, src, via in self._wishes(phase.mover_rank):
             if src in overfull and via is not None and via not in overfull:
                 entrants[via].append(person)
@@ -84,12 +91,6 @@ class _Course:
     def _room(self, group: int) -> int:
         return self.capacity[group] - self.size[group]
 
-    def _overfull(self) -> set[int]:
-        return {group for group in self.size if self._room(group) < 0}
-
-    def _available(self) -> set[int]:
-        return {group for group, size in self.size.items() if size and self._room(group) > 0}
-
     def _move(self, person: int, dst: int) -> None:
         for group, change in ((self.group[person], -1), (dst, 1)):
             if group in self.size:

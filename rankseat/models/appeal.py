@@ -1,32 +1,40 @@
 """Each group's appeal, by a Plackett-Luce model of the rankings.
 
-A ranking is a series of draws, each of one group among those not ranked yet, with odds in
-proportion to their appeal. A Gamma(2, 1) prior makes the best fit unique and its mean 1.
+A ranking is a series of draws, each of one group from the *pool* of those not ranked yet, with odds
+in proportion to their appeal. A Gamma(2, 1) prior makes the best fit unique and its mean 1.
 
 The fit multiplies every appeal by a power of its wins over its losses, both weighted by how
 surprising they are (Newman, "Efficient Computation of Rankings from Pairwise Comparisons", 2023).
 The power is a Barzilai-Borwein step length, chosen per course. Typical courses settle in about five
-passes and then drop out of the loop.
+passes.
 """
 
-import warnings
+from collections.abc import Iterable
 from itertools import accumulate
 from operator import sub
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.keys import COURSE, GROUP
 from rankseat.operators.demand import CHOICES, preference_lists, usable_choices
+from rankseat.plans.per_course import solve_per_course
 from rankseat.plans.rows import union_all
 from rankseat.plans.scratch import LoopTable, materialize
 from rankseat.plans.skew import lookup
 
-TOLERANCE = 2e-3
-MAX_PASSES = 200
+# A course has settled when wins and losses differ by less than this share of every appeal, which
+# is then about as far from its best value. Appeals count as at least SMALL_APPEAL in this test.
+TOLERANCE = 1e-3
+SMALL_APPEAL = 0.1
+MAX_PASSES = 1_000
 
-# What is left of a course after its favourites is found by subtraction. Where nearly everyone
-# agrees on them, floating point would lose it altogether, so these sums use exact decimals.
+FIRST_STEP_LENGTH = 0.8
+MIN_STEP_LENGTH = 0.5
+
+# A pool is found by subtraction. Where nearly everyone agrees on the favourites, floating point
+# would lose what is left after them, so sums across tasks use exact decimals.
 _WEIGHT = "decimal(35, 26)"
 _ODDS = "decimal(36, 9)"
 
@@ -35,10 +43,63 @@ def fit_group_appeal(persons: DataFrame, groups: DataFrame) -> DataFrame:
     """Every group with its ``mentions`` in rankings and its fitted ``appeal``."""
     lists = preference_lists(persons, groups).withColumn("ranking", usable_choices())
     packed = (F.get("ranking", index).alias(choice) for index, choice in enumerate(CHOICES))
-    rankings = materialize(lists.select(*COURSE, *packed, "persons"))
+    return solve_per_course(
+        materialize(lists.select(*COURSE, *packed, "persons")),
+        groups.select(*GROUP),
+        "group_id bigint, mentions bigint, appeal double",
+        in_task=_fit_in_task,
+        across_tasks=_fit_across_tasks,
+    )
+
 
+def _fit_in_task(rankings: list[tuple], groups: list[tuple]) -> Iterable[tuple]:
+    count = len(groups)
+    if not rankings or not groups:
+        return [(group, 0, 1.0) for (group,) in groups]
+    number = {group: n for n, (group,) in enumerate(groups)}
+    drawn = np.array([[number.get(group, count) for group in ranking[:-1]] for ranking in rankings])
+    persons = np.array([ranking[-1:] for ranking in rankings]) * (drawn < count)
+    # The last group left wins for certain, which says nothing.
+    draws = persons * (np.arange(len(CHOICES)) < count - 1)
+
+    appeal, step, direction = np.ones(count), np.zeros(count), np.zeros(count)
+    for _ in range(MAX_PASSES):
+        wins, losses = _wins_and_losses(appeal, drawn, draws)
+        if (abs(wins - losses) <= TOLERANCE * np.maximum(appeal, SMALL_APPEAL)).all():
+            break
+        turn, direction = direction - np.log(wins / losses), np.log(wins / losses)
+        bend = (wins + losses) * turn
+        length = max(bend @ step / (bend @ turn), MIN_STEP_LENGTH) if step.any() else FIRST_STEP_LENGTH
+        step = direction * min(length, max(1, 1 / abs(direction).max()))
+        appeal *= np.exp(step)
+        appeal /= appeal.mean()
+    mentions = np.bincount(drawn.ravel(), persons.ravel(), count).astype(np.int64)
+    return zip(number, mentions.tolist(), appeal.tolist())
+
+
+def _wins_and_losses(
+    appeal: np.ndarray, drawn: np.ndarray, draws: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The favourites are added up and only the other groups subtracted, which keeps precision."""
+
+    def per_group(values: np.ndarray) -> np.ndarray:
+        return np.bincount(drawn.ravel(), values.ravel(), len(appeal) + 1)[:-1]
+
+    favourites = np.argsort(appeal)[-len(CHOICES) :]
+    others = np.append(appeal, 0)
+    others[favourites] = 0
+    favourite_left = np.cumsum(drawn[:, :, None] == favourites, axis=1) == 0
+    after = favourite_left @ appeal[favourites] + (others.sum() - others[drawn].cumsum(axis=1))
+    before = after + np.append(appeal, 1)[drawn]
+    odds = draws / before
+    lost = odds.sum() - per_group(odds[:, ::-1].cumsum(axis=1)[:, ::-1])
+    lost[favourites] = odds.ravel() @ favourite_left.reshape(odds.size, -1)
+    return 1 + per_group(odds * after), appeal * (1 + lost)
+
+
+def _fit_across_tasks(rankings: DataFrame, groups: DataFrame) -> DataFrame:
     no_history = dict.fromkeys(["last_step", "last_direction"], F.lit(None).cast("double"))
-    active = groups.select(*GROUP, F.lit(1).cast(_WEIGHT).alias("weight")).withColumns(no_history)
+    active = groups.withColumn("weight", F.lit(1).cast(_WEIGHT)).withColumns(no_history)
     tallies, fitted = LoopTable(groups.sparkSession), []
     for _ in range(MAX_PASSES):
         state = materialize(_improve(tallies.save(_tally(rankings, active))))
@@ -46,10 +107,7 @@ def fit_group_appeal(persons: DataFrame, groups: DataFrame) -> DataFrame:
         active = state.where(~F.col("settled"))
         if active.isEmpty():
             break
-    else:
-        warnings.warn(f"Some appeals had not settled after {MAX_PASSES} passes.", stacklevel=2)
-        fitted.append(active)
-    return union_all(fitted).select(*GROUP, "mentions", "appeal")
+    return union_all([*fitted, active])
 
 
 def _tally(rankings: DataFrame, state: DataFrame) -> DataFrame:
@@ -67,7 +125,6 @@ def _tally(rankings: DataFrame, state: DataFrame) -> DataFrame:
     left = accumulate((F.col(f"weight_of_{c}") for c in CHOICES), sub, initial=F.col("total"))
     weighted = weighted.withColumn("pool", F.array(*(weight.cast("double") for weight in left)))
     pool, persons = F.col("pool"), F.col("persons")
-    # The last group left wins for certain, which says nothing; such a draw has no odds.
     odds = [
         F.when(pool[n + 1] > 0, persons * pool[0] / pool[n]).otherwise(0).cast(_ODDS)
         for n in range(len(CHOICES))
@@ -113,9 +170,10 @@ def _improve(tallies: DataFrame) -> DataFrame:
         F.sum((wins + losses) * turn * F.col("last_step")), F.sum((wins + losses) * turn * turn)
     )
     longest_safe = F.greatest(F.lit(1), F.try_divide(F.lit(1), F.max(F.abs(direction))))
+    length = F.greatest(F.coalesce(length, F.lit(FIRST_STEP_LENGTH)), F.lit(MIN_STEP_LENGTH))
+    balanced = F.abs(wins - losses) <= TOLERANCE * F.greatest(appeal, F.lit(SMALL_APPEAL))
     verdicts = judged.groupBy(*COURSE).agg(
-        F.least(F.greatest(F.coalesce(length, F.lit(0.8)), F.lit(0.5)), longest_safe).alias("length"),
-        F.bool_and(F.abs(wins - losses) <= TOLERANCE * F.greatest(appeal, F.lit(0.1))).alias("settled"),
+        F.least(length, longest_safe).alias("length"), F.bool_and(balanced).alias("settled")
     )
     step = F.col("length") * direction
     return lookup(judged, verdicts, COURSE).select(

@@ -18,6 +18,8 @@ from rankseat.plans.per_course import solve_per_course
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import lookup, number_rows
 
+_LIST_COLUMNS = [*COURSE, "persons", *CHOICES, *PREFERENCES]
+
 
 def optimal_allocation(persons: DataFrame, groups: DataFrame) -> DataFrame:
     """Seat as many as ``capacity`` allows within their preferences, at the least sum of ranks.
@@ -59,7 +61,7 @@ def minimum_capacity(persons: DataFrame, groups: DataFrame) -> DataFrame:
     lists = materialize(preference_lists(persons, groups))
     is_placeable = F.coalesce(*CHOICES).isNotNull()
     minima = solve_per_course(
-        lists.where(is_placeable),
+        lists.where(is_placeable).select(*_LIST_COLUMNS),
         groups.select(*GROUP),
         "min_capacity bigint",
         in_task=minimum_capacity_in_task,
@@ -72,8 +74,9 @@ def minimum_capacity(persons: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _best_seats(persons: DataFrame, groups: DataFrame) -> DataFrame:
     """Solve by preference list, then deal each list's seats to its persons, lowest id first."""
+    lists = preference_lists(persons, groups).dropna(how="all", subset=CHOICES)
     quotas = solve_per_course(
-        materialize(preference_lists(persons, groups).dropna(how="all", subset=CHOICES)),
+        materialize(lists.select(*_LIST_COLUMNS)),
         groups.select(*GROUP, "capacity"),
         ", ".join(f"{column} bigint" for column in (*PREFERENCES, *SEATS)),
         in_task=seats_in_task,

@@ -1,42 +1,45 @@
-"""Optimal seating of one course that is small enough for a single task."""
+"""Optimal seating of one course that is small enough for a single task.
 
+A list is the tuple ``(persons, *choices, *preferences)``, where an unusable choice is ``None``.
+"""
+
+from collections.abc import Sequence
 from itertools import permutations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from rankseat.functions.preferences import PREFERENCES
-from rankseat.operators.demand import CHOICES
-from rankseat.optimal.costs import BLOCKED_DISTANCE, MOVE_COST, RANK_COST, SEATS, UNSEATED_COST
+from rankseat.functions.preferences import RANKS
+from rankseat.optimal.costs import BLOCKED_DISTANCE, MOVE_COST, RANK_COST, UNSEATED_COST
 
 # A list has a slot for each choice and a last one for going unseated, which nobody leaves.
-_SLOTS = len(CHOICES) + 1
-_FROM_SLOT, _TO_SLOT = np.array([m for m in permutations(range(_SLOTS), 2) if m[0] < _SLOTS - 1]).T
+_SLOTS = len(RANKS) + 1
+_FROM_SLOT, _TO_SLOT = np.array([m for m in permutations(range(_SLOTS), 2) if m[0] < len(RANKS)]).T
 
 
-def seats_in_task(lists: pa.Table, groups: pa.Table) -> dict:
-    """How many persons of each list sit at each rank in the best seating."""
-    lists = lists.sort_by([(column, "ascending") for column in PREFERENCES])
-    seating = _Seating(lists, groups, RANK_COST)
-    seating.fit(groups["capacity"].to_numpy())
-    seats = dict(zip(SEATS, seating.held.reshape(-1, _SLOTS).T))
-    return {column: lists[column] for column in PREFERENCES} | seats
+def seats_in_task(lists: list[tuple], groups: list[tuple]) -> list[tuple]:
+    """Each list's preferences, and how many of its persons sit at each rank."""
+    if not lists:
+        return []
+    group_ids, capacities = zip(*groups)
+    seating = _Seating(lists, group_ids, RANK_COST)
+    seating.fit(np.array(capacities))
+    seats = seating.held.reshape(-1, _SLOTS)[:, :-1].tolist()
+    return [(*entry[_SLOTS:], *seated) for entry, seated in zip(lists, seats)]
 
 
-def minimum_capacity_in_task(lists: pa.Table, groups: pa.Table) -> dict:
+def minimum_capacity_in_task(lists: list[tuple], groups: list[tuple]) -> list[tuple]:
     """Raise the capacity by what the blocked groups must at least absorb, until all are seated."""
-    if not lists.num_rows:
-        return {"min_capacity": []}
-    seating = _Seating(lists, groups, rank_cost=0)
-    capacity, unseated, blocked = 0, seating.held.sum(), groups.num_rows
+    if not lists:
+        return []
+    seating = _Seating(lists, [group for (group,) in groups], rank_cost=0)
+    capacity, unseated, blocked = 0, seating.held.sum(), len(groups)
     while unseated:
         capacity += -(-unseated // blocked)
-        capacities = np.full(groups.num_rows, capacity)
+        capacities = np.full(len(groups), capacity)
         seating.fit(capacities)
         unseated = seating.held[_SLOTS - 1 :: _SLOTS].sum()
         blocked = np.count_nonzero(seating.distances(capacities) > BLOCKED_DISTANCE)
-    return {"min_capacity": [capacity]}
+    return [(int(capacity),)]
 
 
 class _Seating:
@@ -45,15 +48,16 @@ class _Seating:
     Groups are numbered from 0, and one more number stands for going unseated.
     """
 
-    def __init__(self, lists: pa.Table, groups: pa.Table, rank_cost: int):
-        self.nowhere = groups.num_rows
-        chosen = [pc.index_in(lists[c], groups["group_id"]).fill_null(self.nowhere) for c in CHOICES]
-        group = np.column_stack([*chosen, np.full(lists.num_rows, self.nowhere)])
+    def __init__(self, lists: list[tuple], group_ids: Sequence[int], rank_cost: int):
+        self.nowhere = len(group_ids)
+        number = {group: n for n, group in enumerate(group_ids)} | {None: self.nowhere}
+        group = np.array([[number[c] for c in (*entry[1:_SLOTS], None)] for entry in lists])
         usable = group < self.nowhere
         usable[:, -1] = True
         self.group = group.ravel()
+        best_slot = np.arange(len(lists)) * _SLOTS + usable.argmax(axis=1)
         self.start = np.zeros(group.size, np.int64)
-        self.start[np.arange(len(group)) * _SLOTS + usable.argmax(axis=1)] = lists["persons"]
+        self.start[best_slot] = [entry[0] for entry in lists]
         self.held = self.start
 
         row, move = np.nonzero(usable[:, _FROM_SLOT] & usable[:, _TO_SLOT])

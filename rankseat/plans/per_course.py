@@ -1,15 +1,18 @@
-"""Route each course, by its measured size, to the cheaper of two ways to the same answer.
+"""Route each course, by its measured size, to the cheaper of two ways to solve it.
 
 Step-by-step problems need many shuffles when they are spread over tasks. Most courses are tiny,
 and for them one shuffle and a short loop inside the task is far cheaper. No course above
 ``task_rows`` ever reaches a single task.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,40 +25,70 @@ from rankseat.plans.skew import hot_keys, lookup
 # The in-task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(rankseat)
 
-InTask = Callable[[pa.Table, pa.Table], Mapping[str, Sequence]]
+InTask = Callable[[list[tuple], list[tuple]], Iterable[tuple]]
 AcrossTasks = Callable[[DataFrame, DataFrame], DataFrame]
 
+_OUTPUT_BATCH_ROWS = 10_000
+
 
 def solve_per_course(
     rows: DataFrame, groups: DataFrame, columns: str, *, in_task: InTask, across_tasks: AcrossTasks
 ) -> DataFrame:
     """Solve every course and return ``course_id`` plus ``columns``, materialized.
 
-    ``in_task`` gets one small course's ``rows`` and ``groups`` as Arrow tables and returns the
-    result by column. ``across_tasks`` gets both frames for all large courses at once.
+    ``in_task`` gets one small course's ``rows`` and ``groups``, each as a sorted list of tuples
+    without the course id, and returns such tuples. ``across_tasks`` gets both frames for all large
+    courses at once.
     """
-    result = StructType.fromDDL(columns)
+    schema = StructType([rows.schema["course_id"], *StructType.fromDDL(columns)]).toNullable()
     large = hot_keys(union_all([rows.select(*COURSE), groups.select(*COURSE)]), COURSE)
     if large.isEmpty():
-        return materialize(_solve_in_tasks(rows, groups, result, in_task))
+        return materialize(_solve_in_tasks(rows, groups, schema, in_task))
 
     large = materialize(large)
     small_inputs = (lookup(frame, large, COURSE, "left_anti") for frame in (rows, groups))
     large_inputs = (lookup(frame, large, COURSE, "left_semi") for frame in (rows, groups))
-    solved_small = _solve_in_tasks(*small_inputs, result, in_task)
+    solved_small = _solve_in_tasks(*small_inputs, schema, in_task)
     solved_large = across_tasks(*map(materialize, large_inputs))
-    return materialize(solved_small.unionByName(solved_large.select(*solved_small.columns)))
+    return materialize(solved_small.unionByName(solved_large.select(*schema.names)))
 
 
 def _solve_in_tasks(
-    rows: DataFrame, groups: DataFrame, result: StructType, in_task: InTask
+    rows: DataFrame, groups: DataFrame, schema: StructType, in_task: InTask
 ) -> DataFrame:
-    schema = StructType([rows.schema["course_id"], *result]).toNullable()
+    """Stream sorted partitions through ``in_task``, holding one course at a time.
+
+    A cogroup would do the same with a call from the JVM per course, which takes several times as
+    long as solving a typical one.
+    """
     arrow_schema = to_arrow_schema(schema)
 
-    def solve(key: tuple, course_rows: pa.Table, course_groups: pa.Table) -> pa.Table:
-        solved = in_task(course_rows, course_groups)
-        course = pa.repeat(key[0], len(solved[result.names[0]]))
-        return pa.table({"course_id": course, **solved}, schema=arrow_schema)
+    def solved_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for course, records in groupby(chain.from_iterable(map(_records, batches)), itemgetter(0)):
+            course_rows, course_groups = [], []
+            for _, is_row, row, group in records:
+                if is_row:
+                    course_rows.append(row)
+                else:
+                    course_groups.append(group)
+            yield from ((course, *row) for row in in_task(course_rows, course_groups))
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = solved_rows(batches)
+        while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
+            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
+
+    both = union_all(
+        frame.select(*COURSE, F.struct(*frame.drop(*COURSE).columns).alias(name))
+        for name, frame in (("row", rows), ("group", groups))
+    )
+    return both.repartition(*COURSE).sortWithinPartitions(*both.columns).mapInArrow(solve, schema)
+
+
+def _records(batch: pa.RecordBatch) -> Iterator[tuple]:
+    def values(column: pa.Array) -> list:
+        return column.to_pandas(integer_object_nulls=True).tolist()
 
-    return rows.groupBy(*COURSE).cogroup(groups.groupBy(*COURSE)).applyInArrow(solve, schema)
+    course, row, group = batch.columns
+    rows, groups = (zip(*map(values, struct.flatten())) for struct in (row, group))
+    return zip(values(course), values(row.is_valid()), rows, groups)

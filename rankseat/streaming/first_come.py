@@ -44,7 +44,7 @@ def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> No
     named = events.select(*COURSE, F.explode(F.array("held", *PREFERENCES)).alias("group_id"))
     involved = groups.select(*GROUP, "capacity").join(named.distinct(), GROUP, "left_semi")
     sizes = materialize(involved.join(transaction.read("sizes"), GROUP, "left").fillna(0, "members"))
-    requests = events.select(*PERSON, F.struct(*ARRIVAL).alias("turn"), "held", *PREFERENCES)
+    requests = events.withColumn("turn", F.struct(*ARRIVAL))
     newest = last_per_key(events.drop("previous"), PERSON, EVENT_RECENCY)
     outcomes = materialize(newest.join(serve_in_turn(requests, sizes), PERSON))
 

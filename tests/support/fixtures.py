@@ -1,0 +1,42 @@
+"""Fixtures: one Spark session, and the data sets that jobs are run on."""
+
+import os
+
+import pytest
+
+from rankseat.session import build_session
+from tests.support.data import DataSet, awkward_tables, write_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        }
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample():
+    return DataSet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
+@pytest.fixture(scope="session")
+def large_sample():
+    return DataSet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
