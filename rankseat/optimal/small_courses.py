@@ -65,7 +65,7 @@ class _Seating:
         row, move = row[by_source], move[by_source]
         self.tail, self.head = row * _SLOTS + _FROM_SLOT[move], row * _SLOTS + _TO_SLOT[move]
         self.src, self.dst = self.group[self.tail], self.group[self.head]
-        slot_cost = np.append(np.arange(len(CHOICES)) * rank_cost, UNSEATED_COST)
+        slot_cost = np.append(np.arange(len(RANKS)) * rank_cost, UNSEATED_COST)
         self.cost = (slot_cost[_TO_SLOT] - slot_cost[_FROM_SLOT] + MOVE_COST)[move]
 
     def fit(self, capacities: np.ndarray) -> None:

@@ -33,8 +33,10 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, layout: La
     """
     text = F.col("value")
     if layout == Layout.FOLDERS:
-        files = reader.schema("value string, course_id bigint").text(path)
-        course, line = F.col("course_id"), text
+        # Partition discovery would fail on an empty folder and skip stray files in silence.
+        files = reader.option("recursiveFileLookup", True).text(path)
+        from_id = F.substring_index("_metadata.file_path", "/course_id=", -1)
+        course, line = F.substring_index(from_id, "/", 1).try_cast("bigint"), text
     elif layout == Layout.BUNDLES:
         files = reader.text(path).where(text != "")
         parts = F.split(text, "\t", 2)

@@ -90,6 +90,12 @@ def overflow(seats: dict, groups: set, capacity: int) -> dict[int, int]:
     return {group: size[group] - capacity for group in groups if size[group] > capacity}
 
 
+def met(seats: dict, lists: dict) -> list[int]:
+    """How many persons are in their first, second and third choice."""
+    seated = [(seats[person][0], wishes) for person, wishes in lists.items()]
+    return [sum(g is not None and g == wishes[n] for g, wishes in seated) for n in range(3)]
+
+
 def best_totals(lists: dict, groups: set, capacity: int) -> tuple[int, int]:
     """The most persons seated and their least rank sum, by cheapest augmenting paths."""
     ranks = {p: {g: w.index(g) + 1 for g in w if g in groups} for p, w in lists.items()}
@@ -187,6 +193,5 @@ def report(names: dict, outcome: Outcome, lists: dict, capacity: int, show_rank:
     if beyond := overflow(seats, set(names), capacity):
         lines.append("== Overfull groups ==")
         lines += map(str, sorted(beyond, key=lambda group: (-beyond[group], group)))
-    met = (sum(w[n] is not None and w[n] == seats[p][0] for p, w in lists.items()) for n in range(3))
     lines.append(f"group member maximum: {capacity}")
-    return [*lines, "preferences sastisfied: " + "/".join(map(str, met))]
+    return [*lines, "preferences sastisfied: " + "/".join(map(str, met(seats, lists)))]
