@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.allocation.engine import Allocation, allocate
-from rankseat.functions.preferences import met_counts
-from rankseat.keys import COURSE, GROUP, PERSON
+from rankseat.functions.preferences import each_fallback, met_counts
+from rankseat.keys import COURSE, GROUP, PERSON, SRC
+from rankseat.operators.candidates import sources
 from rankseat.operators.courses import as_courses
 from rankseat.operators.integrity import require_unique_keys
 from rankseat.operators.occupancy import excess, overfull_groups
+from rankseat.plans.scratch import materialize
+from rankseat.plans.skew import lookup
 
 EXTRA_SEATS = (0, 1, 2, 5)
 
@@ -23,6 +26,29 @@ def unresolved_groups(allocation: Allocation) -> DataFrame:
     )
 
 
+def groups_worth_opening(allocation: Allocation) -> DataFrame:
+    """The empty groups that members of groups left overfull are ``willing`` to go to.
+
+    The phases never fill an empty group. ``relief`` is the overflow that direct moves would remove
+    if this one ran after all, each group judged alone.
+    """
+    sizes = materialize(allocation.sizes())
+    placed = allocation.placements().withColumnRenamed("group_id", "src")
+    demand = (
+        lookup(placed, sources(sizes), SRC, "inner")
+        .withColumn("group_id", each_fallback())
+        .groupBy(*GROUP, "src", "excess")
+        .count()
+        .groupBy(*GROUP)
+        .agg(F.sum("count").alias("willing"), F.sum(F.least("count", "excess")).alias("leaving"))
+    )
+    return (
+        sizes.where(F.col("members") == 0)
+        .join(demand, GROUP)
+        .select(*GROUP, "willing", F.least("leaving", "capacity").alias("relief"))
+    )
+
+
 def placement_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Everyone who is ``'added'``, ``'dropped'`` or ``'moved'`` between two sets of placements."""
     before = old.select(*PERSON, F.struct("group_id").alias("old"))

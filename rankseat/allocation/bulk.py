@@ -17,7 +17,7 @@ from rankseat.keys import COURSE, DST, SRC, VIA
 from rankseat.operators.candidates import chain_halves, move_candidates
 from rankseat.plans.rows import union_all
 from rankseat.plans.scratch import LoopTable, materialize
-from rankseat.plans.skew import has_hot_key, lookup, number_rows
+from rankseat.plans.skew import Order, has_hot_key, lookup, number_rows
 
 
 def bulk_picks(placed: DataFrame, sizes: DataFrame, phase: Phase) -> DataFrame:
@@ -34,8 +34,8 @@ def _moves(placed: DataFrame, sizes: DataFrame, phase: Phase) -> Iterator[DataFr
     for draw in count():
         picks = _grant(candidates, draw, split)
         yield picks
-        waiting = _without(candidates, picks, "mover_id")
-        candidates = table.save(_spend(_spend(waiting, picks, SRC, "excess"), picks, DST, "free_seats"))
+        waiting = _spend(_without(candidates, picks, "mover_id"), picks, SRC, "excess")
+        candidates = table.save(_spend(waiting, picks, DST, "free_seats"))
         if candidates.isEmpty():
             return
 
@@ -65,7 +65,7 @@ def _grant(candidates: DataFrame, draw: int, split: bool) -> DataFrame:
     return materialize(candidates)
 
 
-def _lot(person: str, draw: int) -> list:
+def _lot(person: str, draw: int) -> Order:
     return [F.xxhash64(*COURSE, person, F.lit(draw)), person]
 
 

@@ -32,10 +32,10 @@ def _moves(placed: DataFrame, sizes: DataFrame, phase: Phase) -> DataFrame:
     """Sources are served one after another, so the guess is a count per pair of groups."""
     candidates = materialize(move_candidates(placed, sizes, [phase.mover_rank]))
     split = has_hot_key(candidates, SRC, DST)
-    first_level, level = F.col("first_level"), F.col("level")
+    taken, first_level, level = F.col("taken"), F.col("first_level"), F.col("level")
 
     def refine(routes: DataFrame) -> DataFrame:
-        behind = sum_before(routes, DST, ["src_members", "src"], F.col("taken"), "gone", split=split)
+        behind = sum_before(routes, DST, ["src_members", "src"], taken, "gone", split=split)
         behind = behind.withColumn("first_level", F.col("dst_members") + F.col("gone"))
         capacity = F.col("dst_members") + F.col("free_seats")
         seats = explode_range(
@@ -44,20 +44,20 @@ def _moves(placed: DataFrame, sizes: DataFrame, phase: Phase) -> DataFrame:
         wanted = level.isNotNull() & (F.col("choice") <= F.col("excess"))
         return (
             number_rows(seats, SRC, [level.asc_nulls_last(), "dst"], "choice", split=split)
-            .groupBy(*_ROUTE_FACTS, "willing", first_level, F.col("taken").alias("guessed"))
+            .groupBy(*_ROUTE_FACTS, "willing", first_level, taken.alias("guessed"))
             .agg(F.count_if(wanted).alias("taken"))
-            .withColumn("changed", F.col("taken") != F.col("guessed"))
+            .withColumn("changed", taken != F.col("guessed"))
         )
 
     routes = candidates.groupBy(*_ROUTE_FACTS).agg(F.count("*").alias("willing"))
     routes = until_stable(routes.withColumn("taken", F.lit(0)), refine)
 
-    used = routes.where(F.col("taken") > 0).select(*_ROUTE, "taken", first_level)
+    used = routes.where(taken > 0).select(*_ROUTE, taken, first_level)
     queues = lookup(candidates, used, _ROUTE, "inner")
     turn = F.array("src_members", "src", first_level + F.col("place"), "dst")
     return (
         number_rows(queues, _ROUTE, ["person_id"], "place", split=split)
-        .where(F.col("place") <= F.col("taken"))
+        .where(F.col("place") <= taken)
         .select(*_ROUTE, F.col("person_id").alias("mover_id"), turn.alias("turn"))
     )
 
@@ -86,7 +86,8 @@ def _chains(placed: DataFrame, sizes: DataFrame, phase: Phase) -> DataFrame:
         queued = sum_before(movers, VIA, ["mover_id"], goes, "vacancy", split=split)
         vacancies = leavers.where(has_seat).select(*VIA, "vacancy", "level", "dst", "displaced_id")
         called = lookup(queued, vacancies, [*VIA, "vacancy"])
-        counted = sum_before(called, SRC, [*calling_order, "mover_id"], is_called, "gone", split=split)
+        order = [*calling_order, "mover_id"]
+        counted = sum_before(called, SRC, order, is_called, "gone", split=split)
         return _revise(counted, F.col("gone") < F.col("excess"))
 
     def revise_leavers(leavers: DataFrame, movers: DataFrame) -> DataFrame:

@@ -55,10 +55,13 @@ def _serve_across_tasks(requests: DataFrame, sizes: DataFrame) -> DataFrame:
         """Per request, the seat it frees at rank 0 and the listed groups it wishes for."""
         chained = max_before(guess, PERSON, ["turn"], F.struct("turn", "seat"), "last", split=split)
         freed = F.when(F.col("last").isNull(), F.col("held")).otherwise(F.col("last.seat"))
-        entries = chained.select("*", F.posexplode(F.array(freed, *PREFERENCES)).alias("rank", "group_id"))
-        entries = entries.where((rank == 0) | (rank == rank_of(F.col("group_id"))))
+        each_group = F.posexplode(F.array(freed, *PREFERENCES)).alias("rank", "group_id")
         asks = (rank > 0) & F.coalesce(rank <= rank_of(F.col("seat")), F.lit(True))
-        entries = entries.select(*GROUP, "person_id", *order, asks.alias("asks"))
+        entries = (
+            chained.select("*", each_group)
+            .where((rank == 0) | (rank == rank_of(F.col("group_id"))))
+            .select(*GROUP, "person_id", *order, asks.alias("asks"))
+        )
         return lookup(entries, vacancies, GROUP, "inner")
 
     def refine(guess: DataFrame) -> DataFrame:

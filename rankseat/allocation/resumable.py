@@ -14,6 +14,7 @@ from rankseat.operators.integrity import require_unique_keys
 from rankseat.operators.occupancy import excess, group_sizes, is_overfull, resize, seed_placements
 from rankseat.operators.updates import PLACEMENT_COLUMNS, apply_moves
 from rankseat.plans.scratch import scratch_scope
+from rankseat.plans.skew import lookup
 from rankseat.sources.store import Store
 
 LAST_PHASE = PHASES[-1].number
@@ -42,8 +43,9 @@ def continue_allocation(store: Store, until_phase: int = LAST_PHASE) -> DataFram
     for phase in PHASES[store.snapshot().version : until_phase]:
         with scratch_scope(store.spark), store.transaction(version=phase.number) as saved:
             state, sizes = saved.read("state"), saved.read("sizes")
-            courses = saved.read("progress").where(F.col("phase") == 0).select(*COURSE)
-            picks = find_picks(state, sizes, [phase])
+            courses = saved.read("progress").where(F.col("phase") == phase.number - 1)
+            unresolved = courses.where(F.col("excess") > 0)
+            picks = find_picks(lookup(state, unresolved, COURSE, "left_semi"), sizes, [phase])
             state = saved.write("state", apply_moves(state, last_moves(picks).drop("role")))
             sizes = saved.write("sizes", resize(sizes, picks))
             saved.append("progress", _progress(phase.number, courses, sizes, picks))
@@ -58,7 +60,7 @@ def _progress(phase: int, courses: DataFrame, sizes: DataFrame, picks: DataFrame
         F.count_if(is_overfull()).alias("overfull_groups"), F.sum(excess()).alias("excess")
     )
     return (
-        courses.withColumn("phase", F.lit(phase))
+        courses.select(*COURSE, F.lit(phase).alias("phase"))
         .join(made, COURSE, "left")
         .join(left, COURSE, "left")
         .fillna(0)

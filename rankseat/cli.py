@@ -106,7 +106,8 @@ def _load(args: argparse.Namespace) -> int:
     """Load person and group files into tables."""
     spark = build_session()
     settings = FileSettings(args.layout, args.persons, args.groups)
-    load_course_files(spark, args.input, args.output, settings).orderBy("loaded", "course_id").show()
+    summary = load_course_files(spark, args.input, args.output, settings)
+    summary.orderBy("loaded", "course_id").show()
     return _rejection_status(Store(spark, args.output))
 
 

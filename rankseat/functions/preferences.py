@@ -27,6 +27,11 @@ def each_preference(rank_name: str, group_name: str, ranks: Sequence[int] = RANK
     return F.inline(F.array(*entries)).alias(rank_name, group_name)
 
 
+def each_fallback() -> Column:
+    """Generate one row per different group among the second and third choice."""
+    return F.explode(F.array_distinct(F.array(*map(preference, FALLBACK_RANKS))))
+
+
 def met_counts() -> list[Column]:
     """Aggregates ``first_met`` to ``third_met``: rows whose ``group_id`` is that preference.
 

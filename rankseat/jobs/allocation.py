@@ -8,12 +8,20 @@ from rankseat.allocation.engine import Mode, allocate, rebalance
 from rankseat.allocation.phases import DIRECT_PHASES, SECOND_CHOICE_PHASES
 from rankseat.allocation.resumable import continue_allocation, start_allocation
 from rankseat.jobs.inputs import Inputs
+from rankseat.operators.occupancy import seed_placements
 from rankseat.operators.updates import PLACEMENT_COLUMNS
 from rankseat.optimal import seating
 from rankseat.sources.store import Store
 
 
-def allocate_courses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def first_choice_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place everyone in their first choice, whatever the capacity, as every allocation starts."""
+    return seed_placements(Inputs(spark, data_dir).persons).select(*PLACEMENT_COLUMNS)
+
+
+def allocate_courses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Allocate every course by the six phases, with one exactly defined result.
 
     Stores ``placements``.

@@ -96,8 +96,9 @@ def _read_course_files(spark: SparkSession, input_dir: str, settings: FileSettin
     found = [path for path in paths if HadoopPath(spark, path).exists()]
     if not found:
         raise FileNotFoundError(f"Found neither {' nor '.join(paths)}.")
+    no_lines = no_rows(spark, LINE_SCHEMA)
     person_lines, group_lines = (
-        read_lines(spark.read, path, settings.layout) if path in found else no_rows(spark, LINE_SCHEMA)
+        read_lines(spark.read, path, settings.layout) if path in found else no_lines
         for path in paths
     )
     return validate_course_files(person_lines, group_lines)

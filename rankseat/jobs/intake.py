@@ -19,7 +19,9 @@ def read_person_files(
     return _quarantine_bad_lines(parsed, Store(spark, output_dir))
 
 
-def read_group_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_group_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read group lines into typed rows and mark those that cannot be loaded.
 
     Stores the latter, with their raw text, as ``quarantine``.
@@ -35,5 +37,6 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantine_bad_lines(parsed: DataFrame, store: Store) -> DataFrame:
-    store.write("quarantine", parsed.where(is_bad()).select("line_id", "course_id", "line", "status"))
+    bad = parsed.where(is_bad())
+    store.write("quarantine", bad.select("line_id", "course_id", "line", "status"))
     return parsed.where(~is_blank()).drop("line")

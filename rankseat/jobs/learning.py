@@ -26,7 +26,8 @@ def forecast_group_demand(
     """
     inputs = Inputs(spark, data_dir)
     earlier, newest = split_at_newest_term(inputs.persons, inputs.course_groups, inputs.courses)
-    model = Store(spark, output_dir).write("demand_model", demand_forecast.train_demand_model(*earlier))
+    trained = demand_forecast.train_demand_model(*earlier)
+    model = Store(spark, output_dir).write("demand_model", trained)
     applicants = newest.persons.groupBy(*COURSE).agg(F.count("*").alias("applicants"))
     forecast = demand_forecast.forecast_demand(model, newest.groups, applicants)
     return group_sizes(seed_placements(newest.persons), forecast).select(

@@ -37,7 +37,9 @@ def apply_chain_orders(
         return transaction.write("placements", updates.apply_chains(inputs.placements, approved))
 
 
-def cascade_removals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cascade_removals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Delete withdrawn persons and cancelled groups with their placements.
 
     Stores the remaining ``persons``, ``course_groups`` and ``placements``.
@@ -87,9 +89,11 @@ def reseat_unplaced_persons(
     Stores ``placements`` with the new seats upserted and those of removed persons given up.
     """
     inputs = Inputs(spark, data_dir)
-    left = updates.cascade_removals(inputs.removals, inputs.persons, inputs.groups, inputs.placements)
-    placements = left.outcomes.where(F.col("outcome") != "person_removed").drop("outcome")
-    placements = materialize(placements)
+    left = updates.cascade_removals(
+        inputs.removals, inputs.persons, inputs.groups, inputs.placements
+    )
+    staying = left.outcomes.where(F.col("outcome") != "person_removed")
+    placements = materialize(staying.drop("outcome"))
     seats = reseating.reseat_unplaced(left.persons, placements, left.groups)
     granted = seats.dropna(subset="group_id")
     upserted = placements.join(granted, PERSON, "left_anti").unionByName(granted)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankseat.allocation import analysis
+from rankseat.allocation.engine import allocate
 from rankseat.jobs.inputs import Inputs
 from rankseat.operators import demand, network, occupancy
 from rankseat.operators.courses import with_capacity
@@ -47,6 +48,12 @@ def capacity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.capacity_sweep(inputs.persons, inputs.groups)
 
 
+def groups_worth_opening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much leftover overflow each group that nobody chose first could take in."""
+    inputs = Inputs(spark, data_dir)
+    return analysis.groups_worth_opening(allocate(inputs.persons, inputs.groups))
+
+
 def optimal_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best allocation under a hard capacity, the yardstick for the six phases."""
     inputs = Inputs(spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankseat.jobs.inputs import Inputs
 from rankseat.operators import candidates, network, overflow, reseating
+from rankseat.plans.scratch import materialize
 
 _MOVE = ["src", "dst", "src_members", "dst_members"]
 _CHAIN = ["mover_id", "displaced_id", "src", "via", "dst", "dst_members"]
@@ -25,27 +26,27 @@ def next_move(spark: SparkSession, data_dir: str) -> DataFrame:
 def chain_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every chain in which both persons would go to their second choice."""
     inputs = Inputs(spark, data_dir)
-    chains = candidates.chain_candidates(inputs.placed, inputs.counted_sizes())
+    chains = candidates.chain_candidates(materialize(inputs.placed), inputs.counted_sizes())
     return chains.select("course_id", *_CHAIN)
 
 
 def next_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each course's next chain for each pair of ranks."""
     inputs = Inputs(spark, data_dir)
-    picked = candidates.next_chain(inputs.placed, inputs.counted_sizes())
+    picked = candidates.next_chain(materialize(inputs.placed), inputs.counted_sizes())
     return picked.select("course_id", *candidates.RANK_PAIR, *_CHAIN)
 
 
 def chain_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the possible chains as routes between groups, with the relief each could give."""
     inputs = Inputs(spark, data_dir)
-    return candidates.chain_routes(inputs.placed, inputs.counted_sizes())
+    return candidates.chain_routes(materialize(inputs.placed), inputs.counted_sizes())
 
 
 def stuck_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members of overfull groups whom no move or chain can help, and why."""
     inputs = Inputs(spark, data_dir)
-    return candidates.stuck_persons(inputs.placed, inputs.counted_sizes())
+    return candidates.stuck_persons(materialize(inputs.placed), inputs.counted_sizes())
 
 
 def relief_distances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankseat.jobs.inputs import Inputs
+from rankseat.keys import COURSE
 from rankseat.operators import occupancy, rosters, statistics
 from rankseat.operators.courses import courses_of, with_report_settings
+from rankseat.plans.skew import number_rows
 from rankseat.sources.store import Store
 from rankseat.sources.text_files import Layout, save_reports
 
 
+def list_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the groups on offer in timetable order, with tidy names."""
+    groups = rosters.list_groups(Inputs(spark, data_dir).course_groups)
+    return number_rows(groups, COURSE, ["group_id"], "position")
+
+
 def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the members of every listed group that has any, largest first."""
     inputs = Inputs(spark, data_dir)
     return occupancy.occupied_groups(occupancy.group_sizes(inputs.placements, inputs.course_groups))
 
 
+def overfull_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the groups that hold more members than their capacity, largest first."""
+    return occupancy.overfull_groups(Inputs(spark, data_dir).sizes).drop("capacity")
+
+
 def available_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the groups that can still take someone, emptiest first."""
     return occupancy.available_groups(Inputs(spark, data_dir).sizes).drop("capacity")

@@ -69,8 +69,9 @@ def _fit_in_task(rankings: list[tuple], groups: list[tuple]) -> Iterable[tuple]:
             break
         turn, direction = direction - np.log(wins / losses), np.log(wins / losses)
         bend = (wins + losses) * turn
-        length = max(bend @ step / (bend @ turn), MIN_STEP_LENGTH) if step.any() else FIRST_STEP_LENGTH
-        step = direction * min(length, max(1, 1 / abs(direction).max()))
+        length = bend @ step / (bend @ turn) if step.any() and turn.any() else FIRST_STEP_LENGTH
+        longest_safe = max(1, 1 / abs(direction).max())
+        step = direction * min(max(length, MIN_STEP_LENGTH), longest_safe)
         appeal *= np.exp(step)
         appeal /= appeal.mean()
     mentions = np.bincount(drawn.ravel(), persons.ravel(), count).astype(np.int64)

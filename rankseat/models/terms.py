@@ -20,7 +20,7 @@ class Period(NamedTuple):
 def split_at_newest_term(
     persons: DataFrame, groups: DataFrame, courses: DataFrame
 ) -> tuple[Period, Period]:
-    """The earlier terms and the newest one with applicants. Courses without a term are in neither."""
+    """The earlier terms and the newest one with applicants, leaving out courses without a term."""
     term = F.col("term")
     with_applicants = courses.join(persons.select(*COURSE).distinct(), COURSE, "left_semi")
     terms = materialize(with_applicants.select(*COURSE, term))

@@ -76,7 +76,7 @@ def _with_actual(persons: DataFrame, timetable: DataFrame) -> DataFrame:
 
 
 def _proposals(pairs: DataFrame, timetable: DataFrame) -> DataFrame:
-    """For each pair of first and second choice, the group ``suggested`` by each rule that applies."""
+    """For each pair of choices, the group ``suggested`` by each rule that applies."""
     # The most popular group other than two given ones is always among the top three.
     top_three = F.collect_list(F.when(F.col("standing") <= 3, F.struct("standing", "group_id")))
     per_course = timetable.groupBy(*COURSE).agg(
@@ -87,16 +87,18 @@ def _proposals(pairs: DataFrame, timetable: DataFrame) -> DataFrame:
         pairs = _with_position(pairs, timetable, rank, "inner")
 
     gap = F.col("position_2") - F.col("position_1")
-    tried = pairs.withColumns(
-        {"gap": F.when(F.abs(gap) < FAR, gap).otherwise(FAR), "rule": F.explode(F.lit([*OFFSETS, POPULAR]))}
-    ).withColumn("position", F.col("position_1") + F.col("rule"))
-    favourite = F.get(F.filter("favourites", _is_other), 0)
-    suggested = F.when(F.col("rule") == POPULAR, favourite).otherwise(F.col("group_id"))
+    tried = (
+        pairs.withColumn("gap", F.when(F.abs(gap) < FAR, gap).otherwise(FAR))
+        .withColumn("favourite", F.get(F.filter("favourites", _is_other), 0))
+        .withColumn("rule", F.explode(F.lit([*OFFSETS, POPULAR])))
+        .withColumn("position", F.col("position_1") + F.col("rule"))
+    )
+    suggested = F.when(F.col("rule") == POPULAR, F.col("favourite")).otherwise(F.col("group_id"))
     return (
         lookup(tried, timetable.select(*COURSE, "position", "group_id"), [*COURSE, "position"])
         .withColumn("suggested", suggested)
         .where(_is_other(F.col("suggested")))
-        .drop("favourites", "group_id", "position", "position_1", "position_2")
+        .drop("favourites", "favourite", "group_id", "position", "position_1", "position_2")
     )
 
 

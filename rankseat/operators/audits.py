@@ -53,7 +53,7 @@ def timetable_clashes(placements: DataFrame, groups: DataFrame, courses: DataFra
     slots = groups.select(*GROUP, time_slot(F.col("group_name")).alias("slot"))
     terms = courses.select(*COURSE, "term").dropna()
     timetable = lookup(slots.where(F.col("slot") != ""), terms, COURSE, "inner")
-    bookings = materialize(lookup(placements.select(*PERSON, "group_id"), timetable, GROUP, "inner"))
+    bookings = materialize(lookup(placements.drop("pref_rank"), timetable, GROUP, "inner"))
 
     moment = ["person_id", "term", "slot"]
     double_booked = bookings.groupBy(*moment).count().where(F.col("count") > 1)

@@ -5,7 +5,7 @@ list. In a *chain*, a mover leaves ``src`` for ``via``, a group on their list th
 and displaces a member who goes on to an available ``dst`` on their own list.
 
 ``placed`` holds placements with preferences, and ``sizes`` groups with ``members`` and
-``capacity``. Most operators read ``sizes`` several times, so it pays to materialize it.
+``capacity``. It pays to materialize ``sizes``, and for chains ``placed`` too: both are read twice.
 """
 
 from collections.abc import Sequence
@@ -78,8 +78,8 @@ def chain_exits(
     placed: DataFrame, sizes: DataFrame, ranks: Sequence[int] = FALLBACK_RANKS
 ) -> DataFrame:
     """Second halves of chains: members of a ``via`` who could make room by going to ``dst``."""
-    relaxed = lookup(placed.dropna(subset="group_id"), sizes.where(is_overfull()), GROUP, "left_anti")
-    wishes = relaxed.select(
+    uncrowded = lookup(placed, sizes.where(is_overfull()), GROUP, "left_anti")
+    wishes = uncrowded.dropna(subset="group_id").select(
         *COURSE,
         F.col("group_id").alias("via"),
         F.col("person_id").alias("displaced_id"),
@@ -142,7 +142,8 @@ def chain_routes(placed: DataFrame, sizes: DataFrame) -> DataFrame:
 def stuck_persons(placed: DataFrame, sizes: DataFrame) -> DataFrame:
     """Members of overfull groups whom no move or chain helps, and the state of their fallbacks."""
     can_make_room = chain_exits(placed, sizes).select(*COURSE, F.col("via").alias("group_id"))
-    ways_out = materialize(can_make_room.union(sizes.where(is_available()).select(*GROUP)).distinct())
+    has_room = sizes.where(is_available()).select(*GROUP)
+    ways_out = materialize(can_make_room.union(has_room).distinct())
 
     stuck = lookup(placed, sizes.where(is_overfull()), GROUP, "left_semi")
     for rank in FALLBACK_RANKS:

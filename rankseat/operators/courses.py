@@ -13,9 +13,9 @@ DEFAULT_CAPACITY = 20
 UNKNOWN = "unknown"
 
 
-def with_capacity(rows: DataFrame, courses: DataFrame, default: int = DEFAULT_CAPACITY) -> DataFrame:
+def with_capacity(rows: DataFrame, courses: DataFrame) -> DataFrame:
     """Add ``capacity``, the most members that each group of the row's course should have."""
-    return _with_defaults(rows, courses, capacity=default)
+    return _with_defaults(rows, courses, capacity=DEFAULT_CAPACITY)
 
 
 def with_report_settings(

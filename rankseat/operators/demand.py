@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankseat.functions.preferences import ORDINALS, PREFERENCES, RANKS, preference, rank_of
+from rankseat.functions.preferences import (
+    ORDINALS,
+    PREFERENCES,
+    RANKS,
+    each_fallback,
+    preference,
+    rank_of,
+)
 from rankseat.keys import COURSE, GROUP
 from rankseat.operators.courses import with_capacity
 from rankseat.operators.occupancy import excess, group_sizes, seed_placements
@@ -61,7 +68,7 @@ def fallback_flows(persons: DataFrame, groups: DataFrame) -> DataFrame:
     """For each listed first choice, the other listed groups that its applicants would accept."""
     fallback = F.col("fallback_group")
     flows = (
-        persons.withColumn("fallback_group", F.explode(F.array_distinct(F.array("pref_2", "pref_3"))))
+        persons.withColumn("fallback_group", each_fallback())
         .where(fallback != F.col("pref_1"))
         .groupBy(*COURSE, F.col("pref_1").alias("group_id"), fallback)
         .agg(

@@ -67,7 +67,8 @@ def validate_course_files(person_lines: DataFrame, group_lines: DataFrame) -> Co
     )
 
     loaded = lookup(good, summary.where(~F.col("loaded")), COURSE, "left_anti")
-    repeated = lookup(good, repeats, LINE_KEY, "left_semi").withColumn("status", F.lit("repeated_id"))
+    repeated = lookup(good, repeats, LINE_KEY, "left_semi")
+    faulty = union_all([lines.where(is_bad()), repeated.withColumn("status", F.lit("repeated_id"))])
     key_id = F.col("key_id")
     return CourseFiles(
         summary=summary,
@@ -75,9 +76,7 @@ def validate_course_files(person_lines: DataFrame, group_lines: DataFrame) -> Co
             *COURSE, key_id.alias("person_id"), "name", *PREFERENCES
         ),
         groups=loaded.where(of_group).select(*COURSE, key_id.alias("group_id"), "group_name"),
-        quarantine=union_all([lines.where(is_bad()), repeated]).select(
-            *person_lines.columns, "kind", F.col("status").alias("reason")
-        ),
+        quarantine=faulty.select(*person_lines.columns, "kind", F.col("status").alias("reason")),
     )
 
 

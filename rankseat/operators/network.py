@@ -23,7 +23,8 @@ def preference_components(persons: DataFrame, groups: DataFrame) -> DataFrame:
     components = connected_components(links.where(F.col("high") > F.col("low")))
 
     # A person is counted at the lowest group they name, and so once in their component.
-    counted = lists.groupBy(*COURSE, lowest.alias("group_id")).agg(F.sum("persons").alias("persons"))
+    by_lowest = lists.groupBy(*COURSE, lowest.alias("group_id"))
+    counted = by_lowest.agg(F.sum("persons").alias("persons"))
     labelled = materialize(
         groups.select(*GROUP)
         .join(components, GROUP, "left")

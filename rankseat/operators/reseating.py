@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES, RANKS, each_preference, preference, rank_of
 from rankseat.keys import COURSE, GROUP, PERSON
-from rankseat.operators.occupancy import free_seats, group_sizes
+from rankseat.operators.occupancy import free_seats, group_sizes, resize
 from rankseat.plans.rows import union_all
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import lookup, number_rows
@@ -21,19 +21,17 @@ def reseat_unplaced(persons: DataFrame, placements: DataFrame, groups: DataFrame
     """
     sizes = materialize(group_sizes(placements, groups.select(*GROUP, "capacity")))
     seated = lookup(placements, sizes, GROUP, "left_semi")
-    waiting = persons.select(*PERSON, *PREFERENCES).join(seated, PERSON, "left_anti")
-    waiting = materialize(waiting)
+    waiting = materialize(persons.select(*PERSON, *PREFERENCES).join(seated, PERSON, "left_anti"))
 
-    gets_seat = F.col("turn") <= F.col("free_seats")
-    seat_ledger = [sizes.select(*GROUP, free_seats().alias("free_seats"))]
+    gets_seat = F.col("turn") <= free_seats()
+    nowhere = F.lit(None).cast("bigint").alias("src")
     granted = []
     for rank in RANKS:
-        vacancies = union_all(seat_ledger).groupBy(*GROUP).agg(F.sum("free_seats").alias("free_seats"))
         requests = waiting.withColumns({"group_id": preference(rank), "pref_rank": F.lit(rank)})
         queued = number_rows(requests, GROUP, ["person_id"], "turn")
-        answered = materialize(lookup(queued, vacancies, GROUP).fillna(0, "free_seats"))
+        answered = materialize(lookup(queued, sizes, GROUP))
         granted.append(answered.where(gets_seat))
-        seat_ledger.append(granted[-1].select(*GROUP, F.lit(-1).alias("free_seats")))
+        sizes = resize(sizes, granted[-1].select(*COURSE, nowhere, F.col("group_id").alias("dst")))
         waiting = answered.where(~gets_seat).select(*waiting.columns)
     return union_all([*granted, waiting]).select(*PERSON, "group_id", "pref_rank")
 

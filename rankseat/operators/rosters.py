@@ -8,6 +8,7 @@ from rankseat.functions.text import strip
 from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import group_sizes, is_overfull, placed_persons
 from rankseat.plans.rows import union_all
+from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import has_hot_key, lookup, number_rows
 
 ROSTER_PAGE_SIZE = 1_000
@@ -19,6 +20,8 @@ OVERFULL_HEADING = "== Overfull groups =="
 CAPACITY_LINE = "group member maximum: %d"
 SATISFACTION_LINE = "preferences sastisfied: %d/%d/%d"
 
+_OUTLINE = ["section", "level_1", "level_2", "level_3"]
+
 
 def list_groups(groups: DataFrame) -> DataFrame:
     """The groups with their names stripped of outer white space."""
@@ -27,9 +30,7 @@ def list_groups(groups: DataFrame) -> DataFrame:
 
 def group_members(placements: DataFrame, persons: DataFrame) -> DataFrame:
     """The known members of every group, listed or not, with their ``position`` by person id."""
-    seated = placements.dropna(subset="group_id")
-    named = seated.join(persons.select(*PERSON, "name"), PERSON)
-    numbered = number_rows(named, GROUP, ["person_id"], "position", split=has_hot_key(seated, GROUP))
+    numbered = _numbered_members(placements, persons.select(*PERSON, "name"))
     return numbered.select(*GROUP, "position", "person_id", "name", "pref_rank")
 
 
@@ -72,10 +73,10 @@ def report_lines(
     the capacity and the preferences met. ``courses`` needs a row with ``capacity`` and
     ``show_rank`` for every course that has groups.
     """
-    placed = placed_persons(placements, persons)
-    groups = lookup(list_groups(groups), courses, COURSE)
+    placed = materialize(placed_persons(placements, persons))
+    groups = materialize(lookup(group_sizes(placements, list_groups(groups)), courses, COURSE))
     members = lookup(placed, groups.select(*GROUP, "show_rank"), GROUP, "inner")
-    overfull = group_sizes(placements, groups).where(is_overfull())
+    overfull = groups.where(is_overfull())
     totals = preference_satisfaction(placed, courses)
 
     group, person = F.col("group_id"), F.col("person_id")
@@ -99,18 +100,21 @@ def report_lines(
     return numbered.select(*COURSE, "line_no", "line")
 
 
-_OUTLINE = ["section", "level_1", "level_2", "level_3"]
-
-
 def _lines(rows: DataFrame, text: Column, *place: Column | int) -> DataFrame:
     """One report line per row, with its ``place`` in the report's outline as the sort key."""
     outline = (F.lit(value).cast("bigint").alias(name) for name, value in zip(_OUTLINE, place))
     return rows.select(*COURSE, *outline, text.alias("line"))
 
 
+def _numbered_members(placements: DataFrame, persons: DataFrame) -> DataFrame:
+    seated = placements.dropna(subset="group_id")
+    split = has_hot_key(seated, GROUP)
+    return number_rows(seated.join(persons, PERSON), GROUP, ["person_id"], "position", split=split)
+
+
 def _pages(placements: DataFrame, persons: DataFrame, page_size: int) -> DataFrame:
     return (
-        group_members(placements, persons)
+        _numbered_members(placements, persons.select(*PERSON))
         .groupBy(*GROUP, F.ceil(F.col("position") / page_size).alias("page"))
         .agg(F.count("*").alias("members"), _joined_in_order("person_id", by="position"))
     )

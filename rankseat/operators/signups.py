@@ -29,8 +29,9 @@ def current_preferences(events: DataFrame) -> DataFrame:
 
 def merge_signups(persons: DataFrame, events: DataFrame) -> DataFrame:
     """The persons after each one's newest event, with the ``change`` that it made."""
-    stored = persons.select(*PERSON, F.struct(*PERSON_VALUES).alias("stored"))
-    sent = events.select(*PERSON, *EVENT_RECENCY, "withdrawn", F.struct(*PERSON_VALUES).alias("sent"))
+    values = F.struct(*PERSON_VALUES)
+    stored = persons.select(*PERSON, values.alias("stored"))
+    sent = events.select(*PERSON, *EVENT_RECENCY, "withdrawn", values.alias("sent"))
     change = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("sent") != F.col("stored"), "updated")
@@ -49,19 +50,22 @@ def preferences_at_deadline(events: DataFrame, courses: DataFrame) -> DataFrame:
 
     ``ignored_events`` counts what they sent afterwards. A course without a deadline never closes.
     """
-    timed = lookup(events.distinct(), courses.select(*COURSE, "closes_at"), COURSE)
+    timed = lookup(events, courses.select(*COURSE, "closes_at"), COURSE)
     too_late = F.coalesce(F.col("event_time") > F.col("closes_at"), F.lit(False))
     event = F.struct(*EVENT_RECENCY, "withdrawn", *PERSON_VALUES)
     last = F.col("last")
     status = F.when(last.isNull(), "too_late").when(last.withdrawn, "withdrawn")
     return (
         timed.groupBy(*PERSON)
-        .agg(F.max(F.when(~too_late, event)).alias("last"), F.count_if(too_late).alias("ignored"))
+        .agg(
+            F.max(F.when(~too_late, event)).alias("last"),
+            F.count_distinct(F.when(too_late, F.col("event_id"))).alias("ignored_events"),
+        )
         .select(
             *PERSON,
             status.otherwise("signed_up").alias("status"),
             "last.event_id",
             *(F.when(~last.withdrawn, last[column]).alias(column) for column in PERSON_VALUES),
-            F.col("ignored").alias("ignored_events"),
+            "ignored_events",
         )
     )

@@ -55,8 +55,11 @@ def _parse(
         .when(F.col(integers[0]).isNull(), "bad_id")
         .otherwise("ok")
     )
+    # No filter is pushed below a generator. Otherwise one on the status would split the line anew
+    # for every mention of a field.
+    split_once = F.explode(F.array(split_fields(F.col("line"))))
     return (
-        lines.withColumn("_fields", split_fields(F.col("line")))
+        lines.withColumn("_fields", split_once)
         .withColumns(values)
         .withColumn("status", status)
         .select(*lines.columns, "status", *(F.when(is_good(), F.col(c)).alias(c) for c in values))

@@ -21,6 +21,8 @@ from rankseat.plans.skew import lookup
 
 MAX_PENDING_UPSERTS = 16
 
+InitialTables = Mapping[str, DataFrame | StructType | str]
+
 
 class Snapshot:
     """The tables of a store at one version. The empty store is version -1."""
@@ -76,7 +78,8 @@ class Transaction(Snapshot):
 
     def declare(self, name: str, schema: StructType | str) -> None:
         """Make an empty table."""
-        self.manifest[name] = {"schema": no_rows(self.spark, schema).schema.jsonValue(), "parts": []}
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.manifest[name] = {"schema": columns.jsonValue(), "parts": []}
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that only grows, and return a scan of them."""
@@ -90,10 +93,10 @@ class Transaction(Snapshot):
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None
     ) -> DataFrame:
-        """Replace all stored rows of each ``key`` in ``rows`` or ``clear``; return a scan of ``rows``.
+        """Replace all stored rows of each ``key`` that occurs in ``rows`` or in ``clear``.
 
         Only the change is written. Changes are merged when the table is read, and folded into a
-        new full copy once enough of them are pending.
+        new full copy once enough of them are pending. Returns a scan of ``rows``.
         """
         if name not in self or not self.paths(name):
             return self.write(name, rows)
@@ -126,21 +129,22 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, "output")
+        names = HadoopPath(spark, f"{self.folder}/_versions").child_names()
+        versions = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+        self._version = max(versions, default=-1)
 
     def snapshot(self) -> Snapshot:
         """The newest committed version. Tables read from one snapshot are consistent."""
-        names = HadoopPath(self.spark, f"{self.folder}/_versions").child_names()
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not versions:
-            return Snapshot(self.spark, self.folder, -1, {})
-        manifest = json.loads(self._manifest_path(max(versions)).read_text())
-        return Snapshot(self.spark, self.folder, max(versions), manifest)
+        while self._manifest_path(self._version + 1).exists():
+            self._version += 1
+        text = self._manifest_path(self._version).read_text() if self._version >= 0 else "{}"
+        return Snapshot(self.spark, self.folder, self._version, json.loads(text))
 
     def read(self, name: str) -> DataFrame:
         """One table of the newest version."""
         return self.snapshot().read(name)
 
-    def set_up(self, tables: Mapping[str, DataFrame | StructType | str]) -> None:
+    def set_up(self, tables: InitialTables) -> None:
         """Give a new store its first tables, each as rows or just a schema. Else do nothing."""
         if self.snapshot().version >= 0:
             return
@@ -158,16 +162,18 @@ class Store:
 
     @contextmanager
     def transaction(self, version: int | None = None) -> Iterator[Transaction]:
-        """Commit the block's writes as ``version``, by default the next, unless it raises."""
+        """Commit the block's writes as the next version, unless it raises.
+
+        Given a ``version``, refuses to start unless that is the next one.
+        """
         current = self.snapshot()
-        version = current.version + 1 if version is None else version
-        if version <= current.version:
-            raise ValueError(f"{self.folder} is already at version {current.version}.")
-        transaction = Transaction(self.spark, self.folder, version, current.manifest)
+        transaction = Transaction(self.spark, self.folder, current.version + 1, current.manifest)
+        if version not in (None, transaction.version):
+            raise ValueError(f"Version {version} cannot follow {current.version} in {self.folder}.")
         yield transaction
         draft = HadoopPath(self.spark, f"{self.folder}/_versions/{uuid4().hex}.draft")
         draft.create(json.dumps(transaction.manifest, indent=1))
-        draft.rename(self._manifest_path(version))
+        draft.rename(self._manifest_path(transaction.version))
 
     def _manifest_path(self, version: int) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.folder}/_versions/{version:08d}.json")

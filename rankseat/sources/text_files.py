@@ -66,7 +66,7 @@ def write_lines(lines: DataFrame, order: str, path: str, layout: Layout) -> None
 
 
 def save_reports(transaction: Transaction, lines: DataFrame, layout: Layout) -> DataFrame:
-    """Store numbered lines as table ``report_lines``, which is returned, and as text ``reports``."""
+    """Store numbered lines as the text files ``reports`` and the returned ``report_lines``."""
     stored = transaction.write("report_lines", lines)
     write_lines(stored, "line_no", transaction.reserve("reports"), layout)
     return stored

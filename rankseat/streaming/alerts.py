@@ -29,8 +29,7 @@ _TABLES = {
 
 def raise_overfull_alerts(events: DataFrame, store: Store, groups: DataFrame) -> DataStreamWriter:
     """Append to table ``alerts`` every event that lifts a group's demand just past its capacity."""
-    store.set_up(_TABLES)
-    return commit_each_batch(events, store, partial(_update, groups=groups))
+    return commit_each_batch(events, store, _TABLES, partial(_update, groups=groups))
 
 
 def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> None:

@@ -18,17 +18,19 @@ ARRIVAL = ["received_at", "event_id"]
 def accepted_events(batch: DataFrame, latest: DataFrame) -> DataFrame:
     """The events that are newer than all that arrived before them for that person, materialized.
 
-    ``latest`` has each person's last accepted event of earlier batches, with its ``pref_1``.
-    The result's ``previous`` holds the same of the accepted event just before, if there is one.
-    Withdrawals have null preferences.
+    ``latest`` has the time, id and ``pref_1`` of each person's last accepted event in earlier
+    batches; any other columns are passed on. The result's ``previous`` holds these three for the
+    accepted event just before, if there is one. Withdrawals have null preferences.
     """
     summary = F.struct(*EVENT_RECENCY, "pref_1")
+    stored = latest.withColumn("stored", summary).drop(*EVENT_RECENCY, "pref_1")
+    split = has_hot_key(batch, PERSON)
     events = without_withdrawn_preferences(batch.drop("name")).distinct()
-    events = max_before(events, PERSON, ARRIVAL, summary, "in_batch", split=has_hot_key(batch, PERSON))
+    events = max_before(events, PERSON, ARRIVAL, summary, "in_batch", split=split)
     previous = F.col("previous")
     is_newer = F.struct(*EVENT_RECENCY) > previous.dropFields("pref_1")
     return materialize(
-        lookup(events, latest.select(*PERSON, summary.alias("stored")), PERSON)
+        lookup(events, stored, PERSON)
         .withColumn("previous", F.greatest("in_batch", "stored"))
         .where(previous.isNull() | is_newer)
         .drop("in_batch", "stored")

@@ -20,4 +20,5 @@ def read_line_feed(
     spark: SparkSession, folder: str, layout: Layout, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Text files, as ``course_id`` and ``line``."""
-    return read_lines(spark.readStream.option("maxBytesPerTrigger", max_batch_bytes), folder, layout)
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    return read_lines(reader, folder, layout)

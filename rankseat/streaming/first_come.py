@@ -9,11 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from rankseat.allocation.first_come import serve_in_turn
 from rankseat.functions.preferences import PREFERENCES, rank_of
 from rankseat.keys import COURSE, GROUP, PERSON
-from rankseat.operators.occupancy import net_arrivals
+from rankseat.operators.occupancy import resize
 from rankseat.operators.signups import EVENT_RECENCY
 from rankseat.plans.rows import last_per_key
 from rankseat.plans.scratch import materialize
-from rankseat.plans.skew import lookup
 from rankseat.sources.store import Store, Transaction
 from rankseat.streaming.arrivals import ARRIVAL, accepted_events
 from rankseat.streaming.sink import commit_each_batch
@@ -32,27 +31,27 @@ def seat_first_come(events: DataFrame, store: Store, groups: DataFrame) -> DataS
 
     Each event frees its sender's seat, and a submission then takes the best one free on its list.
     """
-    store.set_up(_TABLES)
-    return commit_each_batch(events, store, partial(_update, groups=groups))
+    return commit_each_batch(events, store, _TABLES, partial(_update, groups=groups))
 
 
 def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> None:
-    seats = materialize(transaction.read_matching("seats", batch, PERSON))
-    events = accepted_events(batch, seats)
-    events = lookup(events, seats.select(*PERSON, F.col("group_id").alias("held")), PERSON)
+    group = F.col("group_id")
+    seats = transaction.read_matching("seats", batch, PERSON)
+    held = seats.select(*PERSON, *EVENT_RECENCY, "pref_1", group.alias("held"))
+    events = accepted_events(batch, held).drop("previous")
 
     named = events.select(*COURSE, F.explode(F.array("held", *PREFERENCES)).alias("group_id"))
-    involved = groups.select(*GROUP, "capacity").join(named.distinct(), GROUP, "left_semi")
-    sizes = materialize(involved.join(transaction.read("sizes"), GROUP, "left").fillna(0, "members"))
-    requests = events.withColumn("turn", F.struct(*ARRIVAL))
-    newest = last_per_key(events.drop("previous"), PERSON, EVENT_RECENCY)
-    outcomes = materialize(newest.join(serve_in_turn(requests, sizes), PERSON))
+    sizes = materialize(
+        groups.select(*GROUP, "capacity")
+        .join(named.distinct(), GROUP, "left_semi")
+        .join(transaction.read("sizes"), GROUP, "left")
+        .fillna(0, "members")
+    )
+    served = serve_in_turn(events.withColumn("turn", F.struct(*ARRIVAL)), sizes)
+    outcomes = materialize(last_per_key(events, PERSON, EVENT_RECENCY).join(served, PERSON))
 
-    group = F.col("group_id")
     status = F.when(F.col("withdrawn"), "withdrawn").when(group.isNull(), "no_seat")
     labels = {"status": status.otherwise("seated"), "pref_rank": rank_of(group)}
     transaction.upsert("seats", outcomes.withColumns(labels).select(*seats.columns), PERSON)
-
     moves = outcomes.select(*COURSE, F.col("held").alias("src"), group.alias("dst"))
-    members = (F.col("members") + F.col("net_arrivals")).alias("members")
-    transaction.upsert("sizes", sizes.join(net_arrivals(moves), GROUP).select(*GROUP, members), GROUP)
+    transaction.upsert("sizes", resize(sizes, moves).drop("capacity"), GROUP)

@@ -21,13 +21,11 @@ def track_occupancy(
     """
     no_order = {"issued_at": F.lit(None).cast("timestamp"), "move_id": F.lit(None).cast("bigint")}
     sizes = group_sizes(placements, groups.select(*GROUP, "capacity"))
-    store.set_up(
-        {
-            "placements": placements.select(*PLACEMENT_COLUMNS).withColumns(no_order),
-            "occupancy": sizes.withColumns({"members_before": F.col("members"), "state": fill_state()}),
-        }
-    )
-    return commit_each_batch(orders, store, _update)
+    tables = {
+        "placements": placements.select(*PLACEMENT_COLUMNS).withColumns(no_order),
+        "occupancy": sizes.withColumns({"members_before": F.col("members"), "state": fill_state()}),
+    }
+    return commit_each_batch(orders, store, tables, _update)
 
 
 def _update(batch: DataFrame, transaction: Transaction) -> None:

@@ -8,9 +8,8 @@ from rankseat.keys import COURSE, PERSON
 from rankseat.operators.signups import PERSON_VALUES
 from rankseat.plans.rows import union_all
 from rankseat.plans.scratch import materialize
-from rankseat.plans.skew import lookup
 from rankseat.sources.lines import is_bad, is_blank, is_good, parse_person_lines
-from rankseat.sources.store import Store, Transaction
+from rankseat.sources.store import Snapshot, Store, Transaction
 from rankseat.sources.tables import SCHEMAS
 from rankseat.streaming.sink import commit_each_batch
 
@@ -30,36 +29,38 @@ def take_in_person_files(lines: DataFrame, store: Store) -> DataStreamWriter:
 
     A course is ``ready`` to load while it has no bad line and no id twice.
     """
-    store.set_up(_TABLES)
-    return commit_each_batch(parse_person_lines(lines), store, _update)
+    return commit_each_batch(parse_person_lines(lines), store, _TABLES, _update)
 
 
 def _update(batch: DataFrame, transaction: Transaction) -> None:
     lines = materialize(batch)
-    known = transaction.read("staged_persons")
-    good = transaction.append("staged_persons", lines.where(is_good()).select(*PERSON, *PERSON_VALUES))
+    good = lines.where(is_good()).select(*PERSON, *PERSON_VALUES)
     bad = lines.where(is_bad()).select(*COURSE, "line", F.col("status").alias("reason"))
+    transaction.upsert("tally", _new_tally(lines, transaction), COURSE)
+    transaction.append("staged_persons", good)
     transaction.append("quarantine", bad)
 
+
+def _new_tally(lines: DataFrame, before: Snapshot) -> DataFrame:
+    """The tally of the courses that have new ``lines``."""
     arrived = lines.groupBy(*COURSE).agg(
         F.count_if(is_good()).alias("good_lines"),
         F.count_if(is_bad()).alias("bad_lines"),
         F.count_if(is_blank()).alias("blank_lines"),
     )
-    ids = good.select(*PERSON).distinct()
-    seen_before = lookup(known.select(*PERSON), ids, PERSON, "left_semi").distinct()
+    ids = lines.where(is_good()).select(*PERSON).distinct()
+    seen_before = before.read_matching("staged_persons", ids, PERSON).select(*PERSON).distinct()
     newcomers = (
         ids.join(seen_before, PERSON, "left_anti")
         .groupBy(*COURSE)
         .agg(F.count("*").alias("distinct_persons"))
     )
-    so_far = transaction.read("tally").join(arrived, COURSE, "left_semi")
+    so_far = before.read_matching("tally", lines, COURSE)
     ready = (F.col("bad_lines") == 0) & (F.col("distinct_persons") == F.col("good_lines"))
-    tally = (
+    return (
         union_all([so_far, arrived, newcomers])
         .fillna(0, _COUNTS)
         .groupBy(*COURSE)
         .agg(*(F.sum(count).alias(count) for count in _COUNTS))
         .withColumn("ready", ready)
     )
-    transaction.upsert("tally", tally, COURSE)

@@ -28,16 +28,15 @@ _TABLES = {
 
 def reallocate_courses(events: DataFrame, store: Store, groups: DataFrame) -> DataStreamWriter:
     """Keep table ``placements`` by allocating afresh the courses that each batch touches."""
-    store.set_up(_TABLES)
-    return commit_each_batch(events, store, partial(_update, groups=groups))
+    return commit_each_batch(events, store, _TABLES, partial(_update, groups=groups))
 
 
 def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> None:
     touched = materialize(batch.select(*COURSE).distinct())
     earlier = transaction.read_matching("preferences", touched, COURSE)
-    lists = transaction.upsert("preferences", current_preferences(union_all([earlier, batch])), COURSE)
+    newest = current_preferences(union_all([earlier, batch]))
+    persons = transaction.upsert("preferences", newest, COURSE).where(~F.col("withdrawn"))
 
-    persons = lists.where(~F.col("withdrawn"))
     allocation = allocate(persons, lookup(groups, touched, COURSE, "left_semi"), check_keys=False)
     placements = allocation.placements().select(*PLACEMENT_COLUMNS)
     transaction.upsert("placements", placements, COURSE, clear=touched)

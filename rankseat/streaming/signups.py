@@ -22,7 +22,7 @@ def track_preferences(events: DataFrame, store: Store) -> DataStreamWriter:
 
 
 def track_signup_rates(events: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep table ``signup_rates``: distinct events per course and the UTC hour they were sent in."""
+    """Keep table ``signup_rates``: distinct events per course and UTC hour of sending."""
     is_late = F.col("received_at") > F.col("event_time") + F.expr(LATE_AFTER)
     hour_start = F.window("event_time", "1 hour").start.alias("hour_start")
     rates = (
@@ -42,5 +42,4 @@ def _upsert_updates(rows: DataFrame, store: Store, name: str, key: list[str]) ->
     def update(batch: DataFrame, transaction: Transaction) -> None:
         transaction.upsert(name, batch, key)
 
-    store.set_up({name: rows.schema})
-    return commit_each_batch(rows, store, update)
+    return commit_each_batch(rows, store, {name: rows.schema}, update)

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rankseat.plans.scratch import scratch_scope
-from rankseat.sources.store import Store, Transaction
+from rankseat.sources.store import InitialTables, Store, Transaction
 
 
 def commit_each_batch(
-    stream: DataFrame, store: Store, update: Callable[[DataFrame, Transaction], None]
+    stream: DataFrame,
+    store: Store,
+    tables: InitialTables,
+    update: Callable[[DataFrame, Transaction], None],
 ) -> DataStreamWriter:
     """Run ``update`` on every micro-batch in one transaction. The caller picks the trigger.
 
-    Batch n becomes version n + 1, which leaves version 0 for setting up. A batch that Spark
+    Version 0 holds the initial ``tables``, and batch n becomes version n + 1. A batch that Spark
     replays after a stop finds its version committed and changes nothing. The checkpoint lives in
     the store's folder, because neither means anything without the other.
     """
@@ -27,6 +30,7 @@ def commit_each_batch(
         with scratch_scope(store.spark), store.transaction(batch_id + 1) as transaction:
             update(batch, transaction)
 
+    store.set_up(tables)
     checkpoint = f"{store.folder}/_checkpoint"
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(commit)

@@ -21,6 +21,7 @@ ARROW_TYPES = {
 }
 HUGE = 2**63 - 1
 UNLISTED = [99, 98]
+NOTED_RANKS = [1, 1, 2, 3, 0, None]
 GROUP_NAMES = [
     None,
     "",
@@ -145,7 +146,7 @@ def _add_course(tables: dict[str, list], draw: random.Random, course: int, size:
     lists = {person: (group(), group(), group()) for person in people}
     seats = {p: draw.choice([*lists[p], *lists[p][:1] * 5, group()]) for p in people[1:]}
     tables["persons"] += [(course, p, draw.choice(PERSON_NAMES), *lists[p]) for p in people[:size]]
-    tables["placements"] += [(course, *s, draw.choice([1, 1, 2, 3, 0, None])) for s in seats.items()]
+    tables["placements"] += [(course, *seat, draw.choice(NOTED_RANKS)) for seat in seats.items()]
 
     for person in people[:size]:
         add("person_lines", ";".join(map(str, ["Ada ", person, *lists[person]])))
@@ -157,9 +158,11 @@ def _add_course(tables: dict[str, list], draw: random.Random, course: int, size:
 
     for _ in range(size * 3):
         person, sent = draw.choice(people), draw.randrange(0, 180, 15)
-        values = draw.choice(PERSON_NAMES), *draw.choice([lists[person], (group(), group(), group())])
+        name = draw.choice(PERSON_NAMES)
+        wishes = draw.choice([lists[person], (group(), group(), group())])
         times = moment(sent), moment(sent + draw.choice([0, 0, 0, 15, 60, 61]))
-        add("signup_events", person, draw.random() < 0.2, *values, *times, copies=draw.randint(1, 2))
+        withdrawn = draw.random() < 0.2
+        add("signup_events", person, withdrawn, name, *wishes, *times, copies=draw.randint(1, 2))
     for _ in range(size // 2):
         mover, displaced = draw.choices(people, k=2)
         issued, copies = moment(draw.randrange(3)), draw.randint(1, 2)

@@ -77,7 +77,7 @@ def allocate_all(data: DataSet, lists: dict | None = None, extra: int = 0) -> di
 
 
 def placement_rows(outcomes: dict[int, Outcome]) -> list[tuple]:
-    return [(c, p, *seat[:2]) for c, outcome in outcomes.items() for p, seat in outcome.seats.items()]
+    return [(c, p, *seat[:2]) for c, (seats, _) in outcomes.items() for p, seat in seats.items()]
 
 
 def log_rows(outcomes: dict[int, Outcome]) -> list[tuple]:
@@ -121,7 +121,10 @@ def best_totals(lists: dict, groups: set, capacity: int) -> tuple[int, int]:
 
 
 def best_totals_by_trying_all(lists: dict, groups: set, capacity: int) -> tuple[int, int]:
-    options = ([(None, 0), *((g, w.index(g) + 1) for g in groups if g in w)] for w in lists.values())
+    options = (
+        [(None, 0), *((group, wishes.index(group) + 1) for group in groups if group in wishes)]
+        for wishes in lists.values()
+    )
     totals = []
     for seating in product(*options):
         size = Counter(group for group, rank in seating if rank)
@@ -155,10 +158,14 @@ def in_arrival_order(events: list[tuple]) -> list[tuple]:
     return sorted(events, key=lambda event: (event[-1], event[0]))
 
 
+def in_sending_order(events: list[tuple]) -> list[tuple]:
+    return sorted(events, key=lambda event: (event[-2], event[0]))
+
+
 def newest_lists(events: list[tuple]) -> dict[int, dict[int, tuple]]:
     """The preferences of those whose newest event is a submission, by course and person."""
     lists = defaultdict(dict)
-    for _, course, person, withdrawn, _, *wishes, _, _ in sorted(events, key=lambda e: (e[-2], e[0])):
+    for _, course, person, withdrawn, _, *wishes, _, _ in in_sending_order(events):
         lists[course][person] = tuple(wishes)
         if withdrawn:
             del lists[course][person]

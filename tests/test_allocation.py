@@ -13,7 +13,7 @@ from rankseat.allocation.phases import PHASES
 from rankseat.allocation.small_courses import picks_in_task
 from rankseat.jobs import allocation as jobs
 from rankseat.jobs.inputs import Inputs
-from rankseat.jobs.planning import capacity_sweep
+from rankseat.jobs.planning import capacity_sweep, groups_worth_opening
 from rankseat.operators.courses import as_courses
 from rankseat.operators.integrity import KeyViolationError
 from rankseat.sources.store import Store
@@ -83,7 +83,8 @@ def solved(request):
 def test_placements_are_stored(spark, solved, tmp_path):
     data, outcomes = solved
     jobs.allocate_courses(spark, data.folder, str(tmp_path))
-    assert_same_rows(Store(spark, str(tmp_path)).read("placements"), models.placement_rows(outcomes))
+    stored = Store(spark, str(tmp_path)).read("placements")
+    assert_same_rows(stored, models.placement_rows(outcomes))
 
 
 def test_move_log(spark, solved):
@@ -101,10 +102,26 @@ def test_unresolved_groups(spark, solved):
         beyond = models.overflow(outcome.seats, groups[course], capacities[course])
         first = Counter(wishes[0] for wishes in lists[course].values())
         for position, g in enumerate(sorted(beyond, key=lambda g: (-beyond[g], g)), start=1):
-            expected.append((course, g, first[g], capacities[course] + beyond[g], beyond[g], position))
+            members = capacities[course] + beyond[g]
+            expected.append((course, g, first[g], members, beyond[g], position))
     assert_same_rows(jobs.unresolved_groups(spark, data.folder), expected)
 
 
+def test_groups_worth_opening(spark, solved):
+    data, outcomes = solved
+    groups, capacities, lists = data.groups(), data.capacities(), data.lists()
+    expected = []
+    for course, (seats, _) in outcomes.items():
+        beyond = Counter(models.overflow(seats, groups[course], capacities[course]))
+        for group in groups[course] - {seat[0] for seat in seats.values()}:
+            homes = (seats[person][0] for person in seats if group in lists[course][person])
+            if willing := Counter(home for home in homes if home in beyond):
+                relief = min((willing & beyond).total(), capacities[course])
+                expected.append((course, group, willing.total(), relief))
+    assert expected
+    assert_same_rows(groups_worth_opening(spark, data.folder), expected)
+
+
 def test_reallocation_changes(spark, solved):
     data, outcomes = solved
     old = {row[:2]: row[2] for row in data.rows("placements")}
@@ -163,7 +180,8 @@ def rebalanced(data, phases):
     groups, capacities, lists = data.groups(), data.capacities(), data.lists()
     for course, rows in data.by_course("placements").items():
         stored = {person: (group, rank, "stayed") for person, group, rank in rows}
-        result = models.allocate_course(lists[course], groups[course], capacities[course], stored, phases)
+        rules = groups[course], capacities[course]
+        result = models.allocate_course(lists[course], *rules, stored, phases)
         yield from ((course, person, *seat) for person, seat in result.seats.items())
 
 
@@ -191,7 +209,8 @@ def test_capacity_sweep(spark, awkward):
     for extra in (0, 1, 2, 5):
         for course, (seats, _) in models.allocate_all(awkward, extra=extra).items():
             beyond = models.overflow(seats, groups[course], capacities[course] + extra)
-            expected.append((course, extra, sum(beyond.values()), *models.met(seats, lists[course])))
+            met = models.met(seats, lists[course])
+            expected.append((course, extra, sum(beyond.values()), *met))
     assert_same_rows(capacity_sweep(spark, awkward.folder), expected)
 
 

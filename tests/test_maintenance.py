@@ -29,7 +29,7 @@ def test_a_rerun_leaves_the_stored_table_unchanged(spark, awkward, store, job, t
 
 def test_every_chain_order_is_applied_whole_or_rejected(spark, awkward, store):
     maintenance.apply_chain_orders(spark, awkward.folder, store.folder)
-    legs = Counter(chain for (chain,) in rows_of(store.read("placements").select("chain_id").dropna()))
+    legs = Counter(row[-1] for row in rows_of(store.read("placements").dropna(subset="chain_id")))
     rejected = rows_of(store.read("rejected_orders").select("chain_id", "reason"))
     assert set(legs.values()) == {2}
     orders = {order[0] for order in awkward.rows("chain_orders")}

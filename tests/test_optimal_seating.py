@@ -14,10 +14,11 @@ from tests.support.checks import rows_of, with_large_courses
 from tests.support.data import awkward_tables, write_tables
 
 some_group = st.one_of(st.integers(0, 3), st.none())
+some_list = st.tuples(st.integers(0, 2), some_group, some_group)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 2), some_group, some_group), max_size=6), st.integers(1, 2))
+@given(st.lists(some_list, max_size=6), st.integers(1, 2))
 def test_tiny_courses_against_every_possible_seating(wishes, capacity):
     groups, lists = set(range(4)), dict(enumerate(wishes))
     counted = [

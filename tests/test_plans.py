@@ -90,4 +90,5 @@ def test_shortest_paths_take_negative_arcs_and_the_lowest_target(spark):
         spark.createDataFrame(arcs, ["course_id", "src", "dst", "length"]),
         spark.createDataFrame([(1, 8, 0), (1, 9, 0)], ["course_id", "group_id", "distance"]),
     )
-    assert_same_rows(paths.drop("course_id"), [(1, 1, 8), (2, -4, 8), (3, 0, 8), (8, 0, 8), (9, 0, 9)])
+    expected = [(1, 1, 8), (2, -4, 8), (3, 0, 8), (8, 0, 8), (9, 0, 9)]
+    assert_same_rows(paths.drop("course_id"), expected)

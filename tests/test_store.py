@@ -52,7 +52,7 @@ def test_the_slower_of_two_writers_fails(store, frame):
         slower.write("a", frame((1, "slower")))
         store.write("a", frame((1, "faster")))
     assert_same_rows(store.read("a"), [(1, "faster")])
-    with pytest.raises(ValueError, match="already at version 0"), store.transaction(version=0):
+    with pytest.raises(ValueError, match="0 cannot follow 0"), store.transaction(version=0):
         pass
 
 

@@ -73,7 +73,7 @@ def groups(spark, awkward):
 
 def test_preferences_show_the_newest_event(replay, events):
     newest = {}
-    for event in sorted(events, key=lambda event: (event[-2], event[0])):
+    for event in models.in_sending_order(events):
         event_id, course, person, withdrawn, _, *wishes, sent, _ = event
         newest[course, person] = (event_id, sent, withdrawn, *([None] * 3 if withdrawn else wishes))
     store = replay(track_preferences, "signup_events", deliveries(events[::-1]))
@@ -159,7 +159,8 @@ def test_occupancy_follows_the_latest_orders(spark, replay, awkward, groups):
         named = {0: "empty", capacity: "full"}
         return named.get(members, "available" if members < capacity else "overfull")
 
-    job = partial(track_occupancy, placements=Inputs(spark, awkward.folder).placements, groups=groups)
+    placements = Inputs(spark, awkward.folder).placements
+    job = partial(track_occupancy, placements=placements, groups=groups)
     occupancy = replay(job, "move_orders", deliveries(orders)).read("occupancy")
     assert_same_rows(
         occupancy.select("course_id", "group_id", "members_before", "members", "state"),
@@ -172,7 +173,10 @@ def test_occupancy_follows_the_latest_orders(spark, replay, awkward, groups):
 
 def test_person_files_are_staged_and_tallied(spark, tmp_path):
     # Made-up lines, some of them broken on purpose.
-    files = ["1\tA;1;1;2;3\n2\tB;1;1;2;3\n3\tname;id;a;b;c\n", "1\tC;01;3;2;x\n2\t\n2\tD;2;;;\n4\t\n"]
+    files = [
+        "1\tA;1;1;2;3\n2\tB;1;1;2;3\n3\tname;id;a;b;c\n",
+        "1\tC;01;3;2;x\n2\t\n2\tD;2;;;\n4\t\n",
+    ]
     feed, store = tmp_path / "feed", Store(spark, str(tmp_path / "out"))
     feed.mkdir()
     for number, text in enumerate(files):
@@ -181,7 +185,12 @@ def test_person_files_are_staged_and_tallied(spark, tmp_path):
         forget_batch(store, number)
     assert_same_rows(
         store.read("tally"),
-        [(1, 2, 0, 0, 1, False), (2, 2, 0, 1, 2, True), (3, 0, 1, 0, 0, False), (4, 0, 0, 1, 0, True)],
+        [
+            (1, 2, 0, 0, 1, False),
+            (2, 2, 0, 1, 2, True),
+            (3, 0, 1, 0, 0, False),
+            (4, 0, 0, 1, 0, True),
+        ],
     )
     staged = store.read("staged_persons").select("course_id", "person_id", "name")
     assert_same_rows(staged, [(1, 1, "A"), (2, 1, "B"), (1, 1, "C"), (2, 2, "D")])
@@ -202,8 +211,8 @@ def test_a_batch_that_fails_halfway_counts_once_after_the_restart(spark, events,
         raise RuntimeError
 
     with pytest.raises(StreamingQueryException):
-        catch_up(commit_each_batch(stream, store, copy_and_fail))
-    catch_up(commit_each_batch(stream, store, copy))
+        catch_up(commit_each_batch(stream, store, {}, copy_and_fail))
+    catch_up(commit_each_batch(stream, store, {}, copy))
     assert_same_rows(store.read("copy"), events)
 
 

@@ -67,7 +67,7 @@ def test_lines_get_a_status_and_typed_values(spark, parse, cases):
 
 def test_fields_are_those_of_a_lenient_csv_reader(spark):
     draw = random.Random(0)
-    lines = ["".join(draw.choices('";a ,\\é', [3, 3, 2, 1, 1, 1, 1], k=n % 14 + 1)) for n in range(3000)]
+    lines = ["".join(draw.choices('""";;;aa ,\\é', k=n % 14 + 1)) for n in range(3000)]
     lines.append('"' + 'x"";' * 30_000 + '";end')
     fields = F.transform(split_fields(F.col("line")), unquote)
     for line, values in rows_of(lines_frame(spark, lines).select("line", fields)):
@@ -108,7 +108,7 @@ def test_report_files_keep_their_order_across_parts(spark, awkward, tmp_path):
 
 def test_files_become_reports_and_faulty_courses_are_set_aside(spark, awkward, tmp_path):
     lists, groups, capacities = awkward.lists(), awkward.groups(), awkward.capacities()
-    names = {course: {g: f" Room, no. {g}\t" for g in groups[course]} for course in {*lists, *groups}}
+    names = {c: {g: f" Room, no. {g}\t" for g in groups[c]} for c in {*lists, *groups}}
     persons = {c: [";".join(map(str, ("Ada", p, *w))) for p, w in lists[c].items()] for c in names}
     input_dir = write_files(
         tmp_path / "in",
@@ -141,7 +141,9 @@ def test_loading_again_replaces_only_the_courses_that_load(spark, tmp_path):
         groups={1: ["Lab;1"], 2: ["Hall;1"]},
     )
     load_course_files(spark, first, store.folder)
-    second = write_files(tmp_path / "second", persons={1: ["E;5;;;"], 2: ["x;y;;;"], 4: ["F;6;2;;"]})
+    second = write_files(
+        tmp_path / "second", persons={1: ["E;5;;;"], 2: ["x;y;;;"], 4: ["F;6;2;;"]}
+    )
     summary = load_course_files(spark, second, store.folder)
 
     assert_same_rows(
