@@ -17,12 +17,19 @@ from rankseat.allocation.phases import PHASES, PICK_COLUMNS, Phase, check_schedu
 from rankseat.allocation.small_courses import picks_in_task
 from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.integrity import require_unique_keys
-from rankseat.operators.occupancy import group_sizes, placed_persons, resize, seed_placements
+from rankseat.operators.occupancy import (
+    group_sizes,
+    is_available,
+    is_overfull,
+    placed_persons,
+    resize,
+    seed_placements,
+)
 from rankseat.operators.updates import apply_moves
-from rankseat.plans.per_course import solve_per_course
-from rankseat.plans.rows import union_all
+from rankseat.plans.per_course import course_schema, solve_per_course
+from rankseat.plans.rows import no_rows, union_all
 from rankseat.plans.scratch import LoopTable, materialize
-from rankseat.plans.skew import number_rows
+from rankseat.plans.skew import lookup, number_rows
 
 
 class Mode(StrEnum):
@@ -108,16 +115,24 @@ def _picks_across_tasks(
     phases: Sequence[Phase],
     phase_picks: Callable[[DataFrame, DataFrame, Phase], DataFrame],
 ) -> DataFrame:
-    placed_table, size_table = LoopTable(sizes.sparkSession), LoopTable(sizes.sparkSession)
-    no_chain = dict.fromkeys(["via", "displaced_id"], F.lit(None).cast("bigint"))
-    columns = ["phase", "mover_id", "src", "via", "displaced_id", "dst"]
-    log = []
+    spark = sizes.sparkSession
+    placed_table, size_table = LoopTable(spark), LoopTable(spark)
+    no_picks = no_rows(spark, course_schema(sizes, f"{PICK_COLUMNS}, turn array<bigint>"))
+    log = [no_picks]
     for phase in phases:
-        if log:
-            placed = apply_moves(placed, last_moves(log[-1]).select(*PERSON, "group_id"))
-            placed, sizes = placed_table.save(placed), size_table.save(resize(sizes, log[-1]))
+        sizes = size_table.save(sizes)
+        contested = _contested_courses(sizes)
+        if contested.isEmpty():
+            break
+        placed = placed_table.save(lookup(placed, contested, COURSE, "left_semi"))
         picks = phase_picks(placed, sizes, phase).withColumn("phase", F.lit(phase.number))
-        picks = picks.withColumns(no_chain) if phase.is_direct else picks
-        log.append(materialize(picks.select(*COURSE, *columns, "turn")))
-    numbered = number_rows(union_all(log), COURSE, ["phase", "turn"], "step")
-    return numbered.select(*COURSE, "step", *columns)
+        log.append(materialize(union_all([no_picks, picks]).select(*no_picks.columns)))
+        sizes = resize(sizes, log[-1])
+        placed = apply_moves(placed, last_moves(log[-1]).select(*PERSON, "group_id"))
+    return number_rows(union_all(log), COURSE, ["phase", "turn"], "step")
+
+
+def _contested_courses(sizes: DataFrame) -> DataFrame:
+    """The courses that have both an overfull and an available group."""
+    both = F.bool_or(is_overfull()) & F.bool_or(is_available())
+    return sizes.groupBy(*COURSE).agg(both.alias("contested")).where("contested")

@@ -31,8 +31,10 @@ def exact_picks(placed: DataFrame, sizes: DataFrame, phase: Phase) -> DataFrame:
 def _moves(placed: DataFrame, sizes: DataFrame, phase: Phase) -> DataFrame:
     """Sources are served one after another, so the guess is a count per pair of groups."""
     candidates = materialize(move_candidates(placed, sizes, [phase.mover_rank]))
-    split = has_hot_key(candidates, SRC, DST)
-    taken, first_level, level = F.col("taken"), F.col("first_level"), F.col("level")
+    place, taken, first_level, level = map(F.col, ["place", "taken", "first_level", "level"])
+    queues = number_rows(candidates, _ROUTE, ["person_id"], "place")
+    queues = materialize(queues.where(place <= F.least("excess", "free_seats")))
+    split = has_hot_key(queues, SRC, DST)
 
     def refine(routes: DataFrame) -> DataFrame:
         behind = sum_before(routes, DST, ["src_members", "src"], taken, "gone", split=split)
@@ -49,15 +51,14 @@ def _moves(placed: DataFrame, sizes: DataFrame, phase: Phase) -> DataFrame:
             .withColumn("changed", taken != F.col("guessed"))
         )
 
-    routes = candidates.groupBy(*_ROUTE_FACTS).agg(F.count("*").alias("willing"))
+    routes = queues.groupBy(*_ROUTE_FACTS).agg(F.count("*").alias("willing"))
     routes = until_stable(routes.withColumn("taken", F.lit(0)), refine)
 
     used = routes.where(taken > 0).select(*_ROUTE, taken, first_level)
-    queues = lookup(candidates, used, _ROUTE, "inner")
-    turn = F.array("src_members", "src", first_level + F.col("place"), "dst")
+    turn = F.array("src_members", "src", first_level + place, "dst")
     return (
-        number_rows(queues, _ROUTE, ["person_id"], "place", split=split)
-        .where(F.col("place") <= taken)
+        lookup(queues, used, _ROUTE, "inner")
+        .where(place <= taken)
         .select(*_ROUTE, F.col("person_id").alias("mover_id"), turn.alias("turn"))
     )
 

@@ -1,5 +1,7 @@
 """Small-file operations on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,7 @@ class HadoopPath:
     """A path resolved with the session's Hadoop settings, such as ``hdfs://`` or ``s3a://``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -39,10 +41,17 @@ class HadoopPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(target._path.toString())
 
+
+class TemporaryFolder(HadoopPath):
+    """A new folder with a unique name of its own. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid4().hex}"
+        super().__init__(spark, self.path)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder and have it removed when the application ends."""
+    def remove_on_exit(self) -> None:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)

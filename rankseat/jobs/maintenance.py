@@ -30,10 +30,10 @@ def apply_chain_orders(
     Stores ``placements`` and the ``rejected_orders`` with their reason.
     """
     inputs = Inputs(spark, data_dir)
-    reviewed = updates.review_chain_orders(inputs.placements, inputs.chain_orders)
-    approved = reviewed.where(F.col("reason").isNull())
+    checked = updates.check_chain_orders(inputs.placements, inputs.chain_orders)
+    approved = checked.where(F.col("reason").isNull())
     with Store(spark, output_dir).transaction() as transaction:
-        transaction.write("rejected_orders", reviewed.dropna(subset="reason"))
+        transaction.write("rejected_orders", checked.dropna(subset="reason"))
         return transaction.write("placements", updates.apply_chains(inputs.placements, approved))
 
 

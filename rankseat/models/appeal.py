@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.keys import COURSE, GROUP
-from rankseat.operators.demand import CHOICES, preference_lists, usable_choices
+from rankseat.operators.demand import CHOICES, preference_lists, usable_choices, with_choices
 from rankseat.plans.per_course import solve_per_course
 from rankseat.plans.rows import union_all
 from rankseat.plans.scratch import LoopTable, materialize
@@ -41,10 +41,8 @@ _ODDS = "decimal(36, 9)"
 
 def fit_group_appeal(persons: DataFrame, groups: DataFrame) -> DataFrame:
     """Every group with its ``mentions`` in rankings and its fitted ``appeal``."""
-    lists = preference_lists(persons, groups).withColumn("ranking", usable_choices())
-    packed = (F.get("ranking", index).alias(choice) for index, choice in enumerate(CHOICES))
     return solve_per_course(
-        materialize(lists.select(*COURSE, *packed, "persons")),
+        materialize(preference_lists(persons)),
         groups.select(*GROUP),
         "group_id bigint, mentions bigint, appeal double",
         in_task=_fit_in_task,
@@ -52,13 +50,14 @@ def fit_group_appeal(persons: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _fit_in_task(rankings: list[tuple], groups: list[tuple]) -> Iterable[tuple]:
+def _fit_in_task(lists: list[tuple], groups: list[tuple]) -> Iterable[tuple]:
     count = len(groups)
-    if not rankings or not groups:
+    if not lists or not groups:
         return [(group, 0, 1.0) for (group,) in groups]
     number = {group: n for n, (group,) in enumerate(groups)}
-    drawn = np.array([[number.get(group, count) for group in ranking[:-1]] for ranking in rankings])
-    persons = np.array([ranking[-1:] for ranking in rankings]) * (drawn < count)
+    rankings = ([number[g] for g in dict.fromkeys(wishes) if g in number] for *wishes, _ in lists)
+    drawn = np.array([ranking + [count] * (len(CHOICES) - len(ranking)) for ranking in rankings])
+    persons = np.array([entry[-1:] for entry in lists]) * (drawn < count)
     # The last group left wins for certain, which says nothing.
     draws = persons * (np.arange(len(CHOICES)) < count - 1)
 
@@ -98,7 +97,11 @@ def _wins_and_losses(
     return 1 + per_group(odds * after), appeal * (1 + lost)
 
 
-def _fit_across_tasks(rankings: DataFrame, groups: DataFrame) -> DataFrame:
+def _fit_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    lists = with_choices(lists, groups).withColumn("ranking", usable_choices())
+    packed = (F.get("ranking", index).alias(choice) for index, choice in enumerate(CHOICES))
+    rankings = materialize(lists.select(*COURSE, *packed, "persons"))
+
     no_history = dict.fromkeys(["last_step", "last_direction"], F.lit(None).cast("double"))
     active = groups.withColumn("weight", F.lit(1).cast(_WEIGHT)).withColumns(no_history)
     tallies, fitted = LoopTable(groups.sparkSession), []

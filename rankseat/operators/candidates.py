@@ -141,20 +141,23 @@ def chain_routes(placed: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def stuck_persons(placed: DataFrame, sizes: DataFrame) -> DataFrame:
     """Members of overfull groups whom no move or chain helps, and the state of their fallbacks."""
-    can_make_room = chain_exits(placed, sizes).select(*COURSE, F.col("via").alias("group_id"))
-    has_room = sizes.where(is_available()).select(*GROUP)
-    ways_out = materialize(can_make_room.union(has_room).distinct())
+    exits = chain_exits(placed, sizes).groupBy(*COURSE, F.col("via").alias("group_id")).count()
+    helps = F.col("count").isNotNull() | is_available()
+    groups = materialize(
+        sizes.withColumn("state", fill_state())
+        .join(exits, GROUP, "full")
+        .select(*GROUP, F.when(helps, "helps").otherwise(F.col("state")).alias("state"))
+    )
 
     stuck = lookup(placed, sizes.where(is_overfull()), GROUP, "left_semi")
     for rank in FALLBACK_RANKS:
         wanted, state = f"pref_{rank}", f"{ORDINALS[rank]}_state"
-        key = [*COURSE, wanted]
-        states = sizes.select(*COURSE, F.col("group_id").alias(wanted), fill_state().alias(state))
-        stuck = lookup(stuck, ways_out.withColumnRenamed("group_id", wanted), key, "left_anti")
-        stuck = lookup(stuck, states, key).withColumn(
-            state,
+        fallbacks = groups.withColumnsRenamed({"group_id": wanted, "state": state})
+        described = (
             F.when(preference(rank).isNull(), "missing")
             .when(preference(rank) == F.col("group_id"), "own")
-            .otherwise(F.coalesce(state, F.lit("unlisted"))),
+            .otherwise(F.coalesce(state, F.lit("unlisted")))
         )
+        stuck = lookup(stuck, fallbacks, [*COURSE, wanted]).withColumn(state, described)
+        stuck = stuck.where(F.col(state) != "helps")
     return stuck.select(*PERSON, "group_id", "second_state", "third_state")

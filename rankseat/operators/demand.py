@@ -20,14 +20,19 @@ from rankseat.plans.skew import lookup
 CHOICES = ["choice_1", "choice_2", "choice_3"]
 
 
-def preference_lists(persons: DataFrame, groups: DataFrame) -> DataFrame:
+def preference_lists(persons: DataFrame) -> DataFrame:
     """The distinct preference lists of each course, with the number of ``persons`` who gave each.
 
-    ``choice_1`` to ``choice_3`` are the usable preferences: null where the group is not listed or
-    already stands higher on the list. However many persons a course has, it has no more lists
-    than ways to name three groups.
+    However many persons a course has, it has no more lists than ways to name three groups.
+    """
+    return persons.groupBy(*COURSE, *PREFERENCES).agg(F.count("*").alias("persons"))
+
+
+def with_choices(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the usable preferences, ``choice_1`` to ``choice_3``.
+
+    They are null where the group is not listed or already stands higher on the list.
     """
-    lists = persons.groupBy(*COURSE, *PREFERENCES).agg(F.count("*").alias("persons"))
     for rank, wanted, choice in zip(RANKS, PREFERENCES, CHOICES):
         group = F.col("group_id")
         listed = groups.select(*COURSE, group.alias(wanted), group.alias(choice))
@@ -48,7 +53,7 @@ def group_demand(persons: DataFrame, groups: DataFrame) -> DataFrame:
     """
     group = F.col("group_id")
     demand = (
-        preference_lists(persons, groups)
+        with_choices(preference_lists(persons), groups)
         .withColumn("group_id", F.explode(usable_choices()))
         .groupBy(*GROUP)
         .agg(

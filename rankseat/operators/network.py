@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES
 from rankseat.keys import COURSE, GROUP, SRC
-from rankseat.operators.demand import CHOICES, preference_lists, usable_choices
+from rankseat.operators.demand import CHOICES, preference_lists, usable_choices, with_choices
 from rankseat.operators.occupancy import excess, is_available, is_overfull
 from rankseat.plans.graph import connected_components, nearest_targets
 from rankseat.plans.scratch import materialize
@@ -17,7 +17,7 @@ def preference_components(persons: DataFrame, groups: DataFrame) -> DataFrame:
 
     Nobody can move between components, so they can be planned apart.
     """
-    lists = materialize(preference_lists(persons, groups).select(*COURSE, *CHOICES, "persons"))
+    lists = materialize(with_choices(preference_lists(persons), groups).drop(*PREFERENCES))
     lowest = F.least(*CHOICES)
     links = lists.select(*COURSE, F.explode(usable_choices()).alias("high"), lowest.alias("low"))
     components = connected_components(links.where(F.col("high") > F.col("low")))

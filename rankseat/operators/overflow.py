@@ -8,13 +8,13 @@ from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import excess, is_overfull
 from rankseat.plans.rows import explode_range
 from rankseat.plans.scratch import materialize
-from rankseat.plans.skew import lookup, number_rows, task_rows
+from rankseat.plans.skew import is_hot, lookup, number_rows
 
 
 def overflow_worklist(placements: DataFrame, sizes: DataFrame) -> DataFrame:
     """Whom to take out of each overfull group to bring it down to capacity, by ``position``."""
     overfull = sizes.where(is_overfull()).select(*GROUP, "members", excess().alias("excess"))
-    split = not overfull.where(F.col("members") > task_rows(sizes.sparkSession)).isEmpty()
+    split = is_hot(overfull, "members")
     members = lookup(placements, overfull, GROUP, "inner")
     return (
         number_rows(members, GROUP, _leaving_order(), "position", split=split)

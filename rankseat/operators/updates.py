@@ -57,7 +57,7 @@ def apply_chains(placements: DataFrame, chains: DataFrame) -> DataFrame:
     return apply_moves(placements, chain_legs(chains))
 
 
-def review_chain_orders(placements: DataFrame, orders: DataFrame) -> DataFrame:
+def check_chain_orders(placements: DataFrame, orders: DataFrame) -> DataFrame:
     """Each distinct chain order with the ``reason`` not to apply it, null if it can be applied.
 
     Of the valid orders that name a person, only the one with the lowest id may go ahead.

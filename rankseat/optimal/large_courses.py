@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES, RANKS, rank_of
 from rankseat.keys import COURSE, GROUP, SRC
-from rankseat.operators.demand import CHOICES
+from rankseat.operators.demand import CHOICES, with_choices
 from rankseat.operators.occupancy import is_overfull
 from rankseat.optimal.costs import BLOCKED_DISTANCE, MOVE_COST, RANK_COST, SEATS, UNSEATED_COST
 from rankseat.plans.graph import nearest_targets
@@ -23,16 +23,21 @@ _LIST = [*COURSE, *PREFERENCES, *CHOICES]
 
 
 def seats_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """How many persons of each list sit at each rank in the best seating."""
+    """Every list with how many of its persons sit at each rank in the best seating."""
+    holdings = _fit(with_choices(lists, groups), groups, RANK_COST)
     seats = (_persons_at(rank).alias(name) for rank, name in zip(RANKS, SEATS))
-    return _fit(lists, groups, RANK_COST).groupBy(*COURSE, *PREFERENCES).agg(*seats)
+    return holdings.groupBy(*COURSE, *PREFERENCES).agg(F.sum("persons").alias("persons"), *seats)
 
 
 def minimum_capacity_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """Raise the capacity by what the blocked groups must at least absorb, until all are seated."""
-    unseated = lists.groupBy(*COURSE).agg(F.sum("persons").alias("unseated"))
+    courses = lists.select(*COURSE).distinct()
+    lists = materialize(with_choices(lists, groups).dropna(how="all", subset=CHOICES))
+    placeable = lists.groupBy(*COURSE).agg(F.sum("persons").alias("placeable"))
+
+    unseated = placeable.withColumnRenamed("placeable", "unseated")
     blocked = groups.withColumn("capacity", F.lit(0))
-    tried = []
+    tried = [courses.withColumn("capacity", F.lit(0).cast("bigint"))]
     while not unseated.isEmpty():
         raised = F.col("capacity") + F.ceil(F.col("unseated") / F.col("count"))
         bottlenecks = blocked.groupBy(*COURSE, "capacity").count().join(unseated, COURSE)
@@ -44,14 +49,15 @@ def minimum_capacity_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFr
         blocked = distances.where(F.col("distance") > BLOCKED_DISTANCE)
         unseated = holdings.groupBy(*COURSE).agg(_persons_at(_UNSEATED).alias("unseated"))
         unseated = unseated.where(F.col("unseated") > 0)
-    tried.append(groups.select(*COURSE, F.lit(0).cast("bigint").alias("capacity")))
-    return union_all(tried).groupBy(*COURSE).agg(F.max("capacity").alias("min_capacity"))
+    minima = union_all(tried).groupBy(*COURSE).agg(F.max("capacity").alias("min_capacity"))
+    return minima.join(placeable, COURSE, "left").fillna(0, "placeable")
 
 
 def _fit(lists: DataFrame, groups: DataFrame, rank_cost: int) -> DataFrame:
     table = LoopTable(lists.sparkSession)
-    holdings = table.save(lists.withColumn("rank", rank_of(F.coalesce(*CHOICES))))
-    named = lists.select(*COURSE, F.explode(F.array(*CHOICES)).alias("group_id"))
+    best_rank = F.coalesce(rank_of(F.coalesce(*CHOICES)), F.lit(_UNSEATED))
+    holdings = table.save(lists.withColumn("rank", best_rank))
+    named = holdings.select(*COURSE, F.explode(F.array(*CHOICES)).alias("group_id"))
     split = has_hot_key(named.dropna(), GROUP)
     while True:
         with scratch_scope(lists.sparkSession):

@@ -2,23 +2,20 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES, RANKS
 from rankseat.keys import COURSE, GROUP, PERSON
-from rankseat.operators.demand import CHOICES, preference_lists
+from rankseat.operators.demand import preference_lists
 from rankseat.operators.integrity import require_unique_keys
 from rankseat.operators.occupancy import seed_placements
-from rankseat.operators.updates import PLACEMENT_COLUMNS, apply_moves
 from rankseat.optimal.costs import SEATS
 from rankseat.optimal.large_courses import minimum_capacity_across_tasks, seats_across_tasks
 from rankseat.optimal.small_courses import minimum_capacity_in_task, seats_in_task
 from rankseat.plans.per_course import solve_per_course
 from rankseat.plans.scratch import materialize
-from rankseat.plans.skew import lookup, number_rows
-
-_LIST_COLUMNS = [*COURSE, "persons", *CHOICES, *PREFERENCES]
+from rankseat.plans.skew import is_hot, lookup, number_rows
 
 
 def optimal_allocation(persons: DataFrame, groups: DataFrame) -> DataFrame:
@@ -27,11 +24,13 @@ def optimal_allocation(persons: DataFrame, groups: DataFrame) -> DataFrame:
     The unseated get nulls. Every row repeats its course's two optimal values.
     """
     require_unique_keys(persons, groups)
-    seats = _best_seats(persons, groups)
-    totals = seats.groupBy(*COURSE).agg(
-        F.count("pref_rank").alias("course_seated"),
-        F.coalesce(F.sum("pref_rank"), F.lit(0)).alias("course_rank_sum"),
+    lists = materialize(preference_lists(persons))
+    quotas = _best_quotas(lists, groups)
+    rank_sum = sum(rank * F.col(seats) for rank, seats in zip(RANKS, SEATS))
+    totals = quotas.groupBy(*COURSE).agg(
+        F.sum(_seated()).alias("course_seated"), F.sum(rank_sum).alias("course_rank_sum")
     )
+    seats = _deal(persons, lists, quotas, unseated_rank=None)
     return lookup(seats, totals, COURSE)
 
 
@@ -44,12 +43,15 @@ def allocate_with_long_chains(persons: DataFrame, groups: DataFrame) -> DataFram
     ``course_excess``, the overflow left, is the least possible.
     """
     require_unique_keys(persons, groups)
-    start = seed_placements(persons)
+    lists = materialize(preference_lists(persons))
+    start = seed_placements(lists)
     open_groups = materialize(groups.join(start.select(*GROUP).distinct(), GROUP, "left_semi"))
-    seats = _best_seats(lookup(start, open_groups, GROUP, "left_semi"), open_groups)
-    overflow = seats.groupBy(*COURSE).agg(F.count_if(F.isnull("group_id")).alias("course_excess"))
-    final = apply_moves(start.select(*PLACEMENT_COLUMNS), seats.where(F.col("pref_rank") > 1))
-    return lookup(final, overflow, COURSE).fillna(0, "course_excess")
+    quotas = _best_quotas(lookup(start, open_groups, GROUP, "left_semi"), open_groups)
+    overflow = quotas.groupBy(*COURSE).agg(
+        F.sum(F.col("persons") - _seated()).alias("course_excess")
+    )
+    seats = _deal(persons, lists, quotas, unseated_rank=1)
+    return lookup(seats, overflow, COURSE).fillna(0, "course_excess")
 
 
 def minimum_capacity(persons: DataFrame, groups: DataFrame) -> DataFrame:
@@ -58,37 +60,42 @@ def minimum_capacity(persons: DataFrame, groups: DataFrame) -> DataFrame:
     If some are left unseated, the groups from which no chain reaches a free seat are *blocked*:
     they alone can take those persons, which gives the next capacity worth trying.
     """
-    lists = materialize(preference_lists(persons, groups))
-    is_placeable = F.coalesce(*CHOICES).isNotNull()
-    minima = solve_per_course(
-        lists.where(is_placeable).select(*_LIST_COLUMNS),
+    return solve_per_course(
+        materialize(preference_lists(persons)),
         groups.select(*GROUP),
-        "min_capacity bigint",
+        "placeable bigint, min_capacity bigint",
         in_task=minimum_capacity_in_task,
         across_tasks=minimum_capacity_across_tasks,
     )
-    placeable = F.sum(F.when(is_placeable, F.col("persons"))).alias("placeable")
-    per_course = lists.groupBy(*COURSE).agg(placeable).join(minima, COURSE, "left")
-    return per_course.fillna(0, ["placeable", "min_capacity"])
 
 
-def _best_seats(persons: DataFrame, groups: DataFrame) -> DataFrame:
-    """Solve by preference list, then deal each list's seats to its persons, lowest id first."""
-    lists = preference_lists(persons, groups).dropna(how="all", subset=CHOICES)
-    quotas = solve_per_course(
-        materialize(lists.select(*_LIST_COLUMNS)),
+def _best_quotas(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every list with how many of its persons sit at each rank in the best seating."""
+    columns = [*PREFERENCES, "persons"]
+    return solve_per_course(
+        lists.select(*COURSE, *columns),
         groups.select(*GROUP, "capacity"),
-        ", ".join(f"{column} bigint" for column in (*PREFERENCES, *SEATS)),
+        ", ".join(f"{column} bigint" for column in (*columns, *SEATS)),
         in_task=seats_in_task,
         across_tasks=seats_across_tasks,
     )
+
+
+def _deal(
+    persons: DataFrame, lists: DataFrame, quotas: DataFrame, unseated_rank: int | None
+) -> DataFrame:
+    """Deal each list's seats to its persons, the best to the lowest ids."""
     # As an array, a list with null preferences still equals itself.
     prefs, same_list = F.array(*PREFERENCES).alias("prefs"), [*COURSE, "prefs"]
-    queued = number_rows(persons.select(*PERSON, prefs), same_list, ["person_id"], "turn")
+    applicants, split = persons.select(*PERSON, prefs), is_hot(lists, "persons")
+    queued = number_rows(applicants, same_list, ["person_id"], "turn", split=split)
     seats_up_to = accumulate(F.col(seats) for seats in SEATS)
-    rank = F.coalesce(*(F.when(F.col("turn") <= n, r) for r, n in zip(RANKS, seats_up_to)))
-    return materialize(
-        lookup(queued, quotas.select(*COURSE, prefs, *SEATS), same_list).select(
-            *PERSON, F.element_at("prefs", rank).alias("group_id"), rank.alias("pref_rank")
-        )
+    ranks = (F.when(F.col("turn") <= seats, rank) for rank, seats in zip(RANKS, seats_up_to))
+    rank = F.coalesce(*ranks, F.lit(unseated_rank))
+    return lookup(queued, quotas.select(*COURSE, prefs, *SEATS), same_list, split=split).select(
+        *PERSON, F.element_at("prefs", rank).alias("group_id"), rank.alias("pref_rank")
     )
+
+
+def _seated() -> Column:
+    return sum(F.col(seats) for seats in SEATS)

@@ -1,6 +1,6 @@
 """Optimal seating of one course that is small enough for a single task.
 
-A list is the tuple ``(persons, *choices, *preferences)``, where an unusable choice is ``None``.
+A list is the tuple ``(pref_1, pref_2, pref_3, persons)``.
 """
 
 from collections.abc import Sequence
@@ -17,14 +17,14 @@ _FROM_SLOT, _TO_SLOT = np.array([m for m in permutations(range(_SLOTS), 2) if m[
 
 
 def seats_in_task(lists: list[tuple], groups: list[tuple]) -> list[tuple]:
-    """Each list's preferences, and how many of its persons sit at each rank."""
+    """Every list, followed by how many of its persons sit at each rank in the best seating."""
     if not lists:
         return []
-    group_ids, capacities = zip(*groups)
-    seating = _Seating(lists, group_ids, RANK_COST)
-    seating.fit(np.array(capacities))
+    capacities = dict(groups)
+    seating = _Seating(lists, list(capacities), RANK_COST)
+    seating.fit(np.fromiter(capacities.values(), np.int64))
     seats = seating.held.reshape(-1, _SLOTS)[:, :-1].tolist()
-    return [(*entry[_SLOTS:], *seated) for entry, seated in zip(lists, seats)]
+    return [(*entry, *seated) for entry, seated in zip(lists, seats)]
 
 
 def minimum_capacity_in_task(lists: list[tuple], groups: list[tuple]) -> list[tuple]:
@@ -32,14 +32,15 @@ def minimum_capacity_in_task(lists: list[tuple], groups: list[tuple]) -> list[tu
     if not lists:
         return []
     seating = _Seating(lists, [group for (group,) in groups], rank_cost=0)
-    capacity, unseated, blocked = 0, seating.held.sum(), len(groups)
+    placeable = seating.seated()
+    capacity, unseated, blocked = 0, placeable, len(groups)
     while unseated:
         capacity += -(-unseated // blocked)
         capacities = np.full(len(groups), capacity)
         seating.fit(capacities)
-        unseated = seating.held[_SLOTS - 1 :: _SLOTS].sum()
+        unseated = placeable - seating.seated()
         blocked = np.count_nonzero(seating.distances(capacities) > BLOCKED_DISTANCE)
-    return [(int(capacity),)]
+    return [(placeable, int(capacity))]
 
 
 class _Seating:
@@ -50,14 +51,18 @@ class _Seating:
 
     def __init__(self, lists: list[tuple], group_ids: Sequence[int], rank_cost: int):
         self.nowhere = len(group_ids)
-        number = {group: n for n, group in enumerate(group_ids)} | {None: self.nowhere}
-        group = np.array([[number[c] for c in (*entry[1:_SLOTS], None)] for entry in lists])
+        number = {group: n for n, group in enumerate(group_ids)}
+        group = np.full((len(lists), _SLOTS), self.nowhere)
+        for slot in range(len(RANKS)):
+            named = np.array([number.get(entry[slot], self.nowhere) for entry in lists])
+            is_new = (group != named[:, None]).all(axis=1)
+            group[is_new, slot] = named[is_new]
         usable = group < self.nowhere
         usable[:, -1] = True
         self.group = group.ravel()
         best_slot = np.arange(len(lists)) * _SLOTS + usable.argmax(axis=1)
         self.start = np.zeros(group.size, np.int64)
-        self.start[best_slot] = [entry[0] for entry in lists]
+        self.start[best_slot] = [entry[-1] for entry in lists]
         self.held = self.start
 
         row, move = np.nonzero(usable[:, _FROM_SLOT] & usable[:, _TO_SLOT])
@@ -77,6 +82,9 @@ class _Seating:
             one_per_slot = cheapest[np.diff(self.tail[cheapest], prepend=-1) != 0]
             self._push(one_per_slot, capacities)
 
+    def seated(self) -> int:
+        return int(self.held[self.group < self.nowhere].sum())
+
     def distances(self, capacities: np.ndarray) -> np.ndarray:
         possible = self.held[self.tail] > 0
         src, dst, cost = self.src[possible], self.dst[possible], self.cost[possible]

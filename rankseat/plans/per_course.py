@@ -20,7 +20,7 @@ import rankseat
 from rankseat.keys import COURSE
 from rankseat.plans.rows import union_all
 from rankseat.plans.scratch import materialize
-from rankseat.plans.skew import hot_keys, lookup
+from rankseat.plans.skew import lookup, shuffle_partitions, task_rows
 
 # The in-task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(rankseat)
@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(rankseat)
 InTask = Callable[[list[tuple], list[tuple]], Iterable[tuple]]
 AcrossTasks = Callable[[DataFrame, DataFrame], DataFrame]
 
-_OUTPUT_BATCH_ROWS = 10_000
+_BATCH_ROWS = 10_000
 
 
 def solve_per_course(
@@ -40,21 +40,29 @@ def solve_per_course(
     without the course id, and returns such tuples. ``across_tasks`` gets both frames for all large
     courses at once.
     """
-    schema = StructType([rows.schema["course_id"], *StructType.fromDDL(columns)]).toNullable()
-    large = hot_keys(union_all([rows.select(*COURSE), groups.select(*COURSE)]), COURSE)
-    if large.isEmpty():
-        return materialize(_solve_in_tasks(rows, groups, schema, in_task))
-
-    large = materialize(large)
+    spark, schema = rows.sparkSession, course_schema(rows, columns)
+    counts = union_all([rows.select(*COURSE), groups.select(*COURSE)]).groupBy(*COURSE).count()
+    largest, total = counts.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    # Python takes far longer per byte than adaptive execution assumes when it merges partitions.
+    tasks = min(total // _BATCH_ROWS + 1, shuffle_partitions(spark))
+    if largest <= task_rows(spark):
+        return materialize(_solve_in_tasks(rows, groups, schema, in_task, tasks))
+
+    large = materialize(counts.where(F.col("count") > task_rows(spark)))
     small_inputs = (lookup(frame, large, COURSE, "left_anti") for frame in (rows, groups))
     large_inputs = (lookup(frame, large, COURSE, "left_semi") for frame in (rows, groups))
-    solved_small = _solve_in_tasks(*small_inputs, schema, in_task)
+    solved_small = _solve_in_tasks(*small_inputs, schema, in_task, tasks)
     solved_large = across_tasks(*map(materialize, large_inputs))
     return materialize(solved_small.unionByName(solved_large.select(*schema.names)))
 
 
+def course_schema(rows: DataFrame, columns: str) -> StructType:
+    """``course_id``, of the type it has in ``rows``, followed by ``columns``."""
+    return StructType([rows.schema["course_id"], *StructType.fromDDL(columns)]).toNullable()
+
+
 def _solve_in_tasks(
-    rows: DataFrame, groups: DataFrame, schema: StructType, in_task: InTask
+    rows: DataFrame, groups: DataFrame, schema: StructType, in_task: InTask, tasks: int
 ) -> DataFrame:
     """Stream sorted partitions through ``in_task``, holding one course at a time.
 
@@ -75,14 +83,15 @@ def _solve_in_tasks(
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = solved_rows(batches)
-        while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
+        while chunk := list(islice(results, _BATCH_ROWS)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
     both = union_all(
         frame.select(*COURSE, F.struct(*frame.drop(*COURSE).columns).alias(name))
         for name, frame in (("row", rows), ("group", groups))
     )
-    return both.repartition(*COURSE).sortWithinPartitions(*both.columns).mapInArrow(solve, schema)
+    by_course = both.repartition(tasks, *COURSE).sortWithinPartitions(*both.columns)
+    return by_course.mapInArrow(solve, schema)
 
 
 def _records(batch: pa.RecordBatch) -> Iterator[tuple]:

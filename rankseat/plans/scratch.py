@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankseat.filesystem import HadoopPath
+from rankseat.filesystem import TemporaryFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table lives until the enclosing ``scratch_scope`` ends, or else the application.
     """
-    return write_and_read(rows, _scratch_path(rows.sparkSession))
+    return write_and_read(rows, f"{_current_scratch(rows.sparkSession)}/{uuid4().hex}")
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -58,35 +58,37 @@ class LoopTable:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = _scratch_path(spark)
-        self._passes = 0
+        self._parent = _current_scratch(spark)
+        self._newest: TemporaryFolder | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Materialize ``rows``. What the previous call returned can no longer be read."""
-        saved = write_and_read(rows, f"{self._folder}/{self._passes + 1}")
-        HadoopPath(self._spark, f"{self._folder}/{self._passes}").remove()
-        self._passes += 1
+        folder = TemporaryFolder(self._spark, self._parent)
+        saved = write_and_read(rows, folder.path)
+        if self._newest:
+            self._newest.remove()
+        self._newest = folder
         return saved
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends."""
-    folder = _scratch_path(spark)
-    token = _scope.set(folder)
+    folder = TemporaryFolder(spark, _current_scratch(spark))
+    token = _scope.set(folder.path)
     try:
         yield
     finally:
         _scope.reset(token)
-        HadoopPath(spark, folder).remove()
+        folder.remove()
 
 
-def _scratch_path(spark: SparkSession) -> str:
-    return f"{_scope.get() or _session_scratch(spark)}/{uuid4().hex}"
+def _current_scratch(spark: SparkSession) -> str:
+    return _scope.get() or _session_scratch(spark, shared_folder(spark))
 
 
 @cache
-def _session_scratch(spark: SparkSession) -> str:
-    folder = new_folder(spark, "scratch")
-    HadoopPath(spark, folder).make_temporary_folder()
-    return folder
+def _session_scratch(spark: SparkSession, parent: str) -> str:
+    folder = TemporaryFolder(spark, parent)
+    folder.remove_on_exit()
+    return folder.path

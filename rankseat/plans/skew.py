@@ -19,24 +19,32 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The values of ``keys`` that have too many rows for one task."""
-    counts = rows.groupBy(*keys).count()
-    return counts.where(F.col("count") > task_rows(rows.sparkSession)).drop("count")
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def has_hot_key(rows: DataFrame, *key_sets: Sequence[str]) -> bool:
     """Whether any of these keys has a hot value. Runs pre-aggregated counts of the key columns."""
-    return not union_all(hot_keys(rows, keys) for keys in key_sets).isEmpty()
+    return is_hot(union_all(rows.groupBy(*keys).count() for keys in key_sets), "count")
 
 
-def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def is_hot(counts: DataFrame, column: str) -> bool:
+    """Like ``has_hot_key``, where ``column`` already holds the number of rows of each key."""
+    return not counts.where(F.col(column) > task_rows(counts.sparkSession)).isEmpty()
+
+
+def lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", *, split: bool = True
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``other``, which has few rows per key.
 
     Adaptive execution broadcasts ``other`` if it proves small and else splits the hot partitions
     of ``rows``, but it splits only when both sides come straight from a shuffle. An aggregate on
     the same keys would be joined in place and defeat that, so the keys' hash is joined on as well.
+    Callers that know of no hot key turn ``split`` off, to share a shuffle with the next step.
     """
+    if not split:
+        return rows.join(other, list(keys), how)
     key_hash = F.hash(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, other))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
@@ -66,10 +74,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     repeated = lookup(right, busy, keys).withColumn(
         "_tile", F.explode(F.sequence(F.lit(0), tiles - 1))
     )
-    # A fixed partition count keeps small inputs with large outputs from being coalesced.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [*keys, "_tile"]
-    dealt = dealt.drop("_tiles").repartition(partitions, *tile)
+    # A fixed partition count keeps small inputs with large outputs from being coalesced.
+    dealt = dealt.drop("_tiles").repartition(shuffle_partitions(left.sparkSession), *tile)
     return dealt.join(repeated.drop("_tiles").hint("merge"), tile).drop("_tile")
 
 

@@ -41,8 +41,8 @@ def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> No
     switches = events.where(~old.eqNullSafe(new))
     changes = size_changes(switches.select(*COURSE, *ARRIVAL, old.alias("src"), new.alias("dst")))
     split = has_hot_key(changes, GROUP)
-    ledger = lookup(changes, groups.select(*GROUP, "capacity"), GROUP, "inner")
-    ledger = lookup(ledger, transaction.read_matching("demand", changes, GROUP), GROUP)
+    standing = groups.select(*GROUP, "capacity").join(transaction.read("demand"), GROUP, "left")
+    ledger = lookup(changes, standing, GROUP, "inner", split=split)
 
     is_alert = (F.col("change") == 1) & (F.col("demand") - F.col("capacity") == 1)
     for counter, step in (("demand", F.col("change")), ("alert_no", is_alert.cast("int"))):

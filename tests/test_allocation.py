@@ -80,9 +80,10 @@ def solved(request):
     return data, models.allocate_all(data)
 
 
-def test_placements_are_stored(spark, solved, tmp_path):
+@pytest.mark.parametrize("job", [jobs.allocate_courses, jobs.allocate_courses_bulk])
+def test_placements_are_stored(spark, solved, tmp_path, job):
     data, outcomes = solved
-    jobs.allocate_courses(spark, data.folder, str(tmp_path))
+    job(spark, data.folder, str(tmp_path))
     stored = Store(spark, str(tmp_path)).read("placements")
     assert_same_rows(stored, models.placement_rows(outcomes))
 

@@ -13,7 +13,7 @@ from tests.support import models
 from tests.support.checks import rows_of, with_large_courses
 from tests.support.data import awkward_tables, write_tables
 
-some_group = st.one_of(st.integers(0, 3), st.none())
+some_group = st.one_of(st.integers(0, 4), st.none())
 some_list = st.tuples(st.integers(0, 2), some_group, some_group)
 
 
@@ -21,16 +21,13 @@ some_list = st.tuples(st.integers(0, 2), some_group, some_group)
 @given(st.lists(some_list, max_size=6), st.integers(1, 2))
 def test_tiny_courses_against_every_possible_seating(wishes, capacity):
     groups, lists = set(range(4)), dict(enumerate(wishes))
-    counted = [
-        (persons, *(g if wish.index(g) == n else None for n, g in enumerate(wish)), *wish)
-        for wish, persons in Counter(wishes).items()
-    ]
-    seats = [row[3:] for row in seats_in_task(counted, [(group, capacity) for group in groups])]
+    counted = [(*wish, persons) for wish, persons in Counter(wishes).items()]
+    seats = [row[4:] for row in seats_in_task(counted, [(group, capacity) for group in groups])]
     totals = sum(map(sum, seats)), sum(a + 2 * b + 3 * c for a, b, c in seats)
     assert totals == models.best_totals_by_trying_all(lists, groups, capacity)
     assert totals == models.best_totals(lists, groups, capacity)
 
-    for (least,) in minimum_capacity_in_task(counted, [(group,) for group in groups]):
+    for _, least in minimum_capacity_in_task(counted, [(group,) for group in groups]):
         assert models.best_totals_by_trying_all(lists, groups, least)[0] == len(wishes)
         assert models.best_totals_by_trying_all(lists, groups, least - 1)[0] < len(wishes)
 
