@@ -12,26 +12,26 @@ from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import lookup
 
 
+def with_components(groups: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add ``component_id``, the lowest group that the usable choices of ``lists`` connect to."""
+    lowest = F.least(*CHOICES).alias("low")
+    links = lists.select(*COURSE, F.explode(usable_choices()).alias("high"), lowest)
+    components = connected_components(links.where(F.col("high") > F.col("low")))
+    labelled = groups.join(components, GROUP, "left")
+    return labelled.withColumn("component_id", F.coalesce("component_id", "group_id"))
+
+
 def preference_components(persons: DataFrame, groups: DataFrame) -> DataFrame:
     """Label each group with its component: the groups that preference lists connect it to.
 
     Nobody can move between components, so they can be planned apart.
     """
     lists = materialize(with_choices(preference_lists(persons), groups).drop(*PREFERENCES))
-    lowest = F.least(*CHOICES)
-    links = lists.select(*COURSE, F.explode(usable_choices()).alias("high"), lowest.alias("low"))
-    components = connected_components(links.where(F.col("high") > F.col("low")))
-
     # A person is counted at the lowest group they name, and so once in their component.
-    by_lowest = lists.groupBy(*COURSE, lowest.alias("group_id"))
+    by_lowest = lists.groupBy(*COURSE, F.least(*CHOICES).alias("group_id"))
     counted = by_lowest.agg(F.sum("persons").alias("persons"))
-    labelled = materialize(
-        groups.select(*GROUP)
-        .join(components, GROUP, "left")
-        .join(counted, GROUP, "left")
-        .withColumn("component_id", F.coalesce("component_id", "group_id"))
-        .fillna(0, "persons")
-    )
+    labelled = with_components(groups.select(*GROUP), lists).join(counted, GROUP, "left")
+    labelled = materialize(labelled.fillna(0, "persons"))
     component = [*COURSE, "component_id"]
     totals = labelled.groupBy(*component).agg(
         F.count("*").alias("component_groups"), F.sum("persons").alias("component_persons")

@@ -1,7 +1,8 @@
 """Optimal seating of courses of any size, as joins and running sums.
 
 The state is a table of *holdings*: how many ``persons`` of each preference list sit at each
-``rank``, where one rank past the last means unseated.
+``rank``. The unseated never return, so they are simply left out. The inner loops of both steps run
+on tables with a row per pair of groups, and the holdings are rewritten once per push.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,129 +11,153 @@ from pyspark.sql import functions as F
 from rankseat.functions.preferences import PREFERENCES, RANKS, rank_of
 from rankseat.keys import COURSE, GROUP, SRC
 from rankseat.operators.demand import CHOICES, with_choices
-from rankseat.operators.occupancy import is_overfull
 from rankseat.optimal.costs import BLOCKED_DISTANCE, MOVE_COST, RANK_COST, SEATS, UNSEATED_COST
 from rankseat.plans.graph import nearest_targets
 from rankseat.plans.iteration import until_stable
 from rankseat.plans.rows import union_all
 from rankseat.plans.scratch import LoopTable, materialize, scratch_scope
-from rankseat.plans.skew import has_hot_key, lookup, sum_before
+from rankseat.plans.skew import lookup, sum_before
 
-_UNSEATED = len(RANKS) + 1
 _LIST = [*COURSE, *PREFERENCES, *CHOICES]
 
 
 def seats_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """Every list with how many of its persons sit at each rank in the best seating."""
-    holdings = _fit(with_choices(lists, groups), groups, RANK_COST)
-    seats = (_persons_at(rank).alias(name) for rank, name in zip(RANKS, SEATS))
-    return holdings.groupBy(*COURSE, *PREFERENCES).agg(F.sum("persons").alias("persons"), *seats)
+    seats = {name: F.when(F.col("rank") == r, F.col("persons")) for r, name in zip(RANKS, SEATS)}
+    seated = _fit(_placeable(lists, groups), groups, RANK_COST).withColumns(seats)
+    counts = ["persons", *SEATS]
+    return (
+        union_all([lists, seated.drop("persons")])
+        .fillna(0, counts)
+        .groupBy(*COURSE, *PREFERENCES)
+        .agg(*(F.sum(count).alias(count) for count in counts))
+    )
 
 
 def minimum_capacity_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """Raise the capacity by what the blocked groups must at least absorb, until all are seated."""
-    courses = lists.select(*COURSE).distinct()
-    lists = materialize(with_choices(lists, groups).dropna(how="all", subset=CHOICES))
+    tried = [lists.select(*COURSE, F.lit(0).cast("bigint").alias("capacity"))]
+    lists = materialize(_placeable(lists, groups))
     placeable = lists.groupBy(*COURSE).agg(F.sum("persons").alias("placeable"))
+    unseated = F.col("placeable") - F.col("seated")
+    raised = F.col("capacity") + F.ceil(unseated / F.col("blocked"))
 
-    unseated = placeable.withColumnRenamed("placeable", "unseated")
-    blocked = groups.withColumn("capacity", F.lit(0))
-    tried = [courses.withColumn("capacity", F.lit(0).cast("bigint"))]
-    while not unseated.isEmpty():
-        raised = F.col("capacity") + F.ceil(F.col("unseated") / F.col("count"))
-        bottlenecks = blocked.groupBy(*COURSE, "capacity").count().join(unseated, COURSE)
-        tried.append(materialize(bottlenecks.select(*COURSE, raised.alias("capacity"))))
-
-        sized = lookup(groups.select(*GROUP), tried[-1], COURSE, "inner")
-        holdings = _fit(lookup(lists, tried[-1], COURSE, "left_semi"), sized, rank_cost=0)
-        distances = _distances(holdings, _sizes(holdings, sized), rank_cost=0)
-        blocked = distances.where(F.col("distance") > BLOCKED_DISTANCE)
-        unseated = holdings.groupBy(*COURSE).agg(_persons_at(_UNSEATED).alias("unseated"))
-        unseated = unseated.where(F.col("unseated") > 0)
+    state = groups.withColumns({"capacity": F.lit(0), "members": F.lit(0), "blocked": F.lit(True)})
+    while True:
+        next_try = materialize(
+            state.groupBy(*COURSE, "capacity")
+            .agg(F.sum("members").alias("seated"), F.count_if("blocked").alias("blocked"))
+            .join(placeable, COURSE)
+            .where(unseated > 0)
+            .select(*COURSE, raised.alias("capacity"))
+        )
+        if next_try.isEmpty():
+            break
+        tried.append(next_try)
+        sized = lookup(groups, next_try, COURSE, "inner")
+        holdings = _fit(lookup(lists, next_try, COURSE, "left_semi"), sized, rank_cost=0)
+        state = _distances(holdings, _sizes(holdings, sized), rank_cost=0)
+        state = state.withColumn("blocked", F.col("distance") > BLOCKED_DISTANCE)
     minima = union_all(tried).groupBy(*COURSE).agg(F.max("capacity").alias("min_capacity"))
     return minima.join(placeable, COURSE, "left").fillna(0, "placeable")
 
 
+def _placeable(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    return with_choices(lists, groups).dropna(how="all", subset=CHOICES)
+
+
 def _fit(lists: DataFrame, groups: DataFrame, rank_cost: int) -> DataFrame:
     table = LoopTable(lists.sparkSession)
-    best_rank = F.coalesce(rank_of(F.coalesce(*CHOICES)), F.lit(_UNSEATED))
-    holdings = table.save(lists.withColumn("rank", best_rank))
-    named = holdings.select(*COURSE, F.explode(F.array(*CHOICES)).alias("group_id"))
-    split = has_hot_key(named.dropna(), GROUP)
+    holdings = table.save(_with_group(lists.withColumn("rank", rank_of(F.coalesce(*CHOICES)))))
     while True:
         with scratch_scope(lists.sparkSession):
             sizes = materialize(_sizes(holdings, groups))
-            if sizes.where(is_overfull()).isEmpty():
+            if sizes.where(F.col("surplus") > 0).isEmpty():
                 return holdings
             routed = _with_routes(holdings, _distances(holdings, sizes, rank_cost), rank_cost)
-            pushed = until_stable(routed, lambda state: _push(state, split))
-            holdings = table.save(pushed.select(*holdings.columns))
+            holdings = table.save(_push(materialize(routed), sizes))
 
 
 def _sizes(holdings: DataFrame, groups: DataFrame) -> DataFrame:
-    counts = _seated(holdings).groupBy(*GROUP).agg(F.sum("persons").alias("members"))
-    return groups.join(counts, GROUP, "left").fillna(0, "members")
+    counts = holdings.groupBy(*GROUP).agg(F.sum("persons").alias("members"))
+    sizes = groups.join(counts, GROUP, "left").fillna(0, "members")
+    return sizes.withColumn("surplus", F.col("members") - F.col("capacity"))
 
 
 def _distances(holdings: DataFrame, sizes: DataFrame, rank_cost: int) -> DataFrame:
     """Every group with its ``distance``, the cost of the cheapest way to shed one member."""
-    seated, cost = _seated(holdings), F.lit(rank_cost).cast("bigint")
-    length = (F.col("index") + 1 - F.col("rank")) * cost + MOVE_COST
+    rank, cost = F.col("rank"), F.lit(rank_cost).cast("bigint")
     moves = (
-        seated.withColumnRenamed("group_id", "src")
-        .select(*SRC, "rank", F.posexplode(F.array(*CHOICES)).alias("index", "dst"))
+        holdings.withColumnRenamed("group_id", "src")
+        .select(*SRC, rank, F.posexplode(F.array(*CHOICES)).alias("index", "dst"))
         .where(F.col("dst") != F.col("src"))
         .groupBy(*SRC, "dst")
-        .agg(F.min(length).alias("length"))
+        .agg(F.min((F.col("index") + 1 - rank) * cost + MOVE_COST).alias("length"))
     )
-    free_seat = sizes.where(F.col("members") < F.col("capacity")).withColumn("distance", F.lit(0))
-    unseat = seated.withColumn("distance", UNSEATED_COST + MOVE_COST - F.col("rank") * cost)
+    free_seat = sizes.where(F.col("surplus") < 0).withColumn("distance", F.lit(0))
+    unseat = holdings.withColumn("distance", UNSEATED_COST + MOVE_COST - rank * cost)
     ends = union_all([free_seat, unseat]).groupBy(*GROUP).agg(F.min("distance").alias("distance"))
     return sizes.join(nearest_targets(moves, ends), GROUP)
 
 
 def _with_routes(holdings: DataFrame, distances: DataFrame, rank_cost: int) -> DataFrame:
-    """Add, per rank, the group's ``capacities`` and the rank to go on to in ``routes``, if any."""
-    for choice in CHOICES:
-        facts = F.struct("distance", "capacity").alias(f"at_{choice}")
-        at_choice = distances.select(*COURSE, F.col("group_id").alias(choice), facts)
-        holdings = lookup(holdings, at_choice, [*COURSE, choice])
-    prices = [F.col(f"at_{c}.distance") + rank * rank_cost for rank, c in zip(RANKS, CHOICES)]
+    """Add the ``next_rank`` and its group ``dst`` where moving there lies on a cheapest way.
+
+    Going unseated counts as the rank after the last, and has no group.
+    """
+    prices = []
+    for rank, choice in zip(RANKS, CHOICES):
+        price = (F.col("distance") + rank * rank_cost).alias(f"price_{rank}")
+        priced = distances.select(*COURSE, F.col("group_id").alias(choice), price)
+        holdings = lookup(holdings, priced, [*COURSE, choice])
+        prices.append(f"price_{rank}")
     options = F.array(*prices, F.lit(UNSEATED_COST))
-    routes = (F.nullif(F.array_position(options, p - MOVE_COST), F.lit(0)) for p in prices)
-    return holdings.select(
-        *_LIST,
-        "rank",
-        "persons",
-        F.array(*routes).cast("array<int>").alias("routes"),
-        F.array(*(f"at_{choice}.capacity" for choice in CHOICES)).alias("capacities"),
+    onward = F.array_position(options, F.element_at(options, F.col("rank")) - MOVE_COST)
+    return (
+        holdings.withColumn("next_rank", F.when(onward > 0, onward.cast("int")))
+        .withColumn("dst", _choice_at("next_rank"))
+        .drop(*prices)
     )
 
 
-def _push(holdings: DataFrame, split: bool) -> DataFrame:
-    """Fill each group with those who have no route first, and send on whoever does not fit."""
-    rank, persons = F.col("rank"), F.col("persons")
-    route = F.element_at("routes", rank)
-    order = [route.asc_nulls_first(), *PREFERENCES]
-    queued = sum_before(_seated(holdings), GROUP, order, persons, "ahead", split=split)
-    beyond = F.col("ahead") + persons - F.element_at("capacities", rank)
-    leaving = F.when(route.isNotNull() & (beyond > 0), F.least(beyond, persons)).otherwise(0)
-    parts = F.stack(F.lit(2), rank, persons - leaving, F.lit(False), route, leaving, F.lit(True))
-
-    carried = [*_LIST, "routes", "capacities"]
-    moved = queued.select(*carried, parts.alias("rank", "persons", "changed")).where(persons > 0)
-    unseated = holdings.where(rank == _UNSEATED).withColumn("changed", F.lit(False))
-    return (
-        moved.unionByName(unseated)
-        .groupBy(*carried, rank)
-        .agg(F.sum(persons).alias("persons"), F.bool_or("changed").alias("changed"))
+def _push(holdings: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Let every group ``shed`` its surplus and what flows in, as far as its members have routes."""
+    persons, next_rank = F.col("persons"), F.col("next_rank")
+    order = [next_rank.isNull(), "dst", *PREFERENCES]
+    queued = materialize(sum_before(holdings, GROUP, order, persons, "ahead"))
+    leaving = F.least(F.greatest(F.col("shed") - F.col("ahead"), F.lit(0)), persons)
+
+    def flow_on(pipes: DataFrame) -> DataFrame:
+        by_destination = pipes.groupBy(*COURSE, F.col("dst").alias("group_id"))
+        shed = F.col("surplus") + F.coalesce("inflow", F.lit(0))
+        return (
+            lookup(pipes, by_destination.agg(F.sum(leaving).alias("inflow")), GROUP)
+            .withColumns({"shed": shed, "changed": shed != F.col("shed")})
+            .drop("inflow")
+        )
+
+    pipes = (
+        queued.where(next_rank.isNotNull())
+        .groupBy(*GROUP, "dst")
+        .agg(F.sum(persons).alias("persons"), F.min("ahead").alias("ahead"))
+    )
+    start = sizes.select(*GROUP, "surplus", F.col("surplus").alias("shed"))
+    pipes = until_stable(lookup(pipes, start, GROUP), flow_on)
+
+    moving = F.when(next_rank.isNotNull(), leaving).otherwise(0)
+    parts = F.stack(F.lit(2), F.col("rank"), persons - moving, next_rank, moving)
+    return _with_group(
+        lookup(queued, pipes.select(*GROUP, "shed").distinct(), GROUP)
+        .select(*_LIST, parts.alias("rank", "persons"))
+        .where((persons > 0) & F.col("rank").isin(*RANKS))
+        .groupBy(*_LIST, "rank")
+        .agg(F.sum(persons).alias("persons"))
     )
 
 
-def _seated(holdings: DataFrame) -> DataFrame:
-    group = F.try_element_at(F.array(*CHOICES), F.col("rank"))
-    return holdings.where(F.col("rank") != _UNSEATED).withColumn("group_id", group)
+def _with_group(holdings: DataFrame) -> DataFrame:
+    return holdings.withColumn("group_id", _choice_at("rank"))
 
 
-def _persons_at(rank: int) -> Column:
-    return F.sum(F.when(F.col("rank") == rank, F.col("persons")).otherwise(0))
+def _choice_at(rank: str) -> Column:
+    return F.try_element_at(F.array(*CHOICES), F.col(rank))

@@ -1,5 +1,6 @@
 """Optimal seatings and what follows from them."""
 
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES, RANKS
 from rankseat.keys import COURSE, GROUP, PERSON
-from rankseat.operators.demand import preference_lists
+from rankseat.operators.courses import as_courses
+from rankseat.operators.demand import CHOICES, preference_lists, with_choices
 from rankseat.operators.integrity import require_unique_keys
+from rankseat.operators.network import with_components
 from rankseat.operators.occupancy import seed_placements
 from rankseat.optimal.costs import SEATS
 from rankseat.optimal.large_courses import minimum_capacity_across_tasks, seats_across_tasks
 from rankseat.optimal.small_courses import minimum_capacity_in_task, seats_in_task
-from rankseat.plans.per_course import solve_per_course
+from rankseat.plans.per_course import AcrossTasks, InTask, solve_per_course
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import is_hot, lookup, number_rows
 
@@ -60,19 +63,46 @@ def minimum_capacity(persons: DataFrame, groups: DataFrame) -> DataFrame:
     If some are left unseated, the groups from which no chain reaches a free seat are *blocked*:
     they alone can take those persons, which gives the next capacity worth trying.
     """
-    return solve_per_course(
+    parts = _solve_in_parts(
         materialize(preference_lists(persons)),
         groups.select(*GROUP),
         "placeable bigint, min_capacity bigint",
         in_task=minimum_capacity_in_task,
         across_tasks=minimum_capacity_across_tasks,
     )
+    return parts.groupBy(*COURSE).agg(
+        F.sum("placeable").alias("placeable"), F.max("min_capacity").alias("min_capacity")
+    )
+
+
+def _solve_in_parts(
+    lists: DataFrame, groups: DataFrame, columns: str, *, in_task: InTask, across_tasks: AcrossTasks
+) -> DataFrame:
+    """Like ``solve_per_course``, but a large course is first split into its components.
+
+    Nobody can move between these, so each is a course of its own, and mostly a small one. That
+    saves the hundreds of passes which a flow takes across tasks.
+    """
+    solve = partial(solve_per_course, columns=columns, in_task=in_task)
+
+    def by_component(large_lists: DataFrame, large_groups: DataFrame) -> DataFrame:
+        chosen = materialize(with_choices(large_lists, large_groups))
+        part_groups = with_components(large_groups, chosen)
+        part_lists = lookup(chosen.withColumn("group_id", F.least(*CHOICES)), part_groups, GROUP)
+        parts = (
+            as_courses(labelled, by=["course_id", "component_id"]).select(*whole.columns)
+            for labelled, whole in ((part_lists, lists), (part_groups, groups))
+        )
+        solved = solve(*parts, across_tasks=across_tasks)
+        return solved.withColumn("course_id", F.col("course_id.course_id"))
+
+    return solve(lists, groups, across_tasks=by_component)
 
 
 def _best_quotas(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """Every list with how many of its persons sit at each rank in the best seating."""
     columns = [*PREFERENCES, "persons"]
-    return solve_per_course(
+    return _solve_in_parts(
         lists.select(*COURSE, *columns),
         groups.select(*GROUP, "capacity"),
         ", ".join(f"{column} bigint" for column in (*columns, *SEATS)),

@@ -1,5 +1,6 @@
 """Optimal seating, against augmenting paths and, for tiny courses, every possible seating."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,7 +12,7 @@ from rankseat.jobs.planning import minimum_capacity, optimal_allocation
 from rankseat.optimal.small_courses import minimum_capacity_in_task, seats_in_task
 from tests.support import models
 from tests.support.checks import rows_of, with_large_courses
-from tests.support.data import awkward_tables, write_tables
+from tests.support.data import HUGE, awkward_tables, write_tables
 
 some_group = st.one_of(st.integers(0, 4), st.none())
 some_list = st.tuples(st.integers(0, 2), some_group, some_group)
@@ -32,15 +33,29 @@ def test_tiny_courses_against_every_possible_seating(wishes, capacity):
         assert models.best_totals_by_trying_all(lists, groups, least - 1)[0] < len(wishes)
 
 
-@pytest.fixture(params=["sample", "awkward", "large courses"])
-def data(request, spark, tmp_path):
-    if request.param != "large courses":
-        yield request.getfixturevalue(request.param)
-        return
+@pytest.fixture
+def large_courses(spark, tmp_path):
     with with_large_courses(spark, above=30):
         yield write_tables(tmp_path, **awkward_tables(seed=2, courses=8))
 
 
+@pytest.fixture
+def course_in_parts(spark, tmp_path):
+    """One large course of five small parts, with ids too close together for floating point."""
+    draw = random.Random(3)
+    parts = [[HUGE - 5 * part - n for n in range(5)] for part in range(5)]
+    groups = [(1, group, None) for part in parts for group in part[1:]]
+    persons = [(1, n, None, *draw.choices([*draw.choice(parts), None], k=3)) for n in range(90)]
+    courses = [(1, None, None, None, 4, None, None)]
+    with with_large_courses(spark, above=40):
+        yield write_tables(tmp_path, persons=persons, course_groups=groups, courses=courses)
+
+
+@pytest.fixture(params=["sample", "awkward", "course_in_parts", "large_courses"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
 def by_course(frame):
     grouped = defaultdict(list)
     for course, *values in rows_of(frame):
@@ -74,7 +89,7 @@ def test_minimum_capacity(spark, data):
         assert enough == (capacities[course] >= least)
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"], indirect=True)
+@pytest.mark.parametrize("data", ["sample", "awkward", "course_in_parts"], indirect=True)
 def test_long_chains_leave_the_least_overflow(spark, data):
     groups, capacities = data.groups(), data.capacities()
     result = by_course(rebalance_long_chains(spark, data.folder))
