@@ -5,13 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankseat.functions.preferences import PREFERENCES, rank_of
+from rankseat.functions.preferences import PREFERENCES
 from rankseat.keys import COURSE, GROUP, PERSON
-from rankseat.operators.occupancy import excess, free_seats
-from rankseat.plans.iteration import until_stable
-from rankseat.plans.per_course import solve_per_course
-from rankseat.plans.rows import last_per_key
-from rankseat.plans.skew import has_hot_key, lookup, max_before, sum_before
+from rankseat.operators.occupancy import resize
+from rankseat.operators.updates import apply_moves
+from rankseat.plans.per_course import solve_in_tasks, solve_per_course
+from rankseat.plans.scratch import LoopTable, materialize, scratch_scope
+from rankseat.plans.skew import lookup, number_rows, task_rows
+
+_SEAT_COLUMNS = "person_id bigint, group_id bigint"
 
 
 def serve_in_turn(requests: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -23,13 +25,19 @@ def serve_in_turn(requests: DataFrame, sizes: DataFrame) -> DataFrame:
     return solve_per_course(
         requests.select(*COURSE, "turn", "person_id", "held", *PREFERENCES),
         sizes.select(*GROUP, "members", "capacity"),
-        "person_id bigint, group_id bigint",
-        in_task=_serve_in_task,
-        across_tasks=_serve_across_tasks,
+        _SEAT_COLUMNS,
+        in_task=_serve,
+        across_tasks=_serve_in_waves,
     )
 
 
-def _serve_in_task(requests: list[tuple], sizes: list[tuple]) -> Iterable[tuple]:
+def groups_involved(requests: DataFrame, groups: DataFrame) -> DataFrame:
+    """The groups in which some request may free or take a seat."""
+    named = requests.select(*COURSE, F.explode(F.array("held", *PREFERENCES)).alias("group_id"))
+    return groups.join(named.distinct(), GROUP, "left_semi")
+
+
+def _serve(requests: list[tuple], sizes: list[tuple]) -> Iterable[tuple]:
     room = {group: capacity - members for group, members, capacity in sizes}
     seats = {}
     for _, person, held, *wishes in requests:
@@ -41,49 +49,24 @@ def _serve_in_task(requests: list[tuple], sizes: list[tuple]) -> Iterable[tuple]
     return seats.items()
 
 
-def _serve_across_tasks(requests: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Guess every request's ``seat``, replay each group's ledger under the guess, and repeat.
+def _serve_in_waves(requests: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Cut long queues into waves that fit a task, and carry seats and sizes from one to the next.
 
-    A request depends only on earlier ones, so the guess that reproduces itself is the true one.
+    Any request can hinge on the one just before it, as when one person keeps changing their list,
+    so guessing all outcomes at once could take a pass per request.
     """
-    vacancies = sizes.select(*GROUP, free_seats().alias("free"), excess().alias("excess"))
-    named = requests.withColumn("group_id", F.explode(F.array("held", *PREFERENCES)))
-    split = has_hot_key(named.dropna(subset="group_id"), GROUP) or has_hot_key(requests, PERSON)
-    rank, order = F.col("rank"), ["turn", "rank"]
-
-    def ledger_of(guess: DataFrame) -> DataFrame:
-        """Per request, the seat it frees at rank 0 and the listed groups it wishes for."""
-        chained = max_before(guess, PERSON, ["turn"], F.struct("turn", "seat"), "last", split=split)
-        freed = F.when(F.col("last").isNull(), F.col("held")).otherwise(F.col("last.seat"))
-        each_group = F.posexplode(F.array(freed, *PREFERENCES)).alias("rank", "group_id")
-        asks = (rank > 0) & F.coalesce(rank <= rank_of(F.col("seat")), F.lit(True))
-        entries = (
-            chained.select("*", each_group)
-            .where((rank == 0) | (rank == rank_of(F.col("group_id"))))
-            .select(*GROUP, "person_id", *order, asks.alias("asks"))
-        )
-        return lookup(entries, vacancies, GROUP, "inner")
-
-    def refine(guess: DataFrame) -> DataFrame:
-        # A group that starts above capacity gains no room until its excess has left.
-        ledger = sum_before(ledger_of(guess), GROUP, order, rank == 0, "left", split=split)
-        makes_room = (rank == 0) & (F.col("left") >= F.col("excess"))
-        change = F.when(makes_room, -1).otherwise(F.col("asks").cast("int"))
-        # Were everyone let in, the group would grow by the balance. As many are turned away as
-        # that balance has ever been above the free seats.
-        ledger = sum_before(ledger, GROUP, order, change, "balance", split=split)
-        ledger = max_before(ledger, GROUP, order, F.col("balance") + change, "peak", split=split)
-        granted = (
-            ledger.where((rank > 0) & (F.col("balance") < F.greatest("peak", "free")))
-            .groupBy(*PERSON, "turn")
-            .agg(F.min_by("group_id", rank).alias("granted"))
-        )
-        return guess.join(granted, [*PERSON, "turn"], "left").select(
-            *requests.columns,
-            F.col("granted").alias("seat"),
-            (~F.col("granted").eqNullSafe(F.col("seat"))).alias("changed"),
-        )
-
-    served = until_stable(requests.withColumn("seat", F.col("pref_1")), refine)
-    final = served.select(*PERSON, "turn", F.col("seat").alias("group_id"))
-    return last_per_key(final, PERSON, ["turn"])
+    spark = requests.sparkSession
+    wave = F.ceil(F.col("place") / task_rows(spark))
+    queues = materialize(number_rows(requests, COURSE, ["turn"], "place").withColumn("wave", wave))
+    seats = requests.select(*PERSON, "held").distinct()
+    seat_table, size_table = LoopTable(spark), LoopTable(spark)
+    for number in range(queues.agg(F.max("wave")).first()[0] or 0):
+        with scratch_scope(spark):
+            due = queues.where(F.col("wave") == number + 1).drop("held")
+            due = materialize(lookup(due, seats, PERSON).select(*requests.columns))
+            served = solve_in_tasks(due, groups_involved(due, sizes), _SEAT_COLUMNS, _serve)
+            served = materialize(served.withColumnRenamed("group_id", "dst"))
+            moves = served.join(seats.withColumnRenamed("held", "src"), PERSON)
+            sizes = size_table.save(resize(sizes, moves))
+            seats = seat_table.save(apply_moves(seats, served.withColumnRenamed("dst", "held")))
+    return seats.withColumnRenamed("held", "group_id")

@@ -40,20 +40,20 @@ def solve_per_course(
     without the course id, and returns such tuples. ``across_tasks`` gets both frames for all large
     courses at once.
     """
-    spark, schema = rows.sparkSession, course_schema(rows, columns)
+    spark = rows.sparkSession
     counts = union_all([rows.select(*COURSE), groups.select(*COURSE)]).groupBy(*COURSE).count()
     largest, total = counts.agg(F.max("count"), F.sum("count")).fillna(0).first()
     # Python takes far longer per byte than adaptive execution assumes when it merges partitions.
     tasks = min(total // _BATCH_ROWS + 1, shuffle_partitions(spark))
     if largest <= task_rows(spark):
-        return materialize(_solve_in_tasks(rows, groups, schema, in_task, tasks))
+        return materialize(solve_in_tasks(rows, groups, columns, in_task, tasks))
 
     large = materialize(counts.where(F.col("count") > task_rows(spark)))
     small_inputs = (lookup(frame, large, COURSE, "left_anti") for frame in (rows, groups))
     large_inputs = (lookup(frame, large, COURSE, "left_semi") for frame in (rows, groups))
-    solved_small = _solve_in_tasks(*small_inputs, schema, in_task, tasks)
+    solved_small = solve_in_tasks(*small_inputs, columns, in_task, tasks)
     solved_large = across_tasks(*map(materialize, large_inputs))
-    return materialize(solved_small.unionByName(solved_large.select(*schema.names)))
+    return materialize(solved_small.unionByName(solved_large.select(*solved_small.columns)))
 
 
 def course_schema(rows: DataFrame, columns: str) -> StructType:
@@ -61,14 +61,15 @@ def course_schema(rows: DataFrame, columns: str) -> StructType:
     return StructType([rows.schema["course_id"], *StructType.fromDDL(columns)]).toNullable()
 
 
-def _solve_in_tasks(
-    rows: DataFrame, groups: DataFrame, schema: StructType, in_task: InTask, tasks: int
+def solve_in_tasks(
+    rows: DataFrame, groups: DataFrame, columns: str, in_task: InTask, tasks: int | None = None
 ) -> DataFrame:
-    """Stream sorted partitions through ``in_task``, holding one course at a time.
+    """Stream courses that are known to be small through ``in_task``, holding one at a time.
 
     A cogroup would do the same with a call from the JVM per course, which takes several times as
     long as solving a typical one.
     """
+    schema = course_schema(rows, columns)
     arrow_schema = to_arrow_schema(schema)
 
     def solved_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -90,6 +91,7 @@ def _solve_in_tasks(
         frame.select(*COURSE, F.struct(*frame.drop(*COURSE).columns).alias(name))
         for name, frame in (("row", rows), ("group", groups))
     )
+    tasks = tasks or shuffle_partitions(rows.sparkSession)
     by_course = both.repartition(tasks, *COURSE).sortWithinPartitions(*both.columns)
     return by_course.mapInArrow(solve, schema)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rankseat.allocation.first_come import serve_in_turn
-from rankseat.functions.preferences import PREFERENCES, rank_of
+from rankseat.allocation.first_come import groups_involved, serve_in_turn
+from rankseat.functions.preferences import rank_of
 from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import resize
 from rankseat.operators.signups import EVENT_RECENCY
@@ -40,13 +40,9 @@ def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> No
     held = seats.select(*PERSON, *EVENT_RECENCY, "pref_1", group.alias("held"))
     events = accepted_events(batch, held).drop("previous")
 
-    named = events.select(*COURSE, F.explode(F.array("held", *PREFERENCES)).alias("group_id"))
-    sizes = materialize(
-        groups.select(*GROUP, "capacity")
-        .join(named.distinct(), GROUP, "left_semi")
-        .join(transaction.read("sizes"), GROUP, "left")
-        .fillna(0, "members")
-    )
+    involved = groups_involved(events, groups.select(*GROUP, "capacity"))
+    sizes = involved.join(transaction.read("sizes"), GROUP, "left")
+    sizes = materialize(sizes.fillna(0, "members"))
     served = serve_in_turn(events.withColumn("turn", F.struct(*ARRIVAL)), sizes)
     outcomes = materialize(last_per_key(events, PERSON, EVENT_RECENCY).join(served, PERSON))
 

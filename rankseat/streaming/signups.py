@@ -1,7 +1,8 @@
 """Running aggregates of the sign-up feed, held in Spark's state store.
 
 Events count however late they arrive, so there is no watermark and state is kept for good. Run one
-query per term, and use the RocksDB state store for large feeds.
+query per term, and use the RocksDB state store for large feeds. Copies of one event meet in one
+task, which drops them as they pass; the feed's batch size bounds how many.
 """
 
 from pyspark.sql import DataFrame

@@ -26,6 +26,8 @@ from tests.support import models
 from tests.support.checks import as_if_huge, assert_same_rows, settings, with_large_courses
 from tests.support.data import as_arrow, moment
 
+SIZE_COLUMNS = ["course_id", "group_id", "members", "capacity"]
+
 
 def catch_up(writer):
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -111,7 +113,7 @@ def test_alerts_fire_each_time_demand_passes_capacity(spark, replay, awkward, ev
     assert_same_rows(store.read("alerts"), expected)
 
 
-@pytest.mark.parametrize("task_rows", [10_000, 60])
+@pytest.mark.parametrize("task_rows", [10_000, 120])
 def test_first_come_first_served(spark, replay, awkward, events, groups, task_rows):
     with with_large_courses(spark, above=task_rows):
         store = replay(partial(seat_first_come, groups=groups), "signup_events", deliveries(events))
@@ -119,7 +121,7 @@ def test_first_come_first_served(spark, replay, awkward, events, groups, task_ro
     assert_same_rows(seats, models.first_come_rows(awkward))
 
 
-@pytest.mark.parametrize("task_rows", [10_000, 1])
+@pytest.mark.parametrize("task_rows", [10_000, 2])
 def test_a_group_whose_capacity_was_lowered_takes_nobody_until_it_has_room(spark, task_rows):
     turns = [(1, 1, None), (4, None, 1), (2, 1, None), (5, None, 1), (6, None, 1)]
     requests = spark.createDataFrame(
@@ -127,12 +129,28 @@ def test_a_group_whose_capacity_was_lowered_takes_nobody_until_it_has_room(spark
         "course_id bigint, turn int, person_id bigint, held bigint, "
         "pref_1 bigint, pref_2 bigint, pref_3 bigint",
     )
-    sizes = spark.createDataFrame([(0, 1, 3, 2)], ["course_id", "group_id", "members", "capacity"])
+    sizes = spark.createDataFrame([(0, 1, 3, 2)], SIZE_COLUMNS)
     with as_if_huge(spark, task_rows):
         seats = serve_in_turn(requests, sizes)
     assert_same_rows(seats.dropna(), [(0, 5, 1)])
 
 
+def test_a_person_who_keeps_changing_carries_their_seat_from_wave_to_wave(spark):
+    requests = spark.range(3_000).selectExpr(
+        "0L AS course_id",
+        "id AS turn",
+        "if(id % 1000 = 1, id, 0) AS person_id",
+        "bigint(NULL) AS held",
+        "id % 2 AS pref_1",
+        "1 - id % 2 AS pref_2",
+        "bigint(NULL) AS pref_3",
+    )
+    sizes = spark.createDataFrame([(0, 0, 0, 1), (0, 1, 0, 2)], SIZE_COLUMNS)
+    with with_large_courses(spark, above=1_000):
+        seats = serve_in_turn(requests, sizes)
+    assert_same_rows(seats.drop("course_id"), [(0, 0), (1, 1), (1001, 1), (2001, None)])
+
+
 def test_the_provisional_allocation_follows_the_feed(replay, awkward, events, groups):
     # Everyone in one course withdraws at the end, which must clear its placements.
     course = next(event[1] for event in events if event[1] != 0)
