@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from rankseat.allocation.bulk import bulk_picks
 from rankseat.allocation.exact import exact_picks
-from rankseat.allocation.phases import PHASES, PICK_COLUMNS, Phase, check_schedule, last_moves
+from rankseat.allocation.phases import (
+    PHASES,
+    PICK_COLUMNS,
+    Phase,
+    apply_phase,
+    check_schedule,
+    last_moves,
+)
 from rankseat.allocation.small_courses import picks_in_task
 from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.integrity import require_unique_keys
@@ -115,6 +122,7 @@ def _picks_across_tasks(
     phases: Sequence[Phase],
     phase_picks: Callable[[DataFrame, DataFrame, Phase], DataFrame],
 ) -> DataFrame:
+    """Run the phases on all large courses together; a course drops out once it is settled."""
     spark = sizes.sparkSession
     placed_table, size_table = LoopTable(spark), LoopTable(spark)
     no_picks = no_rows(spark, course_schema(sizes, f"{PICK_COLUMNS}, turn array<bigint>"))
@@ -127,8 +135,7 @@ def _picks_across_tasks(
         placed = placed_table.save(lookup(placed, contested, COURSE, "left_semi"))
         picks = phase_picks(placed, sizes, phase).withColumn("phase", F.lit(phase.number))
         log.append(materialize(union_all([no_picks, picks]).select(*no_picks.columns)))
-        sizes = resize(sizes, log[-1])
-        placed = apply_moves(placed, last_moves(log[-1]).select(*PERSON, "group_id"))
+        placed, sizes = apply_phase(placed, log[-1]), resize(sizes, log[-1])
     return number_rows(union_all(log), COURSE, ["phase", "turn"], "step")
 
 

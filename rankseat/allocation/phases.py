@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.keys import COURSE, PERSON
+from rankseat.operators.updates import apply_moves
 from rankseat.plans.rows import last_per_key
 
 
@@ -57,7 +58,15 @@ def check_schedule(phases: Sequence[Phase]) -> None:
 
 def last_moves(picks: DataFrame) -> DataFrame:
     """Where the picks leave each person they move: ``group_id``, ``pref_rank`` and ``role``."""
+    return last_per_key(_moves(picks), PERSON, ["phase"]).drop("phase")
 
+
+def apply_phase(placed: DataFrame, picks: DataFrame) -> DataFrame:
+    """The placements after the picks of one phase, in which nobody moves twice."""
+    return apply_moves(placed, _moves(picks).drop("phase", "role")).select(*placed.columns)
+
+
+def _moves(picks: DataFrame) -> DataFrame:
     def leg(person: str, group: Column, ranks: list[int | None], role: Column) -> list[Column]:
         return [F.col(person), group, F.element_at(F.lit(ranks), F.col("phase")), role]
 
@@ -68,4 +77,4 @@ def last_moves(picks: DataFrame) -> DataFrame:
         *leg("displaced_id", F.col("dst"), [p.displaced_rank for p in PHASES], F.lit("displaced")),
     )
     moves = picks.select(*COURSE, "phase", legs.alias("person_id", "group_id", "pref_rank", "role"))
-    return last_per_key(moves.dropna(subset="person_id"), PERSON, ["phase"]).drop("phase")
+    return moves.dropna(subset="person_id")

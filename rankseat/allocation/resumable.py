@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.allocation.engine import find_picks
-from rankseat.allocation.phases import PHASES, last_moves
+from rankseat.allocation.phases import PHASES, apply_phase
 from rankseat.keys import COURSE, GROUP
 from rankseat.operators.integrity import require_unique_keys
 from rankseat.operators.occupancy import excess, group_sizes, is_overfull, resize, seed_placements
-from rankseat.operators.updates import PLACEMENT_COLUMNS, apply_moves
+from rankseat.operators.updates import PLACEMENT_COLUMNS
+from rankseat.plans.rows import add_up
 from rankseat.plans.scratch import scratch_scope
 from rankseat.plans.skew import lookup
 from rankseat.sources.store import Store
@@ -29,8 +30,7 @@ def start_allocation(store: Store, persons: DataFrame, groups: DataFrame) -> Non
         seeded = seed_placements(persons).select(*PLACEMENT_COLUMNS, "pref_2", "pref_3")
         state = saved.write("state", seeded)
         sizes = saved.write("sizes", group_sizes(state, groups.select(*GROUP, "capacity")))
-        courses = state.select(*COURSE).distinct()
-        saved.append("progress", _progress(0, courses, sizes, picks=courses.limit(0)))
+        saved.append("progress", _progress(0, state, sizes, picks=state.limit(0)))
 
 
 def continue_allocation(store: Store, until_phase: int = LAST_PHASE) -> DataFrame:
@@ -46,7 +46,7 @@ def continue_allocation(store: Store, until_phase: int = LAST_PHASE) -> DataFram
             courses = saved.read("progress").where(F.col("phase") == phase.number - 1)
             unresolved = courses.where(F.col("excess") > 0)
             picks = find_picks(lookup(state, unresolved, COURSE, "left_semi"), sizes, [phase])
-            state = saved.write("state", apply_moves(state, last_moves(picks).drop("role")))
+            state = saved.write("state", apply_phase(state, picks))
             sizes = saved.write("sizes", resize(sizes, picks))
             saved.append("progress", _progress(phase.number, courses, sizes, picks))
             if phase.number == LAST_PHASE:
@@ -55,13 +55,10 @@ def continue_allocation(store: Store, until_phase: int = LAST_PHASE) -> DataFram
 
 
 def _progress(phase: int, courses: DataFrame, sizes: DataFrame, picks: DataFrame) -> DataFrame:
-    made = picks.groupBy(*COURSE).agg(F.count("*").alias("picks"))
-    left = sizes.groupBy(*COURSE).agg(
-        F.count_if(is_overfull()).alias("overfull_groups"), F.sum(excess()).alias("excess")
-    )
-    return (
-        courses.select(*COURSE, F.lit(phase).alias("phase"))
-        .join(made, COURSE, "left")
-        .join(left, COURSE, "left")
-        .fillna(0)
+    made = picks.select(*COURSE, F.lit(1).alias("picks"))
+    overfull = sizes.where(is_overfull()).select(
+        *COURSE, F.lit(1).alias("overfull_groups"), excess().alias("excess")
     )
+    counts = ["picks", "overfull_groups", "excess"]
+    totals = add_up([courses.select(*COURSE), made, overfull], COURSE, counts)
+    return totals.select(*COURSE, F.lit(phase).alias("phase"), *counts)

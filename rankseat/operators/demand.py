@@ -65,7 +65,7 @@ def group_demand(persons: DataFrame, groups: DataFrame) -> DataFrame:
     return (
         groups.join(demand, GROUP, "left")
         .fillna(0, demand.drop(*GROUP).columns)
-        .select(*demand.columns, (F.col("first_choices") / F.col("capacity")).alias("pressure"))
+        .select(*demand.columns, F.try_divide("first_choices", "capacity").alias("pressure"))
     )
 
 

@@ -72,7 +72,7 @@ def approx_distinct_applicants(persons: DataFrame, courses: DataFrame) -> DataFr
 def approx_fill_quantiles(sizes: DataFrame, courses: DataFrame) -> DataFrame:
     """Estimated percentiles of members per seat over the groups of each term."""
     fractions = [percentile / 100 for percentile in FILL_PERCENTILES]
-    fills = F.percentile_approx(F.col("members") / F.col("capacity"), fractions, _QUANTILE_ACCURACY)
+    fills = F.percentile_approx(F.try_divide("members", "capacity"), fractions, _QUANTILE_ACCURACY)
     by_percentile = F.map_from_arrays(F.lit(list(FILL_PERCENTILES)), F.col("fills"))
     return (
         with_term_and_faculty(sizes, courses)

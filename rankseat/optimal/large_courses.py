@@ -14,7 +14,7 @@ from rankseat.operators.demand import CHOICES, with_choices
 from rankseat.optimal.costs import BLOCKED_DISTANCE, MOVE_COST, RANK_COST, SEATS, UNSEATED_COST
 from rankseat.plans.graph import nearest_targets
 from rankseat.plans.iteration import until_stable
-from rankseat.plans.rows import union_all
+from rankseat.plans.rows import add_up, union_all
 from rankseat.plans.scratch import LoopTable, materialize, scratch_scope
 from rankseat.plans.skew import lookup, sum_before
 
@@ -25,13 +25,7 @@ def seats_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """Every list with how many of its persons sit at each rank in the best seating."""
     seats = {name: F.when(F.col("rank") == r, F.col("persons")) for r, name in zip(RANKS, SEATS)}
     seated = _fit(_placeable(lists, groups), groups, RANK_COST).withColumns(seats)
-    counts = ["persons", *SEATS]
-    return (
-        union_all([lists, seated.drop("persons")])
-        .fillna(0, counts)
-        .groupBy(*COURSE, *PREFERENCES)
-        .agg(*(F.sum(count).alias(count) for count in counts))
-    )
+    return add_up([lists, seated.drop("persons")], [*COURSE, *PREFERENCES], ["persons", *SEATS])
 
 
 def minimum_capacity_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFrame:

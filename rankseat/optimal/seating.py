@@ -104,7 +104,7 @@ def _best_quotas(lists: DataFrame, groups: DataFrame) -> DataFrame:
     columns = [*PREFERENCES, "persons"]
     return _solve_in_parts(
         lists.select(*COURSE, *columns),
-        groups.select(*GROUP, "capacity"),
+        groups.select(*GROUP, F.greatest("capacity", F.lit(0)).alias("capacity")),
         ", ".join(f"{column} bigint" for column in (*columns, *SEATS)),
         in_task=seats_in_task,
         across_tasks=seats_across_tasks,

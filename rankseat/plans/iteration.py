@@ -1,11 +1,15 @@
 """Repeat a DataFrame step until it changes nothing."""
 
+import logging
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from rankseat.plans.scratch import LoopTable
 
+logger = logging.getLogger(__name__)
+
 
 def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``step`` until no row of its result has the boolean column ``changed`` set.
@@ -14,7 +18,9 @@ def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Da
     pass at most.
     """
     table = LoopTable(state.sparkSession)
-    while True:
+    for number in count(1):
+        logger.info("Pass %d of %s.", number, step.__name__)
         state = table.save(step(state))
         if state.where("changed").isEmpty():
-            return state.drop("changed")
+            break
+    return state.drop("changed")

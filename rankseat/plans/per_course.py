@@ -5,6 +5,7 @@ and for them one shuffle and a short loop inside the task is far cheaper. No cou
 ``task_rows`` ever reaches a single task.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -30,6 +31,8 @@ AcrossTasks = Callable[[DataFrame, DataFrame], DataFrame]
 
 _BATCH_ROWS = 10_000
 
+logger = logging.getLogger(__name__)
+
 
 def solve_per_course(
     rows: DataFrame, groups: DataFrame, columns: str, *, in_task: InTask, across_tasks: AcrossTasks
@@ -48,6 +51,7 @@ def solve_per_course(
     if largest <= task_rows(spark):
         return materialize(solve_in_tasks(rows, groups, columns, in_task, tasks))
 
+    logger.info("The largest course has %d rows; solving large courses across tasks.", largest)
     large = materialize(counts.where(F.col("count") > task_rows(spark)))
     small_inputs = (lookup(frame, large, COURSE, "left_anti") for frame in (rows, groups))
     large_inputs = (lookup(frame, large, COURSE, "left_semi") for frame in (rows, groups))

@@ -20,6 +20,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def add_up(frames: Iterable[DataFrame], keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Sum ``counts`` per key over frames that each have some of them, in one shuffle."""
+    sums = (F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts)
+    return union_all(frames).groupBy(*keys).agg(*sums)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the lowest ``order`` per key. Unlike a window, it reduces before shuffling."""
     return _pick(rows, keys, order, F.min)

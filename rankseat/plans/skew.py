@@ -40,12 +40,14 @@ def lookup(
 
     Adaptive execution broadcasts ``other`` if it proves small and else splits the hot partitions
     of ``rows``, but it splits only when both sides come straight from a shuffle. An aggregate on
-    the same keys would be joined in place and defeat that, so the keys' hash is joined on as well.
+    the same keys would be joined in place and defeat that, so a key's hash is joined on as well.
     Callers that know of no hot key turn ``split`` off, to share a shuffle with the next step.
     """
     if not split:
         return rows.join(other, list(keys), how)
-    key_hash = F.hash(*keys)
+    # Equal numbers of different types hash differently, so both sides hash as one type.
+    key = rows.schema.toNullable()[keys[-1]]
+    key_hash = F.hash(F.col(key.name).try_cast(key.dataType))
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, other))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 

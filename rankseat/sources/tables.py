@@ -1,8 +1,12 @@
 """The input tables and their fixed schemas."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from rankseat.sources.store import Snapshot, Store
 
 _PREFERENCES = "pref_1 bigint, pref_2 bigint, pref_3 bigint"
 _LINES = "line_id bigint, course_id bigint, line string"
@@ -41,12 +45,22 @@ def _table(name: str) -> property:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder.
+
+    If the folder is also a ``Store``, its tables come first. Jobs can thus build on each other by
+    writing to the folder they read from.
+    """
 
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def _stored(self) -> Snapshot:
+        return Store(self.spark, self.folder).snapshot()
+
     def read(self, name: str) -> DataFrame:
+        if name in self._stored:
+            return self._stored.read(name).select(*StructType.fromDDL(SCHEMAS[name]).names)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     courses = _table("courses")

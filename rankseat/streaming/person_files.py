@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rankseat.keys import COURSE, PERSON
 from rankseat.operators.signups import PERSON_VALUES
-from rankseat.plans.rows import union_all
+from rankseat.plans.rows import add_up
 from rankseat.plans.scratch import materialize
 from rankseat.sources.lines import is_bad, is_blank, is_good, parse_person_lines
 from rankseat.sources.store import Snapshot, Store, Transaction
@@ -57,10 +57,4 @@ def _new_tally(lines: DataFrame, before: Snapshot) -> DataFrame:
     )
     so_far = before.read_matching("tally", lines, COURSE)
     ready = (F.col("bad_lines") == 0) & (F.col("distinct_persons") == F.col("good_lines"))
-    return (
-        union_all([so_far, arrived, newcomers])
-        .fillna(0, _COUNTS)
-        .groupBy(*COURSE)
-        .agg(*(F.sum(count).alias(count) for count in _COUNTS))
-        .withColumn("ready", ready)
-    )
+    return add_up([so_far, arrived, newcomers], COURSE, _COUNTS).withColumn("ready", ready)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rankseat.filesystem import HadoopPath
 from rankseat.plans.scratch import scratch_scope
 from rankseat.sources.store import InitialTables, Store, Transaction
 
@@ -31,6 +32,9 @@ def commit_each_batch(
             update(batch, transaction)
 
     store.set_up(tables)
-    checkpoint = f"{store.folder}/_checkpoint"
+    checkpoint, stored = f"{store.folder}/_checkpoint", store.snapshot()
+    lost_checkpoint = stored.version > 0 and not HadoopPath(store.spark, checkpoint).exists()
+    if lost_checkpoint or not all(name in stored for name in tables):
+        raise ValueError(f"{store.folder} belongs to another job or has lost its checkpoint.")
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(commit)

@@ -2,25 +2,39 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from rankseat.jobs.catalog import JOBS
 from rankseat.plans.skew import TASK_ROWS_SETTING
-from tests.support.data import tuples
+from tests.support.data import DataSet, tuples
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return tuples(frame.toArrow())
 
 
-def assert_same_rows(actual: DataFrame, expected: Iterable[tuple] | pa.Table) -> None:
+def run_jobs(spark: SparkSession, names: Iterable[str], data: DataSet) -> dict[str, Future]:
+    """Run jobs side by side to their end. Each future holds a job's Arrow table or its error."""
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, data.folder).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple] | pa.Table) -> None:
     """Compare as multisets; against a table, the column names count too."""
+    if isinstance(actual, DataFrame):
+        actual = actual.toArrow()
     if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+        assert actual.column_names == expected.column_names
         expected = tuples(expected)
-    got, wanted = Counter(rows_of(actual)), Counter(expected)
+    got, wanted = Counter(tuples(actual)), Counter(expected)
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not surplus and not missing, f"surplus: {surplus[:5]}, missing: {missing[:5]}"
 

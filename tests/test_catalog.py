@@ -4,11 +4,17 @@ import pytest
 
 from rankseat.cli import main
 from rankseat.jobs.catalog import JOBS
+from tests.support.checks import run_jobs
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty):
+    return run_jobs(spark, JOBS, empty)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert JOBS[name](spark, empty.folder).collect() == []
+def test_empty_tables_give_no_rows(on_empty_tables, name):
+    assert on_empty_tables[name].result().num_rows == 0
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -4,25 +4,25 @@ from importlib.resources import files
 
 import pytest
 
-from rankseat.jobs.catalog import JOBS
-from tests.support.checks import as_if_huge, assert_same_rows
+from tests.support.checks import as_if_huge, assert_same_rows, run_jobs
 
 STATEMENTS = {
     path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
     for path in (files("rankseat.jobs") / "sql").iterdir()
 }
 
-pytestmark = pytest.mark.parametrize("name", sorted(STATEMENTS))
 
-
-def test_on_the_sample(spark, large_sample, name):
-    expected = large_sample.sql(STATEMENTS[name])
-    assert expected.num_rows
-    assert_same_rows(JOBS[name](spark, large_sample.folder), expected)
+@pytest.fixture(scope="module", params=["sample", "awkward rows with every key hot"])
+def outcome(request, spark, large_sample, awkward):
+    if request.param == "sample":
+        return large_sample, run_jobs(spark, STATEMENTS, large_sample)
+    with as_if_huge(spark):
+        return awkward, run_jobs(spark, STATEMENTS, awkward)
 
 
-def test_on_awkward_rows_with_every_key_hot(spark, awkward, name):
-    expected = awkward.sql(STATEMENTS[name])
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_equals_its_statement(outcome, name):
+    data, results = outcome
+    expected = data.sql(STATEMENTS[name])
     assert expected.num_rows
-    with as_if_huge(spark):
-        assert_same_rows(JOBS[name](spark, awkward.folder), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -61,6 +61,13 @@ def test_a_lookup_in_an_aggregate_is_split_at_its_hot_key(spark, skewed):
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_lookup_matches_keys_of_different_widths(spark):
+    wide = spark.createDataFrame([(1, "a"), (2**32 + 1, "b")], "key bigint, wide string")
+    narrow = spark.createDataFrame([(1, "x")], "key int, narrow string")
+    assert_same_rows(lookup(wide, narrow, ["key"], "inner"), [(1, "a", "x")])
+    assert_same_rows(lookup(narrow, wide, ["key"], "inner"), [(1, "x", "a")])
+
+
 def test_a_tiled_join_spreads_the_pairs_of_one_key(spark, skewed):
     left = skewed.where("id < 400").select("key", F.col("id").alias("left"))
     right = skewed.where("id < 100").select("key", F.col("id").alias("right"))

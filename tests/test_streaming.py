@@ -234,6 +234,18 @@ def test_a_batch_that_fails_halfway_counts_once_after_the_restart(spark, events,
     assert_same_rows(store.read("copy"), events)
 
 
+def test_a_stream_refuses_a_store_that_is_not_its_own(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    stream = read_feed(spark, "signup_events", str(tmp_path / "feed"))
+    store = Store(spark, str(tmp_path / "out"))
+    track_preferences(stream, store)
+    with pytest.raises(ValueError, match="another job"):
+        track_signup_rates(stream, store)
+    store.write("preferences", store.read("preferences"))
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        track_preferences(stream, store)
+
+
 def test_a_stream_runs_from_the_command_line(spark, awkward, events, tmp_path):
     (tmp_path / "feed").mkdir()
     pq.write_table(as_arrow("signup_events", events), tmp_path / "feed" / "all.parquet")

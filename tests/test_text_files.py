@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from rankseat.cli import BAD_INPUT, SOME_COURSES_REJECTED, main
 from rankseat.functions.text import split_fields, strip, unquote
 from rankseat.jobs.files import FileSettings, allocate_from_files, load_course_files
-from rankseat.jobs.reports import write_course_reports
+from rankseat.jobs.reports import group_sizes, write_course_reports
 from rankseat.sources.lines import parse_group_lines, parse_person_lines
 from rankseat.sources.store import Store
 from rankseat.sources.tables import Tables
 from rankseat.sources.text_files import Layout, read_lines, write_lines
 from tests.support import models
 from tests.support.checks import as_if_huge, assert_same_rows, rows_of, settings
+from tests.support.data import write_tables
 
 PERSON_LINES = {
     "A b ;1;1;2;3": ("ok", "A b ", 1, 1, 2, 3),
@@ -175,3 +176,14 @@ def test_the_command_line_turns_two_files_into_one_report(spark, tmp_path, capsy
     assert main(command) == SOME_COURSES_REJECTED
     assert text_in(capsys.readouterr().out.strip()) == ""
     assert main(command[:5]) == BAD_INPUT
+
+
+def test_jobs_build_on_each_other_in_one_folder(spark, tmp_path):
+    office = write_tables(tmp_path / "data", courses=[(1, None, None, None, 2, None, None)]).folder
+    persons = {1: ["A;1;1;2;3", "B;2;1;2;3", "C;3;1;2;3", "D;4;2;1;3"]}
+    files = write_files(tmp_path / "in", persons=persons, groups={1: ["Lab;1", "Hall;2"]})
+
+    assert main(["load", "--input", files, "--output", office]) == 0
+    assert_same_rows(group_sizes(spark, office).select("group_id", "members"), [(1, 3), (2, 1)])
+    assert main(["run", "allocate_courses", "--data", office, "--output", office]) == 0
+    assert_same_rows(group_sizes(spark, office).select("group_id", "members"), [(1, 2), (2, 2)])
