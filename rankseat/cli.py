@@ -5,7 +5,8 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rankseat.allocation.engine import Mode
@@ -45,8 +46,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         return args.command(args)
     except (FileNotFoundError, KeyViolationError) as error:
-        print(f"rankseat: {error}", file=sys.stderr)
-        return BAD_INPUT
+        problem = error
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        problem = error
+    print(f"rankseat: {problem}", file=sys.stderr)
+    return BAD_INPUT
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -99,7 +105,7 @@ def _allocate(args: argparse.Namespace) -> int:
     allocate_from_files(spark, args.input, args.output, settings, courses)
     store = Store(spark, args.output)
     print(*store.snapshot().paths("reports"))
-    return _rejection_status(store)
+    return _rejection_status(store.read("rejected_courses"))
 
 
 def _load(args: argparse.Namespace) -> int:
@@ -108,20 +114,20 @@ def _load(args: argparse.Namespace) -> int:
     settings = FileSettings(args.layout, args.persons, args.groups)
     summary = load_course_files(spark, args.input, args.output, settings)
     summary.orderBy("loaded", "course_id").show()
-    return _rejection_status(Store(spark, args.output))
+    return _rejection_status(summary.where("NOT loaded"))
 
 
-def _rejection_status(store: Store) -> int:
-    if store.read("quarantine").isEmpty():
+def _rejection_status(rejected: DataFrame) -> int:
+    if rejected.isEmpty():
         return 0
-    print(f"rankseat: some courses are rejected; see quarantine in {store.folder}", file=sys.stderr)
+    print("rankseat: some courses were rejected; see the table quarantine", file=sys.stderr)
     return SOME_COURSES_REJECTED
 
 
 def _list_jobs(_: argparse.Namespace) -> int:
     """List the jobs over tables."""
-    for name, job in JOBS.items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+    lines = (f"{name:30}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items())
+    sys.stdout.write("".join(lines))
     return 0
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rankseat.cli import main
+from rankseat.cli import BAD_INPUT, main
 from rankseat.jobs.catalog import JOBS
 from tests.support.checks import run_jobs
 
@@ -30,3 +30,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_job_runs_from_the_command_line(spark, sample, tmp_path, capsys, name, table):
     assert main(["run", name, "--data", sample.folder, "--output", str(tmp_path)]) == 0
     assert spark.read.parquet(capsys.readouterr().out.strip()).count() == len(sample.rows(table))
+
+
+def test_a_missing_table_is_reported_as_bad_input(spark, tmp_path, capsys):
+    folders = ["--data", str(tmp_path), "--output", str(tmp_path)]
+    assert main(["run", "group_sizes", *folders]) == BAD_INPUT
+    assert "placements.parquet" in capsys.readouterr().err
