@@ -29,6 +29,8 @@ def picks_in_task(placed: list[tuple], sizes: list[tuple], phases: Sequence[Phas
 
 
 class _Course:
+    """Everyone's current group, and the current size of every listed group."""
+
     def __init__(self, placed: list[tuple], sizes: list[tuple]):
         self.group = {person: group for person, group, _, _ in placed}
         self.wanted = {rank: [person[rank] for person in placed] for rank in FALLBACK_RANKS}

@@ -9,6 +9,7 @@ The power is a Barzilai-Borwein step length, chosen per course. Typical courses
 passes.
 """
 
+import warnings
 from collections.abc import Iterable
 from itertools import accumulate
 from operator import sub
@@ -29,6 +30,7 @@ from rankseat.plans.skew import lookup
 TOLERANCE = 1e-3
 SMALL_APPEAL = 0.1
 MAX_PASSES = 1_000
+_NOT_SETTLED = f"Some appeals had not settled after {MAX_PASSES} passes."
 
 FIRST_STEP_LENGTH = 0.8
 MIN_STEP_LENGTH = 0.5
@@ -73,6 +75,8 @@ def _fit_in_task(lists: list[tuple], groups: list[tuple]) -> Iterable[tuple]:
         step = direction * min(max(length, MIN_STEP_LENGTH), longest_safe)
         appeal *= np.exp(step)
         appeal /= appeal.mean()
+    else:
+        warnings.warn(_NOT_SETTLED, stacklevel=2)
     mentions = np.bincount(drawn.ravel(), persons.ravel(), count).astype(np.int64)
     return zip(number, mentions.tolist(), appeal.tolist())
 
@@ -80,7 +84,12 @@ def _fit_in_task(lists: list[tuple], groups: list[tuple]) -> Iterable[tuple]:
 def _wins_and_losses(
     appeal: np.ndarray, drawn: np.ndarray, draws: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The favourites are added up and only the other groups subtracted, which keeps precision."""
+    """Each group's weighted wins and losses, prior included.
+
+    ``drawn`` has a row of group numbers per ranking and ``draws`` how often each was drawn so. The
+    pool ``after`` a draw adds up the favourites left and subtracts only other groups, which keeps
+    its precision however small it gets.
+    """
 
     def per_group(values: np.ndarray) -> np.ndarray:
         return np.bincount(drawn.ravel(), values.ravel(), len(appeal) + 1)[:-1]
@@ -111,6 +120,8 @@ def _fit_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFrame:
         active = state.where(~F.col("settled"))
         if active.isEmpty():
             break
+    else:
+        warnings.warn(_NOT_SETTLED, stacklevel=2)
     return union_all([*fitted, active])
 
 

@@ -57,7 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     def merge_repeats(current: DataFrame) -> DataFrame:
         return current.groupBy(*COURSE, "high", "low").agg(F.bool_or("changed").alias("changed"))
 
-    def contract(current: DataFrame) -> DataFrame:
+    def shorten_paths(current: DataFrame) -> DataFrame:
         large_stars = with_lowest_neighbour(current, "low").select(
             *COURSE, high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("changed")
         )
@@ -69,5 +69,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         return merge_repeats(small_stars)
 
-    stars = until_stable(materialize(links.distinct()), contract)
+    stars = until_stable(materialize(links.distinct()), shorten_paths)
     return stars.select(*COURSE, high.alias("group_id"), low.alias("component_id"))

@@ -41,10 +41,11 @@ def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> No
     switches = events.where(~old.eqNullSafe(new))
     changes = size_changes(switches.select(*COURSE, *ARRIVAL, old.alias("src"), new.alias("dst")))
     split = has_hot_key(changes, GROUP)
-    standing = groups.select(*GROUP, "capacity").join(transaction.read("demand"), GROUP, "left")
-    ledger = lookup(changes, standing, GROUP, "inner", split=split)
+    # Demand is counted for unlisted groups too, so that it is right if they are listed later.
+    standing = groups.select(*GROUP, "capacity").join(transaction.read("demand"), GROUP, "full")
+    ledger = lookup(changes, standing, GROUP, split=split)
 
-    is_alert = (F.col("change") == 1) & (F.col("demand") - F.col("capacity") == 1)
+    is_alert = (F.col("change") == 1) & (F.col("demand") - F.col("capacity")).eqNullSafe(1)
     for counter, step in (("demand", F.col("change")), ("alert_no", is_alert.cast("int"))):
         ledger = sum_before(ledger, GROUP, ARRIVAL, step, "earlier", split=split)
         ledger = ledger.withColumn(counter, F.coalesce(counter, F.lit(0)) + F.col("earlier") + step)
