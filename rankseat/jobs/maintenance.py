@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rankseat.jobs.inputs import Inputs
 from rankseat.keys import PERSON
 from rankseat.operators import overflow, reseating, signups, updates
+from rankseat.operators.courses import with_capacity
 from rankseat.plans.scratch import materialize
 from rankseat.sources.store import Store
 
@@ -90,11 +91,12 @@ def reseat_unplaced_persons(
     """
     inputs = Inputs(spark, data_dir)
     left = updates.cascade_removals(
-        inputs.removals, inputs.persons, inputs.groups, inputs.placements
+        inputs.removals, inputs.persons, inputs.course_groups, inputs.placements
     )
     staying = left.outcomes.where(F.col("outcome") != "person_removed")
     placements = materialize(staying.drop("outcome"))
-    seats = reseating.reseat_unplaced(left.persons, placements, left.groups)
+    open_groups = with_capacity(left.groups, inputs.courses)
+    seats = reseating.reseat_unplaced(left.persons, placements, open_groups)
     granted = seats.dropna(subset="group_id")
     upserted = placements.join(granted, PERSON, "left_anti").unionByName(granted)
     Store(spark, output_dir).write("placements", upserted)

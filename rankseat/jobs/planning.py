@@ -21,7 +21,7 @@ def oversubscribed_first_choices(spark: SparkSession, data_dir: str) -> DataFram
 def group_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the demand for every listed group at each rank, against its capacity."""
     inputs = Inputs(spark, data_dir)
-    return demand.group_demand(inputs.persons, inputs.groups)
+    return demand.group_demand(inputs.persons, inputs.course_groups, inputs.courses)
 
 
 def fallback_flows(spark: SparkSession, data_dir: str) -> DataFrame:

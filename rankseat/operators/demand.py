@@ -46,7 +46,7 @@ def usable_choices() -> Column:
     return F.array_compact(F.array(*CHOICES))
 
 
-def group_demand(persons: DataFrame, groups: DataFrame) -> DataFrame:
+def group_demand(persons: DataFrame, groups: DataFrame, courses: DataFrame) -> DataFrame:
     """For every group, how many name it at each rank, at any rank and as their only usable choice.
 
     ``pressure`` is first choices per seat.
@@ -63,7 +63,8 @@ def group_demand(persons: DataFrame, groups: DataFrame) -> DataFrame:
         )
     )
     return (
-        groups.join(demand, GROUP, "left")
+        with_capacity(groups, courses)
+        .join(demand, GROUP, "left")
         .fillna(0, demand.drop(*GROUP).columns)
         .select(*demand.columns, F.try_divide("first_choices", "capacity").alias("pressure"))
     )

@@ -8,7 +8,7 @@ from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import free_seats, group_sizes, resize
 from rankseat.plans.rows import union_all
 from rankseat.plans.scratch import materialize
-from rankseat.plans.skew import lookup, number_rows
+from rankseat.plans.skew import has_hot_key, lookup, number_rows
 
 UNRANKED = max(RANKS) + 1
 
@@ -25,11 +25,12 @@ def reseat_unplaced(persons: DataFrame, placements: DataFrame, groups: DataFrame
 
     gets_seat = F.col("turn") <= free_seats()
     nowhere = F.lit(None).cast("bigint").alias("src")
+    split = has_hot_key(waiting, *([*COURSE, wanted] for wanted in PREFERENCES))
     granted = []
     for rank in RANKS:
         requests = waiting.withColumns({"group_id": preference(rank), "pref_rank": F.lit(rank)})
-        queued = number_rows(requests, GROUP, ["person_id"], "turn")
-        answered = materialize(lookup(queued, sizes, GROUP))
+        queued = number_rows(requests, GROUP, ["person_id"], "turn", split=split)
+        answered = materialize(lookup(queued, sizes, GROUP, split=split))
         granted.append(answered.where(gets_seat))
         sizes = resize(sizes, granted[-1].select(*COURSE, nowhere, F.col("group_id").alias("dst")))
         waiting = answered.where(~gets_seat).select(*waiting.columns)
