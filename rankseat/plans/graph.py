@@ -1,4 +1,6 @@
-"""Loops over the graph whose nodes are the groups of each course."""
+"""Loops over graphs, such as the one whose nodes are the groups of each course."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,28 +43,31 @@ def nearest_targets(arcs: DataFrame, targets: DataFrame) -> DataFrame:
     return until_stable(start, relax)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """The ``component_id``, its lowest group id, of every group that is linked to a lower one.
+def connected_components(
+    links: DataFrame, node: str = "group_id", within: Sequence[str] = COURSE
+) -> DataFrame:
+    """The ``component_id``, its lowest node, of every ``node`` that is linked to a lower one.
 
-    ``links`` has the group ids ``high`` and ``low``, with ``high > low``. Alternates the large-star
-    and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
-    which shorten paths geometrically and never add links.
+    ``links`` has the nodes ``high`` and ``low``, with ``high > low``, and each value of ``within``
+    is a graph of its own. Alternates the large-star and small-star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014), which shorten paths geometrically and
+    never add links.
     """
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
 
     def with_lowest_neighbour(current: DataFrame, of: str) -> DataFrame:
-        neighbours = current.groupBy(*COURSE, high.alias(of)).agg(F.min(low).alias("lowest"))
-        return lookup(current, neighbours, [*COURSE, of])
+        neighbours = current.groupBy(*within, high.alias(of)).agg(F.min(low).alias("lowest"))
+        return lookup(current, neighbours, [*within, of])
 
     def merge_repeats(current: DataFrame) -> DataFrame:
-        return current.groupBy(*COURSE, "high", "low").agg(F.bool_or("changed").alias("changed"))
+        return current.groupBy(*within, "high", "low").agg(F.bool_or("changed").alias("changed"))
 
     def shorten_paths(current: DataFrame) -> DataFrame:
         large_stars = with_lowest_neighbour(current, "low").select(
-            *COURSE, high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("changed")
+            *within, high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("changed")
         )
         small_stars = with_lowest_neighbour(merge_repeats(large_stars), "high").select(
-            *COURSE,
+            *within,
             F.when(low == lowest, high).otherwise(low).alias("high"),
             lowest.alias("low"),
             (F.col("changed") | (low != lowest)).alias("changed"),
@@ -70,4 +75,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         return merge_repeats(small_stars)
 
     stars = until_stable(materialize(links.distinct()), shorten_paths)
-    return stars.select(*COURSE, high.alias("group_id"), low.alias("component_id"))
+    return stars.select(*within, high.alias(node), low.alias("component_id"))
