@@ -36,12 +36,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path whose content lasts as long as a table of ``materialize`` would."""
+    return f"{_current_scratch(spark)}/{uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a scratch table.
 
     The table lives until the enclosing ``scratch_scope`` ends, or else the application.
     """
-    return write_and_read(rows, f"{_current_scratch(rows.sparkSession)}/{uuid4().hex}")
+    return write_and_read(rows, scratch_path(rows.sparkSession))
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
