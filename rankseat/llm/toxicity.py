@@ -19,7 +19,7 @@ from rankseat.llm.tasks import text_function
 from rankseat.llm.words import SLICE_BYTES, WordHasher, count_terms
 from rankseat.plans.scratch import materialize, scratch_scope
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7)
 _TERM_BITS = 40
 _FILTER_BITS = 20
 
@@ -28,14 +28,18 @@ _FILTER_BITS = 20
 class Training:
     """The model is fitted on a uniform sample of at most ``max_examples`` labelled documents.
 
-    Spark picks the ``max_features`` terms that go most clearly with higher grades, and only the
-    examples' occurrences of those are collected. ``lasso`` and ``ridge`` keep weights few and small.
+    Spark picks the ``max_features`` terms that go most clearly with higher grades, and only their
+    occurrences in the examples are collected. ``lasso`` and ``ridge`` keep weights few and small.
+
+    Labels that only say 0 or 1 state no severity. The toxic examples are then ranked by the weight
+    of the abusive terms that a first fit finds in them, and split evenly into ``bands`` grades.
     """
 
     max_examples: int = 30_000
     max_features: int = 2_000
     lasso: float = 1.0
     ridge: float = 0.1
+    bands: int = 3
 
 
 @dataclass(frozen=True)
@@ -113,6 +117,12 @@ def _fit(examples: DataFrame, training: Training) -> SeverityModel:
     # The more one-sided a term is, the less its weight is held back.
     penalties = training.lasso / np.square(vocabulary["log_ratio"].to_numpy())
     weights, thresholds = fit_ordinal(rows, features, levels, penalties, training.ridge)
+    if grades.tolist() == [0, 1] and training.bands > 1:
+        scores = np.bincount(rows, weights[features], len(levels))
+        limits = np.quantile(scores[levels > 0], np.arange(1, training.bands) / training.bands)
+        banded = levels * (1 + np.searchsorted(limits, scores))
+        grades, levels = np.unique(banded, return_inverse=True)
+        weights, thresholds = fit_ordinal(rows, features, levels, penalties, training.ridge)
     return SeverityModel(terms[weights > 0], weights[weights > 0], thresholds, grades)
 
 
