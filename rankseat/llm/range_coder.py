@@ -8,7 +8,7 @@ Layout, little-endian::
 
     magic "TKR1" | CRC-32 of all that follows
     vocabulary size | number of ids | CRC-32 of the ids as uint32         (uint32 each)
-    words in each lane (uint16) | the lanes' words, lane after lane (uint32)
+    the words of all lanes, in the order in which a decoder needs them     (uint32 each)
 """
 
 import struct
@@ -16,16 +16,17 @@ import zlib
 
 import numpy as np
 
-from rankseat.llm.ragged import offsets_of, ranges
+from rankseat.llm.ragged import offsets_of
 
 _MAGIC = b"TKR1"
 _FRAME, _HEADER = "<4sI", "<III"
-_LANE_IDS = 1024
+_LANE_IDS = 500
+_LAST_RENEWAL = 256
 
 # Order-0 frequencies add up to 2**_ORDER_0_BITS and the three weights to 2**_WEIGHT_BITS.
 _ORDER_0_BITS, _WEIGHT_BITS = 20, 8
 _TOTAL_BITS = _ORDER_0_BITS + _WEIGHT_BITS
-_ORDER_2_BITS = 18
+_ORDER_2_BITS = 16
 _CONFIDENCES = 8
 
 
@@ -43,9 +44,8 @@ def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
     model, coder = _Model(vocabulary_size, lanes), _Encoder(lanes, steps)
     for symbols in np.ascontiguousarray(grid.reshape(lanes, steps).T):
         coder.narrow(*model.take(symbols))
-    counts, words = coder.finish()
     header = struct.pack(_HEADER, vocabulary_size, len(ids), zlib.crc32(ids.astype("<u4")))
-    body = header + counts.astype("<u2").tobytes() + words.astype("<u4").tobytes()
+    body = header + coder.finish().astype("<u4").tobytes()
     return struct.pack(_FRAME, _MAGIC, zlib.crc32(body)) + body
 
 
@@ -56,11 +56,10 @@ def decode_block(block: bytes) -> np.ndarray:
         raise CorruptBlockError("The block's bytes do not match their checksum.")
     vocabulary_size, size, checksum = struct.unpack_from(_HEADER, body)
     lanes, steps = _shape(size)
-    counts = np.frombuffer(body, "<u2", lanes, struct.calcsize(_HEADER))
-    words = np.frombuffer(body, "<u4", offset=struct.calcsize(_HEADER) + counts.nbytes)
+    words = np.frombuffer(body, "<u4", offset=struct.calcsize(_HEADER))
 
     grid = np.empty((steps, lanes), np.int32)
-    model, coder = _Model(vocabulary_size, lanes), _Decoder(counts, words)
+    model, coder = _Model(vocabulary_size, lanes), _Decoder(lanes, words)
     for symbols in grid:
         symbols[:] = model.symbols_at(coder.targets())
         coder.narrow(*model.take(symbols))
@@ -85,13 +84,13 @@ class _Model:
     """
 
     def __init__(self, vocabulary_size: int, lanes: int):
-        contexts = 2**_ORDER_2_BITS + vocabulary_size
-        self._memory = np.zeros(contexts, np.int32)
+        # An entry per context: the guessed id, and its confidence in the lowest byte.
+        self._memory = np.zeros(2**_ORDER_2_BITS + vocabulary_size, np.int32)
         self._contexts = np.zeros((2, lanes), np.intp)
         self._last = np.zeros(lanes, np.int32)
         self._id_counts = np.zeros(vocabulary_size, np.int64)
         self._outcome_counts = np.zeros((2 * _CONFIDENCES**2, 4), np.int64)
-        self._steps, self._new_ids, self._new_outcomes = 0, [self._last[:0]], [self._last[:0]]
+        self._steps = 0
         self._renew()
         self._predict()
 
@@ -120,39 +119,35 @@ class _Model:
 
     def _predict(self) -> None:
         entries = self._memory.take(self._contexts)
-        self._guesses, self._confidence = entries // _CONFIDENCES, entries & (_CONFIDENCES - 1)
-        agree = self._guesses[0] == self._guesses[1]
+        self._guesses, self._confidence = entries >> 8, entries.astype(np.int8)
+        agree = (self._guesses[0] == self._guesses[1]).view(np.int8)
         self._states = (self._confidence[0] * _CONFIDENCES + self._confidence[1]) * 2 + agree
-        weights = self._weights.take(self._states, axis=1)
-        self._masses = weights << _ORDER_0_BITS
-        self._scale = 2**_WEIGHT_BITS - weights[0] - weights[1]
+        self._masses = self._weights.take(self._states, axis=1)
+        self._scale = (2**_TOTAL_BITS - self._masses[0] - self._masses[1]) >> _ORDER_0_BITS
 
     def _learn(self, symbols: np.ndarray, hits: np.ndarray) -> None:
         """A miss wears a guess down, and the actual id replaces one that has no confidence left."""
-        confidence = self._confidence + (2 * hits.view(np.int8) - 1)
-        replaced = confidence < 0
-        confidence += replaced
-        confidence -= confidence == _CONFIDENCES
+        confidence = self._confidence + 2 * hits.view(np.int8) - 1
+        replaced = (confidence < 0).view(np.int8)
+        confidence += replaced - (confidence == _CONFIDENCES).view(np.int8)
         guesses = self._guesses + (symbols - self._guesses) * replaced
-        self._memory.put(self._contexts, guesses * _CONFIDENCES + confidence)
+        self._memory[self._contexts.ravel()] = (guesses << 8 | confidence).ravel()
 
         pair_hash = (self._last * 0x2545F491 + symbols * 0x61C88647).view(np.uint32)
         self._contexts[0] = symbols + 2**_ORDER_2_BITS
         self._contexts[1] = pair_hash >> (32 - _ORDER_2_BITS)
         self._last = symbols
 
-        self._new_ids.append(symbols)
-        self._new_outcomes.append(4 * self._states + (hits[0] + 2 * hits[1].view(np.int8)))
         self._steps += 1
-        if self._steps.bit_count() == 1:
-            self._renew()
+        if self._steps <= _LAST_RENEWAL:
+            np.add.at(self._id_counts, symbols, 1)
+            outcomes = 4 * self._states.astype(np.intp) + (hits[0] + 2 * hits[1].view(np.int8))
+            np.add.at(self._outcome_counts.ravel(), outcomes, 1)
+            if self._steps.bit_count() == 1:
+                self._renew()
 
     def _renew(self) -> None:
         counts, outcomes = self._id_counts, self._outcome_counts
-        for totals, new in ((counts, self._new_ids), (outcomes.ravel(), self._new_outcomes)):
-            totals += np.bincount(np.concatenate(new), minlength=len(totals))
-            new.clear()
-
         # Every id keeps a frequency, and what rounding leaves over is shared out evenly.
         spare = 2**_ORDER_0_BITS - len(counts)
         shares = counts * spare // (counts.sum() + np.count_nonzero(counts == 1) + 1)
@@ -162,19 +157,25 @@ class _Model:
 
         _, first_only, second_only, both = outcomes.T
         hit_counts = np.array([first_only, second_only + both])
-        self._weights = ((hit_counts << _WEIGHT_BITS) // (outcomes.sum(1) + 1)).astype(np.int32)
+        rates = (hit_counts << _WEIGHT_BITS) // (outcomes.sum(axis=1) + 1)
+        self._weights = (rates << _ORDER_0_BITS).astype(np.int32)
 
 
 class _Encoder:
-    """One 64-bit range coder per lane. A lane gives off 32 bits when its range gets too narrow."""
+    """One 64-bit range coder per lane. A lane gives off 32 bits when its range gets too narrow.
+
+    At that moment its decoder reads the word after next, so a lane reserves places two words ahead.
+    """
 
     def __init__(self, lanes: int, steps: int):
         self._low = np.zeros(lanes, np.uint64)
         self._range = np.full(lanes, 2**64 - 1, np.uint64)
         self._carry = np.zeros(lanes, bool)
-        self._words = np.empty(lanes * (steps + 2), np.uint64)
-        self._first = np.arange(lanes) * (steps + 2)
-        self._next = self._first.copy()
+        self._words = np.empty(lanes * (steps + 4), np.uint64)
+        self._word_before = np.empty(len(self._words), np.intp)
+        self._place, self._next_place = np.arange(2 * lanes).reshape(2, lanes)
+        self._word_before[self._next_place] = self._place
+        self._reserved = 2 * lanes
 
     def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
         unit = self._range >> _TOTAL_BITS
@@ -182,34 +183,37 @@ class _Encoder:
         self._low += skipped
         self._carry |= self._low < skipped
         self._range = unit * width
-        self._shift(np.flatnonzero(self._range < 2**32))
+        self._shift(*(self._range < 2**32).nonzero())
 
-    def finish(self) -> tuple[np.ndarray, np.ndarray]:
-        """The number of words of each lane, and the words with their carries passed back."""
+    def finish(self) -> np.ndarray:
+        """All words, with each carry passed back to the lane's word before."""
+        words = self._words[: self._reserved]
         for _ in range(2):
             self._shift(np.arange(len(self._low)))
-        counts = self._next - self._first
-        words = self._words.take(ranges(self._first, counts))
-        while len(carrying := np.flatnonzero(words >= 2**32)):
+        carrying = np.flatnonzero(words >= 2**32)
+        while len(carrying):
             words[carrying] -= 2**32
-            words[carrying - 1] += 1
-        return counts, words
+            receiving = self._word_before[carrying]
+            words[receiving] += 1
+            carrying = receiving[words[receiving] >= 2**32]
+        return words
 
     def _shift(self, lanes: np.ndarray) -> None:
-        low, position = self._low[lanes], self._next[lanes]
-        self._words[position] = (low >> 32) | (self._carry[lanes].astype(np.uint64) << 32)
-        self._low[lanes], self._next[lanes], self._carry[lanes] = low << 32, position + 1, False
+        low, reserved = self._low[lanes], self._reserved + len(lanes)
+        self._words[self._place[lanes]] = (low >> 32) | (self._carry[lanes].astype(np.uint64) << 32)
+        self._word_before[self._reserved : reserved] = self._place[lanes] = self._next_place[lanes]
+        self._next_place[lanes], self._reserved = np.arange(self._reserved, reserved), reserved
+        self._low[lanes], self._carry[lanes] = low << 32, False
         self._range[lanes] <<= 32
 
 
 class _Decoder:
     """Follows the encoder's ranges, holding how far above its low end each lane's code lies."""
 
-    def __init__(self, counts: np.ndarray, words: np.ndarray):
-        first = offsets_of(counts)[:-1]
-        self._words, self._next = words.copy(), first + 2
-        self._code = (words[first].astype(np.uint64) << 32) | words[first + 1]
-        self._unit = np.full(len(counts), (2**64 - 1) >> _TOTAL_BITS, np.uint64)
+    def __init__(self, lanes: int, words: np.ndarray):
+        upper, lower, self._unread = np.split(words, [lanes, 2 * lanes])
+        self._code = (upper.astype(np.uint64) << 32) | lower
+        self._unit = np.full(lanes, (2**64 - 1) >> _TOTAL_BITS, np.uint64)
 
     def targets(self) -> np.ndarray:
         return (self._code // self._unit).astype(np.int32)
@@ -217,9 +221,8 @@ class _Decoder:
     def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
         self._code -= self._unit * start
         new_range = self._unit * width
-        lanes = np.flatnonzero(new_range < 2**32)
-        position = self._next[lanes]
-        self._code[lanes] = (self._code[lanes] << 32) | self._words[position]
-        self._next[lanes] = position + 1
+        (lanes,) = (new_range < 2**32).nonzero()
+        self._code[lanes] = (self._code[lanes] << 32) | self._unread[: len(lanes)]
+        self._unread = self._unread[len(lanes) :]
         new_range[lanes] <<= 32
         self._unit = new_range >> _TOTAL_BITS
