@@ -18,8 +18,6 @@ from rankseat.plans.scratch import materialize
 
 # Numbers with their separators, words, and the signs that stand for a unit.
 _TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[%$€£¥°]"
-# A number or a capitalised word.
-_NUMBER_OR_NAME = r"^(?:\p{N}|\p{Lu}\p{Ll})"
 
 # English numerals.
 NUMBER_WORDS = """
@@ -38,10 +36,10 @@ UNITS = """
 """.split()
 # English words that often open a sentence and are no names.
 SENTENCE_OPENERS = """
-    the an this that these those each every all some it he she we you they there his her their
-    what which who when where why how if then and but so after before in on at for of to with by
-    is are was were do does did can find solve compute calculate suppose given let write
-""".split()
+    The An This That These Those Each Every All Some It He She We You They There His Her Their
+    What Which Who When Where Why How If Then And But So After Before In On At For Of To With By
+    Is Are Was Were Do Does Did Can Find Solve Compute Calculate Suppose Given Let Write
+""".split() + [word.title() for word in NUMBER_WORDS]
 
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 
@@ -79,13 +77,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     known = F.broadcast(known) if windows <= MAX_BROADCAST_WINDOWS else known
     corpus = docs.select(document_key().alias("document"), whole_text().alias("text"))
     hits = (
-        _windows(corpus, sorted(widths) or [criteria.window])
-        .select("document", "window", "position", _in_window("words").alias("found"))
+        _windows(corpus, sorted(widths) or [criteria.window], criteria.window)
+        .select("document", "window", "position", _in_window("tokens").alias("found"))
         .join(known, "window", "left_semi")
     )
 
     def filled(slot: Column) -> Column:
-        return F.struct(slot["value"], F.col("found")[slot["offset"]].alias("filler"))
+        return F.struct(slot["value"], F.lower(F.col("found")[slot["offset"]]).alias("filler"))
 
     def distinct_count(values: str) -> Column:
         return F.size(F.array_distinct(values))
@@ -161,43 +159,49 @@ def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     forms = forms.distinct().withColumn("form", F.xxhash64("text"))
 
     def slot(symbol: Column, offset: Column) -> Column:
-        value = F.col("words")[F.col("position") + offset]
+        value = F.lower(F.col("tokens")[F.col("position") + offset])
         entry = F.struct(offset.alias("offset"), value.alias("value"))
         return F.when(symbol.isin(_NUMBER, _NAME, _UNIT), entry)
 
-    windows = _windows(forms, [F.least(F.size("words"), F.lit(criteria.window))]).select(
+    width = F.least(F.size("tokens"), F.lit(criteria.window))
+    windows = _windows(forms, [width], criteria.window).select(
         "item_id",
         "form",
         "window",
         "width",
         F.col("position").alias("item_position"),
-        F.size("words").alias("item_tokens"),
+        F.size("tokens").alias("item_tokens"),
         F.array_compact(F.transform(_in_window("template"), slot)).alias("slots"),
     )
     return windows.where(F.col("width") - F.size("slots") >= criteria.min_literals)
 
 
-def _windows(rows: DataFrame, widths: list[int | Column]) -> DataFrame:
+def _windows(rows: DataFrame, widths: list[int | Column], widest: int) -> DataFrame:
     """A row for each ``position`` and ``width`` in the template of ``text``, with its hash."""
-    tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
-    last = F.size("template") - F.col("width")
+    width, last = F.col("width"), F.size("template") - F.col("width")
+    symbols = (F.when(width > n, F.col("template")[F.col("position") + n]) for n in range(widest))
     return (
-        rows.withColumn("tokens", tokens)
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("tokens", "words", _symbol))
+        rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+        .withColumn("template", F.transform("tokens", _symbol))
         .withColumn("width", F.explode(F.array(*map(F.lit, widths))))
         .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumn("window", F.xxhash64(_in_window("template")))
+        .withColumn("window", F.xxhash64(*symbols))
     )
 
 
-def _symbol(token: Column, word: Column) -> Column:
+def _symbol(token: Column) -> Column:
     """The placeholder that stands for a token, or else the hash of the word."""
-    is_number_or_name = token.rlike(_NUMBER_OR_NAME) & ~word.isin(SENTENCE_OPENERS)
+
+    def of_word(word: Column) -> Column:
+        placeholder = F.when(word.isin(UNITS), _UNIT).otherwise(_NUMBER)
+        return F.when(word.isin(UNITS + NUMBER_WORDS), placeholder).otherwise(F.xxhash64(word))
+
+    # Patterns and case folding are slow, and the first test spares most tokens both.
     return (
-        F.when(word.isin(UNITS + NUMBER_WORDS), F.when(word.isin(UNITS), _UNIT).otherwise(_NUMBER))
-        .when(is_number_or_name, F.when(token == word, _NUMBER).otherwise(_NAME))
-        .otherwise(F.xxhash64(word))
+        F.when(token.between("a", "{") | ~token.rlike(r"^[\p{N}\p{Lu}]"), of_word(token))
+        .when(token.rlike(r"^\p{N}"), _NUMBER)
+        .when(token.rlike(r"^.\p{Ll}") & ~token.isin(SENTENCE_OPENERS), _NAME)
+        .otherwise(of_word(F.lower(token)))
     )
 
 
