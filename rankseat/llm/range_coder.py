@@ -89,7 +89,9 @@ class _Model:
         self._contexts = np.zeros((2, lanes), np.intp)
         self._last = np.zeros(lanes, np.int32)
         self._id_counts = np.zeros(vocabulary_size, np.int64)
-        self._outcome_counts = np.zeros((2 * _CONFIDENCES**2, 4), np.int64)
+        # Until a state has been seen, each guess is trusted in proportion to its confidence.
+        first, second, _ = np.indices((_CONFIDENCES, _CONFIDENCES, 2)).reshape(3, -1)
+        self._outcome_counts = np.column_stack([np.ones_like(first), first, 4 * second, 0 * first])
         self._steps = 0
         self._renew()
         self._predict()
