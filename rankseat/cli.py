@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
 
     allocate, load = add("allocate", _allocate), add("load", _load)
     add("jobs", _list_jobs)
+    add("superseded", _list_superseded).add_argument("store", help="folder of the store")
     run, stream = add("run", _run), add("stream", _stream)
 
     for options in (allocate, load, stream):
@@ -131,6 +132,13 @@ def _list_jobs(_: argparse.Namespace) -> int:
     return 0
 
 
+def _list_superseded(args: argparse.Namespace) -> int:
+    """List the folders of a store that only earlier versions need."""
+    paths = Store(build_session(), args.store).superseded()
+    sys.stdout.write("".join(f"{path}\n" for path in paths))
+    return 0
+
+
 def _run(args: argparse.Namespace) -> int:
     """Run a job over tables and store its result under the job's name."""
     spark, job = build_session(), JOBS[args.name]

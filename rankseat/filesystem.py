@@ -15,6 +15,10 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def uri_path(self) -> str:
+        """The absolute path as it ends a URI, without scheme or host."""
+        return self._fs.makeQualified(self._path).toUri().getRawPath()
+
     def child_names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
@@ -42,11 +46,11 @@ class HadoopPath:
             raise FileExistsError(target._path.toString())
 
 
-class TemporaryFolder(HadoopPath):
+class OwnFolder(HadoopPath):
     """A new folder with a unique name of its own. Only such folders are ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/scratch-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, label: str = "scratch"):
+        self.path = f"{parent}/{label}-{uuid4().hex}"
         super().__init__(spark, self.path)
 
     def remove(self) -> None:

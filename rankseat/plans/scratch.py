@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankseat.filesystem import TemporaryFolder
+from rankseat.filesystem import OwnFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -32,8 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder, whose content lasts as long as the application."""
+    return f"{_session_scratch(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -64,11 +64,11 @@ class LoopTable:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._parent = _current_scratch(spark)
-        self._newest: TemporaryFolder | None = None
+        self._newest: OwnFolder | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Materialize ``rows``. What the previous call returned can no longer be read."""
-        folder = TemporaryFolder(self._spark, self._parent)
+        folder = OwnFolder(self._spark, self._parent)
         saved = write_and_read(rows, folder.path)
         if self._newest:
             self._newest.remove()
@@ -79,7 +79,7 @@ class LoopTable:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends."""
-    folder = TemporaryFolder(spark, _current_scratch(spark))
+    folder = OwnFolder(spark, _current_scratch(spark))
     token = _scope.set(folder.path)
     try:
         yield
@@ -94,6 +94,6 @@ def _current_scratch(spark: SparkSession) -> str:
 
 @cache
 def _session_scratch(spark: SparkSession, parent: str) -> str:
-    folder = TemporaryFolder(spark, parent)
+    folder = OwnFolder(spark, parent)
     folder.remove_on_exit()
     return folder.path

@@ -2,7 +2,11 @@
 
 Spark writes every table to a fresh folder. A small manifest, renamed into place last, then names
 the folders that make up the new version. Readers follow the newest manifest, so they never see
-the remains of a run that stopped halfway. Nothing is overwritten or deleted.
+the remains of a run that stopped halfway. Nothing is overwritten.
+
+Appends and upserts write only their own rows. Once enough are pending they are folded into buckets
+by course, rewriting only the buckets that they touch. Reading a few courses then costs their
+buckets and the pending changes, however long the table's history.
 """
 
 import json
@@ -10,54 +14,79 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rankseat.filesystem import HadoopPath
+from rankseat.filesystem import HadoopPath, OwnFolder
 from rankseat.plans.rows import no_rows, union_all
 from rankseat.plans.scratch import new_folder, write_and_read
 from rankseat.plans.skew import lookup
 
-MAX_PENDING_UPSERTS = 16
+MAX_PENDING_CHANGES = 16
+BUCKETS_SETTING = "spark.rankseat.storeBuckets"
+DEFAULT_BUCKETS = 32
 
 InitialTables = Mapping[str, DataFrame | StructType | str]
 
+_NOTES = "_notes"
+
+# The table folders that this process has written, by store and by name within it.
+_written: dict[str, dict[str, OwnFolder]] = {}
+
 
 class Snapshot:
-    """The tables of a store at one version. The empty store is version -1."""
+    """The tables of a store at one version. The empty store is version -1.
+
+    ``notes`` holds small JSON values that jobs commit along with their tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, version: int, manifest: dict[str, dict]):
         self.spark = spark
         self.folder = folder
         self.version = version
         self.manifest = manifest
+        self.notes = manifest.setdefault(_NOTES, {})
 
     def __contains__(self, name: str) -> bool:
         return name in self.manifest
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows."""
+    def read(self, name: str, courses_of: DataFrame | None = None) -> DataFrame:
+        """The table's rows; given ``courses_of``, at least those of the courses in that frame."""
         entry = self.manifest[name]
-        base = self._scan(StructType.fromJson(entry["schema"]), entry["parts"])
-        return self._with_upserts(base, entry) if entry.get("upserts") else base
+        buckets = list(entry.get("buckets", {}))
+        if buckets and courses_of is not None:
+            buckets = self._buckets_of(entry, courses_of)
+        return self._read_buckets(entry, buckets)
 
     def read_matching(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The table's rows whose ``key`` occurs in ``rows``; few keys spare it the shuffle."""
-        return lookup(self.read(name), rows.select(*key).distinct(), key, "left_semi")
+        return lookup(self.read(name, rows), rows.select(*key).distinct(), key, "left_semi")
 
     def paths(self, name: str) -> list[str]:
-        """The folders that were last written in full or appended to under this name."""
-        return [f"{self.folder}/{part}" for part in self.manifest[name]["parts"]]
-
-    def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
-        if not parts:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
-
-    def _with_upserts(self, base: DataFrame, entry: dict) -> DataFrame:
-        schema = StructType([*base.schema]).add("_upsert", "integer").add("_deleted", "boolean")
-        upserts = self._scan(schema, entry["upserts"])
+        """The folders that hold what is stored under this name, but for pending upserts."""
+        entry = self.manifest[name]
+        parts = [*entry.get("buckets", {}).values(), *entry["parts"]]
+        return [f"{self.folder}/{part}" for part in parts]
+
+    def parts_in_use(self) -> set[str]:
+        """The table folders, as ``<table>/<folder>``, that this version needs."""
+        parts = set()
+        for entry in (entry for name, entry in self.manifest.items() if name != _NOTES):
+            bucketed = (part.rpartition("/")[0] for part in entry.get("buckets", {}).values())
+            parts.update(entry["parts"], entry.get("upserts", []), bucketed)
+        return parts
+
+    def _buckets_of(self, entry: dict, rows: DataFrame) -> list[str]:
+        return [bucket for (bucket,) in rows.select(_bucket(entry)).distinct().collect()]
+
+    def _read_buckets(self, entry: dict, buckets: list[str]) -> DataFrame:
+        schema, stored = StructType.fromJson(entry["schema"]), entry.get("buckets", {})
+        base = self._scan(schema, [stored[b] for b in buckets if b in stored] + entry["parts"])
+        if not entry.get("upserts"):
+            return base
+        marked = StructType([*schema]).add("_upsert", "integer").add("_deleted", "boolean")
+        upserts = self._scan(marked, entry["upserts"])
         newest = upserts.groupBy(*entry["key"]).agg(F.max("_upsert").alias("_newest"))
         return (
             lookup(union_all([base, upserts]), newest, entry["key"])
@@ -65,16 +94,24 @@ class Snapshot:
             .select(*base.columns)
         )
 
+    def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
+
 
 class Transaction(Snapshot):
     """The next version while it is being written. It reads its own writes."""
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return a scan of what was written."""
-        part = self._new_part(name)
-        written = write_and_read(rows, f"{self.folder}/{part}")
-        self.manifest[name] = {"schema": written.schema.jsonValue(), "parts": [part]}
-        return written
+        self.declare(name, rows.schema.toNullable())
+        return self.append(name, rows)
+
+    def write_in_buckets(self, name: str, rows: DataFrame) -> None:
+        """Replace the whole table by one that can be read a few courses at a time."""
+        self.declare(name, rows.schema.toNullable())
+        self._write_buckets(name, rows, kept={})
 
     def declare(self, name: str, schema: StructType | str) -> None:
         """Make an empty table."""
@@ -83,32 +120,28 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that only grows, and return a scan of them."""
-        earlier = self.manifest.get(name, {"parts": []})
-        if earlier.get("upserts"):
+        if name not in self:
+            return self.write(name, rows)
+        if self.manifest[name].get("upserts"):
             raise ValueError(f"Table {name} is keyed; use upsert.")
-        written = self.write(name, rows)
-        self.manifest[name]["parts"][:0] = earlier["parts"]
-        return written
+        return self._add_change(name, "parts", rows)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None
     ) -> DataFrame:
         """Replace all stored rows of each ``key`` that occurs in ``rows`` or in ``clear``.
 
-        Only the change is written. Changes are merged when the table is read, and folded into a
-        new full copy once enough of them are pending. Returns a scan of ``rows``.
+        The key must include the course. Returns a scan of ``rows``.
         """
         if name not in self or not self.paths(name):
             return self.write(name, rows)
-        pending = [*self.manifest[name].get("upserts", []), self._new_part(name)]
+        entry = self.manifest[name]
+        entry["key"] = list(key)
         change = rows.withColumn("_deleted", F.lit(None).cast("boolean"))
         if clear is not None:
             change = union_all([change, clear.select(*key, F.lit(True).alias("_deleted"))])
-        change = change.withColumn("_upsert", F.lit(len(pending)))
-        written = write_and_read(change, f"{self.folder}/{pending[-1]}")
-        self.manifest[name].update(key=list(key), upserts=pending)
-        if len(pending) >= MAX_PENDING_UPSERTS:
-            self.write(name, self.read(name))
+        change = change.withColumn("_upsert", F.lit(len(entry.setdefault("upserts", [])) + 1))
+        written = self._add_change(name, "upserts", change)
         return written.where(F.col("_deleted").isNull()).select(*rows.columns)
 
     def reserve(self, name: str) -> str:
@@ -116,14 +149,46 @@ class Transaction(Snapshot):
         self.manifest[name] = {"parts": [self._new_part(name)]}
         return self.paths(name)[0]
 
+    def _add_change(self, name: str, kind: str, rows: DataFrame) -> DataFrame:
+        pending, part = self.manifest[name][kind], self._new_part(name)
+        written = write_and_read(rows, f"{self.folder}/{part}")
+        pending.append(part)
+        if len(pending) >= MAX_PENDING_CHANGES:
+            self._fold(name)
+        return written
+
+    def _fold(self, name: str) -> None:
+        entry = self._bucketed(name)
+        pending = entry["parts"] + entry.get("upserts", [])
+        touched = self._buckets_of(entry, self._scan(StructType.fromJson(entry["schema"]), pending))
+        kept = {b: part for b, part in entry.get("buckets", {}).items() if b not in touched}
+        self._write_buckets(name, self._read_buckets(entry, touched), kept)
+
+    def _write_buckets(self, name: str, rows: DataFrame, kept: dict[str, str]) -> None:
+        entry, part = self._bucketed(name), self._new_part(name)
+        dealt = rows.withColumn("_bucket", _bucket(entry)).hint("rebalance", "_bucket")
+        dealt.write.partitionBy("_bucket").parquet(f"{self.folder}/{part}")
+        names = HadoopPath(self.spark, f"{self.folder}/{part}").child_names()
+        new = {n.partition("=")[2]: f"{part}/{n}" for n in names if n.startswith("_bucket=")}
+        entry.update(buckets=kept | new, parts=[], upserts=[])
+
+    def _bucketed(self, name: str) -> dict:
+        """The table's entry. Its number of buckets is fixed from now on."""
+        count = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self.manifest[name].setdefault("bucket_count", count)
+        return self.manifest[name]
+
     def _new_part(self, name: str) -> str:
-        return f"{name}/v{self.version:08d}-{uuid4().hex[:12]}"
+        folder = OwnFolder(self.spark, f"{self.folder}/{name}", f"v{self.version:08d}")
+        part = folder.path.removeprefix(f"{self.folder}/")
+        _written.setdefault(self.folder, {})[part] = folder
+        return part
 
 
 class Store:
     """A folder of versioned tables, for one writer at a time.
 
-    Without a ``folder``, a new one is made in the session's shared checkpoint folder.
+    Without a ``folder``, the store lasts as long as the application.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -137,8 +202,7 @@ class Store:
         """The newest committed version. Tables read from one snapshot are consistent."""
         while self._manifest_path(self._version + 1).exists():
             self._version += 1
-        text = self._manifest_path(self._version).read_text() if self._version >= 0 else "{}"
-        return Snapshot(self.spark, self.folder, self._version, json.loads(text))
+        return self._snapshot_at(self._version)
 
     def read(self, name: str) -> DataFrame:
         """One table of the newest version."""
@@ -151,7 +215,7 @@ class Store:
         with self.transaction() as transaction:
             for name, content in tables.items():
                 if isinstance(content, DataFrame):
-                    transaction.write(name, content)
+                    transaction.write_in_buckets(name, content)
                 else:
                     transaction.declare(name, content)
 
@@ -175,5 +239,37 @@ class Store:
         draft.create(json.dumps(transaction.manifest, indent=1))
         draft.rename(self._manifest_path(transaction.version))
 
+    def expire(self, keep_versions: int = 1) -> None:
+        """Remove the table folders that this process wrote and the newest versions do not need.
+
+        What earlier runs wrote is never removed; ``superseded`` lists it.
+        """
+        if keep_versions < 1:
+            raise ValueError("The newest version must be kept.")
+        kept = range(self.snapshot().version + 1)[-keep_versions:]
+        in_use = set().union(*(self._snapshot_at(version).parts_in_use() for version in kept))
+        written = _written.get(self.folder, {})
+        for part in written.keys() - in_use:
+            written.pop(part).remove()
+
+    def superseded(self) -> list[str]:
+        """The folders that earlier versions used, which still exist and the newest does not need."""
+        newest = self.snapshot()
+        once_used = set().union(*(self._snapshot_at(v).parts_in_use() for v in range(newest.version)))
+        paths = (f"{self.folder}/{part}" for part in sorted(once_used - newest.parts_in_use()))
+        return [path for path in paths if HadoopPath(self.spark, path).exists()]
+
+    def _snapshot_at(self, version: int) -> Snapshot:
+        text = self._manifest_path(version).read_text() if version >= 0 else "{}"
+        return Snapshot(self.spark, self.folder, version, json.loads(text))
+
     def _manifest_path(self, version: int) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.folder}/_versions/{version:08d}.json")
+
+
+def _bucket(entry: dict) -> Column:
+    """A row's bucket: by its course, or in a table without courses by its first column."""
+    schema = StructType.fromJson(entry["schema"]).toNullable()
+    field = schema["course_id" if "course_id" in schema.names else 0]
+    value = F.col(field.name).try_cast(field.dataType)
+    return F.pmod(F.xxhash64(value), F.lit(entry["bucket_count"])).cast("string")

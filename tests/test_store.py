@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from rankseat.jobs.reports import write_course_reports
 from rankseat.plans.scratch import LoopTable, materialize, scratch_scope, shared_folder
 from rankseat.sources import store as store_module
 from rankseat.sources.store import Store
@@ -57,7 +58,7 @@ def test_the_slower_of_two_writers_fails(store, frame):
 
 
 def test_upserts_replace_whole_keys_and_are_folded_in(store, frame, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(store_module, "MAX_PENDING_CHANGES", 3)
     steps = [
         ([(1, "a"), (1, "b"), (2, "c"), (3, "d")], [], [(1, "a"), (1, "b"), (2, "c"), (3, "d")]),
         ([(1, "e"), (4, None)], [], [(1, "e"), (2, "c"), (3, "d"), (4, None)]),
@@ -72,6 +73,52 @@ def test_upserts_replace_whole_keys_and_are_folded_in(store, frame, monkeypatch)
     assert_same_rows(store.spark.read.parquet(*store.snapshot().paths("a")), expected)
 
 
+def test_a_key_costs_its_bucket_and_the_pending_changes_however_long_the_history(
+    store, frame, monkeypatch
+):
+    monkeypatch.setattr(store_module, "MAX_PENDING_CHANGES", 3)
+    first = [(key, "first") for key in range(100)]
+    store.set_up({"keyed": frame(*first), "log": frame(*first)})
+    buckets = set(store.snapshot().paths("keyed"))
+    for number in range(7):
+        change = frame((7, str(number)))
+        with store.transaction() as transaction:
+            transaction.upsert("keyed", change, ["key"])
+            transaction.append("log", change)
+            keyed, log = (transaction.read_matching(t, change, ["key"]) for t in ("keyed", "log"))
+        assert len(keyed.inputFiles()) == len(log.inputFiles()) == 1 + (number + 1) % 3
+    assert len(buckets) > 20 and len(buckets - set(store.snapshot().paths("keyed"))) == 1
+    assert_same_rows(keyed, [(7, "6")])
+    assert_same_rows(store.read("keyed"), (dict(first) | {7: "6"}).items())
+    assert_same_rows(store.read("log"), first + [(7, str(number)) for number in range(7)])
+
+
+def test_expiry_removes_only_what_this_process_wrote_and_superseded(
+    store, frame, tmp_path, monkeypatch
+):
+    def write(value):
+        store.write("a", frame((1, value)))
+        return store.snapshot().paths("a")[0]
+
+    from_earlier_run = write("first")
+    monkeypatch.setattr(store_module, "_written", {})
+    own = [write(value) for value in ("second", "third", "fourth")]
+    (tmp_path / "a" / "notes").mkdir()
+    store.expire(keep_versions=2)
+    assert store.superseded() == [from_earlier_run, own[1]]
+    store.expire()
+    assert store.superseded() == [from_earlier_run]
+    assert (tmp_path / "a" / "notes").exists()
+    assert_same_rows(store.read("a"), [(1, "fourth")])
+
+
+def test_one_set_of_reports_is_left_after_a_rerun_and_expiry(spark, awkward, store, tmp_path):
+    for _ in range(2):
+        write_course_reports(spark, awkward.folder, store.folder)
+    store.expire()
+    assert list(map(str, (tmp_path / "reports").iterdir())) == store.snapshot().paths("reports")
+
+
 def folder_of(table):
     return Path(urlparse(table.inputFiles()[0]).path).parent
 
