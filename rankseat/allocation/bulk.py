@@ -1,15 +1,15 @@
-"""One phase of very large courses, with contested seats decided by lot.
+"""One phase of courses too large for a task, with contested seats decided by lot.
 
 All candidates go at once. A pass keeps as many as the free seats and the excess allow, for good,
 and the next pass sees only the groups that still have something to give or take. Unlike the exact
 order, which can in theory make one pick wait for another right across a course, no decision here
 is ever revised. The lot is a hash of the ids, so the result does not depend on row order.
+``small_courses.lottery_picks_in_task`` makes the same passes, and so the same picks.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.allocation.phases import Phase
@@ -20,6 +20,11 @@ from rankseat.plans.scratch import LoopTable, materialize
 from rankseat.plans.skew import Order, has_hot_key, lookup, number_rows
 
 
+def ticket(person: str) -> Column:
+    """A person's number in their course's lot. The lowest wins."""
+    return F.xxhash64(*COURSE, F.col(person).cast("bigint"))
+
+
 def bulk_picks(placed: DataFrame, sizes: DataFrame, phase: Phase) -> DataFrame:
     """Picks that exhaust ``phase``. They are valid in any order; ``turn`` merely fixes one."""
     passes = (_moves if phase.is_direct else _chains)(placed, sizes, phase)
@@ -31,8 +36,8 @@ def _moves(placed: DataFrame, sizes: DataFrame, phase: Phase) -> Iterator[DataFr
     candidates = move_candidates(placed, sizes, [phase.mover_rank])
     candidates = table.save(candidates.withColumnRenamed("person_id", "mover_id"))
     split = has_hot_key(candidates, SRC, DST)
-    for draw in count():
-        picks = _grant(candidates, draw, split)
+    while True:
+        picks = _grant(candidates, split)
         yield picks
         waiting = _spend(_without(candidates, picks, "mover_id"), picks, SRC, "excess")
         candidates = table.save(_spend(waiting, picks, DST, "free_seats"))
@@ -44,10 +49,10 @@ def _chains(placed: DataFrame, sizes: DataFrame, phase: Phase) -> Iterator[DataF
     entrant_table, exit_table = LoopTable(sizes.sparkSession), LoopTable(sizes.sparkSession)
     entrants, exits = chain_halves(placed, sizes, phase.mover_rank, phase.displaced_rank)
     split = has_hot_key(entrants, SRC, VIA) or has_hot_key(exits, VIA, DST)
-    for draw in count():
-        coming = number_rows(entrants, VIA, _lot("mover_id", draw), "pair", split=split)
-        going = number_rows(exits, VIA, _lot("displaced_id", draw), "pair", split=split)
-        picks = _grant(coming.join(going, [*VIA, "pair"]).drop("pair"), draw, split)
+    while True:
+        coming = number_rows(entrants, VIA, _lot("mover_id"), "pair", split=split)
+        going = number_rows(exits, VIA, _lot("displaced_id"), "pair", split=split)
+        picks = _grant(coming.join(going, [*VIA, "pair"]).drop("pair"), split)
         yield picks
         entrants = _spend(_without(entrants, picks, "mover_id"), picks, SRC, "excess")
         entrants = entrant_table.save(entrants)
@@ -57,16 +62,16 @@ def _chains(placed: DataFrame, sizes: DataFrame, phase: Phase) -> Iterator[DataF
             return
 
 
-def _grant(candidates: DataFrame, draw: int, split: bool) -> DataFrame:
+def _grant(candidates: DataFrame, split: bool) -> DataFrame:
     """The candidates who get both a free seat and a share of their source's excess."""
     for group, quota in ((DST, "free_seats"), (SRC, "excess")):
-        numbered = number_rows(candidates, group, _lot("mover_id", draw), "place", split=split)
+        numbered = number_rows(candidates, group, _lot("mover_id"), "place", split=split)
         candidates = numbered.where(F.col("place") <= F.col(quota)).drop("place")
     return materialize(candidates)
 
 
-def _lot(person: str, draw: int) -> Order:
-    return [F.xxhash64(*COURSE, person, F.lit(draw)), person]
+def _lot(person: str) -> Order:
+    return [ticket(person), person]
 
 
 def _without(people: DataFrame, picks: DataFrame, person: str) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankseat.allocation.bulk import bulk_picks
+from rankseat.allocation.bulk import bulk_picks, ticket
 from rankseat.allocation.exact import exact_picks
 from rankseat.allocation.phases import (
     PHASES,
@@ -21,7 +21,7 @@ from rankseat.allocation.phases import (
     check_schedule,
     last_moves,
 )
-from rankseat.allocation.small_courses import picks_in_task
+from rankseat.allocation.small_courses import lottery_picks_in_task, picks_in_task
 from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.integrity import require_unique_keys
 from rankseat.operators.occupancy import (
@@ -33,7 +33,7 @@ from rankseat.operators.occupancy import (
     seed_placements,
 )
 from rankseat.operators.updates import apply_moves
-from rankseat.plans.per_course import course_schema, solve_per_course
+from rankseat.plans.per_course import Extent, course_schema, measure_courses, solve_per_course
 from rankseat.plans.rows import no_rows, union_all
 from rankseat.plans.scratch import LoopTable, materialize
 from rankseat.plans.skew import lookup, number_rows
@@ -46,7 +46,7 @@ class Mode(StrEnum):
     """Whoever would if picks were made one at a time in ``MOVE_ORDER`` and ``CHAIN_ORDER``."""
 
     BULK = "bulk"
-    """In a course too large for one task, whoever wins a reproducible lot."""
+    """Whoever wins a reproducible lot, which settles very large courses in fewer passes."""
 
 
 @dataclass(frozen=True)
@@ -100,19 +100,29 @@ def rebalance(
 
 
 def find_picks(
-    placed: DataFrame, sizes: DataFrame, phases: Sequence[Phase], mode: Mode = Mode.EXACT
+    placed: DataFrame,
+    sizes: DataFrame,
+    phases: Sequence[Phase],
+    mode: Mode = Mode.EXACT,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """The materialized log of picks that ``phases`` make.
 
     Before a chain phase, no direct move may be left at either of its ranks.
     """
-    phase_picks = {Mode.EXACT: exact_picks, Mode.BULK: bulk_picks}[Mode(mode)]
+    in_task, phase_picks, order = {
+        Mode.EXACT: (picks_in_task, exact_picks, []),
+        Mode.BULK: (lottery_picks_in_task, bulk_picks, [ticket("person_id").alias("ticket")]),
+    }[Mode(mode)]
+    seated = placed.dropna(subset="group_id")
+    contested = lookup(seated, _contested_courses(sizes), COURSE, "left_semi")
     return solve_per_course(
-        placed.select(*PERSON, "group_id", "pref_2", "pref_3").dropna(subset="group_id"),
+        contested.select(*COURSE, *order, "person_id", "group_id", "pref_2", "pref_3"),
         sizes.select(*GROUP, "members", "capacity"),
         PICK_COLUMNS,
-        in_task=partial(picks_in_task, phases=phases),
+        in_task=partial(in_task, phases=phases),
         across_tasks=partial(_picks_across_tasks, phases=phases, phase_picks=phase_picks),
+        extent=extent or measure_courses(placed, sizes),
     )
 
 

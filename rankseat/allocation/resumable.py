@@ -1,36 +1,46 @@
 """An allocation that saves its state after every phase, so that it can stop and go on.
 
-Version n of the store is the state after phase n, where phase 0 is the start. A phase that was cut
-off has no version, and simply runs again.
+The starting placements are saved once, and each phase adds only the picks that it made. The same
+commit notes which input the run belongs to and which phase it has finished, so other jobs may use
+the store in between. A phase that was cut off has no commit, and simply runs again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.allocation.engine import find_picks
-from rankseat.allocation.phases import PHASES, apply_phase
-from rankseat.keys import COURSE, GROUP
+from rankseat.allocation.phases import PHASES, PICK_COLUMNS, last_moves
+from rankseat.functions.preferences import PREFERENCES
+from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.integrity import require_unique_keys
 from rankseat.operators.occupancy import excess, group_sizes, is_overfull, resize, seed_placements
-from rankseat.operators.updates import PLACEMENT_COLUMNS
-from rankseat.plans.rows import add_up
+from rankseat.operators.updates import PLACEMENT_COLUMNS, apply_moves
+from rankseat.plans.per_course import Extent, course_schema, measure_courses
+from rankseat.plans.rows import add_up, union_all
 from rankseat.plans.scratch import scratch_scope
-from rankseat.plans.skew import lookup
-from rankseat.sources.store import Store
+from rankseat.sources.store import Snapshot, Store
 
 LAST_PHASE = PHASES[-1].number
 
+_RUN = "allocation"
+
 
 def start_allocation(store: Store, persons: DataFrame, groups: DataFrame) -> None:
-    """Save phase 0, with all that later phases need. A store that has it is left alone."""
-    if "state" in store.snapshot():
+    """Save phase 0, with all that later phases need.
+
+    A run on the same input, finished or not, is left alone. A run on other input is replaced.
+    """
+    identity = _identity(persons, groups)
+    if store.snapshot().notes.get(_RUN, {}).get("input") == identity:
         return
     require_unique_keys(persons, groups)
-    with store.transaction(version=0) as saved:
+    with store.transaction() as saved:
         seeded = seed_placements(persons).select(*PLACEMENT_COLUMNS, "pref_2", "pref_3")
-        state = saved.write("state", seeded)
-        sizes = saved.write("sizes", group_sizes(state, groups.select(*GROUP, "capacity")))
-        saved.append("progress", _progress(0, state, sizes, picks=state.limit(0)))
+        start = saved.write("start", seeded)
+        sizes = saved.write("sizes", group_sizes(start, groups.select(*GROUP, "capacity")))
+        saved.declare("picks", course_schema(start, PICK_COLUMNS))
+        saved.write("progress", _progress(0, start, sizes, saved.read("picks")))
+        saved.notes[_RUN] = {"input": identity, "phase": 0, "extent": measure_courses(start, sizes)}
 
 
 def continue_allocation(store: Store, until_phase: int = LAST_PHASE) -> DataFrame:
@@ -38,22 +48,36 @@ def continue_allocation(store: Store, until_phase: int = LAST_PHASE) -> DataFram
 
     The last phase also writes the table ``placements``.
     """
-    if "state" not in store.snapshot():
+    if _RUN not in store.snapshot().notes:
         raise ValueError(f"No allocation was started in {store.folder}.")
-    for phase in PHASES[store.snapshot().version : until_phase]:
-        with scratch_scope(store.spark), store.transaction(version=phase.number) as saved:
-            state, sizes = saved.read("state"), saved.read("sizes")
-            courses = saved.read("progress").where(F.col("phase") == phase.number - 1)
-            unresolved = courses.where(F.col("excess") > 0)
-            picks = find_picks(lookup(state, unresolved, COURSE, "left_semi"), sizes, [phase])
-            state = saved.write("state", apply_phase(state, picks))
+    while store.snapshot().notes[_RUN]["phase"] < min(until_phase, LAST_PHASE):
+        with scratch_scope(store.spark), store.transaction() as saved:
+            run, sizes = saved.notes[_RUN], saved.read("sizes")
+            phase, extent = PHASES[run["phase"]], Extent(*run["extent"])
+            picks = find_picks(saved_placements(saved), sizes, [phase], extent=extent)
+            saved.append("picks", picks)
             sizes = saved.write("sizes", resize(sizes, picks))
-            saved.append("progress", _progress(phase.number, courses, sizes, picks))
+            saved.append("progress", _progress(phase.number, saved.read("progress"), sizes, picks))
             if phase.number == LAST_PHASE:
-                saved.write("placements", state.select(*PLACEMENT_COLUMNS))
+                saved.write("placements", saved_placements(saved).select(*PLACEMENT_COLUMNS))
+            run["phase"] = phase.number
     return store.read("progress")
 
 
+def saved_placements(saved: Snapshot) -> DataFrame:
+    """Where everyone is after the phases finished so far."""
+    return apply_moves(saved.read("start"), last_moves(saved.read("picks")).drop("role"))
+
+
+def _identity(persons: DataFrame, groups: DataFrame) -> str:
+    """A checksum, whatever the row order, of all in the input that the allocation depends on."""
+    rows = union_all(
+        frame.select(F.xxhash64(*columns, *map(F.isnull, columns)).alias("hash"))
+        for frame, columns in ((persons, [*PERSON, *PREFERENCES]), (groups, [*GROUP, "capacity"]))
+    )
+    return str(rows.agg(F.sum(F.col("hash").cast("decimal(38)"))).first()[0])
+
+
 def _progress(phase: int, courses: DataFrame, sizes: DataFrame, picks: DataFrame) -> DataFrame:
     made = picks.select(*COURSE, F.lit(1).alias("picks"))
     overfull = sizes.where(is_overfull()).select(

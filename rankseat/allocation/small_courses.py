@@ -1,15 +1,17 @@
 """The picks of one course that is small enough for a single task."""
 
 import heapq
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
+from operator import itemgetter
 
 from rankseat.allocation.phases import Phase
 from rankseat.functions.preferences import FALLBACK_RANKS
 
 # mover_id, src, via, displaced_id, dst
 Pick = tuple[int, int, int | None, int | None, int]
+_source, _destination = itemgetter(1), itemgetter(4)
 
 
 def picks_in_task(placed: list[tuple], sizes: list[tuple], phases: Sequence[Phase]) -> list[tuple]:
@@ -18,7 +20,17 @@ def picks_in_task(placed: list[tuple], sizes: list[tuple], phases: Sequence[Phas
     ``placed`` holds ``(person_id, group_id, pref_2, pref_3)`` by person id, and ``sizes`` holds
     ``(group_id, members, capacity)``.
     """
-    course = _Course(placed, sizes)
+    return _log(_Course(placed, sizes), phases)
+
+
+def lottery_picks_in_task(
+    placed: list[tuple], sizes: list[tuple], phases: Sequence[Phase]
+) -> list[tuple]:
+    """Like ``picks_in_task``, by the passes of ``bulk``. Each person is led by their ticket."""
+    return _log(_LotteryCourse([person[1:] for person in placed], sizes), phases)
+
+
+def _log(course: "_Course", phases: Sequence[Phase]) -> list[tuple]:
     picks = (
         (phase.number, *pick)
         for phase in phases
@@ -98,3 +110,51 @@ class _Course:
             if group in self.size:
                 self.size[group] += change
         self.group[person] = dst
+
+
+class _LotteryCourse(_Course):
+    """A course whose persons are held in the order of the lot."""
+
+    def moves(self, phase: Phase) -> Iterator[Pick]:
+        picks, waiting = [], self._wishes(phase.mover_rank)
+        while waiting := self._still_open(waiting, self.overfull(), self.available()):
+            picks += self._grant([(person, src, None, None, dst) for person, src, dst in waiting])
+        return iter(sorted(picks))
+
+    def chains(self, phase: Phase) -> Iterator[Pick]:
+        """In each pass, the n-th entrant of a group is paired with its n-th leaver."""
+        passable = set(self.group.values()) - self.overfull() - {None}
+        entrants, leavers = self._wishes(phase.mover_rank), self._wishes(phase.displaced_rank)
+        picks = []
+        while True:
+            entrants = self._still_open(entrants, self.overfull(), passable)
+            leavers = self._still_open(leavers, passable, self.available())
+            leaving = defaultdict(deque)
+            for person, via, dst in leavers:
+                leaving[via].append((person, dst))
+            pairs = [(*wish, *leaving[wish[2]].popleft()) for wish in entrants if leaving[wish[2]]]
+            if not pairs:
+                return iter(sorted(picks))
+            picks += self._grant(pairs)
+
+    def _still_open(self, wishes: Iterable[tuple], homes: set, targets: set) -> list[tuple]:
+        return [
+            (person, home, target)
+            for person, home, target in wishes
+            if home in homes and target in targets and self.group[person] == home
+        ]
+
+    def _grant(self, picks: list[Pick]) -> list[Pick]:
+        """Make the picks that get both a free seat and a share of their source's excess."""
+        for group_of in (_destination, _source):
+            places, granted = Counter(), []
+            for pick in picks:
+                places[group_of(pick)] += 1
+                if places[group_of(pick)] <= abs(self._room(group_of(pick))):
+                    granted.append(pick)
+            picks = granted
+        for mover, _, via, displaced, dst in picks:
+            self._move(mover, dst if via is None else via)
+            if via is not None:
+                self._move(displaced, dst)
+        return picks

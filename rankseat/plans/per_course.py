@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -34,25 +35,42 @@ _BATCH_ROWS = 10_000
 logger = logging.getLogger(__name__)
 
 
+class Extent(NamedTuple):
+    """Upper bounds on the rows of the largest course and of all courses together."""
+
+    largest: int
+    total: int
+
+
+def measure_courses(rows: DataFrame, groups: DataFrame) -> Extent:
+    """Count the rows and groups of every course."""
+    return Extent(*_counts(rows, groups).agg(F.max("count"), F.sum("count")).fillna(0).first())
+
+
 def solve_per_course(
-    rows: DataFrame, groups: DataFrame, columns: str, *, in_task: InTask, across_tasks: AcrossTasks
+    rows: DataFrame,
+    groups: DataFrame,
+    columns: str,
+    *,
+    in_task: InTask,
+    across_tasks: AcrossTasks,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Solve every course and return ``course_id`` plus ``columns``, materialized.
 
     ``in_task`` gets one small course's ``rows`` and ``groups``, each as a sorted list of tuples
     without the course id, and returns such tuples. ``across_tasks`` gets both frames for all large
-    courses at once.
+    courses at once. Both must give the same result. A known ``extent`` saves measuring it.
     """
     spark = rows.sparkSession
-    counts = union_all([rows.select(*COURSE), groups.select(*COURSE)]).groupBy(*COURSE).count()
-    largest, total = counts.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    largest, total = extent or measure_courses(rows, groups)
     # Python takes far longer per byte than adaptive execution assumes when it merges partitions.
     tasks = min(total // _BATCH_ROWS + 1, shuffle_partitions(spark))
     if largest <= task_rows(spark):
         return materialize(solve_in_tasks(rows, groups, columns, in_task, tasks))
 
     logger.info("The largest course has %d rows; solving large courses across tasks.", largest)
-    large = materialize(counts.where(F.col("count") > task_rows(spark)))
+    large = materialize(_counts(rows, groups).where(F.col("count") > task_rows(spark)))
     small_inputs = (lookup(frame, large, COURSE, "left_anti") for frame in (rows, groups))
     large_inputs = (lookup(frame, large, COURSE, "left_semi") for frame in (rows, groups))
     solved_small = solve_in_tasks(*small_inputs, columns, in_task, tasks)
@@ -60,6 +78,16 @@ def solve_per_course(
     return materialize(solved_small.unionByName(solved_large.select(*solved_small.columns)))
 
 
+def solve_per_component(
+    rows: DataFrame, groups: DataFrame, columns: str, *, in_task: InTask, across_tasks: AcrossTasks
+) -> DataFrame:
+    """Like ``solve_per_course``, with each ``component_id`` of a course as a course of its own."""
+    part = F.struct(*COURSE, "component_id")
+    parts = (frame.withColumn("course_id", part).drop("component_id") for frame in (rows, groups))
+    solved = solve_per_course(*parts, columns, in_task=in_task, across_tasks=across_tasks)
+    return solved.withColumn("course_id", F.col("course_id.course_id"))
+
+
 def course_schema(rows: DataFrame, columns: str) -> StructType:
     """``course_id``, of the type it has in ``rows``, followed by ``columns``."""
     return StructType([rows.schema["course_id"], *StructType.fromDDL(columns)]).toNullable()
@@ -100,6 +128,10 @@ def solve_in_tasks(
     return by_course.mapInArrow(solve, schema)
 
 
+def _counts(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return union_all([rows.select(*COURSE), groups.select(*COURSE)]).groupBy(*COURSE).count()
+
+
 def _records(batch: pa.RecordBatch) -> Iterator[tuple]:
     def values(column: pa.Array) -> list:
         return column.to_pandas(integer_object_nulls=True).tolist()

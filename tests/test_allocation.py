@@ -80,10 +80,9 @@ def solved(request):
     return data, models.allocate_all(data)
 
 
-@pytest.mark.parametrize("job", [jobs.allocate_courses, jobs.allocate_courses_bulk])
-def test_placements_are_stored(spark, solved, tmp_path, job):
+def test_placements_are_stored(spark, solved, tmp_path):
     data, outcomes = solved
-    job(spark, data.folder, str(tmp_path))
+    jobs.allocate_courses(spark, data.folder, str(tmp_path))
     stored = Store(spark, str(tmp_path)).read("placements")
     assert_same_rows(stored, models.placement_rows(outcomes))
 
@@ -147,23 +146,34 @@ def test_hot_groups_get_the_same_picks_in_the_same_order(spark, awkward):
     assert_same_rows(log, models.log_rows(models.allocate_all(awkward)))
 
 
-def test_bulk_picks_are_legal_one_by_one_and_exhaust_every_phase(spark, awkward):
-    inputs = Inputs(spark, awkward.folder)
-    with with_large_courses(spark, above=30):
-        result = allocate(inputs.persons, inputs.groups, Mode.BULK)
-    log = sorted(rows_of(result.picks))
-    groups, capacities, outcomes = awkward.groups(), awkward.capacities(), {}
-    for course, lists in awkward.lists().items():
-        seats = models.first_choices(lists)
+def test_bulk_picks_are_legal_one_by_one_and_exhaust_every_phase(spark, solved, tmp_path):
+    data, exact = solved
+    inputs = Inputs(spark, data.folder)
+    log, picks = defaultdict(list), allocate(inputs.persons, inputs.groups, Mode.BULK).picks
+    for course, _, phase, *pick in sorted(rows_of(picks)):
+        log[course, phase].append(tuple(pick))
+    groups, capacities, outcomes = data.groups(), data.capacities(), {}
+    for course, lists in data.lists().items():
+        state = models.first_choices(lists), lists, groups[course], capacities[course]
         for phase in models.SCHEDULE:
-            state = seats, lists, groups[course], capacities[course], phase
-            for pick in (row[3:] for row in log if (row[0], row[2]) == (course, phase)):
-                assert pick in [legal[1:] for legal in models.possible_picks(*state)]
-                models.make_pick(seats, phase, pick[0], *pick[2:])
-            assert not models.possible_picks(*state)
-        outcomes[course] = models.Outcome(seats, [])
-    placements = result.placements().select("course_id", "person_id", "group_id", "pref_rank")
-    assert_same_rows(placements, models.placement_rows(outcomes))
+            for pick in log[course, phase]:
+                assert pick in [legal[1:] for legal in models.possible_picks(*state, phase)]
+                models.make_pick(state[0], phase, pick[0], *pick[2:])
+            assert not models.possible_picks(*state, phase)
+        assert not any(models.possible_picks(*state, phase) for phase in models.SCHEDULE)
+        outcomes[course] = models.Outcome(state[0], [])
+    assert models.placement_rows(outcomes) != models.placement_rows(exact)
+    jobs.allocate_courses_bulk(spark, data.folder, str(tmp_path))
+    stored = Store(spark, str(tmp_path)).read("placements")
+    assert_same_rows(stored, models.placement_rows(outcomes))
+
+
+def test_bulk_picks_do_not_depend_on_the_size_limit(spark, awkward):
+    inputs = Inputs(spark, awkward.folder)
+    in_task = allocate(inputs.persons, inputs.groups, Mode.BULK).picks
+    with with_large_courses(spark, above=20):
+        across_tasks = allocate(inputs.persons, inputs.groups, Mode.BULK).picks
+    assert_same_rows(across_tasks, rows_of(in_task))
 
 
 def test_the_bulk_lot_ignores_row_order(spark, awkward):
@@ -248,17 +258,21 @@ def test_a_stopped_allocation_goes_on_from_its_last_finished_phase(
     spark, awkward, tmp_path, monkeypatch
 ):
     inputs, store = Inputs(spark, awkward.folder), Store(spark, str(tmp_path))
+    store.write("of_another_job", spark.range(1))
     resumable.start_allocation(store, inputs.persons, inputs.groups)
     resumable.continue_allocation(store, until_phase=3)
+    store.write("of_another_job", spark.range(2))
+    start = store.snapshot().paths("start")
     finished = store.snapshot().paths("progress")
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(resumable, "resize", lambda *_: 1 / 0)
         resumable.continue_allocation(store)
-    assert store.snapshot().version == 3
+    assert store.snapshot().paths("progress") == finished
 
     progress = resumable.continue_allocation(Store(spark, str(tmp_path)))
     assert store.snapshot().paths("progress")[:4] == finished
+    assert store.snapshot().paths("start") == start
     outcomes = models.allocate_all(awkward)
     assert_same_rows(store.read("placements"), models.placement_rows(outcomes))
 
@@ -272,3 +286,12 @@ def test_a_stopped_allocation_goes_on_from_its_last_finished_phase(
             expected.append((course, phase, picks, len(beyond), sum(beyond.values())))
     assert_same_rows(progress, expected)
     assert_same_rows(jobs.resume_allocation(spark, awkward.folder, str(tmp_path)), expected)
+    assert store.snapshot().paths("start") == start
+
+
+def test_changed_input_starts_the_allocation_over(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for wishes in [(1, None, None), (None, 1, None)]:
+        data = write_tables(tmp_path / str(wishes.index(1)), persons=[(1, 1, None, *wishes)])
+        assert jobs.resume_allocation(spark, data.folder, out).count() == 7
+        assert_same_rows(Store(spark, out).read("placements"), [(1, 1, wishes[0], 1)])
