@@ -9,7 +9,6 @@ The power is a Barzilai-Borwein step length, chosen per course. Typical courses
 passes.
 """
 
-import warnings
 from collections.abc import Iterable
 from itertools import accumulate
 from operator import sub
@@ -42,7 +41,10 @@ _ODDS = "decimal(36, 9)"
 
 
 def fit_group_appeal(persons: DataFrame, groups: DataFrame) -> DataFrame:
-    """Every group with its ``mentions`` in rankings and its fitted ``appeal``."""
+    """Every group with its ``mentions`` in rankings and its fitted ``appeal``.
+
+    The job fails rather than return appeals that have not settled.
+    """
     return solve_per_course(
         materialize(preference_lists(persons)),
         groups.select(*GROUP),
@@ -76,7 +78,7 @@ def _fit_in_task(lists: list[tuple], groups: list[tuple]) -> Iterable[tuple]:
         appeal *= np.exp(step)
         appeal /= appeal.mean()
     else:
-        warnings.warn(_NOT_SETTLED, stacklevel=2)
+        raise ArithmeticError(_NOT_SETTLED)
     mentions = np.bincount(drawn.ravel(), persons.ravel(), count).astype(np.int64)
     return zip(number, mentions.tolist(), appeal.tolist())
 
@@ -121,8 +123,8 @@ def _fit_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFrame:
         if active.isEmpty():
             break
     else:
-        warnings.warn(_NOT_SETTLED, stacklevel=2)
-    return union_all([*fitted, active])
+        raise ArithmeticError(_NOT_SETTLED)
+    return union_all(fitted)
 
 
 def _tally(rankings: DataFrame, state: DataFrame) -> DataFrame:

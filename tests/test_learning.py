@@ -42,6 +42,13 @@ def test_appeal_in_large_courses(spark, awkward):
         assert_best_appeals(spark, awkward)
 
 
+@pytest.mark.parametrize("task_rows", [10_000, 1])
+def test_appeals_that_have_not_settled_are_never_returned(spark, awkward, monkeypatch, task_rows):
+    monkeypatch.setattr("rankseat.models.appeal.MAX_PASSES", 1)
+    with with_large_courses(spark, above=task_rows), pytest.raises(Exception, match="not settled"):
+        fit_group_appeal(spark, awkward.folder)
+
+
 def test_appeal_where_nearly_everyone_agrees(spark, tmp_path):
     camps = {1: [(1, 2, 3)], 2: [(1, 2, 3), (2, 1, 4), (2, 1, 3)]}
     persons = [(c, n, None, *camps[c][n % len(camps[c])]) for c in camps for n in range(50_000)]
