@@ -2,18 +2,19 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES
 from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import resize
-from rankseat.operators.updates import apply_moves
-from rankseat.plans.per_course import solve_in_tasks, solve_per_course
-from rankseat.plans.scratch import LoopTable, materialize, scratch_scope
+from rankseat.plans.graph import connected_components
+from rankseat.plans.per_course import solve_in_tasks, solve_per_component, solve_per_course
+from rankseat.plans.scratch import LoopTable, materialize, scratch_path, scratch_scope
 from rankseat.plans.skew import lookup, number_rows, task_rows
 
 _SEAT_COLUMNS = "person_id bigint, group_id bigint"
+_AFTER_ALL_WAVES = 0
 
 
 def serve_in_turn(requests: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def serve_in_turn(requests: DataFrame, sizes: DataFrame) -> DataFrame:
         sizes.select(*GROUP, "members", "capacity"),
         _SEAT_COLUMNS,
         in_task=_serve,
-        across_tasks=_serve_in_waves,
+        across_tasks=_serve_by_component,
     )
 
 
@@ -37,6 +38,28 @@ def groups_involved(requests: DataFrame, groups: DataFrame) -> DataFrame:
     return groups.join(named.distinct(), GROUP, "left_semi")
 
 
+def split_queues(requests: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give requests and groups a ``component_id``, so that components never affect each other.
+
+    All listed groups that one person holds or names belong together. Someone without any is a
+    component alone; it may share its id with another, which does no harm.
+    """
+    named = requests.select(*PERSON, F.explode(F.array("held", *PREFERENCES)).alias("group_id"))
+    named = materialize(lookup(named.distinct(), sizes, GROUP, "left_semi"))
+    homes = named.groupBy(*PERSON).agg(F.min("group_id").alias("group_id"))
+    links = lookup(named.withColumnRenamed("group_id", "high"), homes, PERSON)
+    links = links.select(*COURSE, "high", F.col("group_id").alias("low")).where("high > low")
+
+    component = F.coalesce("component_id", "group_id")
+    sizes = sizes.join(connected_components(links), GROUP, "left")
+    sizes = materialize(sizes.withColumn("component_id", component))
+    persons = lookup(homes, sizes, GROUP).select(*PERSON, "component_id")
+    labelled = lookup(requests, persons, PERSON).select(
+        *requests.columns, F.coalesce("component_id", "person_id").alias("component_id")
+    )
+    return materialize(labelled), sizes
+
+
 def _serve(requests: list[tuple], sizes: list[tuple]) -> Iterable[tuple]:
     room = {group: capacity - members for group, members, capacity in sizes}
     seats = {}
@@ -49,24 +72,52 @@ def _serve(requests: list[tuple], sizes: list[tuple]) -> Iterable[tuple]:
     return seats.items()
 
 
+def _serve_by_component(requests: DataFrame, sizes: DataFrame) -> DataFrame:
+    parts = split_queues(requests, sizes)
+    return solve_per_component(*parts, _SEAT_COLUMNS, in_task=_serve, across_tasks=_serve_in_waves)
+
+
 def _serve_in_waves(requests: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Cut long queues into waves that fit a task, and carry seats and sizes from one to the next.
+    """Cut the queues of large components into waves that fit a task.
 
     Any request can hinge on the one just before it, as when one person keeps changing their list,
-    so guessing all outcomes at once could take a pass per request.
+    so guessing all outcomes at once could take a pass per request. Requests and seats are both
+    filed by wave: a wave reads only its own, and files each seat for its holder's next wave.
     """
-    spark = requests.sparkSession
-    wave = F.ceil(F.col("place") / task_rows(spark))
-    queues = materialize(number_rows(requests, COURSE, ["turn"], "place").withColumn("wave", wave))
-    seats = requests.select(*PERSON, "held").distinct()
-    seat_table, size_table = LoopTable(spark), LoopTable(spark)
-    for number in range(queues.agg(F.max("wave")).first()[0] or 0):
+    spark, wave = requests.sparkSession, F.col("wave")
+    queue_folder, seat_folder = scratch_path(spark), scratch_path(spark)
+    queues = number_rows(requests, COURSE, ["turn"], "wave")
+    queues = queues.withColumn("wave", F.ceil(wave / task_rows(spark)))
+    queues.write.partitionBy("wave").parquet(queue_folder)
+    queues = spark.read.schema(queues.schema).parquet(queue_folder)
+
+    in_turn = Window.partitionBy(*PERSON).orderBy(wave)
+    visits = materialize(
+        queues.select(*PERSON, "held", wave)
+        .distinct()
+        .withColumn("is_first", F.lag(wave).over(in_turn).isNull())
+        .withColumn("next_wave", F.lead(wave, default=_AFTER_ALL_WAVES).over(in_turn))
+    )
+
+    def file_seats(seats: DataFrame) -> None:
+        seats.select(*PERSON, "held", wave).write.partitionBy("wave").parquet(seat_folder, "append")
+
+    def seats_for(number: int) -> DataFrame:
+        schema = visits.select(*PERSON, "held").schema
+        return spark.read.schema(schema).parquet(f"{seat_folder}/wave={number}")
+
+    file_seats(visits.where("is_first"))
+    size_table, waves = LoopTable(spark), visits.agg(F.max(wave)).first()[0] or 0
+    for number in range(1, waves + 1):
         with scratch_scope(spark):
-            due = queues.where(F.col("wave") == number + 1).drop("held")
-            due = materialize(lookup(due, seats, PERSON).select(*requests.columns))
+            seats = seats_for(number)
+            due = lookup(queues.where(wave == number).drop("held"), seats, PERSON)
+            due = materialize(due.select(*requests.columns))
             served = solve_in_tasks(due, groups_involved(due, sizes), _SEAT_COLUMNS, _serve)
-            served = materialize(served.withColumnRenamed("group_id", "dst"))
-            moves = served.join(seats.withColumnRenamed("held", "src"), PERSON)
+            onward = visits.where(wave == number).select(*PERSON, F.col("next_wave").alias("wave"))
+            moves = served.join(seats, PERSON).join(onward, PERSON)
+            moves = materialize(moves.withColumnsRenamed({"held": "src", "group_id": "dst"}))
             sizes = size_table.save(resize(sizes, moves))
-            seats = seat_table.save(apply_moves(seats, served.withColumnRenamed("dst", "held")))
+            file_seats(moves.withColumnRenamed("dst", "held"))
+    seats = seats_for(_AFTER_ALL_WAVES) if waves else visits
     return seats.withColumnRenamed("held", "group_id")

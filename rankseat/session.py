@@ -22,3 +22,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("rankseat")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` that the session has not been given a value for."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -9,14 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import size_changes
 from rankseat.operators.signups import EVENT_RECENCY
-from rankseat.plans.rows import last_per_key
+from rankseat.plans.rows import last_per_key, union_all
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import has_hot_key, lookup, sum_before
 from rankseat.sources.store import Store, Transaction
-from rankseat.streaming.arrivals import ARRIVAL, accepted_events
+from rankseat.streaming.arrivals import ARRIVAL, ARRIVAL_TABLES, accepted_events, take_arrivals
 from rankseat.streaming.sink import commit_each_batch
 
 _TABLES = {
+    **ARRIVAL_TABLES,
     "first_choices": (
         "course_id bigint, person_id bigint, event_time timestamp, event_id bigint, pref_1 bigint"
     ),
@@ -33,6 +34,7 @@ def raise_overfull_alerts(events: DataFrame, store: Store, groups: DataFrame) ->
 
 
 def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> None:
+    batch = take_arrivals(batch, transaction)
     events = accepted_events(batch, transaction.read_matching("first_choices", batch, PERSON))
     first_choices = events.select(*PERSON, *EVENT_RECENCY, "pref_1")
     transaction.upsert("first_choices", last_per_key(first_choices, PERSON, EVENT_RECENCY), PERSON)
@@ -42,7 +44,12 @@ def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> No
     changes = size_changes(switches.select(*COURSE, *ARRIVAL, old.alias("src"), new.alias("dst")))
     split = has_hot_key(changes, GROUP)
     # Demand is counted for unlisted groups too, so that it is right if they are listed later.
-    standing = groups.select(*GROUP, "capacity").join(transaction.read("demand"), GROUP, "full")
+    known = union_all([groups.select(*GROUP, "capacity"), transaction.read("demand", events)])
+    standing = (
+        known.join(changes.select(*GROUP).distinct(), GROUP, "left_semi")
+        .groupBy(*GROUP)
+        .agg(*(F.max(column).alias(column) for column in ("capacity", "demand", "alert_no")))
+    )
     ledger = lookup(changes, standing, GROUP, split=split)
 
     is_alert = (F.col("change") == 1) & (F.col("demand") - F.col("capacity")).eqNullSafe(1)

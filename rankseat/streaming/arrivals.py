@@ -1,18 +1,44 @@
 """Sign-up events in the order in which they arrived.
 
-Streams that react to each event in turn need their batches in arrival order too, which a folder
-gives when its files are written as the events come in.
+Streams that react to each event in turn need their batches in arrival order too. Deliveries must
+come in that order; within one, rows and files may be in any.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankseat.keys import PERSON
+from rankseat.keys import COURSE, PERSON
 from rankseat.operators.signups import EVENT_RECENCY, without_withdrawn_preferences
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import has_hot_key, lookup, max_before
+from rankseat.sources.store import Transaction
 
 ARRIVAL = ["received_at", "event_id"]
+ARRIVAL_TABLES = {"arrived": "course_id bigint, received_at timestamp, event_id bigint"}
+
+
+class OutOfOrderError(ValueError):
+    """An event was delivered after one of its course that had arrived later."""
+
+
+def take_arrivals(batch: DataFrame, transaction: Transaction) -> DataFrame:
+    """The events to react to in this batch, which are entered in table ``arrived``.
+
+    The first batch that touches a ``delivery`` takes all of it, so that results do not depend on
+    the size of batches. Raises ``OutOfOrderError`` rather than drop or misplace an event.
+    """
+    events = _whole_deliveries(batch, transaction) if "delivery" in batch.columns else batch
+    arrivals = events.select(*COURSE, *ARRIVAL)
+    arrival = F.array(F.unix_micros("received_at"), "event_id")
+    first, last = arrivals.agg(F.min(arrival), F.max(arrival)).first()
+    latest = transaction.notes.get("latest_arrival", [])
+    if first and first < latest:
+        _require_order(arrivals, transaction.read_matching("arrived", arrivals, COURSE))
+    transaction.notes["latest_arrival"] = max(latest, last or [])
+    transaction.append("arrived", arrivals)
+    return events
 
 
 def accepted_events(batch: DataFrame, latest: DataFrame) -> DataFrame:
@@ -35,3 +61,26 @@ def accepted_events(batch: DataFrame, latest: DataFrame) -> DataFrame:
         .where(previous.isNull() | is_newer)
         .drop("in_batch", "stored")
     )
+
+
+def _whole_deliveries(batch: DataFrame, transaction: Transaction) -> DataFrame:
+    """A delivery's files follow each other, so only those of the batch before can be done already."""
+    touched = sorted(batch.agg(F.collect_set("delivery")).first()[0])
+    new = set(touched) - set(transaction.notes.get("deliveries", []))
+    transaction.notes["deliveries"] = touched
+    single_files = batch.where(F.col("delivery").isNull()).drop("delivery")
+    if not new:
+        return single_files
+    reader = batch.sparkSession.read.schema(single_files.schema)
+    return single_files.unionByName(reader.parquet(*map(unquote, new)))
+
+
+def _require_order(arrivals: DataFrame, earlier: DataFrame) -> None:
+    """Only copies of ``earlier`` events may precede the latest earlier event of their course."""
+    latest = earlier.groupBy(*COURSE).agg(F.max(F.struct(*ARRIVAL)).alias("latest"))
+    behind = lookup(arrivals, latest, COURSE).where(F.struct(*ARRIVAL) < F.col("latest"))
+    if missed := behind.join(earlier, "event_id", "left_anti").first():
+        raise OutOfOrderError(
+            f"Event {missed.event_id} of course {missed.course_id} arrived before events that were "
+            "delivered earlier. Deliver files that are not in order together, in one subfolder."
+        )

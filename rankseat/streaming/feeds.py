@@ -1,7 +1,9 @@
 """Folders of arriving files, read as streams with fixed schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rankseat.filesystem import HadoopPath
 from rankseat.sources.tables import SCHEMAS
 from rankseat.sources.text_files import Layout, read_lines
 
@@ -11,9 +13,16 @@ MAX_BATCH_BYTES = 2**30
 def read_feed(
     spark: SparkSession, table: str, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Parquet files with the rows of ``table``, such as ``signup_events``, oldest file first."""
-    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.schema(SCHEMAS[table]).parquet(folder)
+    """Parquet files with the rows of ``table``, such as ``signup_events``, oldest file first.
+
+    A delivery is one file, or a subfolder that is moved in once it is complete. Column ``delivery``
+    has that subfolder's URI, so that a job which depends on order can take it in whole.
+    """
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)
+    parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    in_subfolder = ~parent.endswith(HadoopPath(spark, folder).uri_path())
+    rows = reader.schema(SCHEMAS[table]).parquet(folder)
+    return rows.withColumn("delivery", F.when(in_subfolder, parent))
 
 
 def read_line_feed(

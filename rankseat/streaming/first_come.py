@@ -14,10 +14,11 @@ from rankseat.operators.signups import EVENT_RECENCY
 from rankseat.plans.rows import last_per_key
 from rankseat.plans.scratch import materialize
 from rankseat.sources.store import Store, Transaction
-from rankseat.streaming.arrivals import ARRIVAL, accepted_events
+from rankseat.streaming.arrivals import ARRIVAL, ARRIVAL_TABLES, accepted_events, take_arrivals
 from rankseat.streaming.sink import commit_each_batch
 
 _TABLES = {
+    **ARRIVAL_TABLES,
     "seats": (
         "course_id bigint, person_id bigint, status string, group_id bigint, pref_rank int, "
         "event_time timestamp, event_id bigint, pref_1 bigint"
@@ -35,13 +36,13 @@ def seat_first_come(events: DataFrame, store: Store, groups: DataFrame) -> DataS
 
 
 def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> None:
-    group = F.col("group_id")
+    batch, group = take_arrivals(batch, transaction), F.col("group_id")
     seats = transaction.read_matching("seats", batch, PERSON)
     held = seats.select(*PERSON, *EVENT_RECENCY, "pref_1", group.alias("held"))
     events = accepted_events(batch, held).drop("previous")
 
     involved = groups_involved(events, groups.select(*GROUP, "capacity"))
-    sizes = involved.join(transaction.read("sizes"), GROUP, "left")
+    sizes = involved.join(transaction.read("sizes", events), GROUP, "left")
     sizes = materialize(sizes.fillna(0, "members"))
     served = serve_in_turn(events.withColumn("turn", F.struct(*ARRIVAL)), sizes)
     outcomes = materialize(last_per_key(events, PERSON, EVENT_RECENCY).join(served, PERSON))

@@ -30,7 +30,7 @@ def track_occupancy(
 
 def _update(batch: DataFrame, transaction: Transaction) -> None:
     recency = F.struct(*ORDER_RECENCY)
-    stored = transaction.read("placements").select(
+    stored = transaction.read("placements", batch).select(
         *PERSON, F.col("group_id").alias("src"), recency.alias("in_force")
     )
     newer = latest_move_orders(batch).join(stored, PERSON).where(recency > F.col("in_force"))
@@ -39,7 +39,7 @@ def _update(batch: DataFrame, transaction: Transaction) -> None:
 
     moves = newer.select(*COURSE, "src", F.col("group_id").alias("dst"))
     resized = (
-        transaction.read("occupancy")
+        transaction.read("occupancy", moves)
         .join(net_arrivals(moves), GROUP)
         .withColumn("members", F.col("members") + F.col("net_arrivals"))
         .withColumn("state", fill_state())

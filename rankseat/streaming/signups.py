@@ -1,7 +1,7 @@
 """Running aggregates of the sign-up feed, held in Spark's state store.
 
-Events count however late they arrive, so there is no watermark and state is kept for good. Run one
-query per term, and use the RocksDB state store for large feeds. Copies of one event meet in one
+Events count however late they arrive, so there is no watermark and state is kept for good. It
+lives on disk in RocksDB, unless the session names another store. Copies of one event meet in one
 task, which drops them as they pass; the feed's batch size bounds how many.
 """
 
@@ -11,11 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rankseat.keys import COURSE, PERSON
 from rankseat.operators.signups import current_preferences
+from rankseat.session import set_defaults
 from rankseat.sources.store import Store, Transaction
 from rankseat.streaming.sink import commit_each_batch
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def track_preferences(events: DataFrame, store: Store) -> DataStreamWriter:
     """Keep table ``preferences``: every person's newest event, withdrawals included."""
@@ -43,4 +51,5 @@ def _upsert_updates(rows: DataFrame, store: Store, name: str, key: list[str]) ->
     def update(batch: DataFrame, transaction: Transaction) -> None:
         transaction.upsert(name, batch, key)
 
+    set_defaults(rows.sparkSession, STATE_SETTINGS)
     return commit_each_batch(rows, store, {name: rows.schema}, update)

@@ -9,6 +9,9 @@ from rankseat.filesystem import HadoopPath
 from rankseat.plans.scratch import scratch_scope
 from rankseat.sources.store import InitialTables, Store, Transaction
 
+# A running stream removes what it has superseded, but leaves readers this many batches to finish.
+KEPT_VERSIONS = 64
+
 
 def commit_each_batch(
     stream: DataFrame,
@@ -30,6 +33,8 @@ def commit_each_batch(
             return
         with scratch_scope(store.spark), store.transaction(batch_id + 1) as transaction:
             update(batch, transaction)
+        if transaction.version % KEPT_VERSIONS == 0:
+            store.expire(KEPT_VERSIONS)
 
     store.set_up(tables)
     checkpoint, stored = f"{store.folder}/_checkpoint", store.snapshot()

@@ -172,6 +172,23 @@ def newest_lists(events: list[tuple]) -> dict[int, dict[int, tuple]]:
     return lists
 
 
+def alert_rows(data: DataSet) -> list[tuple]:
+    listed, capacities = data.groups(), data.capacities()
+    newest, wanted, demand, fired, alerts = {}, {}, Counter(), Counter(), []
+    for event in in_arrival_order(data.rows("signup_events")):
+        event_id, course, person, withdrawn, _, first, _, _, sent, received = event
+        if newest.get((course, person), (sent, event_id)) > (sent, event_id):
+            continue
+        old, new = wanted.get((course, person)), None if withdrawn else first
+        newest[course, person], wanted[course, person] = (sent, event_id), new
+        demand[course, old] -= 1
+        demand[course, new] += 1
+        if old != new and new in listed[course] and demand[course, new] == capacities[course] + 1:
+            fired[course, new] += 1
+            alerts.append((event_id, course, new, received, fired[course, new]))
+    return alerts
+
+
 def first_come_rows(data: DataSet) -> list[tuple]:
     groups, capacities = data.groups(), data.capacities()
     newest, seats, size = {}, {}, Counter()

@@ -1,5 +1,6 @@
 """Streams fed in several deliveries, with restarts, copies and a replayed batch."""
 
+import os
 from collections import Counter
 from datetime import timedelta
 from functools import partial
@@ -9,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rankseat.allocation.first_come import serve_in_turn
+from rankseat.allocation.first_come import serve_in_turn, split_queues
 from rankseat.cli import main
 from rankseat.jobs.inputs import Inputs
+from rankseat.operators.signups import EVENT_RECENCY
 from rankseat.sources.store import Store
 from rankseat.sources.text_files import Layout
 from rankseat.streaming.alerts import raise_overfull_alerts
+from rankseat.streaming.arrivals import OutOfOrderError, accepted_events, take_arrivals
 from rankseat.streaming.feeds import read_feed, read_line_feed
 from rankseat.streaming.first_come import seat_first_come
 from rankseat.streaming.occupancy import track_occupancy
@@ -23,8 +26,8 @@ from rankseat.streaming.reallocation import reallocate_courses
 from rankseat.streaming.signups import track_preferences, track_signup_rates
 from rankseat.streaming.sink import commit_each_batch
 from tests.support import models
-from tests.support.checks import as_if_huge, assert_same_rows, settings, with_large_courses
-from tests.support.data import as_arrow, moment
+from tests.support.checks import as_if_huge, assert_same_rows, rows_of, settings, with_large_courses
+from tests.support.data import as_arrow, moment, write_tables
 
 SIZE_COLUMNS = ["course_id", "group_id", "members", "capacity"]
 
@@ -80,6 +83,7 @@ def test_preferences_show_the_newest_event(replay, events):
         newest[course, person] = (event_id, sent, withdrawn, *([None] * 3 if withdrawn else wishes))
     store = replay(track_preferences, "signup_events", deliveries(events[::-1]))
     assert_same_rows(store.read("preferences"), [(*key, *row) for key, row in newest.items()])
+    assert list(Path(store.folder, "_checkpoint", "state").rglob("*.changelog"))
 
 
 def test_signup_rates_count_each_event_once_in_its_utc_hour(spark, replay, events):
@@ -94,25 +98,77 @@ def test_signup_rates_count_each_event_once_in_its_utc_hour(spark, replay, event
 
 
 def test_alerts_fire_each_time_demand_passes_capacity(spark, replay, awkward, events, groups):
-    listed, capacities = awkward.groups(), awkward.capacities()
-    newest, wanted, demand, fired, expected = {}, {}, Counter(), Counter(), []
-    for event_id, course, person, withdrawn, _, first, _, _, sent, received in events:
-        if newest.get((course, person), (sent, event_id)) > (sent, event_id):
-            continue
-        old, new = wanted.get((course, person)), None if withdrawn else first
-        newest[course, person], wanted[course, person] = (sent, event_id), new
-        demand[course, old] -= 1
-        demand[course, new] += 1
-        if old != new and new in listed[course] and demand[course, new] == capacities[course] + 1:
-            fired[course, new] += 1
-            expected.append((event_id, course, new, received, fired[course, new]))
-    assert max(fired.values()) > 1
+    expected = models.alert_rows(awkward)
+    assert max(alert[-1] for alert in expected) > 1
     with as_if_huge(spark):
         job = partial(raise_overfull_alerts, groups=groups)
         store = replay(job, "signup_events", deliveries(events))
     assert_same_rows(store.read("alerts"), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "model"),
+    [
+        (raise_overfull_alerts, "alerts", models.alert_rows),
+        (seat_first_come, "seats", models.first_come_rows),
+    ],
+)
+def test_a_delivery_of_unsorted_files_gives_one_result_in_any_batches(
+    spark, tmp_path, awkward, events, groups, job, table, model
+):
+    feed, store = tmp_path / "the feed", Store(spark, str(tmp_path / "out"))
+    for number, rows in enumerate([events[:900], events[900:]]):
+        (feed / f"day {number}").mkdir(parents=True)
+        for part in range(2):
+            path = feed / f"day {number}" / f"{part}.parquet"
+            pq.write_table(as_arrow("signup_events", rows[::-1][part::2]), path)
+            os.utime(path, (0, 1_000 + 2 * number + part))
+    catch_up(job(read_feed(spark, "signup_events", str(feed), max_batch_bytes=1), store, groups))
+    assert store.snapshot().version == 4
+    assert_same_rows(store.read(table).select(store.read(table).columns[:5]), model(awkward))
+
+
+def test_a_feed_that_is_out_of_order_within_a_course_is_refused(spark, tmp_path):
+    def deliver(*events):
+        rows = [(n, course, n, False, None, 1, 2, 3, moment(n), moment(n)) for n, course in events]
+        with Store(spark, str(tmp_path)).transaction() as transaction:
+            take_arrivals(spark.createDataFrame(as_arrow("signup_events", rows)), transaction)
+
+    deliver((2, 1), (5, 1))
+    deliver()
+    deliver((2, 1), (1, 2), (6, 1))
+    with pytest.raises(OutOfOrderError, match="Event 3 of course 1"):
+        deliver((3, 1), (7, 1))
+
+
+def test_the_queue_of_a_large_course_is_served_by_many_tasks(spark, tmp_path, awkward):
+    def merged(course, number):
+        return None if number is None else hash((str(course), str(number)))
+
+    events = [
+        (event, 1, merged(c, person), gone, None, *(merged(c, g) for g in wishes), sent, received)
+        for event, c, person, gone, _, *wishes, sent, received in awkward.rows("signup_events")
+        if c != 0
+    ]
+    data = write_tables(
+        tmp_path,
+        signup_events=events,
+        course_groups=[(1, merged(c, g), None) for c, g, _ in awkward.rows("course_groups")],
+        courses=[(1, None, None, None, 3, None, None)],
+    )
+    inputs = Inputs(spark, data.folder)
+    nobody = inputs.signup_events.limit(0).select("course_id", "person_id", *EVENT_RECENCY, "pref_1")
+    requests = accepted_events(inputs.signup_events, nobody).selectExpr(
+        "*", "struct(received_at, event_id) AS turn", "bigint(NULL) AS held"
+    )
+    sizes = inputs.groups.selectExpr("course_id", "group_id", "0L AS members", "capacity")
+    queues = rows_of(split_queues(requests, sizes)[0].groupBy("component_id").count())
+    assert max(length for _, length in queues) < 150 < requests.count() / 4
+    with with_large_courses(spark, above=200):
+        seats = serve_in_turn(requests, sizes)
+    assert_same_rows(seats, [(*row[:2], row[3]) for row in models.first_come_rows(data)])
+
+
 @pytest.mark.parametrize("task_rows", [10_000, 120])
 def test_first_come_first_served(spark, replay, awkward, events, groups, task_rows):
     with with_large_courses(spark, above=task_rows):
@@ -222,7 +278,7 @@ def test_a_batch_that_fails_halfway_counts_once_after_the_restart(spark, events,
     stream = read_feed(spark, "signup_events", str(feed))
 
     def copy(batch, transaction):
-        transaction.append("copy", batch)
+        transaction.append("copy", batch.drop("delivery"))
 
     def copy_and_fail(batch, transaction):
         copy(batch, transaction)
