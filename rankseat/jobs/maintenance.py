@@ -1,4 +1,8 @@
-"""Jobs that change persons, groups or placements. Each commits its tables in one transaction."""
+"""Jobs that change persons, groups or placements. Each commits its tables in one transaction.
+
+All follow one rule: a table that is stored in ``output_dir`` is what they read and update, and one
+that is not starts as a copy of the input. No job undoes another's changes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +20,11 @@ def apply_move_orders(
 ) -> DataFrame:
     """Apply each person's latest move order.
 
-    Updates the stored ``placements``, which start as a copy of the input.
+    Stores ``placements``.
     """
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    placements = _stored_or_input(store, inputs, "placements")
-    return store.write("placements", updates.apply_move_orders(placements, inputs.move_orders))
+    inputs = Inputs(spark, data_dir, output_dir)
+    moved = updates.apply_move_orders(inputs.placements, inputs.move_orders)
+    return Store(spark, output_dir).write("placements", moved)
 
 
 def apply_chain_orders(
@@ -28,13 +32,19 @@ def apply_chain_orders(
 ) -> DataFrame:
     """Apply two-person chain orders, both legs or neither.
 
-    Stores ``placements`` and the ``rejected_orders`` with their reason.
+    Stores ``placements``, and adds each order to ``applied_orders`` or, with its reason, to
+    ``rejected_orders``. An order is decided once, so a rerun moves nobody.
     """
-    inputs = Inputs(spark, data_dir)
-    checked = updates.check_chain_orders(inputs.placements, inputs.chain_orders)
-    approved = checked.where(F.col("reason").isNull())
+    inputs = Inputs(spark, data_dir, output_dir)
     with Store(spark, output_dir).transaction() as transaction:
-        transaction.write("rejected_orders", checked.dropna(subset="reason"))
+        orders = inputs.chain_orders
+        for decided in ("applied_orders", "rejected_orders"):
+            if decided in transaction:
+                orders = orders.join(transaction.read(decided), "chain_id", "left_anti")
+        checked = materialize(updates.check_chain_orders(inputs.placements, orders))
+        transaction.append("rejected_orders", checked.dropna(subset="reason"))
+        approved = checked.where(F.col("reason").isNull()).drop("reason")
+        transaction.append("applied_orders", approved)
         return transaction.write("placements", updates.apply_chains(inputs.placements, approved))
 
 
@@ -45,26 +55,27 @@ def cascade_removals(
 
     Stores the remaining ``persons``, ``course_groups`` and ``placements``.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output_dir)
     left = updates.cascade_removals(
         inputs.removals, inputs.persons, inputs.course_groups, inputs.placements
     )
-    kept = left.outcomes.where(F.col("outcome") == "kept").select(*updates.PLACEMENT_COLUMNS)
+    outcomes = materialize(left.outcomes)
+    kept = outcomes.where(F.col("outcome") == "kept").select(*updates.PLACEMENT_COLUMNS)
     with Store(spark, output_dir).transaction() as transaction:
         transaction.write("persons", left.persons)
         transaction.write("course_groups", left.groups)
         transaction.write("placements", kept)
-    return left.outcomes.select(*PERSON, "group_id", "outcome")
+    return outcomes.select(*PERSON, "group_id", "outcome")
 
 
 def merge_signups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the sign-up feed into the persons: insert, replace or delete by the newest event.
 
-    Updates the stored ``persons``, which start as a copy of the input.
+    Stores ``persons``.
     """
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    merged = signups.merge_signups(_stored_or_input(store, inputs, "persons"), inputs.signup_events)
-    store.write("persons", merged.drop("change"))
+    inputs = Inputs(spark, data_dir, output_dir)
+    merged = materialize(signups.merge_signups(inputs.persons, inputs.signup_events))
+    Store(spark, output_dir).write("persons", merged.drop("change"))
     return merged
 
 
@@ -75,7 +86,7 @@ def preferences_at_deadline(
 
     Stores those signed up as ``persons``, ready for the allocation.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output_dir)
     frozen = materialize(signups.preferences_at_deadline(inputs.signup_events, inputs.courses))
     signed_up = frozen.where(F.col("status") == "signed_up")
     Store(spark, output_dir).write("persons", signed_up.select(*PERSON, *signups.PERSON_VALUES))
@@ -87,19 +98,17 @@ def reseat_unplaced_persons(
 ) -> DataFrame:
     """Seat latecomers and members of cancelled groups, without moving anyone who has a seat.
 
-    Stores ``placements`` with the new seats upserted and those of removed persons given up.
+    Upserts the new seats into ``placements``, and gives up those of removed persons.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output_dir)
     left = updates.cascade_removals(
         inputs.removals, inputs.persons, inputs.course_groups, inputs.placements
     )
-    staying = left.outcomes.where(F.col("outcome") != "person_removed")
-    placements = materialize(staying.drop("outcome"))
+    outcomes, is_removed = materialize(left.outcomes), F.col("outcome") == "person_removed"
+    placements = outcomes.where(~is_removed).drop("outcome")
     open_groups = with_capacity(left.groups, inputs.courses)
     seats = reseating.reseat_unplaced(left.persons, placements, open_groups)
-    granted = seats.dropna(subset="group_id")
-    upserted = placements.join(granted, PERSON, "left_anti").unionByName(granted)
-    Store(spark, output_dir).write("placements", upserted)
+    _upsert_placements(inputs, seats.dropna(subset="group_id"), clear=outcomes.where(is_removed))
     return seats
 
 
@@ -108,17 +117,19 @@ def place_overflow_anywhere(
 ) -> DataFrame:
     """As a last resort, move each course's overflow to its emptiest groups.
 
-    Stores ``placements``, with a null rank for those moved.
+    Upserts those moved into ``placements``, with a null rank.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output_dir)
     moves = materialize(overflow.place_overflow_anywhere(inputs.placements, inputs.counted_sizes()))
     seated = moves.dropna(subset="dst").select(
         *PERSON, F.col("dst").alias("group_id"), F.lit(None).cast("int").alias("pref_rank")
     )
-    Store(spark, output_dir).write("placements", updates.apply_moves(inputs.placements, seated))
+    _upsert_placements(inputs, seated)
     return moves
 
 
-def _stored_or_input(store: Store, inputs: Inputs, name: str) -> DataFrame:
-    stored = store.snapshot()
-    return stored.read(name) if name in stored else inputs.read(name)
+def _upsert_placements(inputs: Inputs, rows: DataFrame, clear: DataFrame | None = None) -> None:
+    with Store(inputs.spark, inputs.updated_in).transaction() as transaction:
+        if "placements" not in transaction:
+            transaction.write("placements", inputs.placements)
+        transaction.upsert("placements", rows, PERSON, clear)

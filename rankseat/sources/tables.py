@@ -48,19 +48,22 @@ class Tables:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder.
 
     If the folder is also a ``Store``, its tables come first. Jobs can thus build on each other by
-    writing to the folder they read from.
+    writing to the folder they read from. The tables of a store in ``updated_in`` precede both.
     """
 
     spark: SparkSession
     folder: str
+    updated_in: str | None = None
 
     @cached_property
-    def _stored(self) -> Snapshot:
-        return Store(self.spark, self.folder).snapshot()
+    def _stores(self) -> list[Snapshot]:
+        folders = filter(None, (self.updated_in, self.folder))
+        return [Store(self.spark, folder).snapshot() for folder in folders]
 
     def read(self, name: str) -> DataFrame:
-        if name in self._stored:
-            return self._stored.read(name).select(*StructType.fromDDL(SCHEMAS[name]).names)
+        for stored in self._stores:
+            if name in stored:
+                return stored.read(name).select(*StructType.fromDDL(SCHEMAS[name]).names)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     courses = _table("courses")

@@ -77,6 +77,33 @@ def test_new_seats_are_upserted(spark, awkward, store):
     assert_same_rows(store.read("placements"), expected.values())
 
 
+@pytest.mark.parametrize(
+    ("job", "is_its_change"),
+    [
+        (maintenance.apply_chain_orders, "chain_id IS NOT NULL"),
+        (maintenance.cascade_removals, "outcome != 'kept'"),
+        (maintenance.reseat_unplaced_persons, "group_id IS NOT NULL"),
+        (maintenance.place_overflow_anywhere, "dst IS NOT NULL"),
+    ],
+)
+def test_a_later_job_keeps_earlier_moves(spark, awkward, store, job, is_its_change):
+    moved = maintenance.apply_move_orders(spark, awkward.folder, store.folder)
+    moves = {row[:4] for row in rows_of(moved)} - set(awkward.rows("placements"))
+    changes = rows_of(job(spark, awkward.folder, store.folder).where(is_its_change))
+    concerned = {row[:2] for row in changes + awkward.rows("removals")}
+    unrelated = {move for move in moves if move[:2] not in concerned}
+    assert changes and unrelated
+    assert unrelated <= {row[:4] for row in rows_of(store.read("placements"))}
+
+
+def test_chain_orders_are_decided_once(spark, awkward, store):
+    first, again = (
+        rows_of(maintenance.apply_chain_orders(spark, awkward.folder, store.folder))
+        for _ in range(2)
+    )
+    assert sorted(again) == sorted((*row[:4], None) for row in first)
+
+
 def test_overflow_is_stored_without_a_rank(spark, awkward, store):
     moves = rows_of(maintenance.place_overflow_anywhere(spark, awkward.folder, store.folder))
     expected = {row[:2]: row for row in awkward.rows("placements")}
