@@ -10,10 +10,11 @@ from rankseat.filesystem import HadoopPath
 from rankseat.keys import COURSE
 from rankseat.operators.courses import DEFAULT_CAPACITY, with_capacity, with_report_settings
 from rankseat.operators.intake import CourseFiles, validate_course_files
-from rankseat.operators.occupancy import seed_placements
-from rankseat.operators.rosters import report_lines
+from rankseat.operators.occupancy import group_sizes, seed_placements
+from rankseat.operators.rosters import report_on
 from rankseat.operators.updates import PLACEMENT_COLUMNS
 from rankseat.plans.rows import no_rows
+from rankseat.plans.scratch import materialize
 from rankseat.sources.store import Store
 from rankseat.sources.tables import SCHEMAS
 from rankseat.sources.text_files import LINE_SCHEMA, Layout, read_lines, save_reports
@@ -55,15 +56,16 @@ def allocate_from_files(
         settings.capacity,
         settings.show_rank,
     )
-    groups = with_capacity(files.groups, courses)
-    allocated = allocate(files.persons, groups, settings.mode, check_keys=False).placements()
+    courses, persons = materialize(courses), materialize(files.persons.drop("name"))
+    groups = materialize(with_capacity(files.groups, courses))
+    placed = materialize(allocate(persons, groups, settings.mode, check_keys=False).placements())
 
     with Store(spark, output_dir).transaction() as transaction:
         quarantine = transaction.write("quarantine", files.quarantine)
         reasons = quarantine.groupBy(*COURSE, "kind", "reason").agg(F.count("*").alias("lines"))
         transaction.write("rejected_courses", reasons)
-        placements = transaction.write("placements", allocated.select(*PLACEMENT_COLUMNS))
-        lines = report_lines(courses, files.groups, placements, files.persons)
+        transaction.write("placements", placed.select(*PLACEMENT_COLUMNS))
+        lines = report_on(courses, group_sizes(placed, groups), placed)
         return save_reports(transaction, lines, settings.layout)
 
 

@@ -1,9 +1,11 @@
 """Jobs over the lines of person and group files that have been collected in tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankseat.jobs.inputs import Inputs
 from rankseat.operators.intake import repeated_ids
+from rankseat.plans.scratch import materialize
 from rankseat.sources.lines import is_bad, is_blank, parse_group_lines, parse_person_lines
 from rankseat.sources.store import Store
 
@@ -37,6 +39,7 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantine_bad_lines(parsed: DataFrame, store: Store) -> DataFrame:
+    parsed = materialize(parsed.withColumn("line", F.when(is_bad(), F.col("line"))))
     bad = parsed.where(is_bad())
     store.write("quarantine", bad.select("line_id", "course_id", "line", "status"))
     return parsed.where(~is_blank()).drop("line")

@@ -9,7 +9,7 @@ from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import group_sizes, is_overfull, placed_persons
 from rankseat.plans.rows import union_all
 from rankseat.plans.scratch import materialize
-from rankseat.plans.skew import has_hot_key, lookup, number_rows
+from rankseat.plans.skew import has_hot_key, is_hot, lookup, number_rows
 
 ROSTER_PAGE_SIZE = 1_000
 
@@ -74,7 +74,13 @@ def report_lines(
     ``show_rank`` for every course that has groups.
     """
     placed = materialize(placed_persons(placements, persons))
-    groups = materialize(lookup(group_sizes(placements, list_groups(groups)), courses, COURSE))
+    return report_on(courses, group_sizes(placements, groups), placed)
+
+
+def report_on(courses: DataFrame, sizes: DataFrame, placed: DataFrame) -> DataFrame:
+    """Like ``report_lines``, from named groups with ``members`` and placements with preferences."""
+    named = list_groups(sizes).select(*GROUP, "group_name", "members")
+    groups = materialize(lookup(named, courses, COURSE))
     members = lookup(placed, groups.select(*GROUP, "show_rank"), GROUP, "inner")
     overfull = groups.where(is_overfull())
     totals = preference_satisfaction(placed, courses)
@@ -95,7 +101,7 @@ def report_lines(
             _lines(totals, met, 5),
         ]
     )
-    split = has_hot_key(placements.select(*COURSE).union(groups.select(*COURSE)), COURSE)
+    split = is_hot(groups.groupBy(*COURSE).agg(F.sum(F.col("members") + 1).alias("rows")), "rows")
     numbered = number_rows(lines, COURSE, _OUTLINE, "line_no", split=split)
     return numbered.select(*COURSE, "line_no", "line")
 
