@@ -8,4 +8,8 @@ Everyone starts in their best usable choice, and two steps alternate until no gr
 2. Push the excess of every overfull group along moves that lie on such a cheapest way.
 
 This is the method of successive shortest paths, which keeps the seating optimal throughout.
+
+Both solvers break ties alike, so who is seated does not depend on a course's size. Among equally
+cheap moves, a person takes the best-ranked. A group sheds first those who go unseated, then by
+lowest destination, then by lowest list.
 """

@@ -1,6 +1,5 @@
 """Optimal seatings and what follows from them."""
 
-from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES, RANKS
 from rankseat.keys import COURSE, GROUP, PERSON
-from rankseat.operators.courses import as_courses
 from rankseat.operators.demand import CHOICES, preference_lists, with_choices
 from rankseat.operators.integrity import require_unique_keys
 from rankseat.operators.network import with_components
@@ -16,7 +14,7 @@ from rankseat.operators.occupancy import seed_placements
 from rankseat.optimal.costs import SEATS
 from rankseat.optimal.large_courses import minimum_capacity_across_tasks, seats_across_tasks
 from rankseat.optimal.small_courses import minimum_capacity_in_task, seats_in_task
-from rankseat.plans.per_course import AcrossTasks, InTask, solve_per_course
+from rankseat.plans.per_course import AcrossTasks, InTask, solve_per_component, solve_per_course
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import is_hot, lookup, number_rows
 
@@ -83,20 +81,17 @@ def _solve_in_parts(
     Nobody can move between these, so each is a course of its own, and mostly a small one. That
     saves the hundreds of passes which a flow takes across tasks.
     """
-    solve = partial(solve_per_course, columns=columns, in_task=in_task)
 
     def by_component(large_lists: DataFrame, large_groups: DataFrame) -> DataFrame:
         chosen = materialize(with_choices(large_lists, large_groups))
-        part_groups = with_components(large_groups, chosen)
-        part_lists = lookup(chosen.withColumn("group_id", F.least(*CHOICES)), part_groups, GROUP)
-        parts = (
-            as_courses(labelled, by=["course_id", "component_id"]).select(*whole.columns)
-            for labelled, whole in ((part_lists, lists), (part_groups, groups))
+        part_groups = materialize(with_components(large_groups, chosen))
+        labelled = lookup(chosen.withColumn("group_id", F.least(*CHOICES)), part_groups, GROUP)
+        part_lists = labelled.select(*lists.columns, "component_id")
+        return solve_per_component(
+            part_lists, part_groups, columns, in_task=in_task, across_tasks=across_tasks
         )
-        solved = solve(*parts, across_tasks=across_tasks)
-        return solved.withColumn("course_id", F.col("course_id.course_id"))
 
-    return solve(lists, groups, across_tasks=by_component)
+    return solve_per_course(lists, groups, columns, in_task=in_task, across_tasks=by_component)
 
 
 def _best_quotas(lists: DataFrame, groups: DataFrame) -> DataFrame:

@@ -66,8 +66,9 @@ class _Seating:
         self.held = self.start
 
         row, move = np.nonzero(usable[:, _FROM_SLOT] & usable[:, _TO_SLOT])
-        by_source = np.argsort(group[row, _FROM_SLOT[move]], kind="stable")
-        row, move = row[by_source], move[by_source]
+        src, dst = group[row, _FROM_SLOT[move]], group[row, _TO_SLOT[move]]
+        in_shedding_order = np.lexsort((row, dst, dst < self.nowhere, src))
+        row, move = row[in_shedding_order], move[in_shedding_order]
         self.tail, self.head = row * _SLOTS + _FROM_SLOT[move], row * _SLOTS + _TO_SLOT[move]
         self.src, self.dst = self.group[self.tail], self.group[self.head]
         slot_cost = np.append(np.arange(len(RANKS)) * rank_cost, UNSEATED_COST)
@@ -79,8 +80,10 @@ class _Seating:
         while (self._excess(capacities) > 0).any():
             distance = self.distances(capacities)
             cheapest = np.flatnonzero(distance[self.src] == self.cost + distance[self.dst])
-            one_per_slot = cheapest[np.diff(self.tail[cheapest], prepend=-1) != 0]
-            self._push(one_per_slot, capacities)
+            tail, head = self.tail[cheapest], self.head[cheapest]
+            best_head = np.full(len(self.held), len(self.held))
+            np.minimum.at(best_head, tail, head)
+            self._push(cheapest[head == best_head[tail]], capacities)
 
     def seated(self) -> int:
         return int(self.held[self.group < self.nowhere].sum())

@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from rankseat.jobs.allocation import rebalance_long_chains
 from rankseat.jobs.planning import minimum_capacity, optimal_allocation
 from rankseat.optimal.small_courses import minimum_capacity_in_task, seats_in_task
+from rankseat.plans.skew import DEFAULT_TASK_ROWS, task_rows
 from tests.support import models
-from tests.support.checks import rows_of, with_large_courses
+from tests.support.checks import assert_same_rows, rows_of, with_large_courses
 from tests.support.data import HUGE, awkward_tables, write_tables
 
 some_group = st.one_of(st.integers(0, 4), st.none())
@@ -56,16 +57,20 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
-def by_course(frame):
-    grouped = defaultdict(list)
-    for course, *values in rows_of(frame):
+def by_course(job, spark, data):
+    """The job's rows, which must be the same as if every course were solved inside a task."""
+    grouped, rows = defaultdict(list), rows_of(job(spark, data.folder))
+    if task_rows(spark) < DEFAULT_TASK_ROWS:
+        with with_large_courses(spark, above=DEFAULT_TASK_ROWS):
+            assert_same_rows(job(spark, data.folder), rows)
+    for course, *values in rows:
         grouped[course].append(values)
     return grouped
 
 
 def test_optimal_allocation(spark, data):
     groups, capacities = data.groups(), data.capacities()
-    result = by_course(optimal_allocation(spark, data.folder))
+    result = by_course(optimal_allocation, spark, data)
     assert result.keys() == data.lists().keys()
     for course, lists in data.lists().items():
         assert sorted(row[0] for row in result[course]) == sorted(lists)
@@ -79,7 +84,7 @@ def test_optimal_allocation(spark, data):
 
 def test_minimum_capacity(spark, data):
     groups, capacities = data.groups(), data.capacities()
-    result = by_course(minimum_capacity(spark, data.folder))
+    result = by_course(minimum_capacity, spark, data)
     assert result.keys() == data.lists().keys()
     for course, lists in data.lists().items():
         ((placeable, least, enough),) = result[course]
@@ -89,10 +94,9 @@ def test_minimum_capacity(spark, data):
         assert enough == (capacities[course] >= least)
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "course_in_parts"], indirect=True)
 def test_long_chains_leave_the_least_overflow(spark, data):
     groups, capacities = data.groups(), data.capacities()
-    result = by_course(rebalance_long_chains(spark, data.folder))
+    result = by_course(rebalance_long_chains, spark, data)
     assert result.keys() == data.lists().keys()
     for course, lists in data.lists().items():
         capacity, rows = capacities[course], result[course]
