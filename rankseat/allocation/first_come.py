@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankseat.functions.preferences import PREFERENCES
 from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import resize
-from rankseat.plans.graph import connected_components
+from rankseat.plans.graph import group_components
 from rankseat.plans.per_course import solve_in_tasks, solve_per_component, solve_per_course
 from rankseat.plans.scratch import LoopTable, materialize, scratch_path, scratch_scope
 from rankseat.plans.skew import lookup, number_rows, task_rows
@@ -51,7 +51,7 @@ def split_queues(requests: DataFrame, sizes: DataFrame) -> tuple[DataFrame, Data
     links = links.select(*COURSE, "high", F.col("group_id").alias("low")).where("high > low")
 
     component = F.coalesce("component_id", "group_id")
-    sizes = sizes.join(connected_components(links), GROUP, "left")
+    sizes = sizes.join(group_components(links), GROUP, "left")
     sizes = materialize(sizes.withColumn("component_id", component))
     persons = lookup(homes, sizes, GROUP).select(*PERSON, "component_id")
     labelled = lookup(requests, persons, PERSON).select(

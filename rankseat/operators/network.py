@@ -7,7 +7,7 @@ from rankseat.functions.preferences import PREFERENCES
 from rankseat.keys import COURSE, GROUP, SRC
 from rankseat.operators.demand import CHOICES, preference_lists, usable_choices, with_choices
 from rankseat.operators.occupancy import excess, is_available, is_overfull
-from rankseat.plans.graph import connected_components, nearest_targets
+from rankseat.plans.graph import group_components, nearest_targets
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import lookup
 
@@ -16,7 +16,7 @@ def with_components(groups: DataFrame, lists: DataFrame) -> DataFrame:
     """Add ``component_id``, the lowest group that the usable choices of ``lists`` connect to."""
     lowest = F.least(*CHOICES).alias("low")
     links = lists.select(*COURSE, F.explode(usable_choices()).alias("high"), lowest)
-    components = connected_components(links.where(F.col("high") > F.col("low")))
+    components = group_components(links.where(F.col("high") > F.col("low")))
     labelled = groups.join(components, GROUP, "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "group_id"))
 

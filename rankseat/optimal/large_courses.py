@@ -2,21 +2,24 @@
 
 The state is a table of *holdings*: how many ``persons`` of each preference list sit at each
 ``rank``. The unseated never return, so they are simply left out. The inner loops of both steps run
-on tables with a row per pair of groups, and the holdings are rewritten once per push.
+on the graph of the groups, which usually fits a task even where the lists do not. The holdings are
+rewritten once per push.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES, RANKS, rank_of
 from rankseat.keys import COURSE, GROUP, SRC
-from rankseat.operators.demand import CHOICES, with_choices
+from rankseat.operators.demand import CHOICES, usable_choices, with_choices
 from rankseat.optimal.costs import BLOCKED_DISTANCE, MOVE_COST, RANK_COST, SEATS, UNSEATED_COST
 from rankseat.plans.graph import nearest_targets
 from rankseat.plans.iteration import until_stable
 from rankseat.plans.rows import add_up, union_all
 from rankseat.plans.scratch import LoopTable, materialize, scratch_scope
-from rankseat.plans.skew import lookup, sum_before
+from rankseat.plans.skew import has_hot_key, lookup, sum_before
+from rankseat.plans.small_graphs import Graph, fits_tasks, solve_graphs
 
 _LIST = [*COURSE, *PREFERENCES, *CHOICES]
 
@@ -24,7 +27,7 @@ _LIST = [*COURSE, *PREFERENCES, *CHOICES]
 def seats_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """Every list with how many of its persons sit at each rank in the best seating."""
     seats = {name: F.when(F.col("rank") == r, F.col("persons")) for r, name in zip(RANKS, SEATS)}
-    seated = _fit(_placeable(lists, groups), groups, RANK_COST).withColumns(seats)
+    seated = _fit(_at_best_choice(_placeable(lists, groups)), groups, RANK_COST).withColumns(seats)
     return add_up([lists, seated.drop("persons")], [*COURSE, *PREFERENCES], ["persons", *SEATS])
 
 
@@ -37,6 +40,7 @@ def minimum_capacity_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFr
     raised = F.col("capacity") + F.ceil(unseated / F.col("blocked"))
 
     state = groups.withColumns({"capacity": F.lit(0), "members": F.lit(0), "blocked": F.lit(True)})
+    holdings = _at_best_choice(lists)
     while True:
         next_try = materialize(
             state.groupBy(*COURSE, "capacity")
@@ -49,8 +53,12 @@ def minimum_capacity_across_tasks(lists: DataFrame, groups: DataFrame) -> DataFr
             break
         tried.append(next_try)
         sized = lookup(groups, next_try, COURSE, "inner")
-        holdings = _fit(lookup(lists, next_try, COURSE, "left_semi"), sized, rank_cost=0)
-        state = _distances(holdings, _sizes(holdings, sized), rank_cost=0)
+        # Those whom the last try seated stay where they are, and only the others start afresh.
+        seated = _at_best_choice(holdings).withColumn("persons", -F.col("persons"))
+        start = _merged(union_all([_at_best_choice(lists), seated, holdings]))
+        holdings = _fit(lookup(start, next_try, COURSE, "left_semi"), sized, rank_cost=0)
+        state = _sizes(holdings, sized)
+        state = state.join(_distances(holdings, state, rank_cost=0), GROUP)
         state = state.withColumn("blocked", F.col("distance") > BLOCKED_DISTANCE)
     minima = union_all(tried).groupBy(*COURSE).agg(F.max("capacity").alias("min_capacity"))
     return minima.join(placeable, COURSE, "left").fillna(0, "placeable")
@@ -60,16 +68,22 @@ def _placeable(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return with_choices(lists, groups).dropna(how="all", subset=CHOICES)
 
 
-def _fit(lists: DataFrame, groups: DataFrame, rank_cost: int) -> DataFrame:
-    table = LoopTable(lists.sparkSession)
-    holdings = table.save(_with_group(lists.withColumn("rank", rank_of(F.coalesce(*CHOICES)))))
+def _at_best_choice(lists: DataFrame) -> DataFrame:
+    return _with_group(lists.withColumn("rank", rank_of(F.coalesce(*CHOICES))))
+
+
+def _fit(holdings: DataFrame, groups: DataFrame, rank_cost: int) -> DataFrame:
+    table = LoopTable(groups.sparkSession)
+    holdings = table.save(holdings)
+    named = holdings.select(*COURSE, F.explode(usable_choices()).alias("group_id"))
+    split = has_hot_key(named, GROUP)
     while True:
-        with scratch_scope(lists.sparkSession):
+        with scratch_scope(groups.sparkSession):
             sizes = materialize(_sizes(holdings, groups))
             if sizes.where(F.col("surplus") > 0).isEmpty():
                 return holdings
             routed = _with_routes(holdings, _distances(holdings, sizes, rank_cost), rank_cost)
-            holdings = table.save(_push(materialize(routed), sizes))
+            holdings = table.save(_push(routed, sizes, split))
 
 
 def _sizes(holdings: DataFrame, groups: DataFrame) -> DataFrame:
@@ -91,7 +105,7 @@ def _distances(holdings: DataFrame, sizes: DataFrame, rank_cost: int) -> DataFra
     free_seat = sizes.where(F.col("surplus") < 0).withColumn("distance", F.lit(0))
     unseat = holdings.withColumn("distance", UNSEATED_COST + MOVE_COST - rank * cost)
     ends = union_all([free_seat, unseat]).groupBy(*GROUP).agg(F.min("distance").alias("distance"))
-    return sizes.join(nearest_targets(moves, ends), GROUP)
+    return nearest_targets(moves, ends)
 
 
 def _with_routes(holdings: DataFrame, distances: DataFrame, rank_cost: int) -> DataFrame:
@@ -114,41 +128,60 @@ def _with_routes(holdings: DataFrame, distances: DataFrame, rank_cost: int) -> D
     )
 
 
-def _push(holdings: DataFrame, sizes: DataFrame) -> DataFrame:
+def _push(holdings: DataFrame, sizes: DataFrame, split: bool) -> DataFrame:
     """Let every group ``shed`` its surplus and what flows in, as far as its members have routes."""
     persons, next_rank = F.col("persons"), F.col("next_rank")
     order = [next_rank.isNull(), "dst", *PREFERENCES]
-    queued = materialize(sum_before(holdings, GROUP, order, persons, "ahead"))
-    leaving = F.least(F.greatest(F.col("shed") - F.col("ahead"), F.lit(0)), persons)
-
-    def flow_on(pipes: DataFrame) -> DataFrame:
-        by_destination = pipes.groupBy(*COURSE, F.col("dst").alias("group_id"))
-        shed = F.col("surplus") + F.coalesce("inflow", F.lit(0))
-        return (
-            lookup(pipes, by_destination.agg(F.sum(leaving).alias("inflow")), GROUP)
-            .withColumns({"shed": shed, "changed": shed != F.col("shed")})
-            .drop("inflow")
-        )
-
+    queued = materialize(sum_before(holdings, GROUP, order, persons, "ahead", split=split))
     pipes = (
         queued.where(next_rank.isNotNull())
         .groupBy(*GROUP, "dst")
         .agg(F.sum(persons).alias("persons"), F.min("ahead").alias("ahead"))
     )
-    start = sizes.select(*GROUP, "surplus", F.col("surplus").alias("shed"))
-    pipes = until_stable(lookup(pipes, start, GROUP), flow_on)
-
-    moving = F.when(next_rank.isNotNull(), leaving).otherwise(0)
+    pipes = materialize(lookup(pipes, sizes.select(*GROUP, "surplus"), GROUP))
+    if fits_tasks(pipes):
+        arcs = pipes.withColumnRenamed("group_id", "src")
+        shed = solve_graphs(arcs, "shed bigint", _shed_in_task)
+    else:
+        shed = until_stable(pipes.withColumn("shed", F.col("surplus")), _flow_on)
+        shed = shed.select(*GROUP, "shed").distinct()
+
+    moving = F.when(next_rank.isNotNull(), _leaving()).otherwise(0)
     parts = F.stack(F.lit(2), F.col("rank"), persons - moving, next_rank, moving)
-    return _with_group(
-        lookup(queued, pipes.select(*GROUP, "shed").distinct(), GROUP)
-        .select(*_LIST, parts.alias("rank", "persons"))
-        .where((persons > 0) & F.col("rank").isin(*RANKS))
-        .groupBy(*_LIST, "rank")
-        .agg(F.sum(persons).alias("persons"))
+    return _merged(lookup(queued, shed, GROUP).select(*_LIST, parts.alias("rank", "persons")))
+
+
+def _leaving() -> Column:
+    return F.least(F.greatest(F.col("shed") - F.col("ahead"), F.lit(0)), F.col("persons"))
+
+
+def _flow_on(pipes: DataFrame) -> DataFrame:
+    by_destination = pipes.groupBy(*COURSE, F.col("dst").alias("group_id"))
+    shed = F.col("surplus") + F.coalesce("inflow", F.lit(0))
+    return (
+        lookup(pipes, by_destination.agg(F.sum(_leaving()).alias("inflow")), GROUP)
+        .withColumns({"shed": shed, "changed": shed != F.col("shed")})
+        .drop("inflow")
     )
 
 
+def _shed_in_task(pipes: Graph) -> list[np.ndarray]:
+    persons, ahead = (pipes.arcs[column].to_numpy() for column in ("persons", "ahead"))
+    surplus = np.zeros(pipes.size + 1, np.int64)
+    surplus[pipes.src] = pipes.arcs["surplus"]
+    shed, before = surplus, None
+    while not np.array_equal(shed, before):
+        shed, before = surplus.copy(), shed
+        np.add.at(shed, pipes.dst, np.clip(before[pipes.src] - ahead, 0, persons))
+    return [shed[:-1]]
+
+
+def _merged(holdings: DataFrame) -> DataFrame:
+    """One row for each list and rank at which somebody sits."""
+    totals = holdings.groupBy(*_LIST, "rank").agg(F.sum("persons").alias("persons"))
+    return _with_group(totals.where((F.col("persons") > 0) & F.col("rank").isin(*RANKS)))
+
+
 def _with_group(holdings: DataFrame) -> DataFrame:
     return holdings.withColumn("group_id", _choice_at("rank"))
 

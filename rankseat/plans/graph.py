@@ -1,15 +1,23 @@
-"""Loops over graphs, such as the one whose nodes are the groups of each course."""
+"""Loops over graphs, such as the one whose nodes are the groups of each course.
+
+Graphs that fit a task are solved there, on arrays. For others each pass is a join, which gives the
+same result.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankseat.keys import COURSE, DST, GROUP
+from rankseat.keys import COURSE, DST, GROUP, SRC
 from rankseat.plans.iteration import until_stable
-from rankseat.plans.rows import first_per_key
+from rankseat.plans.rows import first_per_key, union_all
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import lookup
+from rankseat.plans.small_graphs import Graph, fits_tasks, join_roots, solve_graphs
+
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def nearest_targets(arcs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -20,7 +28,11 @@ def nearest_targets(arcs: DataFrame, targets: DataFrame) -> DataFrame:
     ``distance`` and the lowest ``target`` at it. A pass follows only the arcs into groups that the
     pass before improved.
     """
-    arcs = materialize(arcs)
+    ends = targets.selectExpr(*COURSE, "group_id AS src", "distance AS length")
+    arcs = materialize(union_all([arcs.select(*SRC, "dst", F.col("length").cast("bigint")), ends]))
+    if fits_tasks(arcs):
+        paths = solve_graphs(arcs, "distance bigint, target bigint", _nearest_in_task)
+        return paths.where(F.col("distance") < _UNREACHED)
 
     def relax(known: DataFrame) -> DataFrame:
         improved = known.where("changed").withColumnRenamed("group_id", "dst")
@@ -34,18 +46,26 @@ def nearest_targets(arcs: DataFrame, targets: DataFrame) -> DataFrame:
         contenders = known.withColumn("changed", F.lit(False)).unionByName(offers)
         return first_per_key(contenders, GROUP, ["distance", "target", "changed"])
 
-    start = targets.select(
-        *GROUP,
-        F.col("distance").cast("bigint"),
-        F.col("group_id").alias("target"),
+    start = arcs.where(F.col("dst").isNull()).select(
+        *COURSE,
+        F.col("src").alias("group_id"),
+        F.col("length").alias("distance"),
+        F.col("src").alias("target"),
         F.lit(True).alias("changed"),
     )
     return until_stable(start, relax)
 
 
-def connected_components(
-    links: DataFrame, node: str = "group_id", within: Sequence[str] = COURSE
-) -> DataFrame:
+def group_components(links: DataFrame) -> DataFrame:
+    """The ``connected_components`` of the groups of each course."""
+    arcs = materialize(links.selectExpr(*COURSE, "high AS src", "low AS dst").distinct())
+    if not fits_tasks(arcs):
+        return connected_components(arcs.toDF(*COURSE, "high", "low"), "group_id", COURSE)
+    components = solve_graphs(arcs, "component_id bigint", _components_in_task)
+    return components.where(F.col("component_id") < F.col("group_id"))
+
+
+def connected_components(links: DataFrame, node: str, within: Sequence[str] = ()) -> DataFrame:
     """The ``component_id``, its lowest node, of every ``node`` that is linked to a lower one.
 
     ``links`` has the nodes ``high`` and ``low``, with ``high > low``, and each value of ``within``
@@ -76,3 +96,30 @@ def connected_components(
 
     stars = until_stable(materialize(links.distinct()), shorten_paths)
     return stars.select(*within, high.alias(node), low.alias("component_id"))
+
+
+def _nearest_in_task(graph: Graph) -> list[np.ndarray]:
+    def spread(values: np.ndarray, arcs: np.ndarray, lengths: np.ndarray) -> None:
+        src, dst, improved = graph.src[arcs], graph.dst[arcs], values < _UNREACHED
+        while len(useful := np.flatnonzero(improved[dst])):
+            before = values.copy()
+            np.minimum.at(values, src[useful], lengths[useful] + before[dst[useful]])
+            improved = values < before
+
+    lengths = graph.arcs["length"].to_numpy()
+    distances, targets = np.full((2, graph.size + 1), _UNREACHED)
+    distances[graph.size] = 0
+    spread(distances, np.arange(len(lengths)), lengths)
+
+    onward = distances[graph.dst]
+    shortest = (onward < _UNREACHED) & (distances[graph.src] == lengths + onward)
+    ends = graph.src[shortest & (graph.dst == graph.size)]
+    targets[ends] = graph.group_ids[ends]
+    spread(targets, shortest, np.zeros_like(lengths))
+    return [distances[:-1], targets[:-1]]
+
+
+def _components_in_task(graph: Graph) -> list[np.ndarray]:
+    roots = np.arange(graph.size)
+    join_roots(roots, graph.src, graph.dst)
+    return [graph.group_ids[roots]]

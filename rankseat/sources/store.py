@@ -246,19 +246,21 @@ class Store:
         """
         if keep_versions < 1:
             raise ValueError("The newest version must be kept.")
-        kept = range(self.snapshot().version + 1)[-keep_versions:]
-        in_use = set().union(*(self._snapshot_at(version).parts_in_use() for version in kept))
+        in_use = self._parts_of(range(self.snapshot().version + 1)[-keep_versions:])
         written = _written.get(self.folder, {})
         for part in written.keys() - in_use:
             written.pop(part).remove()
 
     def superseded(self) -> list[str]:
-        """The folders that earlier versions used, which still exist and the newest does not need."""
+        """The existing folders that earlier versions used and the newest does not need."""
         newest = self.snapshot()
-        once_used = set().union(*(self._snapshot_at(v).parts_in_use() for v in range(newest.version)))
-        paths = (f"{self.folder}/{part}" for part in sorted(once_used - newest.parts_in_use()))
+        parts = self._parts_of(range(newest.version)) - newest.parts_in_use()
+        paths = (f"{self.folder}/{part}" for part in sorted(parts))
         return [path for path in paths if HadoopPath(self.spark, path).exists()]
 
+    def _parts_of(self, versions: range) -> set[str]:
+        return {part for version in versions for part in self._snapshot_at(version).parts_in_use()}
+
     def _snapshot_at(self, version: int) -> Snapshot:
         text = self._manifest_path(version).read_text() if version >= 0 else "{}"
         return Snapshot(self.spark, self.folder, version, json.loads(text))

@@ -64,7 +64,7 @@ def accepted_events(batch: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def _whole_deliveries(batch: DataFrame, transaction: Transaction) -> DataFrame:
-    """A delivery's files follow each other, so only those of the batch before can be done already."""
+    """A delivery's files follow each other, so only one from the batch before can recur."""
     touched = sorted(batch.agg(F.collect_set("delivery")).first()[0])
     new = set(touched) - set(transaction.notes.get("deliveries", []))
     transaction.notes["deliveries"] = touched

@@ -114,3 +114,15 @@ def test_long_chains_leave_the_least_overflow(spark, data):
         least = len(taking_part) - models.best_totals(taking_part, set(before), capacity)[0]
         assert sum(max(after[group] - capacity, 0) for group in before) == least
         assert {row[3] for row in rows} == {least}
+
+
+def test_a_course_whose_graph_fits_no_task_either(spark, tmp_path):
+    wishes = [(n % 7, n % 7 + 1, n % 5) for n in range(14)] + [(5, 6, 4)] * 2
+    data = write_tables(
+        tmp_path,
+        persons=[(1, person, None, *wish) for person, wish in enumerate(wishes)],
+        course_groups=[(1, group, None) for group in range(8)],
+        courses=[(1, None, None, None, 2, None, None)],
+    )
+    with with_large_courses(spark, above=0):
+        assert {row[3] for row in by_course(optimal_allocation, spark, data)[1]} == {16}

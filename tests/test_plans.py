@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rankseat.plans.graph import connected_components, nearest_targets
+from rankseat.plans.graph import group_components, nearest_targets
 from rankseat.plans.rows import explode_range
 from rankseat.plans.skew import lookup, max_before, number_rows, sum_before, tiled_join
-from tests.support.checks import as_if_huge, assert_same_rows, rows_of, settings
+from tests.support.checks import as_if_huge, assert_same_rows, rows_of, settings, with_large_courses
 
 ROWS = 6_000
 
@@ -84,14 +84,21 @@ def test_ranges_longer_than_a_block_and_empty_ones(spark):
     assert_same_rows(numbers, [(3, None), (4, None), *((5, n) for n in range(5, 25_005))])
 
 
-def test_a_long_path_is_one_component(spark):
+@pytest.fixture(params=[1_000, 0], ids=["in_tasks", "by_joins"])
+def either_path(spark, request):
+    short_batches = settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    with with_large_courses(spark, above=request.param), short_batches:
+        yield
+
+
+def test_a_long_path_is_one_component(spark, either_path):
     path = [node * 37 % 101 for node in range(101)]
     links = [(1, max(a, b), min(a, b)) for a, b in zip(path, path[1:])] + [(2, 7, 5)]
-    components = connected_components(spark.createDataFrame(links, ["course_id", "high", "low"]))
+    components = group_components(spark.createDataFrame(links, ["course_id", "high", "low"]))
     assert_same_rows(components, [(2, 7, 5), *((1, node, 0) for node in range(1, 101))])
 
 
-def test_shortest_paths_take_negative_arcs_and_the_lowest_target(spark):
+def test_shortest_paths_take_negative_arcs_and_the_lowest_target(spark, either_path):
     arcs = [(1, 1, 9, 2), (1, 1, 2, 5), (1, 2, 3, -4), (1, 3, 9, 0), (1, 3, 8, 0), (1, 4, 5, 1)]
     paths = nearest_targets(
         spark.createDataFrame(arcs, ["course_id", "src", "dst", "length"]),

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from rankseat.allocation.first_come import serve_in_turn, split_queues
 from rankseat.cli import main
 from rankseat.jobs.inputs import Inputs
+from rankseat.keys import PERSON
 from rankseat.operators.signups import EVENT_RECENCY
 from rankseat.sources.store import Store
 from rankseat.sources.text_files import Layout
@@ -157,7 +158,7 @@ def test_the_queue_of_a_large_course_is_served_by_many_tasks(spark, tmp_path, aw
         courses=[(1, None, None, None, 3, None, None)],
     )
     inputs = Inputs(spark, data.folder)
-    nobody = inputs.signup_events.limit(0).select("course_id", "person_id", *EVENT_RECENCY, "pref_1")
+    nobody = inputs.signup_events.limit(0).select(*PERSON, *EVENT_RECENCY, "pref_1")
     requests = accepted_events(inputs.signup_events, nobody).selectExpr(
         "*", "struct(received_at, event_id) AS turn", "bigint(NULL) AS held"
     )
