@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from rankseat.jobs import (
     allocation,
     audits,
+    enrolment,
     intake,
     learning,
     maintenance,
@@ -16,9 +17,11 @@ from rankseat.jobs import (
     reports,
 )
 
+_MODULES = (intake, planning, allocation, enrolment, reports, relief, maintenance, audits, learning)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (intake, planning, allocation, reports, relief, maintenance, audits, learning)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

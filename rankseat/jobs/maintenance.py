@@ -7,9 +7,10 @@ that is not starts as a copy of the input. No job undoes another's changes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankseat.allocation import waitlists
 from rankseat.jobs.inputs import Inputs
 from rankseat.keys import PERSON
-from rankseat.operators import overflow, reseating, signups, updates
+from rankseat.operators import overflow, reseating, signups, timetable, updates
 from rankseat.operators.courses import with_capacity
 from rankseat.plans.scratch import materialize
 from rankseat.sources.store import Store
@@ -128,6 +129,36 @@ def place_overflow_anywhere(
     return moves
 
 
+def promote_waitlists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give free seats to those who wait for a better choice, and pass on the seats they leave.
+
+    Upserts the new groups and ranks into ``placements``.
+    """
+    inputs = Inputs(spark, data_dir, output_dir)
+    moves = waitlists.promote_waitlists(inputs.persons, inputs.placements, inputs.counted_sizes())
+    seats = moves.select(*PERSON, "new_group", "new_rank")
+    _upsert_placements(inputs, seats.toDF(*updates.PLACEMENT_COLUMNS))
+    return moves
+
+
+def resolve_timetable_clashes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move double-booked persons to free seats at other times, and show the clashes left.
+
+    Upserts those moved into ``placements``.
+    """
+    inputs = Inputs(spark, data_dir, output_dir)
+    times = materialize(timetable.timetable(inputs.course_groups, inputs.courses))
+    sizes = inputs.counted_sizes()
+    outcomes = timetable.resolve_clashes(inputs.placements, inputs.persons, sizes, times)
+    seats = outcomes.where(F.col("status") == "moved").select(*PERSON, "new_group", "pref_rank")
+    _upsert_placements(inputs, seats.toDF(*updates.PLACEMENT_COLUMNS))
+    return outcomes.drop("pref_rank")
+
+
 def _upsert_placements(inputs: Inputs, rows: DataFrame, clear: DataFrame | None = None) -> None:
     with Store(inputs.spark, inputs.updated_in).transaction() as transaction:
         if "placements" not in transaction:

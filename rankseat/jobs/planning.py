@@ -66,3 +66,9 @@ def minimum_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     minima = seating.minimum_capacity(inputs.persons, inputs.course_groups)
     enough = (F.col("capacity") >= F.col("min_capacity")).alias("enough")
     return with_capacity(minima, inputs.courses).select(*minima.columns, enough)
+
+
+def seat_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sets of groups whose overflow only more seats can remove, and how many they lack."""
+    inputs = Inputs(spark, data_dir)
+    return seating.seat_bottlenecks(inputs.persons, inputs.groups)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES, RANKS, each_preference, preference, rank_of
-from rankseat.functions.text import time_slot
-from rankseat.keys import COURSE, GROUP, PERSON
+from rankseat.keys import GROUP, PERSON
 from rankseat.operators.occupancy import group_sizes, seed_placements
+from rankseat.operators.timetable import MOMENT, clashing, timetable
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import lookup, tiled_join
 
@@ -50,20 +50,15 @@ def placement_audit(persons: DataFrame, placements: DataFrame) -> DataFrame:
 
 def timetable_clashes(placements: DataFrame, groups: DataFrame, courses: DataFrame) -> DataFrame:
     """One row per person and two of their placements in the same time slot of the same term."""
-    slots = groups.select(*GROUP, time_slot(F.col("group_name")).alias("slot"))
-    terms = courses.select(*COURSE, "term").dropna()
-    timetable = lookup(slots.where(F.col("slot") != ""), terms, COURSE, "inner")
-    bookings = materialize(lookup(placements.drop("pref_rank"), timetable, GROUP, "inner"))
-
-    moment = ["person_id", "term", "slot"]
-    double_booked = bookings.groupBy(*moment).count().where(F.col("count") > 1)
-    clashing = materialize(lookup(bookings, double_booked, moment, "left_semi"))
+    times = timetable(groups, courses)
+    bookings = materialize(lookup(placements.drop("pref_rank"), times, GROUP, "inner"))
+    clashes = materialize(clashing(bookings))
     side_a, side_b = (
-        clashing.withColumnsRenamed({"course_id": f"course_{side}", "group_id": f"group_{side}"})
+        clashes.withColumnsRenamed({"course_id": f"course_{side}", "group_id": f"group_{side}"})
         for side in "ab"
     )
     return (
-        tiled_join(side_a, side_b, moment)
+        tiled_join(side_a, side_b, MOMENT)
         .where(F.col("course_a") < F.col("course_b"))
         .select("person_id", "course_a", "course_b", "group_a", "group_b", "term", "slot")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES
 from rankseat.keys import COURSE, PERSON
-from rankseat.plans.rows import last_per_key
+from rankseat.plans.rows import last_per_key, union_all
 from rankseat.plans.skew import lookup
 
 EVENT_RECENCY = ["event_time", "event_id"]
@@ -69,3 +69,11 @@ def preferences_at_deadline(events: DataFrame, courses: DataFrame) -> DataFrame:
             "ignored_events",
         )
     )
+
+
+def merge_timely_signups(persons: DataFrame, events: DataFrame, courses: DataFrame) -> DataFrame:
+    """The persons after each one's newest event until the deadline, with its ``event_id``."""
+    frozen = preferences_at_deadline(events, courses).where(F.col("status") != "too_late")
+    both = union_all([persons, frozen]).select(*PERSON, *PERSON_VALUES, "event_id", "status")
+    newest = last_per_key(both, PERSON, ["event_id"])
+    return newest.where(~F.col("status").eqNullSafe("withdrawn")).drop("status")

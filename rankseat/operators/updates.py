@@ -87,6 +87,12 @@ def check_chain_orders(placements: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def without_removed(rows: DataFrame, removals: DataFrame, id_column: str) -> DataFrame:
+    """The persons or groups that no removal names by ``person_id`` or ``group_id``."""
+    key = [*COURSE, id_column]
+    return rows.join(removals.select(*key).dropna().distinct(), key, "left_anti")
+
+
 class AfterRemovals(NamedTuple):
     """What is left of the persons and groups, and every placement with its ``outcome``."""
 
@@ -113,7 +119,7 @@ def cascade_removals(
     outcome = F.coalesce("_by_person", "_by_group", F.lit("kept")).alias("outcome")
     marked = lookup(placements.join(gone_persons, PERSON, "left"), gone_groups, GROUP)
     return AfterRemovals(
-        persons=persons.join(named_persons, PERSON, "left_anti"),
-        groups=groups.join(named_groups, GROUP, "left_anti"),
+        persons=without_removed(persons, removals, "person_id"),
+        groups=without_removed(groups, removals, "group_id"),
         outcomes=marked.select(*placements.columns, outcome),
     )

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES, RANKS
 from rankseat.keys import COURSE, GROUP, PERSON
-from rankseat.operators.demand import CHOICES, preference_lists, with_choices
+from rankseat.operators.demand import CHOICES, preference_lists, usable_choices, with_choices
 from rankseat.operators.integrity import require_unique_keys
 from rankseat.operators.network import with_components
 from rankseat.operators.occupancy import seed_placements
 from rankseat.optimal.costs import SEATS
 from rankseat.optimal.large_courses import minimum_capacity_across_tasks, seats_across_tasks
 from rankseat.optimal.small_courses import minimum_capacity_in_task, seats_in_task
+from rankseat.plans.graph import nearest_targets
 from rankseat.plans.per_course import AcrossTasks, InTask, solve_per_component, solve_per_course
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import is_hot, lookup, number_rows
@@ -73,13 +74,47 @@ def minimum_capacity(persons: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def seat_bottlenecks(persons: DataFrame, groups: DataFrame) -> DataFrame:
+    """The groups of each course's smallest set with the greatest shortage of seats.
+
+    A set's ``shortage`` is the persons ``confined`` to it, who name no other listed group, less its
+    seats. By the minimum-cut theorem, the set holds the groups that those whom the best seating
+    leaves out can reach by displacing others. Each connected part of it is a bottleneck, named by
+    its lowest group.
+    """
+    quotas = _best_quotas(materialize(preference_lists(persons)), groups)
+    quotas = materialize(with_choices(quotas, groups))
+    options = quotas.withColumn("group_id", F.explode(usable_choices()))
+    left_out = options.where(_seated() < F.col("persons")).select(*GROUP).distinct()
+    held = F.array(*(F.when(F.col(seats) > 0, F.col(c)) for seats, c in zip(SEATS, CHOICES)))
+    arcs = options.select(*COURSE, F.col("group_id").alias("src"), F.explode(held).alias("dst"))
+    arcs = arcs.where(F.col("src") != F.col("dst")).distinct().withColumn("length", F.lit(1))
+    reached = nearest_targets(arcs, left_out.withColumn("distance", F.lit(0))).select(*GROUP)
+
+    lists = quotas.withColumn("options", F.size(usable_choices())).drop(*CHOICES)
+    confined = with_choices(lists, reached).where(F.size(usable_choices()) == F.col("options"))
+    confined = materialize(confined)
+    counted = confined.groupBy(*COURSE, F.least(*CHOICES).alias("group_id")).agg(
+        F.sum("persons").alias("persons")
+    )
+    members = with_components(groups.join(reached, GROUP), confined).join(counted, GROUP, "left")
+    members = materialize(members.withColumnRenamed("component_id", "bottleneck_id"))
+    bottleneck = [*COURSE, "bottleneck_id"]
+    totals = members.groupBy(*bottleneck).agg(
+        F.count("*").alias("bottleneck_groups"),
+        F.sum("persons").alias("confined"),
+        (F.sum("persons") - F.sum("capacity")).alias("shortage"),
+    )
+    return lookup(members, totals, bottleneck).select(*GROUP, *totals.drop(*COURSE).columns)
+
+
 def _solve_in_parts(
     lists: DataFrame, groups: DataFrame, columns: str, *, in_task: InTask, across_tasks: AcrossTasks
 ) -> DataFrame:
     """Like ``solve_per_course``, but a large course is first split into its components.
 
     Nobody can move between these, so each is a course of its own, and mostly a small one. That
-    saves the hundreds of passes which a flow takes across tasks.
+    saves the many passes which a flow takes across tasks.
     """
 
     def by_component(large_lists: DataFrame, large_groups: DataFrame) -> DataFrame:
