@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in the library depends on this package. Operators take and return DataFrames, and read
-only the columns that they name, so any others may be present under any name. ``jobs`` applies them
-to a folder of tables.
+only the columns that they name, so any others may be present under any name. An empty table gives
+an empty result. ``jobs`` applies the operators to a folder of tables.
 """
 
 from pyspark import cloudpickle

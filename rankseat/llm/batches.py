@@ -38,7 +38,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.R
 def in_slices(
     function: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], texts: pa.Array, budget: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ragged array that ``function`` makes of ``texts``, computed ``budget`` bytes at a time."""
+    """The ragged array that ``function`` makes of ``texts``, taken ``budget`` bytes at a time."""
     slices = text_slices([pa.record_batch({"text": texts})], budget)
     values, offsets = zip(*(function(batch["text"]) for batch in slices))
     return np.concatenate(values), offsets_of(np.concatenate(list(map(np.diff, offsets))))

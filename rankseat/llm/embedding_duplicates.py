@@ -25,6 +25,7 @@ from rankseat.plans.graph import connected_components
 from rankseat.plans.rows import no_rows, union_all
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import lookup
+from rankseat.plans.small_graphs import join_roots
 
 _FINDINGS = "key string, links bigint, root string"
 _INDEXED = (
@@ -56,11 +57,11 @@ def embedding_duplicates(
 ) -> DataFrame:
     """Link the vectors of one ``label`` whose cosine, in double precision, reaches ``threshold``.
 
-    ``embeddings`` has ``vec_id``, ``embedding`` and ``label``. Each row gives ``vec_id``, ``n_links``
-    to other rows, ``component_id``, the lowest id that links lead to, and ``kept``, whether that is
-    its own. Repeated rows link with each other. A row links with nothing if its label is null or
-    its vector is null, empty, zero, or has a null or non-finite component. Vectors of different
-    lengths never link. A null id names a component only if it has no other.
+    ``embeddings`` has ``vec_id``, ``embedding`` and ``label``. Each row gives ``vec_id``, its
+    ``n_links`` to other rows, ``component_id``, the lowest id that links lead to, and ``kept``,
+    whether that is its own. Repeated rows link with each other. A row links with nothing if its
+    label is null or its vector is null, empty, zero, or has a null or non-finite component. Vectors
+    of different lengths never link. A null id names a component only if it has no other.
     """
     rows = _keyed(embeddings)
     vectors = materialize(
@@ -75,7 +76,7 @@ def embedding_duplicates(
     findings = materialize(_search(vectors.drop("first_id"), threshold, settings))
 
     links = findings.select(F.col("key").alias("high"), F.col("root").alias("low"))
-    components = connected_components(links.where("high != low"), "key", within=())
+    components = connected_components(links.where("high != low"), "key")
     linked = materialize(
         vectors.join(findings.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
         .join(components, "key", "left")
@@ -97,7 +98,7 @@ def embedding_duplicates(
 
 
 def _keyed(embeddings: DataFrame) -> DataFrame:
-    """Vectors are compared within a ``family``. Their 128-bit ``key`` is null if they never link."""
+    """Vectors are compared within a ``family``. Those that can link get a 128-bit ``key``."""
     vector, label = F.col("embedding").cast("array<double>"), F.col("label")
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     can_link = label.isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
@@ -174,7 +175,7 @@ def _link_tile(
     for members, queries in _similar_pairs(rows, nodes, quantiser, threshold):
         np.add.at(links, nodes[members], copies[queries])
         np.add.at(links, nodes[queries], copies[members])
-        _join_roots(roots, nodes[members], nodes[queries])
+        join_roots(roots, nodes[members], nodes[queries])
     if len(linked := np.flatnonzero(links)):
         columns = {"key": keys[linked], "links": links[linked], "root": keys[roots[linked]]}
         yield pa.record_batch(columns)
@@ -208,15 +209,6 @@ def _similar_pairs(
             yield members[similar], queries[similar]
 
 
-def _join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Update ``roots``, every node's lowest connected node, for new links."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots[:] = roots[roots]
-
-
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 

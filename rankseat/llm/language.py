@@ -1,7 +1,8 @@
 """Identify each document's language by cross-parsing it against a sample of every language.
 
-A text of ``c`` phrases under a sample of ``n`` bytes costs about ``c * log2(n)`` bits to describe by
-pointing into that sample. The language with the lowest cost wins. Only letters count, in lower case.
+A text of ``c`` phrases under a sample of ``n`` bytes costs about ``c * log2(n)`` bits to describe
+by pointing into that sample. The language with the lowest cost wins. Only letters count, and their
+case does not.
 """
 
 from collections import defaultdict
@@ -58,7 +59,8 @@ def fit_languages(
         samples[language].append(text)
     letters = _Letters()
     cleaned = [letters(pa.array(sample))[0].tobytes() for sample in samples.values()]
-    return LanguageModel(list(samples), list(map(suffix_automaton, cleaned)), list(map(len, cleaned)))
+    automata = [suffix_automaton(sample) for sample in cleaned]
+    return LanguageModel(list(samples), automata, [len(sample) for sample in cleaned])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -106,4 +108,5 @@ class _Identifier:
             costs = phrases * (self._phrase_bits / self._phrase_bits.mean())
             winners[has_letters] = costs.argmin(axis=1)
             scores[has_letters] = 1 / np.exp2(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
-        return pa.StructArray.from_arrays([self._names.take(winners), scores], ["lang_pred", "score"])
+        fields = [self._names.take(winners), scores]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])

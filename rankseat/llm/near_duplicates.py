@@ -67,7 +67,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     connect = partial(_connect, hasher=hasher, similarity=similarity)
     links = _links(rows, _cells(sketched), connect, similarity.block_words)
-    components = connected_components(links, "digest", within=())
+    components = connected_components(links, "digest")
     members = materialize(
         lookup(sketched.select("doc_id", "digest").distinct(), components, ["digest"]).withColumn(
             "component_id", F.coalesce("component_id", "digest")

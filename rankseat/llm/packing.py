@@ -69,7 +69,7 @@ def pack_by_retrieval(
 def retrieval_order(
     search: Callable[[int], np.ndarray], lengths: list[int], window: int, filled: int = 0
 ) -> np.ndarray:
-    """The order in which documents fill the windows, after ``filled`` ids that are there already."""
+    """The order in which documents fill the windows, which already hold ``filled`` ids."""
     order, used = [0], np.zeros(len(lengths))
     used[0], scores, filled = -np.inf, None, filled + lengths[0]
     while len(order) < len(lengths):

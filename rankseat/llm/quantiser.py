@@ -61,11 +61,12 @@ class ProductQuantiser:
         in which the sample itself varies.
         """
         random = np.random.default_rng(0)
-        ones, *others = self.points(sample)[random.integers(len(sample), size=(3, _CALIBRATION_PAIRS))]
-        sideways = others[0] - others[1] + 1e-3 * random.standard_normal(ones.shape)
+        drawn = random.integers(len(sample), size=(3, _CALIBRATION_PAIRS))
+        ones, tails, heads = self.points(sample)[drawn]
+        sideways = heads - tails + 1e-3 * random.standard_normal(ones.shape)
         sideways -= ones * (sideways * ones).sum(axis=1, keepdims=True)
         partners = cosine * ones + np.sqrt(1 - cosine**2) * self.points(sideways)
-        a, b = (_remoteness(points.astype(np.float32), self.centroids) for points in (ones, partners))
+        a, b = (_remoteness(side.astype(np.float32), self.centroids) for side in (ones, partners))
         needed = np.minimum(_rank_of(a, b.argmin(axis=1)), _rank_of(b, a.argmin(axis=1)))
         return 1 + int(np.quantile(needed, recall, method="higher"))
 

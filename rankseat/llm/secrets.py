@@ -129,7 +129,8 @@ class Ledger:
         return (
             matches.withColumn("end", F.sum("advance").over(so_far))
             .where("counts")
-            .select("blob_id", "rule_version", (F.col("end") - F.col("length")).alias("start"), "end")
+            .withColumn("start", F.col("end") - F.col("length"))
+            .select("blob_id", "rule_version", "start", "end")
         )
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from rankseat.llm.batches import key_groups, text_slices
 from rankseat.llm.corpus import whole_text
 from rankseat.plans.skew import shuffle_partitions
+from rankseat.session import set_defaults
 
 Batches = Iterable[pa.RecordBatch]
 T = TypeVar("T")
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2**22
+# Each task holds several copies of a batch outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
@@ -36,7 +37,7 @@ def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with batches of a few megabytes."""
-    _keep_batches_small(rows.sparkSession)
+    set_defaults(rows.sparkSession, _SMALL_BATCHES)
     return rows.mapInArrow(function, schema)
 
 
@@ -72,11 +73,5 @@ def text_function(
         for batch in text_slices(batches, slice_bytes):
             yield function()(batch["text"])
 
-    _keep_batches_small(spark)
+    set_defaults(spark, _SMALL_BATCHES)
     return F.arrow_udf(apply, result_type)(whole_text())
-
-
-def _keep_batches_small(spark: SparkSession) -> None:
-    """Each task holds several copies of a batch outside the heap. A user's own setting stays."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -14,7 +14,9 @@ QUESTION = (
     "How many {10} of the {11} does {12} now keep in the shed behind the house of {13}?"
 )
 ORIGINAL = QUESTION.format(*"Ann 12 meters 5 meters Bob Bob 5 meters Ann meters 12 Ann Bob".split())
-RENAMED = QUESTION.format(*"Émile 1,200.5 feet two feet Zoe Zoe two feet Émile feet 1,200.5 Émile Zoe".split())
+RENAMED = QUESTION.format(
+    *"Émile 1,200.5 feet two feet Zoe Zoe two feet Émile feet 1,200.5 Émile Zoe".split()
+)
 MUDDLED = QUESTION.format(*"Cy 7 feet 8 cm Di Ed 9 km Flo yards 3 Gus Hal".split())
 PASSAGE = prose(60, seed=1)
 ITEMS = [
@@ -51,13 +53,14 @@ def benchmark(spark, items):
 
 
 def embedded_cases():
-    return [(doc, f"{prose(30, 100 + doc)} {text} {prose(9, 200 + doc)}") for doc, text in enumerate(CASES)]
+    return [(doc, f"{prose(30, 100)} {text} {prose(9, 200)}") for doc, text in enumerate(CASES)]
 
 
 @pytest.mark.parametrize("broadcast_windows", [10**6, 0])
 def test_cases_and_odd_rows(spark, monkeypatch, broadcast_windows):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_windows)
-    flags = flag_contamination(corpus(spark, embedded_cases() + odd_rows()), benchmark(spark, ITEMS))
+    docs = corpus(spark, embedded_cases() + odd_rows())
+    flags = flag_contamination(docs, benchmark(spark, ITEMS))
     expected = [(doc, *verdict) for doc, verdict in enumerate(CASES.values())]
     expected += [(doc, *CLEAN) for doc, _ in odd_rows()]
     assert in_any_order(flags.collect()) == in_any_order(expected)

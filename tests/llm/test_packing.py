@@ -36,7 +36,9 @@ def reassembled(sequences):
     return documents
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), [(7, prose(9, 1))] * 300, []], ids=["odd", "hot", "empty"])
+@pytest.mark.parametrize(
+    "rows", [odd_rows(), [(7, prose(9, 1))] * 300, []], ids=["odd", "hot", "empty"]
+)
 def test_every_id_is_packed_once(spark, tokenizer_file, rows):
     size = sum(len(text or "") for _, text in rows)
     packed = pack_by_retrieval(corpus(spark, rows), tokenizer_file, 64, shard_bytes=1 + size // 5)
@@ -53,7 +55,8 @@ def test_sequences_keep_to_a_topic_in_any_row_order(spark, tokenizer_file):
     rows = [(doc, " ".join([*draw.choice(topics[doc % 6], 12), *common])) for doc in range(240)]
     pieces = pack_by_retrieval(corpus(spark, rows), tokenizer_file, window=256).collect()
     sequences = sequences_of(pieces, 256)
-    assert sum(len({piece.doc_id % 6 for piece in s}) > 1 for s in sequences) <= 8 < len(sequences) / 5
+    mixed = sum(len({piece.doc_id % 6 for piece in sequence}) > 1 for sequence in sequences)
+    assert mixed <= 8 < len(sequences) / 5
     again = pack_by_retrieval(corpus(spark, rows[::-1]).coalesce(1), tokenizer_file, window=256)
     assert in_any_order(again.collect()) == in_any_order(pieces)
 
@@ -63,7 +66,7 @@ def test_scores_are_bm25():
     documents = [Counter(draw.choice(vocabulary, draw.integers(0, 60))) for _ in range(30)]
     mean = sum(document.total() for document in documents) / len(documents)
     frequency = Counter(word for document in documents for word in document)
-    idf = {word: math.log(1 + (30.5 - frequency[word]) / (frequency[word] + 0.5)) for word in vocabulary}
+    idf = {w: math.log(1 + (30.5 - frequency[w]) / (frequency[w] + 0.5)) for w in vocabulary}
 
     def score(query, document):
         damping = 1.2 * (0.25 + 0.75 * document.total() / mean)

@@ -20,7 +20,7 @@ def best_maximum(sizes, shards):
     """By dynamic programming over all cuts."""
     best = ends = [0, *accumulate(sizes)]
     for _ in range(shards - 1):
-        best = [min(max(best[a], end - ends[a]) for a in range(b + 1)) for b, end in enumerate(ends)]
+        best = [min(max(best[a], to - ends[a]) for a in range(b + 1)) for b, to in enumerate(ends)]
     return best[-1]
 
 

@@ -57,8 +57,8 @@ def test_a_tokenizer_that_changes_the_text_is_refused(tokenizer_file):
 @pytest.mark.parametrize("vocabulary", [1, 3, VOCABULARY, 300_000])
 def test_blocks_round_trip(size, vocabulary):
     draw = np.random.default_rng(size)
-    skewed, highest = draw.zipf(1.3, size) % vocabulary, np.full(size, vocabulary - 1)
-    ids = np.choose(np.arange(size) // 200 % 3, [draw.integers(vocabulary, size=size), skewed, highest])
+    even, skewed = draw.integers(vocabulary, size=size), draw.zipf(1.3, size) % vocabulary
+    ids = np.choose(np.arange(size) // 200 % 3, [even, skewed, vocabulary - 1])
     assert np.array_equal(decode_block(encode_block(ids, vocabulary)), ids)
 
 

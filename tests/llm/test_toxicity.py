@@ -1,4 +1,4 @@
-"""The severity model on held-out documents. The insults are nonsense words, made up for the tests."""
+"""The severity model on held-out documents. The insults are made up for the tests."""
 
 import random
 
@@ -25,7 +25,8 @@ def graded():
     draw, vocabulary, rows = random.Random(0), words(800, seed=0), []
     for doc in range(900):
         grade = draw.choice([0, 0, *INSULTS])
-        text = draw.choices(vocabulary, k=draw.randint(5, 120)) + draw.sample(INSULTS[grade], grade > 0)
+        text = draw.choices(vocabulary, k=draw.randint(5, 120))
+        text += draw.sample(INSULTS[grade], grade > 0)
         rows.append((doc, " ".join(draw.sample(text, len(text))), grade))
     return rows
 
@@ -77,8 +78,8 @@ def test_labels_without_a_telling_term_give_the_base_rate(spark):
 
 
 def test_held_out_flags_of_the_sample(spark, large_sample):
-    docs, labels = (read_table(spark, large_sample.folder, name) for name in ("documents", "labels"))
-    labels, held_out = labels.select("doc_id", F.col("toxic").alias("grade")), F.expr("doc_id % 3 = 1")
+    docs, held_out = read_table(spark, large_sample.folder, "documents"), F.col("doc_id") % 3 == 1
+    labels = read_table(spark, large_sample.folder, "labels").withColumnRenamed("toxic", "grade")
     model = fit_severity(docs, labels.where(~held_out))
     verdicts = score_toxicity(docs.where(held_out), model).join(labels, "doc_id").collect()
     assert model.grades.tolist() == [0, 1, 2, 3] and (np.diff(model.thresholds) > 0).all()
