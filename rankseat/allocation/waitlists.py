@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.functions.preferences import PREFERENCES, RANKS, each_preference, rank_of
-from rankseat.keys import COURSE, DST, GROUP, PERSON
+from rankseat.keys import DST, GROUP, PERSON
 from rankseat.operators.occupancy import free_seats, resize
 from rankseat.operators.updates import apply_moves
 from rankseat.plans.per_course import measure_courses, solve_per_course
