@@ -1,5 +1,6 @@
 """Regroup the Arrow batches of a task, so that its memory follows a budget and not its input."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 
 from rankseat.llm.ragged import offsets_of, run_offsets
 
+_WORD_START = re.compile(rb" [a-z]")
+
 
 def row_bytes(batch: pa.RecordBatch) -> np.ndarray:
     """The size of each row's ``text`` and a little more, so that empty texts use up budgets too."""
@@ -38,10 +41,21 @@ def text_slices(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.R
 def in_slices(
     function: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], texts: pa.Array, budget: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ragged array that ``function`` makes of ``texts``, taken ``budget`` bytes at a time."""
-    slices = text_slices([pa.record_batch({"text": texts})], budget)
-    values, offsets = zip(*(function(batch["text"]) for batch in slices))
-    return np.concatenate(values), offsets_of(np.concatenate(list(map(np.diff, offsets))))
+    """The ragged array that ``function`` makes of ``texts``, taken ``budget`` bytes at a time.
+
+    A long text is handed over in parts, each but the first starting with a space and a letter.
+    """
+    data, offsets = flat_bytes(texts)
+    if len(data) <= 2 * budget:
+        return function(texts)
+    words = (_WORD_START.search(data, at, at + budget) for at in range(budget, len(data), budget))
+    cuts = np.array([word.start() for word in words if word], np.int64)
+    parts = strings_at(data, np.sort(np.append(offsets, cuts)))
+    slices = text_slices([pa.record_batch({"text": parts})], budget)
+    values, part_offsets = zip(*(function(batch["text"]) for batch in slices))
+    part_offsets = offsets_of(np.concatenate(list(map(np.diff, part_offsets))))
+    first_parts = np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
+    return np.concatenate(values, axis=-1), part_offsets[first_parts]
 
 
 def key_groups(
@@ -71,6 +85,12 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of ``flat_bytes``."""
+    buffers = pa.py_buffer(offsets), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+
+
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of non-null strings, back to back, and their offsets."""
     joined = str(flat_bytes(strings)[0].data, "utf-8")

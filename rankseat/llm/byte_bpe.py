@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from rankseat.llm.batches import flat_bytes, in_slices
+from rankseat.llm.batches import flat_bytes, in_slices, strings_at
 from rankseat.llm.chunks import ChunkCache
 from rankseat.llm.ragged import offsets_of, ranges
 
@@ -84,8 +84,7 @@ class ByteBpe:
         second = data.take(starts + 1, mode="clip")
         joins = (data[starts] == ord(" ")) & (np.diff(offsets) > 1) & self._leads_word[second]
         joins[::_CHUNKS_PER_CALL] = False
-        edges = np.append(starts[~joins], len(data))
-        calls = pa.LargeStringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, data)))
+        calls = strings_at(data, np.append(starts[~joins], len(data)))
         ids = np.fromiter(chain.from_iterable(map(self._ids, calls.to_pylist())), self._pool.dtype)
 
         bounds = self._pooled + np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)

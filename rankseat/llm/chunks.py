@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
+from rankseat.llm.batches import strings_at
 from rankseat.llm.ragged import scramble
 
 _KEY_BYTES = 15
@@ -56,9 +57,7 @@ class ChunkCache:
 
         missing = np.flatnonzero((known_low != low) | (known_high != high))
         if len(missing):
-            buffers = pa.py_buffer(edges), pa.py_buffer(data)
-            chunks = pa.LargeStringArray.from_buffers(len(lengths), *buffers)
-            distinct = chunks.take(missing).dictionary_encode()
+            distinct = strings_at(data, edges).take(missing).dictionary_encode()
             values[missing] = self._compute(distinct.dictionary)[distinct.indices.to_numpy()]
             new = missing[lengths[missing] < _TOO_LONG]
             self._table[slots[new]] = np.column_stack([low[new], high[new], values[new]])

@@ -1,6 +1,7 @@
 """Hash the words of many texts at once. A word is a run of letters and digits, in lower case."""
 
 import sys
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +35,18 @@ class WordHasher:
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hash of every word, and the offsets of the texts among them."""
-
-        def of_slice(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            (hashes,), offsets = self.words_and_stems(part, ())
-            return hashes, offsets
-
-        if texts.nbytes <= 2 * SLICE_BYTES:
-            return of_slice(texts)
-        return in_slices(of_slice, texts, SLICE_BYTES)
+        (hashes,), offsets = self.words_and_stems(texts, ())
+        return hashes, offsets
 
     def words_and_stems(
         self, texts: pa.Array, stem_lengths: tuple[int, ...]
-    ) -> tuple[list[np.ndarray], np.ndarray]:
-        """Like ``words``, with one more array of hashes for the words cut to each length."""
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``words``, with one more row of hashes for the words cut to each length."""
+        return in_slices(partial(self._hash_slice, stem_lengths), texts, SLICE_BYTES)
+
+    def _hash_slice(
+        self, stem_lengths: tuple[int, ...], texts: pa.Array
+    ) -> tuple[np.ndarray, np.ndarray]:
         points, offsets = code_points(lower_and_spaced(texts))
         edges = np.flatnonzero(np.diff(self._in_word.take(points), prepend=False))
         starts, ends = edges[::2], edges[1::2]
@@ -56,7 +56,7 @@ class WordHasher:
         before, scale = running[starts], self._inverse_powers[starts]
         cuts = [ends, *(np.minimum(ends, starts + length) for length in stem_lengths)]
         hashes = [scramble((running[cut] - before) * scale + kind) for kind, cut in enumerate(cuts)]
-        return hashes, np.searchsorted(starts, offsets)
+        return np.array(hashes), np.searchsorted(starts, offsets)
 
     def _reserve(self, size: int) -> None:
         if size > len(self._powers):

@@ -3,11 +3,12 @@
 import re
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankseat.llm.batches import key_groups, text_slices
+from rankseat.llm.batches import in_slices, key_groups, text_slices
 from rankseat.llm.words import WordHasher
 
 HASHER = WordHasher()
@@ -41,3 +42,10 @@ def test_words_hash_alike_exactly_when_they_are_alike(texts):
     assert [stop - start for start, stop in pairwise(offsets)] == list(map(len, expected))
     pairs = set(zip(sum(expected, []), hashes.tolist()))
     assert len(pairs) == len(dict(pairs)) == len(set(hashes.tolist()))
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("ab é", max_size=200), min_size=1, max_size=5), st.integers(1, 40))
+def test_long_texts_give_the_same_words_in_parts(texts, budget):
+    in_parts = in_slices(HASHER.words, pa.array(texts), budget)
+    assert all(map(np.array_equal, in_parts, HASHER.words(pa.array(texts))))
