@@ -4,24 +4,29 @@ Features count by presence and can only raise the score, so abuse in a long text
 what surrounds it. Word beginnings carry what was learned over to inflections that no label covers.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankseat.llm.batches import text_slices
 from rankseat.llm.corpus import bounded_sample, texts
 from rankseat.llm.ordinal import exceedance, fit_ordinal
-from rankseat.llm.ragged import owners
-from rankseat.llm.tasks import text_function
+from rankseat.llm.ragged import owners, run_offsets, sums
+from rankseat.llm.tasks import Batches, map_batches, per_worker, text_function
 from rankseat.llm.words import SLICE_BYTES, WordHasher, count_terms
 from rankseat.plans.scratch import materialize, scratch_scope
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _TERM_BITS = 40
 _FILTER_BITS = 20
+_TALLY_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -60,26 +65,22 @@ class SeverityModel:
 def fit_severity(
     docs: DataFrame, grades: DataFrame, training: Training = Training()
 ) -> SeverityModel:
-    """Learn from ``grades``: ``doc_id`` and a whole ``grade``, 0 for harmless and rising from there.
+    """Learn from ``grades``: ``doc_id`` and a whole ``grade``, which is 0 for harmless text.
 
     Labels with a null id or grade, or without a document, are ignored. Equal texts are one example
     with their highest grade. If only one grade occurs the model always predicts it, and if none
     does, 0.
     """
-    spark = docs.sparkSession
     grade = F.max("grade").cast("bigint").alias("grade")
     labelled = grades.select("doc_id", "grade").dropna().groupBy("doc_id").agg(grade)
-    with scratch_scope(spark):
-        known = materialize(labelled.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-        sample = bounded_sample(known, "doc_id", training.max_examples)
-        distinct = texts(docs).join(F.broadcast(sample), "doc_id").groupBy("text").agg(grade)
-        terms = text_function(spark, _TermLister, "array<bigint>", SLICE_BYTES)
-        examples = materialize(
-            distinct.select(F.xxhash64("text").alias("example"), "grade", terms.alias("terms"))
-        )
+    known = labelled.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    sample = bounded_sample(known, "doc_id", training.max_examples)
+    examples = texts(docs).join(F.broadcast(sample), "doc_id").groupBy("text").agg(grade)
+    with scratch_scope(docs.sparkSession):
+        examples = materialize(examples)
         # An id may stand for many texts, so the bound is applied to the examples too.
         if examples.count() > training.max_examples:
-            examples = materialize(bounded_sample(examples, "example", training.max_examples))
+            examples = materialize(bounded_sample(examples, "text", training.max_examples))
         return _fit(examples, training)
 
 
@@ -99,21 +100,21 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, reject_at: float = 0.5) ->
 
 
 def _fit(examples: DataFrame, training: Training) -> SeverityModel:
-    listed = examples.select("example", "grade").toArrow().sort_by("example")
-    grades, levels = np.unique(listed["grade"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        nothing = np.zeros(0)
-        return SeverityModel(nothing.astype(np.int64), nothing, nothing, np.append(grades, 0)[:1])
-
-    occurrences = examples.select("example", "grade", F.explode("terms").alias("term"))
-    chosen = materialize(_telling_terms(occurrences, grades[0], levels, training.max_features))
-    vocabulary = chosen.toArrow().sort_by("term")
-    found = occurrences.join(F.broadcast(chosen), "term").select("example", "term").toArrow()
-    found = found.sort_by([("example", "ascending"), ("term", "ascending")])
+    counts = dict(examples.groupBy("grade").count().collect())
+    if len(counts) < 2:
+        nothing = np.zeros(0, np.int64)
+        return SeverityModel(nothing, nothing, nothing, np.array([*counts] or [0]))
 
+    vocabulary = _telling_terms(examples, counts, training.max_features).toArrow().sort_by("term")
     terms = vocabulary["term"].to_numpy()
-    rows = np.searchsorted(listed["example"].to_numpy(), found["example"].to_numpy())
-    features = np.searchsorted(terms, found["term"].to_numpy())
+    finder = partial(_FeatureFinder, terms)
+    present = text_function(examples.sparkSession, finder, "array<int>", SLICE_BYTES)
+    table = examples.select(F.xxhash64("text").alias("order"), "grade", present.alias("features"))
+    table = table.toArrow().sort_by("order")
+    rows = pc.list_parent_indices(table["features"]).to_numpy()
+    features = pc.list_flatten(table["features"]).to_numpy()
+    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
+
     # The more one-sided a term is, the less its weight is held back.
     penalties = training.lasso / np.square(vocabulary["log_ratio"].to_numpy())
     weights, thresholds = fit_ordinal(rows, features, levels, penalties, training.ridge)
@@ -126,57 +127,68 @@ def _fit(examples: DataFrame, training: Training) -> SeverityModel:
     return SeverityModel(terms[weights > 0], weights[weights > 0], thresholds, grades)
 
 
-def _telling_terms(occurrences: DataFrame, lowest: int, levels: np.ndarray, count: int) -> DataFrame:
-    """The terms whose rate above the lowest grade most surely exceeds their rate within it."""
-    above, within = F.col("above") + 1, F.col("within") + 1
-    prior = float(np.log(np.count_nonzero(levels) / np.count_nonzero(levels == 0)))
+def _telling_terms(examples: DataFrame, counts: dict[int, int], limit: int) -> DataFrame:
+    """The terms whose rate above the lowest grade most surely exceeds their rate within it.
+
+    ``log_ratio`` is the logarithm of the ratio of both rates, less two standard errors.
+    """
+    lowest = min(counts)
+    prior = log(sum(counts.values()) / counts[lowest] - 1)
+    above, within = F.sum("above") + 1, F.sum("within") + 1
     log_ratio = F.log(above / within) - prior - 2 * F.sqrt(1 / above + 1 / within)
-    is_above = F.col("grade") > int(lowest)
+    tally = partial(_tally, hasher=per_worker(examples.sparkSession, WordHasher), lowest=lowest)
     return (
-        occurrences.groupBy("term")
-        .agg(F.count_if(is_above).alias("above"), F.count_if(~is_above).alias("within"))
-        .where("above > 1")
-        .select("term", log_ratio.alias("log_ratio"))
+        map_batches(examples, tally, "term bigint, above bigint, within bigint")
+        .groupBy("term")
+        .agg(F.when(F.sum("above") > 1, log_ratio).alias("log_ratio"))
         .where("log_ratio > 0")
         .orderBy(F.desc("log_ratio"), "term")
-        .limit(count)
+        .limit(limit)
     )
 
 
-class _TermLister:
-    """The distinct terms of each text."""
-
-    def __init__(self):
-        self._hasher = WordHasher()
-
-    def __call__(self, column: pa.Array) -> pa.Array:
-        hashes, offsets = self._hasher.words_and_stems(column, _STEM_LENGTHS)
+def _tally(
+    batches: Batches, hasher: Callable[[], WordHasher], lowest: int
+) -> Iterator[pa.RecordBatch]:
+    """How many examples above and within the lowest grade have each term, slice by slice."""
+    for batch in text_slices(batches, _TALLY_BYTES):
+        hashes, offsets = hasher().words_and_stems(batch["text"], _STEM_LENGTHS)
         rows, terms, _ = count_terms(np.array(hashes), offsets, _TERM_BITS)
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(column) + 1)), terms)
+        marked = np.sort(2 * terms + (batch["grade"].to_numpy() > lowest)[rows])
+        runs = run_offsets(marked >> 1)
+        above = sums(marked & 1, runs)
+        tally = {"term": marked[runs[:-1]] >> 1, "above": above, "within": np.diff(runs) - above}
+        yield pa.record_batch(tally)
 
 
-class _Assessor:
-    """Applies a model. A bit table turns most terms away before the model's own are searched."""
+class _FeatureFinder:
+    """Lists which of ``terms`` each text has. A bit table turns most others away unsearched."""
 
-    def __init__(self, model: SeverityModel):
-        self._model, self._hasher = model, WordHasher()
+    def __init__(self, terms: np.ndarray):
+        self._terms, self._hasher = terms, WordHasher()
         self._may_count = np.zeros(2**_FILTER_BITS, bool)
-        self._may_count[model.terms >> (_TERM_BITS - _FILTER_BITS)] = True
+        self._may_count[terms >> (_TERM_BITS - _FILTER_BITS)] = True
 
-    def __call__(self, column: pa.Array) -> pa.Array:
-        grades = self._model.grades
-        above = exceedance(self._scores(column), self._model.thresholds)
-        chances = -np.diff(above, prepend=1, append=0, axis=1)
-        fields = [(chances * grades).sum(axis=1), chances[:, grades > 0].sum(axis=1)]
-        return pa.StructArray.from_arrays(fields, ["expected_severity", "p_toxic"])
-
-    def _scores(self, column: pa.Array) -> np.ndarray:
-        known = self._model.terms
+    def __call__(self, column: pa.Array) -> pa.ListArray:
         hashes, offsets = self._hasher.words_and_stems(column, _STEM_LENGTHS)
         terms = (np.array(hashes) >> (64 - _TERM_BITS)).view(np.int64)
         kinds, words = np.nonzero(self._may_count.take(terms >> (_TERM_BITS - _FILTER_BITS)))
         present = np.unique(owners(offsets)[words] << _TERM_BITS | terms[kinds, words])
         rows, terms = present >> _TERM_BITS, present & (2**_TERM_BITS - 1)
-        features = np.minimum(np.searchsorted(known, terms), len(known) - 1)
-        weights = self._model.weights[features] * (known[features] == terms)
-        return np.bincount(rows, weights, len(column))
+        features = np.searchsorted(self._terms[:-1], terms).astype(np.int32)
+        known = self._terms[features] == terms
+        offsets = np.searchsorted(rows[known], np.arange(len(column) + 1))
+        return pa.ListArray.from_arrays(offsets, features[known])
+
+
+class _Assessor:
+    def __init__(self, model: SeverityModel):
+        self._model, self._find = model, _FeatureFinder(model.terms)
+
+    def __call__(self, column: pa.Array) -> pa.Array:
+        model, features = self._model, self._find(column)
+        weights = model.weights[features.values.to_numpy()]
+        scores = np.bincount(features.value_parent_indices(), weights, len(column))
+        chances = -np.diff(exceedance(scores, model.thresholds), prepend=1, append=0, axis=1)
+        fields = [(chances * model.grades).sum(axis=1), chances[:, model.grades > 0].sum(axis=1)]
+        return pa.StructArray.from_arrays(fields, ["expected_severity", "p_toxic"])
