@@ -62,8 +62,9 @@ def pack_by_retrieval(
             filled += len(ids)
 
     shards = max(1, ceil(total_bytes / shard_bytes))
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-    return map_groups(dealt, ["shard"], ["doc_id", "text"], pack_shard, _PIECE_COLUMNS)
+    order = ["doc_id", "text"]
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64(*order), F.lit(shards)).cast("int"))
+    return map_groups(dealt, ["shard"], order, pack_shard, _PIECE_COLUMNS, in_turn=True)
 
 
 def retrieval_order(

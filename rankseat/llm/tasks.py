@@ -47,15 +47,22 @@ def map_groups(
     order: Sequence[Column | str],
     function: Callable[[Batches], Batches],
     schema: str,
+    *,
+    in_turn: bool = False,
 ) -> DataFrame:
-    """Stream the rows of each key, in ``order``, through ``function``."""
+    """Stream the rows of each key, in ``order``, through ``function``.
+
+    Keys are dealt to tasks by hash. Few large groups with consecutive numbers as their key are
+    spread more evenly ``in_turn``.
+    """
 
     def each_group(batches: Batches) -> Batches:
         for group in key_groups(batches, keys):
             yield from function(group)
 
     # Python takes far longer per byte than adaptive execution assumes when it merges partitions.
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    deal = rows.repartitionById if in_turn else rows.repartition
+    dealt = deal(shuffle_partitions(rows.sparkSession), *keys)
     return map_batches(dealt.sortWithinPartitions(*keys, *order), each_group, schema)
 
 
