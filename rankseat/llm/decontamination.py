@@ -52,8 +52,8 @@ class Criteria:
     """When a document counts as holding an item.
 
     Consistent alignments must cover ``min_tokens`` of the item's tokens, or ``min_share`` of them.
-    An item shorter than ``window`` is a single window. A window needs ``min_literals`` tokens that
-    are no placeholders, so an item that is little more than "12 + 30" matches nothing.
+    An item shorter than ``window`` is a single window. A window with fewer than ``min_literals``
+    ordinary words matches only with its own values, and an item of fewer tokens matches nothing.
     An alignment's consistency is 1 if item values and document values pair off one to one, and
     falls with every value that has a second partner.
     """
@@ -77,7 +77,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     known = F.broadcast(known) if windows <= MAX_BROADCAST_WINDOWS else known
     corpus = docs.select(document_key().alias("document"), whole_text().alias("text"))
     hits = (
-        _windows(corpus, sorted(widths) or [criteria.window], criteria.window)
+        _windows(corpus, sorted(widths) or [criteria.window])
+        .withColumn("window", _window_key(criteria))
         .select("document", "window", "position", _in_window("tokens").alias("found"))
         .join(known, "window", "left_semi")
     )
@@ -89,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
         return F.size(F.array_distinct(values))
 
     at = F.col("item_position")
-    item = ["document", "item_id", "form", "item_tokens"]
+    item = ["document", "item_id", "wording", "item_tokens"]
     alignments = (
         hits.join(items, "window")
         .groupBy(*item, (F.col("position") - at).alias("shift"))
@@ -152,43 +153,58 @@ def drop_contaminated(
 
 
 def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
-    """The windows of every item in two forms: as written, and in lower case without names."""
+    """Every key under which a window of an item can be found, as written or in lower case."""
     forms = benchmark.select(
-        "item_id", F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text")
+        "item_id",
+        F.xxhash64("text").alias("wording"),
+        F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text"),
     )
-    forms = forms.distinct().withColumn("form", F.xxhash64("text"))
 
     def slot(symbol: Column, offset: Column) -> Column:
         value = F.lower(F.col("tokens")[F.col("position") + offset])
-        entry = F.struct(offset.alias("offset"), value.alias("value"))
-        return F.when(symbol.isin(_NUMBER, _NAME, _UNIT), entry)
+        return F.when(_is_slot(symbol), F.struct(offset.alias("offset"), value.alias("value")))
 
     width = F.least(F.size("tokens"), F.lit(criteria.window))
-    windows = _windows(forms, [width], criteria.window).select(
+    windows = _windows(forms, [width]).where(F.col("width") >= criteria.min_literals)
+    return windows.select(
         "item_id",
-        "form",
-        "window",
+        "wording",
         "width",
+        F.explode(F.array(_window_key(criteria), _literal_key())).alias("window"),
         F.col("position").alias("item_position"),
         F.size("tokens").alias("item_tokens"),
         F.array_compact(F.transform(_in_window("template"), slot)).alias("slots"),
-    )
-    return windows.where(F.col("width") - F.size("slots") >= criteria.min_literals)
+    ).distinct()
 
 
-def _windows(rows: DataFrame, widths: list[int | Column], widest: int) -> DataFrame:
-    """A row for each ``position`` and ``width`` in the template of ``text``, with its hash."""
-    width, last = F.col("width"), F.size("template") - F.col("width")
-    symbols = (F.when(width > n, F.col("template")[F.col("position") + n]) for n in range(widest))
+def _windows(rows: DataFrame, widths: list[int | Column]) -> DataFrame:
+    """A row for each ``position`` and ``width`` in the ``template`` of ``text``."""
+    last = F.size("template") - F.col("width")
     return (
         rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
         .withColumn("template", F.transform("tokens", _symbol))
         .withColumn("width", F.explode(F.array(*map(F.lit, widths))))
         .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumn("window", F.xxhash64(*symbols))
     )
 
 
+def _window_key(criteria: Criteria) -> Column:
+    """The hash of a window's template, or of its very words if the template says too little."""
+    width, template, position = F.col("width"), F.col("template"), F.col("position")
+    symbols = [F.when(width > n, template[position + n]) for n in range(criteria.window)]
+    slots = sum(F.when(_is_slot(symbol), 1).otherwise(0) for symbol in symbols)
+    is_telling = width - slots >= criteria.min_literals
+    return F.when(is_telling, F.xxhash64(*symbols)).otherwise(_literal_key())
+
+
+def _literal_key() -> Column:
+    return F.xxhash64(F.lower(F.concat_ws(" ", _in_window("tokens"))))
+
+
+def _is_slot(symbol: Column) -> Column:
+    return symbol.isin(_NUMBER, _NAME, _UNIT)
+
+
 def _symbol(token: Column) -> Column:
     """The placeholder that stands for a token, or else the hash of the word."""
 

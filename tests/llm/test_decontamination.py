@@ -28,6 +28,7 @@ ITEMS = [
     (5, None),
     (6, ""),
     (7, ORIGINAL),
+    (8, "Sort 31, 4, 15, 9, 26, 5, 35, 8, 97"),
     (None, prose(20, seed=2)),
 ]
 CLEAN = (False, 0, None, None, None)
@@ -41,6 +42,9 @@ CASES = {
     "Which river runs past Cairo?": (True, 1, 3, 1.0, 1),
     prose(20, seed=2): (True, 1, None, 1.0, 0),
     prose(50_000, seed=3) + PASSAGE: (True, 1, 2, 1.0, 0),
+    PASSAGE.title(): (True, 1, 2, 1.0, 0),
+    "sort 31 4 15 9 26 5 35 8 97": (True, 1, 8, 1.0, 0),
+    "Sort 1, 2, 3, 4, 5, 6, 7, 8, 9": CLEAN,
     MUDDLED: CLEAN,
     " ".join(PASSAGE.split()[10:22]): CLEAN,
     "Which road runs past Basel? 12 + 30": CLEAN,
