@@ -85,7 +85,7 @@ def _parities(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     An edit flips one bit, so two sequences are at least as many edits apart as their bits differ.
     """
     count = len(offsets) - 1
-    bits = max(6, (2 * len(values) // count).bit_length())
+    bits = max(6, (8 * len(values) // count).bit_length())
     classes = (owners(offsets) << bits) | (values >> (64 - bits)).view(np.int64)
     parities = np.zeros(count << (bits - 6), np.uint64)
     np.bitwise_xor.at(parities, classes >> 6, 1 << (classes & 63).view(np.uint64))

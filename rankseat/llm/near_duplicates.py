@@ -4,9 +4,10 @@
 2. The lowest text of a bucket is its pivot. All buckets with one pivot form a cell, so that a text
    usually travels once however many sketches it shares.
 3. A task aligns the texts of a cell and reports only which are connected, never pairs. A large
-   cell is cut into blocks that each get the pivot. Texts that connect to the pivot there are done
-   with each other; the others then meet every block. A huge group of true copies thus costs linear
-   work, no task holds more than two blocks, and no candidate is skipped.
+   cell is cut into blocks that all get the same few anchor texts. The largest set that connects
+   through an anchor is done with itself; the other texts then meet every block. A huge group of
+   true copies thus costs linear work, no task holds more than two blocks, and no candidate is
+   skipped.
 4. Connected components over all cells give the classes.
 """
 
@@ -32,6 +33,7 @@ from rankseat.plans.skew import lookup
 
 # A text takes up at least this many words of a block, which bounds the number of texts in one.
 _LEAST_WEIGHT = 256
+_ANCHORS = 8
 
 
 @dataclass(frozen=True)
@@ -127,17 +129,20 @@ def _links(
         return map_groups(seats, ["cell", *tile], ["digest"], connect, schema)
 
     handle, blocks = F.col("handle"), F.col("blocks")
-    sizes = cells.groupBy("cell").agg(F.ceil(F.sum("weight") / block_words).alias("blocks"))
+    anchors = (F.min(F.when(handle % _ANCHORS == n, handle)) for n in range(_ANCHORS))
+    sizes = cells.groupBy("cell").agg(
+        F.ceil(F.sum("weight") / block_words).alias("blocks"), F.array(*anchors).alias("anchors")
+    )
     one_of_each = (
         rows.groupBy(_handle("digest").alias("handle"))
         .agg(F.first(F.struct("digest", "text")).alias("copy"))
         .select("handle", "copy.*")
     )
-    pivot_blocks = F.when(handle == F.col("cell"), F.sequence(F.lit(0), blocks - 1))
+    everywhere = F.when(F.array_contains("anchors", handle), F.sequence(F.lit(0), blocks - 1))
     seats = (
         lookup(cells, sizes, ["cell"])
         .join(one_of_each, "handle")
-        .withColumn("block", F.explode(pivot_blocks.otherwise(F.array(handle % blocks))))
+        .withColumn("block", F.explode(everywhere.otherwise(F.array(handle % blocks))))
         .withColumns({"root": F.col("digest"), "unfinished": blocks > 1})
     )
     connected = materialize(connect_tiles(seats, ["block"]))
@@ -150,15 +155,14 @@ def _links(
 
 
 def _across_blocks(members: DataFrame, block_words: int) -> DataFrame:
-    """Deal out tiles in which each text that is loose from its cell's pivot meets all others."""
-    is_loose = _handle("root") != F.col("cell")
+    """Deal out tiles in which each text outside its cell's largest set meets all the others."""
+    is_loose, weight = F.col("root") != F.col("main_root"), F.col("weight")
     loose, tied, handle = F.col("loose_blocks"), F.col("tied_blocks"), _handle("digest")
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight"))) / block_words)
-
-    sizes = members.groupBy("cell").agg(
-        blocks_for(is_loose).alias("loose_blocks"), blocks_for(~is_loose).alias("tied_blocks")
+    sets = members.groupBy("cell", "root").agg(F.sum(weight).alias("weight"))
+    sizes = sets.groupBy("cell").agg(
+        F.max(F.struct(weight, "root"))["root"].alias("main_root"),
+        F.ceil(F.max(weight) / block_words).alias("tied_blocks"),
+        F.ceil((F.sum(weight) - F.max(weight)) / block_words).alias("loose_blocks"),
     )
     own = F.when(is_loose, handle % loose).otherwise(loose + handle % tied)
     partners = F.sequence(F.lit(0), F.when(is_loose, loose + tied).otherwise(loose) - 1)
