@@ -15,23 +15,19 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.llm.corpus import bounded_sample
 from rankseat.llm.quantiser import ProductQuantiser, rescaled
 from rankseat.llm.tasks import Batches, map_batches, map_groups
 from rankseat.plans.graph import connected_components
-from rankseat.plans.rows import no_rows, union_all
+from rankseat.plans.rows import no_rows
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import lookup
 from rankseat.plans.small_graphs import join_roots
 
 _FINDINGS = "key string, links bigint, root string"
-_INDEXED = (
-    "key string, family string, copies bigint, vector array<double>, probes array<int>, "
-    "code array<tinyint>, error float"
-)
 _QUERIES_AT_ONCE = 256
 _VALUES_AT_ONCE = 2**18
 _ROUNDING_ALLOWANCE = 1e-3
@@ -99,7 +95,7 @@ def embedding_duplicates(
 
 def _keyed(embeddings: DataFrame) -> DataFrame:
     """Vectors are compared within a ``family``. Those that can link get a 128-bit ``key``."""
-    vector, label = F.col("embedding").cast("array<double>"), F.col("label")
+    vector, label = F.col("embedding"), F.col("label")
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     can_link = label.isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
     halves = (F.hex(F.xxhash64(F.lit(half), label, vector)) for half in range(2))
@@ -124,7 +120,8 @@ def _search(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
     probes = quantiser.sufficient_probes(sample, threshold, settings.recall)
 
     encode = partial(_encode, quantiser=quantiser, probes=probes)
-    tiles = _tiles(materialize(map_batches(vectors, encode, _INDEXED)), settings.tile_rows)
+    schema = f"{vectors.schema.toDDL()}, probes array<int>, code array<tinyint>, error float"
+    tiles = _tiles(materialize(map_batches(vectors, encode, schema)), settings.tile_rows)
     link = partial(_link_tile, quantiser=quantiser, threshold=threshold)
     return map_groups(tiles, ["family", "list", "member_block", "query_block"], [], link, _FINDINGS)
 
@@ -132,23 +129,29 @@ def _search(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
 def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
     """Bring every block of a list's members together with every block of its queries."""
     visits = indexed.withColumn("list", F.explode("probes"))
-    is_home = F.col("list") == F.col("probes")[0]
+    is_home, blocks = F.col("list") == F.col("probes")[0], ["member_blocks", "query_blocks"]
     sizes = visits.groupBy("family", "list").agg(
-        F.ceil(F.count_if(is_home) / tile_rows).alias("member_blocks"),
+        F.greatest(F.ceil(F.count_if(is_home) / tile_rows), F.lit(1)).alias("member_blocks"),
         F.ceil(F.count("*") / tile_rows).alias("query_blocks"),
     )
-    visits = lookup(visits, sizes.where("member_blocks > 0"), ["family", "list"], "inner")
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-        return (
-            rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("key"), F.col(f"{own}_blocks")))
-            .withColumn(f"{other}_block", every_block)
-            .withColumn("is_member", F.lit(own == "member"))
-        )
-
-    queries = dealt(visits.drop("code", "error"), "query", "member")
-    return union_all([dealt(visits.where(is_home), "member", "query"), queries])
+    # Where few lists are long, this table proves small and spares the vectors a shuffle.
+    long_lists = materialize(sizes.where(F.col("query_blocks") > 1))
+    visits = lookup(visits, long_lists, ["family", "list"]).fillna(1, blocks)
+
+    def tile(member_block: Column, query_block: Column) -> Column:
+        return F.struct(member_block.alias("member_block"), query_block.alias("query_block"))
+
+    as_member, as_query = (F.pmod(F.xxhash64("key"), F.col(count)) for count in blocks)
+    member_blocks, query_blocks = (F.sequence(F.lit(0), F.col(count) - 1) for count in blocks)
+    asks_in = F.transform(member_blocks, lambda block: tile(block, as_query))
+    is_asked_in = F.transform(query_blocks, lambda block: tile(as_member, block))
+    tiles = F.when(is_home, F.array_union(asks_in, is_asked_in)).otherwise(asks_in)
+    return (
+        visits.select(*indexed.columns, "list", *blocks, F.inline(tiles))
+        .withColumn("is_member", is_home & (F.col("member_block") == as_member))
+        .withColumn("is_query", F.col("query_block") == as_query)
+        .drop(*blocks)
+    )
 
 
 def _encode(batches: Batches, quantiser: ProductQuantiser, probes: int) -> Iterator[pa.RecordBatch]:
@@ -185,13 +188,12 @@ def _similar_pairs(
     rows: pa.RecordBatch, nodes: np.ndarray, quantiser: ProductQuantiser, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The tile's links, as row numbers of members and of queries, a bounded number at a time."""
-    is_member = rows["is_member"].to_numpy(zero_copy_only=False)
-    all_members, all_queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
+    all_members, all_queries = np.flatnonzero(rows["is_member"]), np.flatnonzero(rows["is_query"])
     if not (len(all_members) and len(all_queries)):
         return
     vectors, probes = rescaled(_matrix(rows["vector"])), _matrix(rows["probes"])
     points, norms = quantiser.points(vectors), np.linalg.norm(vectors, axis=1)
-    codes, errors = _matrix(rows["code"].drop_null()), rows["error"].drop_null().to_numpy()
+    codes, errors = _matrix(rows["code"])[all_members], rows["error"].to_numpy()[all_members]
     reach = np.square(np.sqrt(2 - 2 * threshold) + errors + _ROUNDING_ALLOWANCE)[:, None]
 
     for block in np.array_split(all_queries, 1 + len(all_queries) // _QUERIES_AT_ONCE):

@@ -75,7 +75,8 @@ class ProductQuantiser:
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Each vector times a power of two, which is exact, so that its squares stay in range."""
+    """Each vector in double precision, times the power of two that keeps its squares in range."""
+    vectors = vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
