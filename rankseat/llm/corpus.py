@@ -4,9 +4,12 @@ A corpus is any DataFrame with ``doc_id`` and ``text``. A null text counts as em
 null or repeated, so a decision about a document is always tied to its id and its text together.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankseat.plans.scratch import materialize
+from rankseat.plans.skew import lookup
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` in ``folder``, with whatever columns it has."""
@@ -42,11 +45,23 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """The ``size`` rows whose ``key`` hashes lowest: a uniform sample that never varies.
-
-    Rows that cannot be among them are filtered out first, since otherwise every task would send
-    ``size`` rows of its own to the final selection.
-    """
-    draw = F.shiftrightunsigned(F.xxhash64(key), 1)
-    share = (2 * size + 100) / max(rows.count(), 1)
-    return rows.where(draw <= share * 2.0**63).orderBy(draw, key).limit(size)
+    """The ``size`` rows whose ``key`` hashes lowest: a uniform sample that never varies."""
+    in_reach = _may_be_drawn(key, size, F.lit(max(rows.count(), 1)))
+    return rows.where(in_reach).orderBy(_draw(key), key).limit(size)
+
+
+def sample_per_group(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
+    """A ``bounded_sample`` of each ``group``, with the ``turn`` at which each row was drawn."""
+    counted = lookup(rows, materialize(rows.groupBy(group).count()), [group])
+    turn = F.row_number().over(Window.partitionBy(group).orderBy(_draw(key), key))
+    in_reach = counted.where(_may_be_drawn(key, size, F.col("count"))).drop("count")
+    return in_reach.withColumn("turn", turn).where(F.col("turn") <= size)
+
+
+def _draw(key: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(key), 1)
+
+
+def _may_be_drawn(key: str, size: int, count: Column) -> Column:
+    """Passes about twice ``size`` rows. Without it, every task would send on that many."""
+    return _draw(key) <= (2 * size + 100) / count * 2.0**63

@@ -11,14 +11,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.llm.batches import code_points, flat_bytes, in_slices
-from rankseat.llm.corpus import texts
+from rankseat.llm.corpus import sample_per_group, texts
 from rankseat.llm.cross_parsing import CrossParser, suffix_automaton
 from rankseat.llm.tasks import text_function
 from rankseat.llm.words import SLICE_BYTES, all_characters, lower_and_spaced
+from rankseat.plans.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -40,21 +41,18 @@ def fit_languages(
     """Learn from ``text`` and ``lang``, ignoring rows without a language or a letter.
 
     The sample of a language is bounded: ``passages`` of ``passage_length`` characters, each from a
-    different text. Texts, and places in them, are drawn by a hash of the text, so copies count
-    once. With the defaults a language takes about 10 MB in each Python worker.
+    different text. Texts, and places in them, are drawn by hash, so copies count once.
+    With the defaults a language takes about 10 MB in each Python worker.
     """
-    draw = F.xxhash64("text")
     places = F.greatest(F.length("text") - passage_length + 1, F.lit(1))
-    passage = F.col("text").substr(F.pmod(draw, places).cast("int") + 1, F.lit(passage_length))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
-    drawn = (
-        labelled.select(F.col("lang").cast("string"), draw.alias("draw"), passage.alias("passage"))
+    start = F.pmod(F.xxhash64("text"), places).cast("int") + 1
+    passage = F.col("text").substr(start, F.lit(passage_length))
+    candidates = materialize(
+        labelled.select(F.col("lang").cast("string"), passage.alias("passage"))
         .where(F.col("lang").isNotNull() & F.col("passage").rlike(r"\p{L}"))
         .distinct()
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= passages)
     )
-    samples = defaultdict(list)
+    drawn, samples = sample_per_group(candidates, "lang", "passage", passages), defaultdict(list)
     for language, _, text in sorted(drawn.select("lang", "turn", "passage").collect()):
         samples[language].append(text)
     letters = _Letters()
