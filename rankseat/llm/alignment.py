@@ -7,6 +7,7 @@ changed places, and it allows a fixed number of insertions and deletions for giv
 
 import numpy as np
 
+from rankseat.llm.order_minhash import label_occurrences
 from rankseat.llm.ragged import owners
 
 _STRIP_ROWS = 256
@@ -83,10 +84,12 @@ def _parities(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per sequence, one bit for each class of values: whether it has an odd number of them.
 
     An edit flips one bit, so two sequences are at least as many edits apart as their bits differ.
+    Values are labelled by occurrence, so that repeats do not cancel each other out.
     """
     count = len(offsets) - 1
     bits = max(6, (8 * len(values) // count).bit_length())
-    classes = (owners(offsets) << bits) | (values >> (64 - bits)).view(np.int64)
+    labelled = label_occurrences(values, offsets)
+    classes = (owners(offsets) << bits) | (labelled >> (64 - bits)).view(np.int64)
     parities = np.zeros(count << (bits - 6), np.uint64)
     np.bitwise_xor.at(parities, classes >> 6, 1 << (classes & 63).view(np.uint64))
     return parities.reshape(count, -1)

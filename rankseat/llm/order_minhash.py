@@ -26,9 +26,19 @@ def shingles(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     return hashes[ranges(starts, counts)], offsets_of(counts)
 
 
+def label_occurrences(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A hash of each value's upper half, and of how often that came before in the same sequence."""
+    ordered = np.sort(values & ~_POSITION | np.arange(len(values), dtype=np.uint64))
+    positions = (ordered & _POSITION).view(np.int64)
+    runs = run_offsets(ordered >> 32, owners(offsets)[positions])
+    labelled = np.empty_like(values)
+    labelled[positions] = ordered & ~_POSITION | ranges(0, np.diff(runs)).view(np.uint64)
+    return scramble(labelled)
+
+
 def sketches(values: np.ndarray, offsets: np.ndarray, length: int, count: int) -> np.ndarray:
     """For each non-empty sequence, the hashes of ``count`` sketches of ``length`` values each."""
-    labelled = scramble(values + _occurrences(values, offsets) * _MULTIPLIER)
+    labelled = label_occurrences(values, offsets)
     starts = offsets[:-1][np.diff(offsets) > 0]
     positions = np.arange(len(values), dtype=np.uint64)
     seeds = scramble(np.arange(1, count + 1, dtype=np.uint64)) | 1
@@ -44,13 +54,3 @@ def sketches(values: np.ndarray, offsets: np.ndarray, length: int, count: int) -
     for in_text_order in np.sort(chosen, axis=0):
         hashes = scramble(hashes + values[in_text_order])
     return hashes
-
-
-def _occurrences(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many earlier values of the same sequence equal each one, going by their upper halves."""
-    ordered = np.sort(values & ~_POSITION | np.arange(len(values), dtype=np.uint64))
-    positions = (ordered & _POSITION).view(np.int64)
-    runs = run_offsets(ordered >> 32, owners(offsets)[positions])
-    labels = np.empty(len(values), np.uint64)
-    labels[positions] = ranges(0, np.diff(runs))
-    return labels

@@ -84,6 +84,7 @@ def test_a_fuzzy_cloud_and_a_chain(spark, block_words):
     for _ in range(25):
         texts.append(link := edited(link, 2, draw))
     texts += [base[:40] + words(40, seed) for seed in range(10, 40)] + [base[60:] + base[:60]]
+    texts += [base[:9] * draw.randint(8, 16) + words(8, seed) for seed in range(40, 50)]
     draw.shuffle(texts)
     texts = {doc: " ".join(text) for doc, text in enumerate(texts)}
 
