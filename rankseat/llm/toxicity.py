@@ -153,7 +153,7 @@ def _tally(
     """How many examples above and within the lowest grade have each term, slice by slice."""
     for batch in text_slices(batches, _TALLY_BYTES):
         hashes, offsets = hasher().words_and_stems(batch["text"], _STEM_LENGTHS)
-        rows, terms, _ = count_terms(np.array(hashes), offsets, _TERM_BITS)
+        rows, terms, _ = count_terms(hashes, offsets, _TERM_BITS)
         marked = np.sort(2 * terms + (batch["grade"].to_numpy() > lowest)[rows])
         runs = run_offsets(marked >> 1)
         above = sums(marked & 1, runs)
@@ -171,7 +171,7 @@ class _FeatureFinder:
 
     def __call__(self, column: pa.Array) -> pa.ListArray:
         hashes, offsets = self._hasher.words_and_stems(column, _STEM_LENGTHS)
-        terms = (np.array(hashes) >> (64 - _TERM_BITS)).view(np.int64)
+        terms = (hashes >> (64 - _TERM_BITS)).view(np.int64)
         kinds, words = np.nonzero(self._may_count.take(terms >> (_TERM_BITS - _FILTER_BITS)))
         present = np.unique(owners(offsets)[words] << _TERM_BITS | terms[kinds, words])
         rows, terms = present >> _TERM_BITS, present & (2**_TERM_BITS - 1)
