@@ -64,15 +64,15 @@ def accepted_events(batch: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def _whole_deliveries(batch: DataFrame, transaction: Transaction) -> DataFrame:
-    """A delivery's files follow each other, so only one from the batch before can recur."""
+    """Widen the batch to the deliveries that it opens. Their later files then count as copies."""
     touched = sorted(batch.agg(F.collect_set("delivery")).first()[0])
-    new = set(touched) - set(transaction.notes.get("deliveries", []))
+    opened = [path for path in touched if path not in transaction.notes.get("deliveries", [])]
     transaction.notes["deliveries"] = touched
-    single_files = batch.where(F.col("delivery").isNull()).drop("delivery")
-    if not new:
-        return single_files
-    reader = batch.sparkSession.read.schema(single_files.schema)
-    return single_files.unionByName(reader.parquet(*map(unquote, new)))
+    if not opened:
+        return batch.drop("delivery")
+    others = batch.where(~F.col("delivery").isin(opened).eqNullSafe(True)).drop("delivery")
+    reader = batch.sparkSession.read.schema(others.schema)
+    return others.unionByName(reader.parquet(*map(unquote, opened)))
 
 
 def _require_order(arrivals: DataFrame, earlier: DataFrame) -> None:
