@@ -36,8 +36,8 @@ def resolve_clashes(
     with nothing. ``status`` is ``'moved'``, ``'clashing'``, or ``'kept'`` if the other side moved,
     and those moved have their new ``pref_rank``. ``times`` is the ``timetable``.
 
-    Each round makes at most one repair per person and term, the one to the best-ranked group, and
-    only the persons who had a clash take part.
+    Each pass makes many repairs at once, each to the best-ranked group possible, and only the
+    persons who had a clash take part.
     """
     spark = sizes.sparkSession
     booked = materialize(lookup(placements.select(*PERSON, "group_id"), times, GROUP, "inner"))
@@ -84,10 +84,11 @@ def _repairs(booked: DataFrame, options: DataFrame, sizes: DataFrame, split: boo
     seats = sizes.where(is_available()).select(
         *COURSE, F.col("group_id").alias("dst"), "members", free_seats().alias("free")
     )
-    wanted = options.join(clashing(booked).selectExpr(*PERSON, "group_id AS src"), PERSON)
+    clashes = lookup(booked, _double_booked(booked), MOMENT, "inner")
+    clashes = clashes.selectExpr(*PERSON, "group_id AS src", "slot AS old_slot", "count AS rivals")
+    wanted = options.join(clashes, PERSON)
     possible = lookup(wanted, booked.select(*MOMENT).distinct(), MOMENT, "left_anti")
-    possible = lookup(possible, seats, DST, "inner")
-    best = first_per_key(possible, ["person_id", "term"], ["pref_rank", "course_id"])
+    best = _compatible(lookup(possible, seats, DST, "inner"))
     seated = number_rows(best, DST, ["person_id"], "turn", split=split).where("turn <= free")
     seated = materialize(seated)
 
@@ -97,3 +98,14 @@ def _repairs(booked: DataFrame, options: DataFrame, sizes: DataFrame, split: boo
     )
     emptied = (F.col("leavers") == F.col("members")) & (F.col("last_leaver") < F.col("person_id"))
     return lookup(seated, leavers, DST).where(~emptied.eqNullSafe(True))
+
+
+def _compatible(repairs: DataFrame) -> DataFrame:
+    """Repairs that one person can make together: into different slots, and emptying no slot."""
+    best = first_per_key(repairs, PERSON, ["pref_rank"])
+    best = best.withColumn("untimed", F.when(F.col("slot").isNull(), F.col("course_id")))
+    best = first_per_key(best, [*MOMENT, "untimed"], ["pref_rank", "course_id"])
+    old_moment = ["person_id", "term", "old_slot"]
+    stays = F.when(F.count("*") == F.max("rivals"), F.min("course_id")).alias("stays")
+    marked = lookup(best, best.groupBy(*old_moment).agg(stays), old_moment)
+    return marked.where(~F.col("course_id").eqNullSafe(F.col("stays")))
