@@ -5,7 +5,9 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rankseat.llm.batches import flat_bytes, in_slices, strings_at
 from rankseat.llm.chunks import ChunkCache
@@ -15,7 +17,11 @@ END_ID = 0
 
 _SLICE_BYTES = 2**18
 _POOL_IDS = 2**23
-_CHUNKS_PER_CALL = 32
+_CHUNKS_PER_CALL = 64
+
+_LATIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# How byte-level vocabularies spell a space.
+_SPACE_SYMBOL = "Ġ"
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -43,6 +49,7 @@ class ByteBpe:
         self._tokenizer.no_truncation()
 
         vocabulary = self._tokenizer.get_vocab()
+        self._word_tokenizer = _for_plain_words(self._tokenizer, vocabulary)
         self.vocabulary_size = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -74,34 +81,50 @@ class ByteBpe:
         return np.insert(ids, offsets[1:], END_ID), offsets + np.arange(len(offsets))
 
     def _encode_chunks(self, chunks: pa.Array) -> np.ndarray:
-        """Put the ids of ``chunks`` in the pool, and return each one's start and length there.
-
-        A chunk that begins with the space before a word encodes the same after any other, so many
-        of those share a call. Their ids are told apart by the bytes that they cover.
+        """Put the ids of ``chunks`` in the pool, and return each one's start and length there."""
+        is_word = np.asarray(pc.match_substring_regex(chunks, _LATIN_WORD))
+        places = np.empty(len(chunks), np.int64)
+        for chosen, tokenizer in ((is_word, self._word_tokenizer), (~is_word, self._tokenizer)):
+            places[chosen] = self._add_to_pool(chunks.filter(chosen), tokenizer)
+        return places
+
+    def _add_to_pool(self, chunks: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
+        """A chunk that begins with the space before a word encodes the same after any other, so
+        many of those share a call. Their ids are told apart by the bytes that they cover.
         """
         data, offsets = flat_bytes(chunks)
         starts = offsets[:-1]
         second = data.take(starts + 1, mode="clip")
         joins = (data[starts] == ord(" ")) & (np.diff(offsets) > 1) & self._leads_word[second]
         joins[::_CHUNKS_PER_CALL] = False
-        calls = strings_at(data, np.append(starts[~joins], len(data)))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, calls.to_pylist())), self._pool.dtype)
+        calls = strings_at(data, np.append(starts[~joins], len(data))).to_pylist()
+        encoded = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in calls)
+        ids = np.fromiter(chain.from_iterable(one.ids for (one,) in encoded), self._pool.dtype)
 
         bounds = self._pooled + np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         self._pool[self._pooled : bounds[-1]] = ids
         self._pooled = bounds[-1]
         return (bounds[:-1] << 32) | np.diff(bounds)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+def _for_plain_words(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> Tokenizer:
+    """The same model without the split pattern, which takes half of the library's time.
+
+    Words between single spaces need no splitting, provided that no token reaches across a space.
+    """
+    spanning = (number for token, number in vocabulary.items() if _SPACE_SYMBOL in token[1:])
+    if not all(tokenizer.decode([number]).isspace() for number in spanning):
+        return tokenizer
+    unsplit = Tokenizer(tokenizer.model)
+    unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return unsplit
 
 
 def _require_plain_byte_level(settings: dict) -> None:
     splitter = settings["pre_tokenizer"] or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    reaches_out = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-        for token in settings["added_tokens"]
-    )
+    added = settings["added_tokens"]
+    reaches_out = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    reaches_out |= any(" " in token["content"] or token["content"].isalpha() for token in added)
     if not is_byte_level or splitter["add_prefix_space"] or settings["normalizer"] or reaches_out:
         raise ValueError("Expected a byte-level BPE tokenizer that leaves the text as it is.")

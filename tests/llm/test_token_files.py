@@ -21,7 +21,7 @@ from tests.llm.support import corpus, in_any_order, library_ids, odd_rows, prose
 from tests.support.checks import as_if_huge
 
 VOCABULARY = 50_257
-FRAGMENTS = [*"ab Z.,'\n\t\xa0　é1<|", "  ", "'s", " the", "<|endoftext|>", "x" * 14]
+FRAGMENTS = [*"ab Z.,'\n\t\xa0　é1<|", "  ", "'s", " the", " à", "<|endoftext|>", "x" * 14]
 
 
 @pytest.fixture(scope="module")
