@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from rankseat.filesystem import HadoopPath, OwnFolder
 from rankseat.plans.rows import no_rows, union_all
 from rankseat.plans.scratch import new_folder, write_and_read
-from rankseat.plans.skew import lookup
+from rankseat.plans.skew import lookup, task_rows
 
 MAX_PENDING_CHANGES = 16
 BUCKETS_SETTING = "spark.rankseat.storeBuckets"
@@ -214,10 +214,12 @@ class Store:
             return
         with self.transaction() as transaction:
             for name, content in tables.items():
-                if isinstance(content, DataFrame):
+                if not isinstance(content, DataFrame):
+                    transaction.declare(name, content)
+                elif content.count() > task_rows(self.spark):
                     transaction.write_in_buckets(name, content)
                 else:
-                    transaction.declare(name, content)
+                    transaction.write(name, content)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a transaction of its own, and return a scan of it."""

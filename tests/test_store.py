@@ -10,7 +10,7 @@ from rankseat.jobs.reports import write_course_reports
 from rankseat.plans.scratch import LoopTable, materialize, scratch_scope, shared_folder
 from rankseat.sources import store as store_module
 from rankseat.sources.store import Store
-from tests.support.checks import assert_same_rows
+from tests.support.checks import assert_same_rows, with_large_courses
 
 SCHEMA = "key bigint, value string"
 
@@ -78,7 +78,8 @@ def test_a_key_costs_its_bucket_and_the_pending_changes_however_long_the_history
 ):
     monkeypatch.setattr(store_module, "MAX_PENDING_CHANGES", 3)
     first = [(key, "first") for key in range(100)]
-    store.set_up({"keyed": frame(*first), "log": frame(*first)})
+    with with_large_courses(store.spark, above=50):
+        store.set_up({"keyed": frame(*first), "log": frame(*first)})
     buckets = set(store.snapshot().paths("keyed"))
     for number in range(7):
         change = frame((7, str(number)))
