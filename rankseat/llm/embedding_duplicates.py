@@ -3,13 +3,17 @@
 Equal vectors count as one. Each is coded in its nearest inverted list and, as a query, probes its
 few nearest. Within a list, table lookups give the distance from a query to every member's code.
 Allowing for the member's own coding error, that rules pairs out without losing any, and the exact
-cosine decides the rest. Long lists are cut into tiles of bounded size, and a tile reports only how
-many links each vector has and which vectors are connected, never the pairs.
+cosine decides the rest.
+
+Short neighbouring lists form a zone, so that a vector travels once for all its probes there. A
+crowded zone is cut into tiles of bounded size and work. A tile reports only how many links each
+vector has and which vectors are connected, never the pairs.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from math import isqrt
 
 import numpy as np
@@ -31,6 +35,8 @@ _FINDINGS = "key string, links bigint, root string"
 _QUERIES_AT_ONCE = 256
 _VALUES_AT_ONCE = 2**18
 _ROUNDING_ALLOWANCE = 1e-3
+# A probe counts as at least this many pairs, which bounds the number of queries in a tile.
+_LEAST_PAIRS = 64
 
 
 @dataclass(frozen=True)
@@ -38,14 +44,15 @@ class IndexSettings:
     """The index is fitted on at most ``sample_size`` vectors, and then takes in all of them.
 
     It has as many lists as the square root of the largest label's size, up to an eighth of the
-    sample, and as many probes as find ``recall`` of the pairs right at the threshold. A tile has
-    about ``tile_rows`` members and as many queries; this has no effect on the result.
+    sample, and as many probes as find ``recall`` of the pairs right at the threshold. A tile holds
+    about ``tile_rows`` members and looks up ``tile_pairs`` distances; neither affects the result.
     """
 
     sample_size: int = 32_768
     subspace_width: int = 8
     recall: float = 0.995
-    tile_rows: int = 2048
+    tile_rows: int = 8192
+    tile_pairs: int = 2**24
 
 
 def embedding_duplicates(
@@ -71,7 +78,7 @@ def embedding_duplicates(
     )
     findings = materialize(_search(vectors.drop("first_id"), threshold, settings))
 
-    links = findings.select(F.col("key").alias("high"), F.col("root").alias("low"))
+    links = findings.selectExpr("greatest(key, root) AS high", "least(key, root) AS low")
     components = connected_components(links.where("high != low"), "key")
     linked = materialize(
         vectors.join(findings.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
@@ -108,7 +115,7 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
 
 
 def _search(vectors: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """For each tile and linked vector in it: its links there, and the lowest key they lead to."""
+    """For each tile and linked vector in it: its links there, and a key that they lead to."""
     families = vectors.groupBy("family", F.size("vector").alias("width")).count()
     largest = families.orderBy(F.desc("count"), "family").first()
     if largest is None:
@@ -121,22 +128,30 @@ def _search(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
 
     encode = partial(_encode, quantiser=quantiser, probes=probes)
     schema = f"{vectors.schema.toDDL()}, probes array<int>, code array<tinyint>, error float"
-    tiles = _tiles(materialize(map_batches(vectors, encode, schema)), settings.tile_rows)
+    indexed = materialize(map_batches(vectors, encode, schema))
+    tiles = _tiles(_with_zones(indexed, families, lists, settings.tile_rows), settings)
+    tile = ["family", "zone", "member_block", "query_block"]
     link = partial(_link_tile, quantiser=quantiser, threshold=threshold)
-    return map_groups(tiles, ["family", "list", "member_block", "query_block"], [], link, _FINDINGS)
+    return map_groups(tiles, tile, [~F.col("is_member"), "key"], link, _FINDINGS)
 
 
-def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
-    """Bring every block of a list's members together with every block of its queries."""
-    visits = indexed.withColumn("list", F.explode("probes"))
-    is_home, blocks = F.col("list") == F.col("probes")[0], ["member_blocks", "query_blocks"]
-    sizes = visits.groupBy("family", "list").agg(
-        F.greatest(F.ceil(F.count_if(is_home) / tile_rows), F.lit(1)).alias("member_blocks"),
-        F.ceil(F.count("*") / tile_rows).alias("query_blocks"),
-    )
-    # Where few lists are long, this table proves small and spares the vectors a shuffle.
-    long_lists = materialize(sizes.where(F.col("query_blocks") > 1))
-    visits = lookup(visits, long_lists, ["family", "list"]).fillna(1, blocks)
+def _with_zones(indexed: DataFrame, families: DataFrame, lists: int, tile_rows: int) -> DataFrame:
+    """Add the ``zones`` of the probed lists. A family that fits a tile is a single zone."""
+    # Zones are planned half full, because their lists differ in length.
+    span = F.ceil(lists * tile_rows / (2 * F.col("count"))).alias("span")
+    large = materialize(families.where(F.col("count") > tile_rows).select("family", span))
+    zones = F.transform("probes", lambda number: (number / F.col("span")).cast("int"))
+    spanned = lookup(indexed, large, ["family"]).fillna(lists, "span")
+    return spanned.withColumn("zones", zones).drop("span")
+
+
+def _tiles(indexed: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Bring every block of a zone's members together with every block of its queries."""
+    visits = indexed.withColumn("zone", F.explode(F.array_distinct("zones")))
+    is_home, blocks = F.col("zone") == F.col("zones")[0], ["member_blocks", "query_blocks"]
+    # Where few zones are crowded, this table proves small and spares the vectors a shuffle.
+    crowded = materialize(_crowded_zones(indexed, settings))
+    visits = lookup(visits, crowded, ["family", "zone"]).fillna(1, blocks)
 
     def tile(member_block: Column, query_block: Column) -> Column:
         return F.struct(member_block.alias("member_block"), query_block.alias("query_block"))
@@ -147,13 +162,28 @@ def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
     is_asked_in = F.transform(query_blocks, lambda block: tile(as_member, block))
     tiles = F.when(is_home, F.array_union(asks_in, is_asked_in)).otherwise(asks_in)
     return (
-        visits.select(*indexed.columns, "list", *blocks, F.inline(tiles))
+        visits.select(*indexed.columns, "zone", *blocks, F.inline(tiles))
         .withColumn("is_member", is_home & (F.col("member_block") == as_member))
         .withColumn("is_query", F.col("query_block") == as_query)
-        .drop(*blocks)
+        .drop("zones", *blocks)
     )
 
 
+def _crowded_zones(indexed: DataFrame, settings: IndexSettings) -> DataFrame:
+    """The zones that need several tiles, with their numbers of member and query blocks."""
+    probed = indexed.select("family", "zones", F.posexplode("probes").alias("rank", "list"))
+    lists = probed.groupBy("family", F.col("zones")[F.col("rank")].alias("zone"), "list").agg(
+        F.count_if(F.col("rank") == 0).alias("members"), F.count("*").alias("queries")
+    )
+    member_blocks = F.greatest(F.ceil(F.sum("members") / settings.tile_rows), F.lit(1))
+    tiles = F.col("queries") / settings.tile_pairs * F.greatest("members", F.lit(_LEAST_PAIRS))
+    sizes = lists.groupBy("family", "zone").agg(
+        member_blocks.alias("member_blocks"),
+        F.ceil(F.sum(tiles) / member_blocks).alias("query_blocks"),
+    )
+    return sizes.where(F.greatest("member_blocks", "query_blocks") > 1)
+
+
 def _encode(batches: Batches, quantiser: ProductQuantiser, probes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         widths = pc.list_value_length(batch["vector"])
@@ -168,47 +198,91 @@ def _encode(batches: Batches, quantiser: ProductQuantiser, probes: int) -> Itera
                 yield pa.record_batch([*part.columns, *added], names)
 
 
+class _Vectors:
+    """Rows of a tile as arrays."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.keys = np.array(rows["key"].to_pylist())
+        self.copies, self.errors = rows["copies"].to_numpy(), rows["error"].to_numpy()
+        self.probes, self.codes = _matrix(rows["probes"]), _matrix(rows["code"])
+        self.values = rescaled(_matrix(rows["vector"]))
+        self.norms = np.linalg.norm(self.values, axis=1)
+
+
 def _link_tile(
     tile: Batches, quantiser: ProductQuantiser, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    rows = pa.concat_batches(list(tile))
-    keys, nodes = np.unique(rows["key"].to_pylist(), return_inverse=True)
-    copies = rows["copies"].to_numpy()
-    links, roots = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    for members, queries in _similar_pairs(rows, nodes, quantiser, threshold):
-        np.add.at(links, nodes[members], copies[queries])
-        np.add.at(links, nodes[queries], copies[members])
-        join_roots(roots, nodes[members], nodes[queries])
-    if len(linked := np.flatnonzero(links)):
-        columns = {"key": keys[linked], "links": links[linked], "root": keys[roots[linked]]}
-        yield pa.record_batch(columns)
+    """Hold the members, which come first and in order of key, and stream the queries past them."""
+    tile, leading = iter(tile), []
+    for batch in tile:
+        leading.append(batch)
+        if batch["is_member"].false_count:
+            break
+    if not leading[0]["is_member"].true_count:
+        return
+    members = _Vectors(pa.concat_batches([batch.filter(batch["is_member"]) for batch in leading]))
+    size = len(members.keys)
+    links, roots = np.zeros(size, np.int64), np.arange(size)
+
+    for batch in chain(leading, tile):
+        if not batch["is_query"].true_count:
+            continue
+        queries = _Vectors(batch.filter(batch["is_query"]))
+        # A query that is no member gets a node after theirs, for this batch only.
+        guests = size + np.arange(len(queries.keys))
+        places = np.searchsorted(members.keys[:-1], queries.keys)
+        nodes = np.where(members.keys[places] == queries.keys, places, guests)
+        links, roots = np.append(links, np.zeros_like(guests)), np.append(roots, guests)
+        for found, asking in _similar_pairs(members, queries, quantiser, threshold):
+            np.add.at(links, found, queries.copies[asking])
+            np.add.at(links, nodes[asking], members.copies[found])
+            join_roots(roots, found, nodes[asking])
+        yield _findings(queries.keys, links[size:], members.keys.take(roots[size:], mode="clip"))
+        links, roots = links[:size], roots[:size]
+    yield _findings(members.keys, links, members.keys[roots])
+
+
+def _findings(keys: np.ndarray, links: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"key": keys, "links": links, "root": roots}).filter(links > 0)
 
 
 def _similar_pairs(
-    rows: pa.RecordBatch, nodes: np.ndarray, quantiser: ProductQuantiser, threshold: float
+    members: _Vectors, queries: _Vectors, quantiser: ProductQuantiser, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The tile's links, as row numbers of members and of queries, a bounded number at a time."""
-    all_members, all_queries = np.flatnonzero(rows["is_member"]), np.flatnonzero(rows["is_query"])
-    if not (len(all_members) and len(all_queries)):
-        return
-    vectors, probes = rescaled(_matrix(rows["vector"])), _matrix(rows["probes"])
-    points, norms = quantiser.points(vectors), np.linalg.norm(vectors, axis=1)
-    codes, errors = _matrix(rows["code"])[all_members], rows["error"].to_numpy()[all_members]
-    reach = np.square(np.sqrt(2 - 2 * threshold) + errors + _ROUNDING_ALLOWANCE)[:, None]
-
-    for block in np.array_split(all_queries, 1 + len(all_queries) // _QUERIES_AT_ONCE):
-        distances = quantiser.squared_distances(points[block], rows["list"][0].as_py(), codes)
-        shortlist = np.argwhere(distances <= reach)
-        portions = 1 + len(shortlist) * vectors.shape[1] // _VALUES_AT_ONCE
-        for pairs in np.array_split(shortlist, portions):
-            members, queries = all_members[pairs[:, 0]], block[pairs[:, 1]]
+    """Links, as row numbers of members and of queries, a bounded number at a time."""
+    first_higher = np.searchsorted(members.keys, queries.keys, side="right")
+    for shortlist in _shortlists(members, queries, quantiser, threshold):
+        portions = 1 + shortlist.shape[1] * members.values.shape[1] // _VALUES_AT_ONCE
+        for found, asking in np.array_split(shortlist, portions, axis=1):
             # If each probes the other's home, the pair meets twice and only one meeting counts.
-            meets_again = (probes[members] == probes[queries, :1]).any(axis=1)
-            counts = ~meets_again | (nodes[queries] < nodes[members])
-            members, queries = members[counts], queries[counts]
-            products = np.einsum("ij,ij->i", vectors[members], vectors[queries])
-            similar = products / (norms[members] * norms[queries]) >= threshold
-            yield members[similar], queries[similar]
+            meets_again = (members.probes[found] == queries.probes[asking, :1]).any(axis=1)
+            counts = ~meets_again | (found >= first_higher[asking])
+            found, asking = found[counts], asking[counts]
+            products = np.einsum("ij,ij->i", members.values[found], queries.values[asking])
+            similar = products / (members.norms[found] * queries.norms[asking]) >= threshold
+            yield found[similar], asking[similar]
+
+
+def _shortlists(
+    members: _Vectors, queries: _Vectors, quantiser: ProductQuantiser, threshold: float
+) -> Iterator[np.ndarray]:
+    """List by list, the pairs of member and query that table lookups do not rule out."""
+    homes, visitors = _rows_by_list(members.probes[:, :1]), _rows_by_list(queries.probes)
+    points = quantiser.points(queries.values)
+    reach = np.square(np.sqrt(2 - 2 * threshold) + members.errors + _ROUNDING_ALLOWANCE)
+    for home in sorted(homes.keys() & visitors.keys()):
+        listed = homes[home]
+        for block in np.array_split(visitors[home], 1 + len(visitors[home]) // _QUERIES_AT_ONCE):
+            distances = quantiser.squared_distances(points[block], home, members.codes[listed])
+            found, asking = np.nonzero(distances <= reach[listed, None])
+            yield np.array([listed[found], block[asking]])
+
+
+def _rows_by_list(lists: np.ndarray) -> dict[int, np.ndarray]:
+    """For each list that a matrix names, the rows that do."""
+    order = np.argsort(lists, axis=None, kind="stable")
+    numbers, starts = np.unique(lists.ravel()[order], return_index=True)
+    return dict(zip(numbers.tolist(), np.split(order // lists.shape[1], starts[1:])))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -15,7 +15,7 @@ _CALIBRATION_PAIRS = 4096
 
 @dataclass(frozen=True)
 class ProductQuantiser:
-    """``centroids`` name the lists. ``codebooks`` has the codewords of each subspace."""
+    """``centroids`` name the lists, near ones together. ``codebooks`` has each subspace's words."""
 
     centroids: np.ndarray
     codebooks: np.ndarray
@@ -25,7 +25,7 @@ class ProductQuantiser:
         """Learn from vectors of one length, in random order."""
         subspaces = -(-sample.shape[1] // subspace_width)
         points = _unit_points(sample, subspaces * subspace_width)
-        centroids = _kmeans(points, lists)
+        centroids = _neighbours_together(_kmeans(points, lists))
         residuals = points - centroids[_nearest(points, centroids)]
         parts = np.split(residuals, subspaces, axis=1)
         return cls(centroids, np.array([_kmeans(part, _CODEWORDS) for part in parts]))
@@ -100,6 +100,16 @@ def _rank_of(remoteness: np.ndarray, lists: np.ndarray) -> np.ndarray:
     return (remoteness < np.take_along_axis(remoteness, lists[:, None], axis=1)).sum(axis=1)
 
 
+def _neighbours_together(centres: np.ndarray) -> np.ndarray:
+    """Order ``centres`` by halving them again and again along their widest direction."""
+    if len(centres) < 3:
+        return centres
+    offsets = centres - centres.mean(axis=0)
+    widest = np.linalg.svd(offsets, full_matrices=False).Vh[0]
+    halves = np.array_split(centres[np.argsort(offsets @ widest, kind="stable")], 2)
+    return np.concatenate([_neighbours_together(half) for half in halves])
+
+
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     points = points[: count * _POINTS_PER_CENTROID]
     centres = points[:count].copy()

@@ -9,6 +9,7 @@ from rankseat.llm.embedding_duplicates import IndexSettings, embedding_duplicate
 from rankseat.llm.jobs import near_duplicate_embeddings
 from rankseat.llm.quantiser import ProductQuantiser
 from tests.llm.support import frame, in_any_order
+from tests.support.checks import settings
 
 
 def embeddings(spark, rows):
@@ -38,13 +39,14 @@ def clustered():
 def test_recall_whatever_the_tiles(spark, clustered):
     vectors, labels = clustered
     rows = embeddings(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    whole, tiled = (
-        embedding_duplicates(rows, settings=IndexSettings(sample_size=1_000, tile_rows=size))
-        .orderBy("vec_id")
-        .collect()
-        for size in (2_048, 100)
-    )
-    assert whole == tiled
+
+    def search(**tiling):
+        index = IndexSettings(sample_size=1_000, **tiling)
+        return embedding_duplicates(rows, settings=index).orderBy("vec_id").collect()
+
+    whole = search()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        assert search(tile_rows=100, tile_pairs=10_000) == whole
 
     ids, links, components, kept = np.array(whole).T
     true_links, true_components = all_pairs(vectors, labels)
