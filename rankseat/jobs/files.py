@@ -13,9 +13,10 @@ from rankseat.operators.intake import CourseFiles, validate_course_files
 from rankseat.operators.occupancy import group_sizes, seed_placements
 from rankseat.operators.rosters import report_on
 from rankseat.operators.updates import PLACEMENT_COLUMNS
+from rankseat.plans.parallel import side_by_side
 from rankseat.plans.rows import no_rows
 from rankseat.plans.scratch import materialize
-from rankseat.sources.store import Store
+from rankseat.sources.store import Store, Transaction
 from rankseat.sources.tables import SCHEMAS
 from rankseat.sources.text_files import LINE_SCHEMA, Layout, read_lines, save_reports
 
@@ -56,16 +57,21 @@ def allocate_from_files(
         settings.capacity,
         settings.show_rank,
     )
-    courses, persons = materialize(courses), materialize(files.persons.drop("name"))
-    groups = materialize(with_capacity(files.groups, courses))
+    courses = materialize(courses)
+    persons, groups = side_by_side(
+        spark,
+        lambda: materialize(files.persons.drop("name")),
+        lambda: materialize(with_capacity(files.groups, courses)),
+    )
     placed = materialize(allocate(persons, groups, settings.mode, check_keys=False).placements())
 
     with Store(spark, output_dir).transaction() as transaction:
-        quarantine = transaction.write("quarantine", files.quarantine)
-        reasons = quarantine.groupBy(*COURSE, "kind", "reason").agg(F.count("*").alias("lines"))
-        transaction.write("rejected_courses", reasons)
-        transaction.write("placements", placed.select(*PLACEMENT_COLUMNS))
-        lines = report_on(courses, group_sizes(placed, groups), placed)
+        lines, *_ = side_by_side(
+            spark,
+            lambda: report_on(courses, group_sizes(placed, groups), placed),
+            lambda: transaction.write("placements", placed.select(*PLACEMENT_COLUMNS)),
+            lambda: _save_rejections(transaction, files.quarantine),
+        )
         return save_reports(transaction, lines, settings.layout)
 
 
@@ -83,15 +89,24 @@ def load_course_files(
     files = _read_course_files(spark, input_dir, settings)
     loaded = files.summary.where("loaded")
     with Store(spark, output_dir).transaction() as transaction:
-        persons = transaction.upsert("persons", files.persons, COURSE, clear=loaded)
+        persons, *_ = side_by_side(
+            spark,
+            lambda: transaction.upsert("persons", files.persons, COURSE, clear=loaded),
+            lambda: transaction.upsert("course_groups", files.groups, COURSE, clear=loaded),
+            lambda: transaction.upsert("quarantine", files.quarantine, COURSE, clear=files.summary),
+        )
         placements = seed_placements(persons).select(*PLACEMENT_COLUMNS)
         transaction.upsert("placements", placements, COURSE, clear=loaded)
-        transaction.upsert("course_groups", files.groups, COURSE, clear=loaded)
-        transaction.upsert("quarantine", files.quarantine, COURSE, clear=files.summary)
     placed_rows = F.when(F.col("loaded"), F.col("person_rows")).otherwise(0)
     return files.summary.withColumn("placed_rows", placed_rows)
 
 
+def _save_rejections(transaction: Transaction, quarantine: DataFrame) -> None:
+    stored = transaction.write("quarantine", quarantine)
+    reasons = stored.groupBy(*COURSE, "kind", "reason").agg(F.count("*").alias("lines"))
+    transaction.write("rejected_courses", reasons)
+
+
 def _read_course_files(spark: SparkSession, input_dir: str, settings: FileSettings) -> CourseFiles:
     """Read and validate both kinds of file. One kind may be missing, and then counts as empty."""
     paths = [f"{input_dir}/{name}" for name in (settings.persons_path, settings.groups_path)]

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import size_changes
 from rankseat.operators.signups import EVENT_RECENCY
+from rankseat.plans.parallel import side_by_side
 from rankseat.plans.rows import last_per_key, union_all
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import has_hot_key, lookup, sum_before
@@ -30,15 +31,21 @@ _TABLES = {
 
 def raise_overfull_alerts(events: DataFrame, store: Store, groups: DataFrame) -> DataStreamWriter:
     """Append to table ``alerts`` every event that lifts a group's demand just past its capacity."""
-    return commit_each_batch(events, store, _TABLES, partial(_update, groups=groups))
+    react = partial(_update, groups=groups)
+    return commit_each_batch(events, store, _TABLES, partial(take_arrivals, react=react))
 
 
 def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> None:
-    batch = take_arrivals(batch, transaction)
     events = accepted_events(batch, transaction.read_matching("first_choices", batch, PERSON))
-    first_choices = events.select(*PERSON, *EVENT_RECENCY, "pref_1")
-    transaction.upsert("first_choices", last_per_key(first_choices, PERSON, EVENT_RECENCY), PERSON)
+    newest = last_per_key(events.select(*PERSON, *EVENT_RECENCY, "pref_1"), PERSON, EVENT_RECENCY)
+    side_by_side(
+        transaction.spark,
+        lambda: transaction.upsert("first_choices", newest, PERSON),
+        lambda: _count_demand(events, transaction, groups),
+    )
+
 
+def _count_demand(events: DataFrame, transaction: Transaction, groups: DataFrame) -> None:
     old, new = F.col("previous.pref_1"), F.col("pref_1")
     switches = events.where(~old.eqNullSafe(new))
     changes = size_changes(switches.select(*COURSE, *ARRIVAL, old.alias("src"), new.alias("dst")))
@@ -59,6 +66,9 @@ def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> No
     ledger = materialize(ledger)
 
     alerts = ledger.where(is_alert).select("event_id", *GROUP, "received_at", "alert_no")
-    transaction.append("alerts", alerts)
     counters = last_per_key(ledger.select(*GROUP, *ARRIVAL, "demand", "alert_no"), GROUP, ARRIVAL)
-    transaction.upsert("demand", counters.drop(*ARRIVAL), GROUP)
+    side_by_side(
+        transaction.spark,
+        lambda: transaction.append("alerts", alerts),
+        lambda: transaction.upsert("demand", counters.drop(*ARRIVAL), GROUP),
+    )

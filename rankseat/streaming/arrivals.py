@@ -4,6 +4,7 @@ Streams that react to each event in turn need their batches in arrival order too
 come in that order; within one, rows and files may be in any.
 """
 
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rankseat.keys import COURSE, PERSON
 from rankseat.operators.signups import EVENT_RECENCY, without_withdrawn_preferences
+from rankseat.plans.parallel import side_by_side
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import has_hot_key, lookup, max_before
 from rankseat.sources.store import Transaction
@@ -23,22 +25,20 @@ class OutOfOrderError(ValueError):
     """An event was delivered after one of its course that had arrived later."""
 
 
-def take_arrivals(batch: DataFrame, transaction: Transaction) -> DataFrame:
-    """The events to react to in this batch, which are entered in table ``arrived``.
+def take_arrivals(
+    batch: DataFrame, transaction: Transaction, react: Callable[[DataFrame, Transaction], None]
+) -> None:
+    """Have ``react`` deal with the batch's events while they are entered in table ``arrived``.
 
     The first batch that touches a ``delivery`` takes all of it, so that results do not depend on
     the size of batches. Raises ``OutOfOrderError`` rather than drop or misplace an event.
     """
     events = _whole_deliveries(batch, transaction) if "delivery" in batch.columns else batch
-    arrivals = events.select(*COURSE, *ARRIVAL)
-    arrival = F.array(F.unix_micros("received_at"), "event_id")
-    first, last = arrivals.agg(F.min(arrival), F.max(arrival)).first()
-    latest = transaction.notes.get("latest_arrival", [])
-    if first and first < latest:
-        _require_order(arrivals, transaction.read_matching("arrived", arrivals, COURSE))
-    transaction.notes["latest_arrival"] = max(latest, last or [])
-    transaction.append("arrived", arrivals)
-    return events
+    side_by_side(
+        transaction.spark,
+        lambda: _enter_arrivals(events, transaction),
+        lambda: react(events, transaction),
+    )
 
 
 def accepted_events(batch: DataFrame, latest: DataFrame) -> DataFrame:
@@ -75,6 +75,17 @@ def _whole_deliveries(batch: DataFrame, transaction: Transaction) -> DataFrame:
     return others.unionByName(reader.parquet(*map(unquote, opened)))
 
 
+def _enter_arrivals(events: DataFrame, transaction: Transaction) -> None:
+    arrivals = events.select(*COURSE, *ARRIVAL)
+    arrival = F.array(F.unix_micros("received_at"), "event_id")
+    first, last = arrivals.agg(F.min(arrival), F.max(arrival)).first()
+    latest = transaction.notes.get("latest_arrival", [])
+    if first and first < latest:
+        _require_order(arrivals, transaction.read_matching("arrived", arrivals, COURSE))
+    transaction.notes["latest_arrival"] = max(latest, last or [])
+    transaction.append("arrived", arrivals)
+
+
 def _require_order(arrivals: DataFrame, earlier: DataFrame) -> None:
     """Only copies of ``earlier`` events may precede the latest earlier event of their course."""
     latest = earlier.groupBy(*COURSE).agg(F.max(F.struct(*ARRIVAL)).alias("latest"))

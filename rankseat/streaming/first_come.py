@@ -11,6 +11,7 @@ from rankseat.functions.preferences import rank_of
 from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import resize
 from rankseat.operators.signups import EVENT_RECENCY
+from rankseat.plans.parallel import side_by_side
 from rankseat.plans.rows import last_per_key
 from rankseat.plans.scratch import materialize
 from rankseat.sources.store import Store, Transaction
@@ -32,11 +33,12 @@ def seat_first_come(events: DataFrame, store: Store, groups: DataFrame) -> DataS
 
     Each event frees its sender's seat, and a submission then takes the best one free on its list.
     """
-    return commit_each_batch(events, store, _TABLES, partial(_update, groups=groups))
+    react = partial(_update, groups=groups)
+    return commit_each_batch(events, store, _TABLES, partial(take_arrivals, react=react))
 
 
 def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> None:
-    batch, group = take_arrivals(batch, transaction), F.col("group_id")
+    group = F.col("group_id")
     seats = transaction.read_matching("seats", batch, PERSON)
     held = seats.select(*PERSON, *EVENT_RECENCY, "pref_1", group.alias("held"))
     events = accepted_events(batch, held).drop("previous")
@@ -49,6 +51,10 @@ def _update(batch: DataFrame, transaction: Transaction, groups: DataFrame) -> No
 
     status = F.when(F.col("withdrawn"), "withdrawn").when(group.isNull(), "no_seat")
     labels = {"status": status.otherwise("seated"), "pref_rank": rank_of(group)}
-    transaction.upsert("seats", outcomes.withColumns(labels).select(*seats.columns), PERSON)
+    new_seats = outcomes.withColumns(labels).select(*seats.columns)
     moves = outcomes.select(*COURSE, F.col("held").alias("src"), group.alias("dst"))
-    transaction.upsert("sizes", resize(sizes, moves).drop("capacity"), GROUP)
+    side_by_side(
+        transaction.spark,
+        lambda: transaction.upsert("seats", new_seats, PERSON),
+        lambda: transaction.upsert("sizes", resize(sizes, moves).drop("capacity"), GROUP),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import fill_state, group_sizes, net_arrivals
 from rankseat.operators.updates import ORDER_RECENCY, PLACEMENT_COLUMNS, latest_move_orders
+from rankseat.plans.parallel import side_by_side
 from rankseat.plans.scratch import materialize
 from rankseat.sources.store import Store, Transaction
 from rankseat.streaming.sink import commit_each_batch
@@ -35,9 +36,15 @@ def _update(batch: DataFrame, transaction: Transaction) -> None:
     )
     newer = latest_move_orders(batch).join(stored, PERSON).where(recency > F.col("in_force"))
     newer = materialize(newer.drop("in_force"))
-    transaction.upsert("placements", newer.drop("src"), PERSON)
+    side_by_side(
+        transaction.spark,
+        lambda: transaction.upsert("placements", newer.drop("src"), PERSON),
+        lambda: _recount(newer, transaction),
+    )
+
 
-    moves = newer.select(*COURSE, "src", F.col("group_id").alias("dst"))
+def _recount(orders: DataFrame, transaction: Transaction) -> None:
+    moves = orders.select(*COURSE, "src", F.col("group_id").alias("dst"))
     resized = (
         transaction.read("occupancy", moves)
         .join(net_arrivals(moves), GROUP)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rankseat.keys import COURSE, PERSON
 from rankseat.operators.signups import PERSON_VALUES
+from rankseat.plans.parallel import side_by_side
 from rankseat.plans.rows import add_up
 from rankseat.plans.scratch import materialize
 from rankseat.sources.lines import is_bad, is_blank, is_good, parse_person_lines
@@ -36,9 +37,13 @@ def _update(batch: DataFrame, transaction: Transaction) -> None:
     lines = materialize(batch)
     good = lines.where(is_good()).select(*PERSON, *PERSON_VALUES)
     bad = lines.where(is_bad()).select(*COURSE, "line", F.col("status").alias("reason"))
-    transaction.upsert("tally", _new_tally(lines, transaction), COURSE)
-    transaction.append("staged_persons", good)
-    transaction.append("quarantine", bad)
+    tally = _new_tally(lines, transaction)
+    side_by_side(
+        transaction.spark,
+        lambda: transaction.upsert("tally", tally, COURSE),
+        lambda: transaction.append("staged_persons", good),
+        lambda: transaction.append("quarantine", bad),
+    )
 
 
 def _new_tally(lines: DataFrame, before: Snapshot) -> DataFrame:

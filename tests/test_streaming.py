@@ -132,8 +132,9 @@ def test_a_delivery_of_unsorted_files_gives_one_result_in_any_batches(
 def test_a_feed_that_is_out_of_order_within_a_course_is_refused(spark, tmp_path):
     def deliver(*events):
         rows = [(n, course, n, False, None, 1, 2, 3, moment(n), moment(n)) for n, course in events]
+        batch = spark.createDataFrame(as_arrow("signup_events", rows))
         with Store(spark, str(tmp_path)).transaction() as transaction:
-            take_arrivals(spark.createDataFrame(as_arrow("signup_events", rows)), transaction)
+            take_arrivals(batch, transaction, react=lambda *_: None)
 
     deliver((2, 1), (5, 1))
     deliver()
