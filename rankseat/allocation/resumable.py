@@ -1,8 +1,8 @@
 """An allocation that saves its state after every phase, so that it can stop and go on.
 
-The starting placements are saved once, and each phase adds only the picks that it made. The same
-commit notes which input the run belongs to and which phase it has finished, so other jobs may use
-the store in between. A phase that was cut off has no commit, and simply runs again.
+The starting placements and group sizes are saved once, and each phase adds only its picks and
+progress. The same commit notes which input the run belongs to and which phase it has finished, so
+other jobs may use the store in between. A phase that was cut off has no commit, and runs again.
 """
 
 from pyspark.sql import DataFrame
@@ -15,10 +15,11 @@ from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.integrity import require_unique_keys
 from rankseat.operators.occupancy import excess, group_sizes, is_overfull, resize, seed_placements
 from rankseat.operators.updates import PLACEMENT_COLUMNS, apply_moves
+from rankseat.plans.parallel import side_by_side
 from rankseat.plans.per_course import Extent, course_schema, measure_courses
 from rankseat.plans.rows import add_up, union_all
 from rankseat.plans.scratch import scratch_scope
-from rankseat.sources.store import Snapshot, Store
+from rankseat.sources.store import Snapshot, Store, Transaction
 
 LAST_PHASE = PHASES[-1].number
 
@@ -33,14 +34,22 @@ def start_allocation(store: Store, persons: DataFrame, groups: DataFrame) -> Non
     identity = _identity(persons, groups)
     if store.snapshot().notes.get(_RUN, {}).get("input") == identity:
         return
-    require_unique_keys(persons, groups)
+    seeded = seed_placements(persons).select(*PLACEMENT_COLUMNS, "pref_2", "pref_3")
+    capacities = groups.select(*GROUP, "capacity")
     with store.transaction() as saved:
-        seeded = seed_placements(persons).select(*PLACEMENT_COLUMNS, "pref_2", "pref_3")
-        start = saved.write("start", seeded)
-        sizes = saved.write("sizes", group_sizes(start, groups.select(*GROUP, "capacity")))
+        _, start, sizes = side_by_side(
+            store.spark,
+            lambda: require_unique_keys(persons, groups),
+            lambda: saved.write("start", seeded),
+            lambda: saved.write("start_sizes", group_sizes(seeded, capacities)),
+        )
         saved.declare("picks", course_schema(start, PICK_COLUMNS))
-        saved.write("progress", _progress(0, start, sizes, saved.read("picks")))
-        saved.notes[_RUN] = {"input": identity, "phase": 0, "extent": measure_courses(start, sizes)}
+        _, extent = side_by_side(
+            store.spark,
+            lambda: saved.write("progress", _progress(0, start, sizes, saved.read("picks"))),
+            lambda: measure_courses(start, sizes),
+        )
+        saved.notes[_RUN] = {"input": identity, "phase": 0, "extent": extent}
 
 
 def continue_allocation(store: Store, until_phase: int = LAST_PHASE) -> DataFrame:
@@ -52,15 +61,7 @@ def continue_allocation(store: Store, until_phase: int = LAST_PHASE) -> DataFram
         raise ValueError(f"No allocation was started in {store.folder}.")
     while store.snapshot().notes[_RUN]["phase"] < min(until_phase, LAST_PHASE):
         with scratch_scope(store.spark), store.transaction() as saved:
-            run, sizes = saved.notes[_RUN], saved.read("sizes")
-            phase, extent = PHASES[run["phase"]], Extent(*run["extent"])
-            picks = find_picks(saved_placements(saved), sizes, [phase], extent=extent)
-            saved.append("picks", picks)
-            sizes = saved.write("sizes", resize(sizes, picks))
-            saved.append("progress", _progress(phase.number, saved.read("progress"), sizes, picks))
-            if phase.number == LAST_PHASE:
-                saved.write("placements", saved_placements(saved).select(*PLACEMENT_COLUMNS))
-            run["phase"] = phase.number
+            _run_next_phase(saved)
     return store.read("progress")
 
 
@@ -69,6 +70,25 @@ def saved_placements(saved: Snapshot) -> DataFrame:
     return apply_moves(saved.read("start"), last_moves(saved.read("picks")).drop("role"))
 
 
+def _run_next_phase(saved: Transaction) -> None:
+    run = saved.notes[_RUN]
+    phase, extent = PHASES[run["phase"]], Extent(*run["extent"])
+    sizes = resize(saved.read("start_sizes"), saved.read("picks"))
+    picks = find_picks(saved_placements(saved), sizes, [phase], extent=extent)
+
+    def save_picks() -> None:
+        saved.append("picks", picks)
+        if phase.number == LAST_PHASE:
+            saved.write("placements", saved_placements(saved).select(*PLACEMENT_COLUMNS))
+
+    def save_progress() -> None:
+        progress = _progress(phase.number, saved.read("progress"), resize(sizes, picks), picks)
+        saved.append("progress", progress)
+
+    side_by_side(saved.spark, save_picks, save_progress)
+    run["phase"] = phase.number
+
+
 def _identity(persons: DataFrame, groups: DataFrame) -> str:
     """A checksum, whatever the row order, of all in the input that the allocation depends on."""
     rows = union_all(

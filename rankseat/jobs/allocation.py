@@ -44,7 +44,7 @@ def resume_allocation(
 ) -> DataFrame:
     """Allocate in two sittings that share only saved state, and show the progress per phase.
 
-    Stores the ``start``, then ``picks``, ``sizes`` and ``progress`` after every phase, and
+    Stores the ``start`` and ``start_sizes``, then ``picks`` and ``progress`` after every phase, and
     ``placements`` at the end. Run again on the same input and ``output_dir``, it does only the
     phases that are missing; on changed input it starts over.
     """

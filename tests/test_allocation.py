@@ -266,9 +266,10 @@ def test_a_stopped_allocation_goes_on_from_its_last_finished_phase(
     finished = store.snapshot().paths("progress")
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(resumable, "resize", lambda *_: 1 / 0)
+        patch.setattr(resumable, "_progress", lambda *_: 1 / 0)
         resumable.continue_allocation(store)
     assert store.snapshot().paths("progress") == finished
+    assert len(list((tmp_path / "picks").iterdir())) == len(store.snapshot().paths("picks")) + 1
 
     progress = resumable.continue_allocation(Store(spark, str(tmp_path)))
     assert store.snapshot().paths("progress")[:4] == finished
