@@ -1,46 +1,68 @@
 """Pack documents into training sequences so that neighbours in a sequence are related.
 
-The corpus is dealt into shards of a few megabytes, each with a BM25 index. A seed document opens a
-window, and its best-scoring unused neighbours fill the rest. The neighbour that overflows is cut,
-and its remainder is the seed of the next window. Only a shard's last window has any padding.
+A seed document opens a window, and its best-scoring unused BM25 neighbours in the whole corpus fill
+the rest. The neighbour that overflows is cut, and its remainder is the seed of the next window.
+Such a run of windows is a lane, and only a lane's last window has any padding.
+
+A corpus of one shard is one lane, filled within a task. A larger one has many lanes, whose seeds
+query all shards together and then take turns to claim neighbours. Every seed is scored against
+every unused document, so work grows with the square of the corpus. The lanes are planned in one
+process, from a few numbers per document; texts, ids and the index stay in the cluster.
 """
 
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankseat.llm.batches import binary_rows, row_bytes, text_slices
+from rankseat.llm.batches import binary_rows, text_slices
 from rankseat.llm.byte_bpe import ByteBpe
 from rankseat.llm.corpus import texts
-from rankseat.llm.ragged import offsets_of, ranges
-from rankseat.llm.retrieval import FREQUENCY_BITS, Bm25Index, CorpusStatistics
+from rankseat.llm.corpus_index import (
+    SHARD_COLUMNS,
+    CorpusIndex,
+    compressed,
+    decompressed,
+    each_row,
+    save_shards,
+    shard_row,
+)
+from rankseat.llm.ragged import offsets_of, owners, ranges
+from rankseat.llm.retrieval import bm25_index, invert, scores
 from rankseat.llm.tasks import Batches, map_batches, map_groups, per_worker
-from rankseat.llm.words import SLICE_BYTES, WordHasher, count_terms
+from rankseat.llm.words import WordHasher
 
 _PIECE_COLUMNS = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
     "sequence_id bigint, offset bigint"
 )
-# The census counts documents per class of words, and then documents, words and bytes in all.
-_COUNTERS = 2**FREQUENCY_BITS + 3
+_ENCODED_COLUMNS = (
+    f"{SHARD_COLUMNS}, words bigint, doc_ids array<bigint>, lengths array<bigint>, "
+    "query_sizes array<bigint>, ids binary"
+)
+# Longer lanes pad less and take more passes over the index.
+_LANE_WINDOWS = 64
+_MAX_LANES = 4096
+# The query terms and hits of one pass, at eight bytes each. Further lanes wait for the next pass.
+_VALUES_PER_PASS = 2**23
 
 
 def pack_by_retrieval(
     docs: DataFrame,
     tokenizer_file: bytes,
     window: int = 1024,
-    query_terms: int = 32,
     shard_bytes: int = 2**22,
 ) -> DataFrame:
     """One row per piece of a document; every id, the end id included, is in exactly one piece.
 
     A piece has ``doc_id``, ``start`` and ``length`` among its document's ``doc_tokens``, ``ids`` as
-    little-endian uint32, and its ``offset`` in a sequence. ``sequence_id`` has the shard in its
+    little-endian uint32, and its ``offset`` in a sequence. ``sequence_id`` has the lane in its
     upper 32 bits. A null or empty text is the end id alone, and a long one runs through as many
     windows as it needs. Every row is packed, repeated rows and null ids too. Among equal scores,
     and when nothing is related, the lowest ``doc_id`` comes next.
@@ -48,86 +70,145 @@ def pack_by_retrieval(
     rows = texts(docs)
     hasher = per_worker(docs.sparkSession, WordHasher)
     tokenizer = per_worker(docs.sparkSession, partial(ByteBpe, tokenizer_file))
-    corpus, total_bytes = _census(rows, hasher)
 
-    def pack_shard(shard: Batches) -> Iterator[pa.RecordBatch]:
-        filled = 0
-        # Only very many repeats of one row make a shard this large. It then gets several indexes.
-        for batch in text_slices(shard, 2 * shard_bytes):
+    def pack_whole(corpus: Batches) -> Batches:
+        batch = pa.concat_batches(list(corpus))
+        ids, offsets = tokenizer().encode(batch["text"])
+        words, word_offsets = hasher().words(batch["text"])
+        counts, lengths = invert(words, word_offsets), np.diff(offsets)
+        index = bm25_index(counts, np.diff(counts.offsets), len(batch), len(words))
+        terms, edges = index.queries(np.ones(len(batch), bool))
+        queries = np.split(terms, edges[1:-1])
+        order = retrieval_order(lambda seed: scores(index, queries[seed]), lengths.tolist(), window)
+        places = np.zeros((len(batch), 2), np.int64)
+        places[order, 1] = offsets_of(lengths[order])[:-1]
+        yield _pieces(batch["doc_id"], ids.astype("<u4"), lengths, places, window)
+
+    def encode(shard: Batches) -> Batches:
+        # Only very many repeats of one row make a shard this large. It then becomes several.
+        for part, batch in enumerate(text_slices(shard, 2 * shard_bytes)):
             ids, offsets = tokenizer().encode(batch["text"])
-            index = Bm25Index(*hasher().words(batch["text"]), corpus)
-            search = partial(index.scores, query_terms=query_terms)
-            order = retrieval_order(search, np.diff(offsets).tolist(), window, filled)
-            yield _pieces(batch, ids, offsets, order, window, filled)
-            filled += len(ids)
-
+            words, word_offsets = hasher().words(batch["text"])
+            counts = invert(words, word_offsets)
+            columns = {
+                **shard_row((part << 32) + batch["shard"][0].as_py(), counts, compressed),
+                "words": [len(words)],
+                "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                "lengths": [np.diff(offsets)],
+                "query_sizes": [np.bincount(counts.docs, minlength=len(batch))],
+                "ids": compressed(ids.astype("<u4")),
+            }
+            yield pa.record_batch(columns)
+
+    # Every row counts for a little more than its text, so that empty texts fill shards too.
+    total_bytes = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     shards = max(1, ceil(total_bytes / shard_bytes))
     order = ["doc_id", "text"]
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64(*order), F.lit(shards)).cast("int"))
-    return map_groups(dealt, ["shard"], order, pack_shard, _PIECE_COLUMNS, in_turn=True)
+    each_shard = partial(map_groups, dealt, ["shard"], order, in_turn=True)
+    if shards == 1:
+        return each_shard(pack_whole, _PIECE_COLUMNS)
+    return _pack_shards(save_shards(each_shard(encode, _ENCODED_COLUMNS)), window)
 
 
 def retrieval_order(
-    search: Callable[[int], np.ndarray], lengths: list[int], window: int, filled: int = 0
+    search: Callable[[int], np.ndarray], lengths: list[int], window: int
 ) -> np.ndarray:
-    """The order in which documents fill the windows, which already hold ``filled`` ids."""
+    """The order in which documents fill the windows of a single lane."""
     order, used = [0], np.zeros(len(lengths))
-    used[0], scores, filled = -np.inf, None, filled + lengths[0]
+    used[0], scores, filled = -np.inf, None, lengths[0]
     while len(order) < len(lengths):
         if scores is None:
             scores = search(order[-1]) + used
         best = int(scores.argmax())
         order.append(best)
         used[best] = scores[best] = -np.inf
-        if filled % window + lengths[best] > window or filled % window == 0:
+        if _opens_window(filled, lengths[best], window):
             scores = None
         filled += lengths[best]
     return np.array(order)
 
 
+def _opens_window(filled: int, length: int, window: int) -> bool:
+    return filled % window + length > window or filled % window == 0
+
+
+def _pack_shards(shards: DataFrame, window: int) -> DataFrame:
+    """Give every document a place in a lane, and cut it into pieces where it is stored."""
+    census = shards.select("shard", "size", "words", "doc_ids", "lengths", "query_sizes")
+    census = census.toArrow().sort_by("shard")
+
+    def by_shard(values: np.ndarray) -> dict[int, np.ndarray]:
+        edges = np.cumsum(census["size"].to_numpy())[:-1]
+        return dict(zip(census["shard"].to_pylist(), np.split(values, edges)))
+
+    by_id = pc.array_sort_indices(pc.list_flatten(census["doc_ids"]), null_placement="at_start")
+    lengths, query_sizes = (
+        pc.list_flatten(census[name]).take(by_id).to_numpy() for name in ("lengths", "query_sizes")
+    )
+    ranks = by_id.to_numpy().argsort()
+    index = CorpusIndex(shards, by_shard(ranks), pc.sum(census["words"]).as_py())
+    planned = _fill_lanes(index, lengths, query_sizes, window)
+    places = shards.sparkSession.sparkContext.broadcast(by_shard(planned[ranks]))
+
+    def cut(batches: Batches) -> Batches:
+        for row in each_row(batches):
+            ids, own = decompressed(row["ids"], "<u4"), places.value[row["shard"].as_py()]
+            yield _pieces(row["doc_ids"].values, ids, row["lengths"].values.to_numpy(), own, window)
+
+    return map_batches(shards.select("shard", "doc_ids", "lengths", "ids"), cut, _PIECE_COLUMNS)
+
+
+def _fill_lanes(
+    index: CorpusIndex, lengths: np.ndarray, query_sizes: np.ndarray, window: int
+) -> np.ndarray:
+    """The lane of each document, by rank, and how many ids precede it there.
+
+    A seed whose offers were all claimed by others asks again, and never settles for a worse one.
+    """
+    lanes = min(ceil(lengths.sum() / (window * _LANE_WINDOWS)), _MAX_LANES, len(lengths))
+    seeds, filled = np.arange(lanes), lengths[:lanes].copy()
+    places, unused = np.zeros((len(lengths), 2), np.int64), np.ones(len(lengths), bool)
+    places[seeds, 0], unused[seeds] = seeds, False
+    waiting, depth = deque(range(lanes)), 8 + lanes // (2 * index.shards)
+
+    def claim(lane: int, ranking: np.ndarray) -> bool:
+        """Add documents to the lane, and tell whether one of them became its next seed."""
+        for best in ranking[unused[ranking]]:
+            places[best], unused[best] = (lane, filled[lane]), False
+            filled[lane] += lengths[best]
+            if _opens_window(places[best, 1], lengths[best], window):
+                seeds[lane] = best
+                return True
+        return False
+
+    while unused.any():
+        values = np.cumsum(query_sizes[seeds[list(waiting)]] + depth * index.shards)
+        due = [waiting.popleft() for _ in range(max(1, np.searchsorted(values, _VALUES_PER_PASS)))]
+        served = sum(map(claim, due, index.neighbours(seeds[due], unused, depth)))
+        waiting.extend(due)
+        if 4 * served < 3 * len(due) and 2 * depth * index.shards <= _VALUES_PER_PASS:
+            depth *= 2
+    return places
+
+
 def _pieces(
-    batch: pa.RecordBatch,
-    ids: np.ndarray,
-    offsets: np.ndarray,
-    order: np.ndarray,
-    window: int,
-    filled: int,
+    doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, places: np.ndarray, window: int
 ) -> pa.RecordBatch:
-    """Lay the documents end to end in ``order``, and cut them wherever a window ends."""
-    lengths = np.diff(offsets)[order]
-    stream = ids.take(ranges(offsets[order], lengths)).astype("<u4")
-    doc_edges = offsets_of(lengths)
-    edges = np.union1d(doc_edges, np.arange(-filled % window, len(stream), window))
-    starts = edges[:-1]
-    docs = np.searchsorted(doc_edges, starts, side="right") - 1
+    """Cut documents, each at its place in a lane, wherever a window ends."""
+    lanes, before = places.T
+    spans = (before + lengths - 1) // window - before // window + 1
+    docs, windows = owners(offsets_of(spans)), ranges(before // window, spans)
+    positions = np.maximum(before[docs], windows * window)
+    starts = positions - before[docs]
+    edges = np.append(offsets_of(lengths)[docs] + starts, len(ids))
     columns = {
-        "doc_id": batch["doc_id"].take(order[docs]),
-        "start": starts - doc_edges[docs],
+        "doc_id": doc_ids.take(docs),
+        "start": starts,
         "length": np.diff(edges),
-        "ids": binary_rows(stream, edges),
+        "ids": binary_rows(ids, edges),
         "doc_tokens": lengths[docs],
-        "sequence_id": (batch["shard"][0].as_py() << 32) + (filled + starts) // window,
-        "offset": (filled + starts) % window,
+        "sequence_id": (lanes[docs] << 32) + windows,
+        "offset": positions % window,
     }
     return pa.record_batch(columns)
-
-
-def _census(rows: DataFrame, hasher: Callable[[], WordHasher]) -> tuple[CorpusStatistics, int]:
-    """The BM25 statistics of all rows, and their size with a little extra for each."""
-
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(_COUNTERS, np.int64)
-        for batch in text_slices(batches, SLICE_BYTES):
-            words, offsets = hasher().words(batch["text"])
-            np.add.at(counters, count_terms(words, offsets, FREQUENCY_BITS)[1], 1)
-            counters[-3:] += len(batch), len(words), row_bytes(batch).sum()
-        used = np.flatnonzero(counters)
-        yield pa.record_batch({"counter": used, "count": counters[used]})
-
-    partial_counts = map_batches(rows.select("text"), count, "counter bigint, count bigint")
-    used, totals = partial_counts.groupBy("counter").sum("count").toArrow().columns
-    counters = np.zeros(_COUNTERS, np.int64)
-    counters[used.to_numpy()] = totals.to_numpy()
-    frequencies, (documents, words, size) = counters[:-3], counters[-3:].tolist()
-    idf = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
-    return CorpusStatistics(idf.astype(np.float32), max(words, 1) / max(documents, 1)), size

@@ -1,54 +1,99 @@
 """A BM25 inverted index over one shard of a corpus, scored with the whole corpus's statistics."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from rankseat.llm.ragged import ranges, run_offsets
-from rankseat.llm.words import count_terms
-
-# Document frequencies are kept for this many bits of a word's hash, so their table has one size for
-# any corpus. Postings tell words apart by more.
-FREQUENCY_BITS = 18
-_TERM_BITS = 36
+from rankseat.llm.ragged import offsets_of, owners, ranges, run_offsets
 
 _K1, _B = 1.2, 0.75
 
+# A term that more than this share of all pairs have in common is cheaper in a matrix product.
+_DENSE_SHARE = 1 / 200
+_PAIRS_AT_ONCE = 2**17
+
+
+class Postings(NamedTuple):
+    """For each of the sorted ``terms``, which of ``size`` texts have it, and with what weight."""
+
+    terms: np.ndarray
+    offsets: np.ndarray
+    docs: np.ndarray
+    weights: np.ndarray
+    size: int
+
+    def only(self, kept: np.ndarray) -> "Postings":
+        """The postings of the texts marked as ``kept``, which are numbered anew."""
+        at = np.flatnonzero(kept.take(self.docs))
+        docs = offsets_of(kept).take(self.docs.take(at))
+        offsets = np.searchsorted(at, self.offsets)
+        return Postings(self.terms, offsets, docs, self.weights.take(at), int(kept.sum()))
+
+    def queries(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All terms of each text marked in ``seeds``, and the offsets of the texts among them."""
+        at = np.flatnonzero(seeds.take(self.docs))
+        at = at.take(self.docs.take(at).argsort(kind="stable"))
+        lengths = np.bincount(self.docs.take(at), minlength=self.size)[seeds]
+        return self.terms.take(np.searchsorted(self.offsets, at, "right") - 1), offsets_of(lengths)
+
+
+def invert(words: np.ndarray, offsets: np.ndarray) -> Postings:
+    """Postings weighted by how often a text has a term. A term is all 64 bits of a word's hash."""
+    terms, numbers = np.unique(words.view(np.int64), return_inverse=True)
+    pairs = np.sort(numbers << 32 | owners(offsets))
+    runs = run_offsets(pairs)
+    pairs, counts = pairs[runs[:-1]], np.diff(runs).astype(np.float32)
+    docs = (pairs & 2**32 - 1).astype(np.int32)
+    return Postings(terms, run_offsets(pairs >> 32), docs, counts, len(offsets) - 1)
+
+
+def bm25_index(counts: Postings, frequencies: np.ndarray, documents: int, words: int) -> Postings:
+    """Weigh ``counts`` by their terms' document ``frequencies`` in a corpus of the given size."""
+    lengths = np.bincount(counts.docs, counts.weights, counts.size)
+    damping = _K1 * (1 - _B + _B * lengths * documents / max(words, 1))
+    idf = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
+    saturation = counts.weights / (counts.weights + damping.take(counts.docs)) * (_K1 + 1)
+    weights = np.repeat(idf, np.diff(counts.offsets)) * saturation
+    return counts._replace(weights=weights.astype(np.float32))
+
+
+def scores(index: Postings, query: np.ndarray) -> np.ndarray:
+    """Every document's score for one query, whose terms are all in the index."""
+    at = ranges(*_lists(index, np.searchsorted(index.terms, query)))
+    return np.bincount(index.docs.take(at), index.weights.take(at), index.size).astype(np.float32)
 
-class CorpusStatistics(NamedTuple):
-    """The inverse document frequency of each class of words, and the mean words per document."""
 
-    idf: np.ndarray
-    mean_words: float
+def score_matrix(index: Postings, queries: Postings) -> np.ndarray:
+    """A row of every document's score for each of many queries."""
+    found = np.searchsorted(index.terms, queries.terms)
+    shared = np.flatnonzero(found < len(index.terms))
+    shared = shared[index.terms.take(found.take(shared)) == queries.terms.take(shared)]
+    query_starts, askers = _lists(queries, shared)
+    starts, holders = _lists(index, found.take(shared))
 
+    dense = askers * holders > _DENSE_SHARE * queries.size * index.size
+    asked = _matrix(queries, query_starts[dense], askers[dense])
+    totals = asked.T @ _matrix(index, starts[dense], holders[dense])
 
-class Bm25Index:
-    """Postings from each term to the documents that have it, with their BM25 weight."""
+    rare = np.flatnonzero(~dense & (holders > 0))
+    rows = queries.docs.take(ranges(query_starts[rare], askers[rare])).astype(np.int64)
+    starts, holders = (np.repeat(column[rare], askers[rare]) for column in (starts, holders))
+    for low, high in pairwise(run_offsets(np.cumsum(holders) // _PAIRS_AT_ONCE)):
+        at = ranges(starts[low:high], holders[low:high])
+        cells = np.repeat(rows[low:high] * index.size, holders[low:high]) + index.docs.take(at)
+        np.add.at(totals.reshape(-1), cells, index.weights.take(at).astype(np.float64))
+    return totals.astype(np.float32)
 
-    def __init__(self, words: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics):
-        self._size = len(offsets) - 1
-        docs, terms, counts = count_terms(words, offsets, _TERM_BITS)
-        damping = _K1 * (1 - _B + _B * np.diff(offsets) / corpus.mean_words)
-        idf = corpus.idf.take(terms >> (_TERM_BITS - FREQUENCY_BITS))
-        weights = (idf * counts * (_K1 + 1) / (counts + damping.take(docs))).astype(np.float32)
 
-        position_bits = 63 - _TERM_BITS
-        by_term = np.sort(terms << position_bits | np.arange(len(terms)))
-        lists = run_offsets(by_term >> position_bits)
-        by_term &= 2**position_bits - 1
-        self._docs, self._weights = docs.take(by_term), weights.take(by_term)
-        self._list_starts, self._list_lengths = lists[:-1], np.diff(lists)
+def _lists(postings: Postings, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = postings.offsets.take(numbers)
+    return starts, postings.offsets.take(numbers + 1) - starts
 
-        # A document's own terms, as far as another document has them too.
-        list_of = np.empty(len(terms), np.int32)
-        list_of[by_term] = np.repeat(np.arange(len(lists) - 1), self._list_lengths)
-        shared = np.flatnonzero(self._list_lengths.take(list_of) > 1)
-        self._own_lists, self._own_weights = list_of.take(shared), weights.take(shared)
-        self._own_offsets = np.searchsorted(docs.take(shared), np.arange(self._size + 1)).tolist()
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's score for the query made of the seed's weightiest terms."""
-        own = slice(self._own_offsets[seed], self._own_offsets[seed + 1])
-        query = self._own_lists[own][self._own_weights[own].argsort(kind="stable")[-query_terms:]]
-        postings = ranges(self._list_starts.take(query), self._list_lengths.take(query))
-        return np.bincount(self._docs.take(postings), self._weights.take(postings), self._size)
+def _matrix(postings: Postings, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Lists as rows, in double precision so that equal texts tie in whatever order terms add up."""
+    at, matrix = ranges(starts, lengths), np.zeros((len(starts), postings.size))
+    cells = np.repeat(np.arange(len(starts)) * postings.size, lengths) + postings.docs.take(at)
+    matrix.reshape(-1)[cells] = postings.weights.take(at)
+    return matrix

@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rankseat.llm import packing, retrieval
 from rankseat.llm.jobs import pack_documents
 from rankseat.llm.packing import pack_by_retrieval, retrieval_order
-from rankseat.llm.retrieval import FREQUENCY_BITS, Bm25Index, CorpusStatistics
+from rankseat.llm.retrieval import bm25_index, invert, score_matrix, scores
 from rankseat.llm.words import WordHasher
 from tests.llm.support import corpus, in_any_order, library_ids, odd_rows, prose, words
 
@@ -61,7 +62,9 @@ def test_sequences_keep_to_a_topic_in_any_row_order(spark, tokenizer_file):
     assert in_any_order(again.collect()) == in_any_order(pieces)
 
 
-def test_scores_are_bm25():
+@pytest.mark.parametrize("dense_share", [0, 0.25, 1])
+def test_scores_are_bm25(monkeypatch, dense_share):
+    monkeypatch.setattr(retrieval, "_DENSE_SHARE", dense_share)
     draw, vocabulary = np.random.default_rng(1), sorted(set(words(40, seed=1)))
     documents = [Counter(draw.choice(vocabulary, draw.integers(0, 60))) for _ in range(30)]
     mean = sum(document.total() for document in documents) / len(documents)
@@ -72,13 +75,41 @@ def test_scores_are_bm25():
         damping = 1.2 * (0.25 + 0.75 * document.total() / mean)
         return sum(idf[word] * document[word] * 2.2 / (document[word] + damping) for word in query)
 
-    hasher, table = WordHasher(), np.zeros(2**FREQUENCY_BITS)
-    table[hasher.words(pa.array(vocabulary))[0] >> (64 - FREQUENCY_BITS)] = list(idf.values())
-    texts = pa.array([" ".join(document.elements()) for document in documents])
-    index = Bm25Index(*hasher.words(texts), CorpusStatistics(table, mean))
+    hasher = WordHasher()
+    hashes, offsets = hasher.words(pa.array([" ".join(doc.elements()) for doc in documents]))
+    counts = invert(hashes, offsets)
+    index = bm25_index(counts, np.diff(counts.offsets), len(documents), len(hashes))
+    terms, edges = index.queries(np.ones(len(documents), bool))
+    matrix = score_matrix(index, invert(terms, edges))
     for seed, query in enumerate(documents):
         expected = [score(query, document) for document in documents]
-        assert np.allclose(np.delete(index.scores(seed, 100), seed), np.delete(expected, seed))
+        assert np.allclose(scores(index, terms[edges[seed] : edges[seed + 1]]), expected)
+        assert np.allclose(matrix[seed], expected)
+
+
+def lanes_of(spark, tokenizer_file, texts, window=1024, **options):
+    docs, lanes = corpus(spark, list(enumerate(texts))), defaultdict(list)
+    pieces = pack_by_retrieval(docs, tokenizer_file, window, **options).where("start = 0").collect()
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        lanes[piece.sequence_id >> 32].append(piece.doc_id)
+    return list(lanes.values())
+
+
+def test_seeds_reach_every_shard(spark, tokenizer_file):
+    draw, vocabulary = np.random.default_rng(2), words(400, seed=2)
+    texts = [" ".join(draw.choice(vocabulary, draw.integers(0, 20))) for _ in range(100)]
+    whole = lanes_of(spark, tokenizer_file, texts)
+    assert lanes_of(spark, tokenizer_file, texts, shard_bytes=3000) == whole
+
+
+def test_lanes_that_want_the_same_documents_take_the_next_best(spark, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(packing, "_LANE_WINDOWS", 4)
+    # Every seed ranks these alike: the more repeats, the better.
+    texts = ["tea " * n for n in range(1, 61)]
+    lanes = lanes_of(spark, tokenizer_file, texts, 16, shard_bytes=6000)
+    assert sorted(doc for lane in lanes for doc in lane) == list(range(60))
+    assert [lane[:2] for lane in lanes[:10]] == [[n, 59 - n] for n in range(10)]
+    assert all(lane[1:] == sorted(lane[1:], reverse=True) for lane in lanes)
 
 
 def test_the_document_that_opens_a_window_is_its_seed():
