@@ -112,6 +112,13 @@ def test_lanes_that_want_the_same_documents_take_the_next_best(spark, tokenizer_
     assert all(lane[1:] == sorted(lane[1:], reverse=True) for lane in lanes)
 
 
+@pytest.mark.parametrize("shard_bytes", [2**22, 300])
+def test_the_lightest_word_of_a_seed_counts(spark, tokenizer_file, shard_bytes):
+    weighty = " ".join(f"w{n}" for n in range(40))
+    texts = [f"{weighty} tea", weighty, "unrelated", "tea", "tea"]
+    assert lanes_of(spark, tokenizer_file, texts, shard_bytes=shard_bytes) == [[0, 1, 3, 4, 2]]
+
+
 def test_the_document_that_opens_a_window_is_its_seed():
     seeds = []
 
