@@ -43,6 +43,9 @@ SENTENCE_OPENERS = """
 
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 
+# A span is a window as one number: its position, and this much for each token of its width.
+_WIDER = 2**32
+
 # The most window hashes that are broadcast, at eight bytes each. More are joined by a shuffle.
 MAX_BROADCAST_WINDOWS = 5_000_000
 
@@ -53,7 +56,8 @@ class Criteria:
 
     Consistent alignments must cover ``min_tokens`` of the item's tokens, or ``min_share`` of them.
     An item shorter than ``window`` is a single window. A window with fewer than ``min_literals``
-    ordinary words matches only with its own values, and an item of fewer tokens matches nothing.
+    ordinary words matches with its own values, or as part of a window widened until it has that
+    many. An item of fewer tokens matches nothing.
     An alignment's consistency is 1 if item values and document values pair off one to one, and
     falls with every value that has a second partner.
     """
@@ -76,8 +80,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     known = items.select("window").distinct()
     known = F.broadcast(known) if windows <= MAX_BROADCAST_WINDOWS else known
     corpus = docs.select(document_key().alias("document"), whole_text().alias("text"))
+    plain = sorted(width for width in widths if width <= criteria.window) or [criteria.window]
+    widest = max(widths, default=0)
     hits = (
-        _windows(corpus, sorted(widths) or [criteria.window])
+        _windows(corpus, plain, criteria, F.lit(widest) if widest > criteria.window else None)
         .withColumn("window", _window_key(criteria))
         .select("document", "window", "position", _in_window("tokens").alias("found"))
         .join(known, "window", "left_semi")
@@ -165,7 +171,8 @@ def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
         return F.when(_is_slot(symbol), F.struct(offset.alias("offset"), value.alias("value")))
 
     width = F.least(F.size("tokens"), F.lit(criteria.window))
-    windows = _windows(forms, [width]).where(F.col("width") >= criteria.min_literals)
+    windows = _windows(forms, [width], criteria, F.size("tokens"))
+    windows = windows.where(F.col("width") >= criteria.min_literals)
     return windows.select(
         "item_id",
         "wording",
@@ -177,24 +184,69 @@ def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     ).distinct()
 
 
-def _windows(rows: DataFrame, widths: list[int | Column]) -> DataFrame:
-    """A row for each ``position`` and ``width`` in the ``template`` of ``text``."""
-    last = F.size("template") - F.col("width")
+def _windows(
+    rows: DataFrame, widths: list[int | Column], criteria: Criteria, widest: Column | None
+) -> DataFrame:
+    """A row for each ``position`` and ``width`` in the ``template`` of ``text``.
+
+    Given ``widest``, the widened windows of up to that many tokens are among them.
+    """
+    rows = rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+    rows = rows.withColumn("template", F.transform("tokens", _symbol))
+    size, span = F.size("template"), F.col("span")
+    spans = [_spans(F.lit(0), width, size - width + 1, 1) for width in map(F.lit, widths)]
+    if widest is not None:
+        rows, spans = _with_widened(rows, criteria, widest), [*spans, F.col("widened")]
     return (
-        rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("template", F.transform("tokens", _symbol))
-        .withColumn("width", F.explode(F.array(*map(F.lit, widths))))
-        .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        rows.withColumn("span", F.explode(F.concat(*spans)))
+        .withColumn("width", F.shiftright(span, 32).cast("int"))
+        .withColumn("position", (span % _WIDER).cast("int"))
     )
 
 
+def _with_widened(rows: DataFrame, criteria: Criteria, widest: Column) -> DataFrame:
+    """Add ``widened``: windows of too few ordinary words, grown either way until they have enough.
+
+    Each holds a run of ``min_literals`` such words and the slots just before or just after it.
+    """
+    literals, run = F.col("literals"), criteria.min_literals
+
+    def is_sparse(n: Column) -> Column:
+        return literals[n + run] - literals[n - 1] - 1 > criteria.window
+
+    def around(n: Column) -> Column:
+        first, last = literals[n], literals[n + run - 1]
+        least = F.greatest(last - first + 1, F.lit(criteria.window + 1))
+        before = F.least(last - literals[n - 1], widest) - least + 1
+        after = F.least(literals[n + run] - first, widest) - least + 1
+        ending = _spans(last - least + 1, least, before, _WIDER - 1)
+        return F.array_union(ending, _spans(first, least, after, _WIDER))
+
+    places = F.transform("template", lambda symbol, at: F.when(~_is_slot(symbol), at))
+    fenced = F.concat(F.array(F.lit(-1)), F.array_compact(places), F.array(F.size("template")))
+    runs = _spans(F.lit(1), F.lit(0), F.size(literals) - run - 1, 1)
+    widened = F.flatten(F.transform(F.filter(runs, is_sparse), around))
+    return rows.withColumn("literals", fenced).withColumn("widened", widened)
+
+
+def _spans(position: Column, width: Column, count: Column, step: int) -> Column:
+    """``count`` spans from this one on, or none if ``count`` is not positive."""
+    first = width.cast("bigint") * _WIDER + position
+    spans = F.sequence(first, first + (count - 1) * step, F.lit(step))
+    return F.when(count > 0, spans).otherwise(F.array())
+
+
 def _window_key(criteria: Criteria) -> Column:
     """The hash of a window's template, or of its very words if the template says too little."""
     width, template, position = F.col("width"), F.col("template"), F.col("position")
     symbols = [F.when(width > n, template[position + n]) for n in range(criteria.window)]
     slots = sum(F.when(_is_slot(symbol), 1).otherwise(0) for symbol in symbols)
     is_telling = width - slots >= criteria.min_literals
-    return F.when(is_telling, F.xxhash64(*symbols)).otherwise(_literal_key())
+    return (
+        F.when(width > criteria.window, F.xxhash64(_in_window("template")))
+        .when(is_telling, F.xxhash64(*symbols))
+        .otherwise(_literal_key())
+    )
 
 
 def _literal_key() -> Column:

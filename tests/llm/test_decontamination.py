@@ -37,7 +37,7 @@ CASES = {
     RENAMED: (True, 2, 1, 1.0, 5),
     ORIGINAL.lower().replace(".", " ;\n"): (True, 2, 1, 1.0, 0),
     ORIGINAL.upper(): (True, 2, 1, 1.0, 0),
-    RENAMED.replace("returns", "quite unexpectedly returns"): (True, 2, 1, 38 / 39, 5),
+    RENAMED.replace("returns", "quite unexpectedly returns"): (True, 2, 1, 1.0, 5),
     " ".join(PASSAGE.split()[10:25]): (True, 1, 2, 0.25, 0),
     "Which river runs past Cairo?": (True, 1, 3, 1.0, 1),
     prose(20, seed=2): (True, 1, None, 1.0, 0),
@@ -70,6 +70,25 @@ def test_cases_and_odd_rows(spark, monkeypatch, broadcast_windows):
     assert in_any_order(flags.collect()) == in_any_order(expected)
 
 
+def test_items_dense_in_slots_are_found_with_other_values(spark):
+    def listing(start):
+        return f"add up {' '.join(map(str, range(start, start + 30)))} by hand {start} kg"
+
+    purchase = "{} buys {} kg for {} dollars and {} buys {} kg for {} dollars"
+    items = [(1, purchase.format("Ann", 3, 12, "Bob", 5, 20)), (2, listing(1))]
+    cases = {
+        purchase.format("Eve", 4, 15, "Tim", 6, 22): (True, 1, 1, 1.0, 6),
+        listing(101): (True, 1, 2, 1.0, 30),
+        purchase.format("Eve", 4, 4, "Eve", 4, 4): CLEAN,
+        purchase.format("Eve", 4, 15, "Tim", 6, 22).replace("and", "or"): CLEAN,
+        listing(101).replace("hand", "heart"): CLEAN,
+    }
+    docs = corpus(spark, [(doc, f"Page 7 {text} 8 of 9") for doc, text in enumerate(cases)])
+    flags = flag_contamination(docs, benchmark(spark, items)).collect()
+    expected = [(doc, *verdict) for doc, verdict in enumerate(cases.values())]
+    assert in_any_order(flags) == in_any_order(expected)
+
+
 def test_only_the_leaking_text_of_an_id_is_dropped(spark):
     docs = corpus(spark, [*odd_rows(), (None, RENAMED), (9006, PASSAGE), (9006, PASSAGE)])
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
