@@ -119,6 +119,16 @@ def test_the_lightest_word_of_a_seed_counts(spark, tokenizer_file, shard_bytes):
     assert lanes_of(spark, tokenizer_file, texts, shard_bytes=shard_bytes) == [[0, 1, 3, 4, 2]]
 
 
+@pytest.mark.parametrize("shard_bytes", [2**22, 300])
+def test_words_with_similar_hashes_keep_their_own_frequency(spark, tokenizer_file, shard_bytes):
+    vocabulary = [f"w{n}" for n in range(5000)]
+    hashes = WordHasher().words(pa.array(vocabulary))[0]
+    closest = np.diff(np.sort(hashes)).argmin()
+    rare, common = (vocabulary[n] for n in hashes.argsort()[closest : closest + 2])
+    texts = [f"{rare} tea", "tea", "tea", rare, *[common] * 10]
+    assert lanes_of(spark, tokenizer_file, texts, shard_bytes=shard_bytes)[0][:4] == [0, 3, 1, 2]
+
+
 def test_the_document_that_opens_a_window_is_its_seed():
     seeds = []
 
