@@ -47,6 +47,11 @@ def test_ids_stay_right_when_the_cache_fills_up(tokenizer_file, monkeypatch):
         assert encoded(tokenizer, [text]) == [library_ids(text)]
 
 
+def test_a_text_that_spans_slices_has_one_end_id(tokenizer):
+    texts = [prose(20_000, seed=1), "", prose(90_000, seed=2), f" {prose(9, seed=3)}"]
+    assert encoded(tokenizer, texts) == list(map(library_ids, texts))
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused(tokenizer_file):
     lowering = json.loads(tokenizer_file) | {"normalizer": {"type": "Lowercase"}}
     with pytest.raises(ValueError, match="byte-level"):
