@@ -24,13 +24,15 @@ class Rule(NamedTuple):
     """The leftmost non-overlapping matches of a Java pattern, which must not match nothing.
 
     The secret is the match's ``group``, which must end where the match does; a lookahead can state
-    what follows. A match whose secret is shorter than ``min_length`` is dropped.
+    what follows. A match whose secret is shorter than ``min_length`` is dropped. Its span covers
+    the secret, or else the ``whole_match``.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -58,6 +60,8 @@ RULES = (
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=4),
 )
+# A mask hides only the value of an assignment, whereas a report locates it with its keyword.
+REPORT_RULES = tuple(rule._replace(whole_match=rule.kind == "assign") for rule in RULES)
 
 _TABLES = {
     "scanned": "blob_id string, rule_versions array<string>",
@@ -176,13 +180,12 @@ def _matches(rule: Rule) -> Column:
     )
 
     def measure(part: Column, number: Column) -> Column:
-        length = F.length(part["secret"])
         return F.struct(
             F.lit(rule.version).alias("rule_version"),
             number.alias("number"),
             (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
-            length.alias("length"),
-            (length >= rule.min_length).alias("counts"),
+            F.length(part["match" if rule.whole_match else "secret"]).alias("length"),
+            (F.length(part["secret"]) >= rule.min_length).alias("counts"),
         )
 
     applies = F.array_contains("rule_versions", rule.version) & text.rlike(rule.pattern)
