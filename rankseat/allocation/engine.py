@@ -115,14 +115,14 @@ def find_picks(
         Mode.BULK: (lottery_picks_in_task, bulk_picks, [ticket("person_id").alias("ticket")]),
     }[Mode(mode)]
     seated = placed.dropna(subset="group_id")
-    contested = lookup(seated, _contested_courses(sizes), COURSE, "left_semi")
     return solve_per_course(
-        contested.select(*COURSE, *order, "person_id", "group_id", "pref_2", "pref_3"),
-        sizes.select(*GROUP, "members", "capacity"),
+        seated.select(*COURSE, *order, "person_id", "group_id", "pref_2", "pref_3"),
+        _contested_sizes(sizes),
         PICK_COLUMNS,
         in_task=partial(in_task, phases=phases),
         across_tasks=partial(_picks_across_tasks, phases=phases, phase_picks=phase_picks),
         extent=extent or measure_courses(placed, sizes),
+        needs_groups=True,
     )
 
 
@@ -139,7 +139,7 @@ def _picks_across_tasks(
     log = [no_picks]
     for phase in phases:
         sizes = size_table.save(sizes)
-        contested = _contested_courses(sizes)
+        contested = materialize(_contested_courses(sizes))
         if contested.isEmpty():
             break
         placed = placed_table.save(lookup(placed, contested, COURSE, "left_semi"))
@@ -149,6 +149,11 @@ def _picks_across_tasks(
     return number_rows(union_all(log), COURSE, ["phase", "turn"], "step")
 
 
+def _contested_sizes(sizes: DataFrame) -> DataFrame:
+    contested = lookup(sizes, _contested_courses(sizes), COURSE, "left_semi")
+    return materialize(contested.select(*GROUP, "members", "capacity"))
+
+
 def _contested_courses(sizes: DataFrame) -> DataFrame:
     """The courses that have both an overfull and an available group."""
     both = F.bool_or(is_overfull()) & F.bool_or(is_available())

@@ -9,7 +9,7 @@ from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.occupancy import group_sizes, is_overfull, placed_persons
 from rankseat.plans.rows import union_all
 from rankseat.plans.scratch import materialize
-from rankseat.plans.skew import has_hot_key, is_hot, lookup, number_rows
+from rankseat.plans.skew import has_hot_key, lookup, number_rows, task_rows
 
 ROSTER_PAGE_SIZE = 1_000
 
@@ -81,6 +81,18 @@ def report_on(courses: DataFrame, sizes: DataFrame, placed: DataFrame) -> DataFr
     """Like ``report_lines``, from named groups with ``members`` and placements with preferences."""
     named = list_groups(sizes).select(*GROUP, "group_name", "members")
     groups = materialize(lookup(named, courses, COURSE))
+    lengths = groups.groupBy(*COURSE).agg(F.sum(F.col("members") + 1).alias("rows"))
+    long = materialize(lengths.where(F.col("rows") > task_rows(groups.sparkSession)))
+    inputs = courses, groups, placed
+    if long.isEmpty():
+        return _report(*inputs, split=False)
+    # Numbering a course in slices takes a second shuffle, which only the long reports need.
+    whole = _report(*(lookup(rows, long, COURSE, "left_anti") for rows in inputs), split=False)
+    sliced = _report(*(lookup(rows, long, COURSE, "left_semi") for rows in inputs), split=True)
+    return whole.unionByName(sliced)
+
+
+def _report(courses: DataFrame, groups: DataFrame, placed: DataFrame, split: bool) -> DataFrame:
     members = lookup(placed, groups.select(*GROUP, "show_rank"), GROUP, "inner")
     overfull = groups.where(is_overfull())
     totals = preference_satisfaction(placed, courses)
@@ -101,7 +113,6 @@ def report_on(courses: DataFrame, sizes: DataFrame, placed: DataFrame) -> DataFr
             _lines(totals, met, 5),
         ]
     )
-    split = is_hot(groups.groupBy(*COURSE).agg(F.sum(F.col("members") + 1).alias("rows")), "rows")
     numbered = number_rows(lines, COURSE, _OUTLINE, "line_no", split=split)
     return numbered.select(*COURSE, "line_no", "line")
 

@@ -50,8 +50,7 @@ def preferences_at_deadline(events: DataFrame, courses: DataFrame) -> DataFrame:
 
     ``ignored_events`` counts what they sent afterwards. A course without a deadline never closes.
     """
-    timed = lookup(events, courses.select(*COURSE, "closes_at"), COURSE)
-    too_late = F.coalesce(F.col("event_time") > F.col("closes_at"), F.lit(False))
+    timed, too_late = _with_lateness(events, courses), F.col("too_late")
     event = F.struct(*EVENT_RECENCY, "withdrawn", *PERSON_VALUES)
     last = F.col("last")
     status = F.when(last.isNull(), "too_late").when(last.withdrawn, "withdrawn")
@@ -73,7 +72,15 @@ def preferences_at_deadline(events: DataFrame, courses: DataFrame) -> DataFrame:
 
 def merge_timely_signups(persons: DataFrame, events: DataFrame, courses: DataFrame) -> DataFrame:
     """The persons after each one's newest event until the deadline, with its ``event_id``."""
-    frozen = preferences_at_deadline(events, courses).where(F.col("status") != "too_late")
-    both = union_all([persons, frozen]).select(*PERSON, *PERSON_VALUES, "event_id", "status")
-    newest = last_per_key(both, PERSON, ["event_id"])
-    return newest.where(~F.col("status").eqNullSafe("withdrawn")).drop("status")
+    sent = {column: F.when(~F.col("withdrawn"), F.col(column)) for column in PERSON_VALUES}
+    timely = _with_lateness(events, courses).where(~F.col("too_late")).withColumns(sent)
+    # A stored row has no time and so is older than any event: one shuffle picks among both.
+    both = union_all([persons, timely]).select(*PERSON, "withdrawn", *PERSON_VALUES, *EVENT_RECENCY)
+    newest = last_per_key(both, PERSON, EVENT_RECENCY)
+    return newest.where(~F.col("withdrawn").eqNullSafe(True)).drop("withdrawn", "event_time")
+
+
+def _with_lateness(events: DataFrame, courses: DataFrame) -> DataFrame:
+    timed = lookup(events, courses.select(*COURSE, "closes_at"), COURSE)
+    too_late = F.coalesce(F.col("event_time") > F.col("closes_at"), F.lit(False))
+    return timed.withColumn("too_late", too_late)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,25 +55,27 @@ def solve_per_course(
     in_task: InTask,
     across_tasks: AcrossTasks,
     extent: Extent | None = None,
+    needs_groups: bool = False,
 ) -> DataFrame:
     """Solve every course and return ``course_id`` plus ``columns``, materialized.
 
     ``in_task`` gets one small course's ``rows`` and ``groups``, each as a sorted list of tuples
     without the course id, and returns such tuples. ``across_tasks`` gets both frames for all large
     courses at once. Both must give the same result. A known ``extent`` saves measuring it.
+    If ``in_task`` ``needs_groups``, the courses without any are not handed to it.
     """
     spark = rows.sparkSession
     largest, total = extent or measure_courses(rows, groups)
     # Python takes far longer per byte than adaptive execution assumes when it merges partitions.
     tasks = min(total // _BATCH_ROWS + 1, shuffle_partitions(spark))
     if largest <= task_rows(spark):
-        return materialize(solve_in_tasks(rows, groups, columns, in_task, tasks))
+        return materialize(solve_in_tasks(rows, groups, columns, in_task, tasks, needs_groups))
 
     logger.info("The largest course has %d rows; solving large courses across tasks.", largest)
     large = materialize(_counts(rows, groups).where(F.col("count") > task_rows(spark)))
     small_inputs = (lookup(frame, large, COURSE, "left_anti") for frame in (rows, groups))
     large_inputs = (lookup(frame, large, COURSE, "left_semi") for frame in (rows, groups))
-    solved_small = solve_in_tasks(*small_inputs, columns, in_task, tasks)
+    solved_small = solve_in_tasks(*small_inputs, columns, in_task, tasks, needs_groups)
     solved_large = across_tasks(*map(materialize, large_inputs))
     return materialize(solved_small.unionByName(solved_large.select(*solved_small.columns)))
 
@@ -94,7 +96,12 @@ def course_schema(rows: DataFrame, columns: str) -> StructType:
 
 
 def solve_in_tasks(
-    rows: DataFrame, groups: DataFrame, columns: str, in_task: InTask, tasks: int | None = None
+    rows: DataFrame,
+    groups: DataFrame,
+    columns: str,
+    in_task: InTask,
+    tasks: int | None = None,
+    needs_groups: bool = False,
 ) -> DataFrame:
     """Stream courses that are known to be small through ``in_task``, holding one at a time.
 
@@ -124,8 +131,12 @@ def solve_in_tasks(
         for name, frame in (("row", rows), ("group", groups))
     )
     tasks = tasks or shuffle_partitions(rows.sparkSession)
-    by_course = both.repartition(tasks, *COURSE).sortWithinPartitions(*both.columns)
-    return by_course.mapInArrow(solve, schema)
+    by_course = both.repartition(tasks, *COURSE)
+    if needs_groups:
+        # A window shares the shuffle by course, where a join would take one of its own.
+        counted = F.count("group").over(Window.partitionBy(*COURSE))
+        by_course = by_course.withColumn("groups", counted).where("groups > 0").drop("groups")
+    return by_course.sortWithinPartitions(*both.columns).mapInArrow(solve, schema)
 
 
 def _counts(rows: DataFrame, groups: DataFrame) -> DataFrame:
