@@ -1,17 +1,20 @@
 """Questions that take a fresh allocation to answer."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.allocation.engine import Allocation, allocate
-from rankseat.functions.preferences import each_fallback, met_counts
+from rankseat.allocation.small_courses import sweep_in_task
+from rankseat.functions.preferences import PREFERENCES, each_fallback, met_counts
 from rankseat.keys import COURSE, GROUP, PERSON, SRC
 from rankseat.operators.candidates import sources
 from rankseat.operators.courses import as_courses
 from rankseat.operators.integrity import require_unique_keys
 from rankseat.operators.occupancy import excess, overfull_groups
+from rankseat.plans.per_course import solve_per_course
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import lookup
 
@@ -75,12 +78,24 @@ def capacity_sweep(
 ) -> DataFrame:
     """The overflow left and the preferences met if every group had some ``extra_seats``.
 
-    Each course and number of extra seats is a course of its own in one allocation.
+    A course that fits a task is sent there once, and allocated afresh for each number of seats.
     """
     require_unique_keys(persons, groups)
+    scenarios = sorted(set(extra_seats))
+    return solve_per_course(
+        persons.select(*PERSON, *PREFERENCES),
+        groups.select(*GROUP, "capacity"),
+        "extra_seats int, excess bigint, first_met bigint, second_met bigint, third_met bigint",
+        in_task=partial(sweep_in_task, extra_seats=scenarios),
+        across_tasks=partial(_sweep_across_tasks, extra_seats=scenarios),
+    )
+
+
+def _sweep_across_tasks(persons: DataFrame, groups: DataFrame, extra_seats: list[int]) -> DataFrame:
+    """Each course and number of extra seats is a course of its own in one allocation."""
 
     def per_scenario(rows: DataFrame) -> DataFrame:
-        repeated = rows.withColumn("extra_seats", F.explode(F.lit(sorted(set(extra_seats)))))
+        repeated = rows.withColumn("extra_seats", F.explode(F.lit(extra_seats)))
         return as_courses(repeated, by=["course_id", "extra_seats"])
 
     raised = F.col("capacity").cast("bigint") + F.col("extra_seats")

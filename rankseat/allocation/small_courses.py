@@ -1,4 +1,4 @@
-"""The picks of one course that is small enough for a single task."""
+"""The picks of one course, or of an independent part of one, that fits a single task."""
 
 import heapq
 from collections import Counter, defaultdict, deque
@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 from operator import itemgetter
 
-from rankseat.allocation.phases import Phase
+from rankseat.allocation.phases import PHASES, Phase
 from rankseat.functions.preferences import FALLBACK_RANKS
 
 # mover_id, src, via, displaced_id, dst
@@ -30,6 +30,24 @@ def lottery_picks_in_task(
     return _log(_LotteryCourse([person[1:] for person in placed], sizes), phases)
 
 
+def sweep_in_task(
+    persons: list[tuple], groups: list[tuple], extra_seats: Sequence[int]
+) -> Iterator[tuple]:
+    """For each number of ``extra_seats``: it, the excess left and how many get each preference.
+
+    ``persons`` holds ``(person_id, pref_1, pref_2, pref_3)`` by id, and ``groups`` holds
+    ``(group_id, capacity)``.
+    """
+    members = Counter(first for _, first, _, _ in persons)
+    seated = [person for person in persons if person[1] is not None]
+    for extra in extra_seats if persons else ():
+        course = _Course(seated, [(g, members[g], capacity + extra) for g, capacity in groups])
+        _log(course, PHASES)
+        excess = sum(course.size[group] - course.capacity[group] for group in course.overfull())
+        met = (sum(course.group[row[0]] == row[rank] for row in seated) for rank in (1, 2, 3))
+        yield extra, excess, *met
+
+
 def _log(course: "_Course", phases: Sequence[Phase]) -> list[tuple]:
     picks = (
         (phase.number, *pick)

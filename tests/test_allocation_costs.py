@@ -6,6 +6,7 @@ import pytest
 
 from rankseat.jobs import allocation as jobs
 from rankseat.jobs.inputs import Inputs
+from rankseat.jobs.planning import capacity_sweep
 from rankseat.jobs.reports import write_course_reports
 from rankseat.operators import rosters
 from rankseat.operators.signups import merge_timely_signups
@@ -73,3 +74,14 @@ def test_only_long_reports_are_numbered_in_slices(spark, crowded, monkeypatch):
     with with_large_courses(spark, above=10):
         assert_same_rows(write_course_reports(spark, crowded.folder), expected)
     assert sliced == {(0,)}
+
+
+def test_a_sweep_sends_each_person_to_a_task_once(spark, crowded, sent_to_tasks):
+    capacity_sweep(spark, crowded.folder)
+    assert [count for count, _ in sent_to_tasks] == [len(crowded.rows("persons"))]
+
+
+def test_a_sweep_does_not_depend_on_the_size_limit(spark, crowded):
+    expected = rows_of(capacity_sweep(spark, crowded.folder))
+    with with_large_courses(spark, above=20):
+        assert_same_rows(capacity_sweep(spark, crowded.folder), expected)
