@@ -19,10 +19,15 @@ from rankseat.allocation.phases import (
     Phase,
     apply_phase,
     check_schedule,
+    each_move,
     last_moves,
 )
-from rankseat.allocation.small_courses import lottery_picks_in_task, picks_in_task
-from rankseat.keys import COURSE, GROUP
+from rankseat.allocation.small_courses import (
+    later_picks_in_task,
+    lottery_picks_in_task,
+    picks_in_task,
+)
+from rankseat.keys import COURSE, GROUP, PERSON
 from rankseat.operators.integrity import require_unique_keys
 from rankseat.operators.occupancy import (
     group_sizes,
@@ -100,11 +105,7 @@ def rebalance(
 
 
 def find_picks(
-    placed: DataFrame,
-    sizes: DataFrame,
-    phases: Sequence[Phase],
-    mode: Mode = Mode.EXACT,
-    extent: Extent | None = None,
+    placed: DataFrame, sizes: DataFrame, phases: Sequence[Phase], mode: Mode = Mode.EXACT
 ) -> DataFrame:
     """The materialized log of picks that ``phases`` make.
 
@@ -121,7 +122,34 @@ def find_picks(
         PICK_COLUMNS,
         in_task=partial(in_task, phases=phases),
         across_tasks=partial(_picks_across_tasks, phases=phases, phase_picks=phase_picks),
-        extent=extent or measure_courses(placed, sizes),
+        extent=measure_courses(placed, sizes),
+        needs_groups=True,
+    )
+
+
+def find_later_picks(
+    start: DataFrame, earlier: DataFrame, sizes: DataFrame, phases: Sequence[Phase], extent: Extent
+) -> DataFrame:
+    """Like ``find_picks``, after the ``earlier`` picks from ``start``, which have led to ``sizes``.
+
+    Their moves travel to a course's task along with its persons, who are thus shuffled only once.
+    """
+
+    def across_tasks(history: DataFrame, sizes: DataFrame) -> DataFrame:
+        newest = F.max_by("group_id", "phase").alias("group_id")
+        fallbacks = (F.max(name).alias(name) for name in ("pref_2", "pref_3"))
+        placed = history.groupBy(*PERSON).agg(newest, *fallbacks)
+        return _picks_across_tasks(placed, sizes, phases, exact_picks)
+
+    seated = start.dropna(subset="group_id").withColumn("phase", F.lit(0))
+    history = union_all([seated, each_move(earlier)])
+    return solve_per_course(
+        history.select(*PERSON, "phase", "group_id", "pref_2", "pref_3"),
+        _contested_sizes(sizes),
+        PICK_COLUMNS,
+        in_task=partial(later_picks_in_task, phases=phases),
+        across_tasks=across_tasks,
+        extent=extent,
         needs_groups=True,
     )
 

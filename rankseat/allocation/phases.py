@@ -58,15 +58,17 @@ def check_schedule(phases: Sequence[Phase]) -> None:
 
 def last_moves(picks: DataFrame) -> DataFrame:
     """Where the picks leave each person they move: ``group_id``, ``pref_rank`` and ``role``."""
-    return last_per_key(_moves(picks), PERSON, ["phase"]).drop("phase")
+    return last_per_key(each_move(picks), PERSON, ["phase"]).drop("phase")
 
 
 def apply_phase(placed: DataFrame, picks: DataFrame) -> DataFrame:
     """The placements after the picks of one phase, in which nobody moves twice."""
-    return apply_moves(placed, _moves(picks).drop("phase", "role")).select(*placed.columns)
+    return apply_moves(placed, each_move(picks).drop("phase", "role")).select(*placed.columns)
 
 
-def _moves(picks: DataFrame) -> DataFrame:
+def each_move(picks: DataFrame) -> DataFrame:
+    """One row per person and ``phase`` in which they move, with the columns of ``last_moves``."""
+
     def leg(person: str, group: Column, ranks: list[int | None], role: Column) -> list[Column]:
         return [F.col(person), group, F.element_at(F.lit(ranks), F.col("phase")), role]
 

@@ -8,7 +8,7 @@ other jobs may use the store in between. A phase that was cut off has no commit,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankseat.allocation.engine import find_picks
+from rankseat.allocation.engine import find_later_picks
 from rankseat.allocation.phases import PHASES, PICK_COLUMNS, last_moves
 from rankseat.functions.preferences import PREFERENCES
 from rankseat.keys import COURSE, GROUP, PERSON
@@ -18,7 +18,7 @@ from rankseat.operators.updates import PLACEMENT_COLUMNS, apply_moves
 from rankseat.plans.parallel import side_by_side
 from rankseat.plans.per_course import Extent, course_schema, measure_courses
 from rankseat.plans.rows import add_up, union_all
-from rankseat.plans.scratch import scratch_scope
+from rankseat.plans.scratch import materialize, scratch_scope
 from rankseat.sources.store import Snapshot, Store, Transaction
 
 LAST_PHASE = PHASES[-1].number
@@ -73,8 +73,8 @@ def saved_placements(saved: Snapshot) -> DataFrame:
 def _run_next_phase(saved: Transaction) -> None:
     run = saved.notes[_RUN]
     phase, extent = PHASES[run["phase"]], Extent(*run["extent"])
-    sizes = resize(saved.read("start_sizes"), saved.read("picks"))
-    picks = find_picks(saved_placements(saved), sizes, [phase], extent=extent)
+    sizes = materialize(resize(saved.read("start_sizes"), saved.read("picks")))
+    picks = find_later_picks(saved.read("start"), saved.read("picks"), sizes, [phase], extent)
 
     def save_picks() -> None:
         saved.append("picks", picks)

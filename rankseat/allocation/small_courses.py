@@ -30,6 +30,18 @@ def lottery_picks_in_task(
     return _log(_LotteryCourse([person[1:] for person in placed], sizes), phases)
 
 
+def later_picks_in_task(
+    history: list[tuple], sizes: list[tuple], phases: Sequence[Phase]
+) -> list[tuple]:
+    """Like ``picks_in_task``, from sorted ``(person_id, phase, group_id, pref_2, pref_3)``.
+
+    Phase 0 is a person's start, with their preferences, and any other row is a move made since.
+    """
+    group = {person: group for person, _, group, _, _ in history}
+    placed = [(row[0], group[row[0]], *row[3:]) for row in history if row[1] == 0]
+    return picks_in_task(placed, sizes, phases)
+
+
 def sweep_in_task(
     persons: list[tuple], groups: list[tuple], extra_seats: Sequence[int]
 ) -> Iterator[tuple]:

@@ -85,3 +85,8 @@ def test_a_sweep_does_not_depend_on_the_size_limit(spark, crowded):
     expected = rows_of(capacity_sweep(spark, crowded.folder))
     with with_large_courses(spark, above=20):
         assert_same_rows(capacity_sweep(spark, crowded.folder), expected)
+
+
+def test_saved_moves_reach_each_phase_without_a_join(spark, crowded, sent_to_tasks):
+    jobs.resume_allocation(spark, crowded.folder)
+    assert ["Join" in plan for _, plan in sent_to_tasks] == [False] * 6
