@@ -1,5 +1,9 @@
 """One phase of very large courses, in parallel, with exactly the result of picking one at a time.
 
+A phase concerns only its candidates, and they affect each other only through the groups they share.
+So they are split into independent parts, and each part that fits a task is solved there in one go.
+The rest of this module is for the parts that do not.
+
 Picks fill the emptiest destination first, so a seat can be named by its *level*, the size of its
 group just before it is taken, and seats fill in the order of ``(level, dst)``. Whether a pick
 happens depends only on the picks before it. So we guess the outcome of all of them, recompute each
@@ -8,29 +12,84 @@ decision, and the only guess that reproduces itself is the sequential result. In
 guess disturbs only its neighbours, and a handful of passes is enough at any course size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankseat.allocation.phases import Phase
-from rankseat.keys import DST, SRC, VIA
+from rankseat.allocation.small_courses import chains_in_task, moves_in_task
+from rankseat.keys import COURSE, DST, SRC, VIA
 from rankseat.operators.candidates import chain_halves, move_candidates
+from rankseat.plans.graph import group_components
 from rankseat.plans.iteration import until_stable
+from rankseat.plans.per_course import solve_per_component, solve_per_course
 from rankseat.plans.rows import explode_range
 from rankseat.plans.scratch import LoopTable, materialize
 from rankseat.plans.skew import has_hot_key, lookup, number_rows, sum_before
 
 _ROUTE = [*SRC, "dst"]
 _ROUTE_FACTS = [*_ROUTE, "src_members", "excess", "dst_members", "free_seats"]
+_COLUMNS = (
+    "mover_id bigint, src bigint, via bigint, displaced_id bigint, dst bigint, turn array<bigint>"
+)
 
 
 def exact_picks(placed: DataFrame, sizes: DataFrame, phase: Phase) -> DataFrame:
     """The picks of ``phase``; sorting a course's rows by ``turn`` gives their order."""
-    return (_moves if phase.is_direct else _chains)(placed, sizes, phase)
+    if phase.is_direct:
+        found = materialize(move_candidates(placed, sizes, [phase.mover_rank]))
+        return solve_per_course(
+            found.select(*COURSE, "person_id", "src", "dst", "src_members", "excess"),
+            found.select(*DST, "dst_members", "free_seats").distinct(),
+            _COLUMNS,
+            in_task=moves_in_task,
+            across_tasks=_moves_by_part,
+        )
+    entrants, exits = chain_halves(placed, sizes, phase.mover_rank, phase.displaced_rank)
+    return solve_per_course(
+        entrants.select(*COURSE, "mover_id", "src", "via", "excess"),
+        exits.select(*COURSE, "displaced_id", "via", "dst", "dst_members", "free_seats"),
+        _COLUMNS,
+        in_task=chains_in_task,
+        across_tasks=_chains_by_part,
+    )
+
+
+def _moves_by_part(candidates: DataFrame, seats: DataFrame) -> DataFrame:
+    parts = _with_parts([candidates, seats], _source_links(candidates, "dst"), "dst")
+    return solve_per_component(*parts, _COLUMNS, in_task=moves_in_task, across_tasks=_moves)
+
 
+def _chains_by_part(entrants: DataFrame, exits: DataFrame) -> DataFrame:
+    links = _source_links(entrants, "via").union(_links(exits, "via", "dst"))
+    parts = _with_parts([entrants, exits], links, "via")
+    return solve_per_component(*parts, _COLUMNS, in_task=chains_in_task, across_tasks=_chains)
 
-def _moves(placed: DataFrame, sizes: DataFrame, phase: Phase) -> DataFrame:
+
+def _source_links(leaving: DataFrame, target: str) -> DataFrame:
+    """A source that can let all its candidates go makes none of them depend on another."""
+    scarce = leaving.groupBy(*SRC, "excess").count().where(F.col("count") > F.col("excess"))
+    return _links(lookup(leaving, scarce, SRC, "left_semi"), "src", target)
+
+
+def _links(rows: DataFrame, *ends: str) -> DataFrame:
+    return rows.select(*COURSE, F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+
+
+def _with_parts(frames: Sequence[DataFrame], links: DataFrame, group: str) -> list[DataFrame]:
+    """Add to each frame the ``component_id`` of its column ``group``."""
+    components = group_components(links).withColumnRenamed("group_id", group)
+    part = F.coalesce("component_id", group).alias("component_id")
+    return [
+        materialize(lookup(frame, components, [*COURSE, group]).select(*frame.columns, part))
+        for frame in frames
+    ]
+
+
+def _moves(wishes: DataFrame, destinations: DataFrame) -> DataFrame:
     """Sources are served one after another, so the guess is a count per pair of groups."""
-    candidates = materialize(move_candidates(placed, sizes, [phase.mover_rank]))
+    candidates = materialize(lookup(wishes, destinations, DST, "inner"))
     place, taken, first_level, level = map(F.col, ["place", "taken", "first_level", "level"])
     queues = number_rows(candidates, _ROUTE, ["person_id"], "place")
     queues = materialize(queues.where(place <= F.least("excess", "free_seats")))
@@ -60,16 +119,16 @@ def _moves(placed: DataFrame, sizes: DataFrame, phase: Phase) -> DataFrame:
         lookup(queues, used, _ROUTE, "inner")
         .where(place <= taken)
         .select(*_ROUTE, F.col("person_id").alias("mover_id"), turn.alias("turn"))
+        .withColumns(dict.fromkeys(["via", "displaced_id"], F.lit(None).cast("bigint")))
     )
 
 
-def _chains(placed: DataFrame, sizes: DataFrame, phase: Phase) -> DataFrame:
+def _chains(entrants: DataFrame, exits: DataFrame) -> DataFrame:
     """The guess is whether each person ``goes`` when called, or is passed over.
 
     A destination calls its leavers by id, and passes one over if their group has no entrant left.
     That group calls its entrants by id, and passes one over if their source is no longer overfull.
     """
-    entrants, exits = chain_halves(placed, sizes, phase.mover_rank, phase.displaced_rank)
     split = has_hot_key(entrants, SRC, VIA) or has_hot_key(exits, VIA, DST)
     goes = F.col("goes")
     has_seat = F.col("level") < F.col("dst_members") + F.col("free_seats")

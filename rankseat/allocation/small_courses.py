@@ -60,6 +60,34 @@ def sweep_in_task(
         yield extra, excess, *met
 
 
+def moves_in_task(candidates: list[tuple], seats: list[tuple]) -> Iterator[tuple]:
+    """The picks of one direct phase, each followed by its turn in the whole course.
+
+    ``candidates`` holds ``(person_id, src, dst, src_members, excess)`` by id, and ``seats`` holds
+    ``(dst, dst_members, free_seats)``.
+    """
+    sizes = {(src, members, members - excess) for _, src, _, members, excess in candidates}
+    sizes |= {(dst, members, members + free) for dst, members, free in seats}
+    course = _Course([(*row[:3], None) for row in candidates], list(sizes))
+    before = dict(course.size)
+    for pick in course.moves(PHASES[0]):
+        src, dst = _source(pick), _destination(pick)
+        yield *pick, [before[src], src, course.size[dst], dst]
+
+
+def chains_in_task(entrants: list[tuple], exits: list[tuple]) -> Iterator[tuple]:
+    """The picks of one chain phase, each followed by its turn in the whole course.
+
+    ``entrants`` holds ``(mover_id, src, via, excess)`` and ``exits`` holds
+    ``(displaced_id, via, dst, dst_members, free_seats)``, both by id.
+    """
+    sizes = {(src, excess, 0) for _, src, _, excess in entrants}
+    sizes |= {(dst, members, members + free) for _, _, dst, members, free in exits}
+    course = _Course([(*row[:3], None) for row in entrants + exits], list(sizes))
+    for pick in course.chains(PHASES[1]):
+        yield *pick, [course.size[_destination(pick)], _destination(pick)]
+
+
 def _log(course: "_Course", phases: Sequence[Phase]) -> list[tuple]:
     picks = (
         (phase.number, *pick)

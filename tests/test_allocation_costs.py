@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from rankseat.allocation import exact
 from rankseat.jobs import allocation as jobs
 from rankseat.jobs.inputs import Inputs
 from rankseat.jobs.planning import capacity_sweep
@@ -90,3 +91,12 @@ def test_a_sweep_does_not_depend_on_the_size_limit(spark, crowded):
 def test_saved_moves_reach_each_phase_without_a_join(spark, crowded, sent_to_tasks):
     jobs.resume_allocation(spark, crowded.folder)
     assert ["Join" in plan for _, plan in sent_to_tasks] == [False] * 6
+
+
+def test_independent_parts_of_a_large_course_take_no_passes(spark, tmp_path, monkeypatch):
+    parts = ["123 129 199 199 299 399", "129 139 199 299 399", "124 199 199 239 299 399 499"]
+    data = write_courses(tmp_path, parts * 3)
+    monkeypatch.delattr(exact, "sum_before")
+    with with_large_courses(spark, above=4):
+        log = jobs.allocation_move_log(spark, data.folder)
+    assert_same_rows(log, models.log_rows(models.allocate_all(data)))
