@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rankseat.llm import packing, retrieval
+from rankseat.llm import corpus_index, packing, retrieval
 from rankseat.llm.jobs import pack_documents
 from rankseat.llm.packing import pack_by_retrieval, retrieval_order
 from rankseat.llm.retrieval import bm25_index, invert, score_matrix, scores
@@ -129,6 +129,12 @@ def test_words_with_similar_hashes_keep_their_own_frequency(spark, tokenizer_fil
     assert lanes_of(spark, tokenizer_file, texts, shard_bytes=shard_bytes)[0][:4] == [0, 3, 1, 2]
 
 
+def test_word_frequencies_take_one_shuffle_out_and_one_back(spark):
+    shards = spark.createDataFrame([], corpus_index.SHARD_COLUMNS)
+    plan = corpus_index._frequencies(shards)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+
+
 def test_the_document_that_opens_a_window_is_its_seed():
     seeds = []
 
