@@ -155,7 +155,7 @@ def _chains(entrants: DataFrame, exits: DataFrame) -> DataFrame:
         revised = _revise(lookup(leavers, supply, VIA), F.col("vacancy") < F.col("supply"))
         return schedule(revised.select(*exits.columns, goes, "changed"))
 
-    mover_table, leaver_table = LoopTable(sizes.sparkSession), LoopTable(sizes.sparkSession)
+    mover_table, leaver_table = LoopTable(exits.sparkSession), LoopTable(exits.sparkSession)
     movers = entrants.withColumn("goes", F.lit(True))
     leavers = leaver_table.save(schedule(exits.withColumn("goes", F.lit(True))))
     while True:
