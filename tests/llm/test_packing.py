@@ -102,6 +102,47 @@ def test_seeds_reach_every_shard(spark, tokenizer_file):
     assert lanes_of(spark, tokenizer_file, texts, shard_bytes=3000) == whole
 
 
+def watch_passes(monkeypatch, measure):
+    """A list that gains ``measure(index, seeds)`` with every pass over the index."""
+    seen, neighbours = [], corpus_index.CorpusIndex.neighbours
+
+    def watched(index, seeds, *arguments):
+        seen.append(measure(index, seeds))
+        return neighbours(index, seeds, *arguments)
+
+    monkeypatch.setattr(corpus_index.CorpusIndex, "neighbours", watched)
+    return seen
+
+
+def related_texts(count):
+    draw, vocabulary = np.random.default_rng(3), words(200, seed=3)
+    return [" ".join(draw.choice(vocabulary, draw.integers(0, 20))) for _ in range(count)]
+
+
+def test_packed_documents_leave_the_index(spark, tokenizer_file, monkeypatch):
+    texts = related_texts(60)
+    stored = watch_passes(monkeypatch, lambda index, _: index._index.groupBy().sum("size").first())
+    whole = lanes_of(spark, tokenizer_file, texts, 256)
+    assert lanes_of(spark, tokenizer_file, texts, 256, shard_bytes=1000) == whole
+    assert stored[0][0] == 60 and stored[-1][0] < 30
+
+
+def test_pooled_shards_give_the_same_neighbours(spark, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(corpus_index, "_MAX_POOLS", 2)
+    texts = related_texts(60)
+    whole = lanes_of(spark, tokenizer_file, texts)
+    assert lanes_of(spark, tokenizer_file, texts, shard_bytes=1000) == whole
+
+
+def test_many_shards_leave_room_for_every_seed_in_a_pass(spark, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(packing, "_LANE_WINDOWS", 1)
+    monkeypatch.setattr(packing, "_VALUES_PER_PASS", 10_000)
+    asking = watch_passes(monkeypatch, lambda _, seeds: len(seeds))
+    lanes = lanes_of(spark, tokenizer_file, ["a"] * 800, 400, shard_bytes=65)
+    assert sorted(doc for lane in lanes for doc in lane) == list(range(800))
+    assert asking[0] == len(lanes) == 4
+
+
 def test_lanes_that_want_the_same_documents_take_the_next_best(spark, tokenizer_file, monkeypatch):
     monkeypatch.setattr(packing, "_LANE_WINDOWS", 4)
     # Every seed ranks these alike: the more repeats, the better.
