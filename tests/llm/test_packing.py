@@ -1,6 +1,8 @@
 """Packing loses nothing, pads little and puts related documents together."""
 
 import math
+import os
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, groupby
@@ -14,6 +16,7 @@ from rankseat.llm.jobs import pack_documents
 from rankseat.llm.packing import pack_by_retrieval, retrieval_order
 from rankseat.llm.retrieval import bm25_index, invert, score_matrix, scores
 from rankseat.llm.words import WordHasher
+from rankseat.plans.scratch import shared_folder
 from tests.llm.support import corpus, in_any_order, library_ids, odd_rows, prose, words
 
 
@@ -170,6 +173,38 @@ def test_words_with_similar_hashes_keep_their_own_frequency(spark, tokenizer_fil
     assert lanes_of(spark, tokenizer_file, texts, shard_bytes=shard_bytes)[0][:4] == [0, 3, 1, 2]
 
 
+def files_in(folders, prefix):
+    listings = (names for folder in folders for _, _, names in os.walk(folder))
+    return {name for names in listings for name in names if name.startswith(prefix)}
+
+
+def test_no_shuffle_outlasts_its_step(spark, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(corpus_index, "_MAX_POOLS", 2)
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = list(blocks.localDirsString())
+    before = files_in(folders, "shuffle_")
+
+    def left_over(*_):
+        # Spark removes the files in the background.
+        deadline = time.monotonic() + 3
+        while (left := files_in(folders, "shuffle_") - before) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        return left
+
+    left = watch_passes(monkeypatch, left_over)
+    pack_by_retrieval(corpus(spark, enumerate(related_texts(30))), tokenizer_file, shard_bytes=1000)
+    assert len(left) > 1 and not any(left)
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_only_what_the_pieces_are_read_from_stays_on_disk(spark, tokenizer_file):
+    before = files_in([shared_folder(spark)], "part-")
+    docs = corpus(spark, enumerate(related_texts(10)))
+    pieces = pack_by_retrieval(docs, tokenizer_file, shard_bytes=500)
+    written = files_in([shared_folder(spark)], "part-") - before
+    assert written and written == set(map(os.path.basename, pieces.inputFiles()))
+
+
 def test_word_frequencies_take_one_shuffle_out_and_one_back(spark):
     shards = spark.createDataFrame([], corpus_index.SHARD_COLUMNS)
     plan = corpus_index._frequencies(shards)._jdf.queryExecution().executedPlan().toString()
