@@ -3,6 +3,7 @@
 import math
 import os
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, groupby
@@ -90,6 +91,38 @@ def test_scores_are_bm25(monkeypatch, dense_share):
         assert np.allclose(matrix[seed], expected)
 
 
+def with_peak_bytes(function, *arguments):
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("dense_cells", [2**22, 2000])
+def test_many_documents_are_scored_exactly_in_small_tiles(monkeypatch, dense_cells):
+    monkeypatch.setattr(retrieval, "_DENSE_CELLS", dense_cells, raising=False)
+    draw = np.random.default_rng(4)
+    offsets = np.append(0, draw.integers(0, 30, 4000).cumsum())
+    counts = invert(draw.zipf(1.3, offsets[-1]), offsets)
+    index = bm25_index(counts, np.diff(counts.offsets), counts.size, offsets[-1])
+    terms, edges = index.queries(np.arange(index.size) % 8 == 0)
+    matrix, peak = with_peak_bytes(score_matrix, index, invert(terms, edges))
+    assert np.array_equal(matrix, [scores(index, query) for query in np.split(terms, edges[1:-1])])
+    assert peak < 2 * matrix.nbytes
+
+
+@pytest.mark.parametrize("levels", [1, 3, 1000, 10**6])
+def test_the_best_hits_are_found_without_ranking_all(levels):
+    matrix = np.random.default_rng(5).integers(0, levels, (4001, 200)).astype(np.float32).T
+    matrix[0, :8] = matrix[1, -8:] = levels
+    ranks = 3 * np.arange(4001)
+    hits, peak = with_peak_bytes(corpus_index._best, matrix, ranks, 8)
+    found = corpus_index._LAST_RANK - (np.sort(hits)[:, ::-1] & corpus_index._LAST_RANK)
+    assert np.array_equal(found, ranks[np.argsort(-matrix, kind="stable")[:, :8]])
+    assert peak < matrix.nbytes
+
+
 def lanes_of(spark, tokenizer_file, texts, window=1024, **options):
     docs, lanes = corpus(spark, list(enumerate(texts))), defaultdict(list)
     pieces = pack_by_retrieval(docs, tokenizer_file, window, **options).where("start = 0").collect()
