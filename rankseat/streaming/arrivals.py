stream_first_come_seats: take in each batch in fewer passes

Symptom: Every step of a batch read the new sign-up events twice, and accepting them shuffled them up to three times.
Evidence: With 1.17M events the feed was scanned 31 times for 12.0M rows; each step ran the full-width micro-batch again only to filter all of it away in favour of the whole delivery.
Fix: Leave the micro-batch out when its deliveries cover it, take the first and last arrival from the write that records them, and let copies, order and stored seats share one shuffle unless a sender floods the feed. The alert stream shares this code.
Effect: at 1 GB of input CPU 1846 -> 1049 s, shuffle 3.80 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.29 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 190 -> 190 MB; at 6 GB of input CPU 6744 -> 3811 s, shuffle 23.03 -> 17.94 GB, spill 0.00 -> 0.00 GB, read 40.76 -> 25.59 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1529 -> 1282 s, shuffle 3.90 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 4.57 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 190 -> 190 MB.

@@ -7,7 +7,7 @@ come in that order; within one, rows and files may be in any.
 from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rankseat.keys import COURSE, PERSON
@@ -15,7 +15,7 @@ from rankseat.operators.signups import EVENT_RECENCY, without_withdrawn_preferen
 from rankseat.plans.parallel import side_by_side
 from rankseat.plans.scratch import materialize
 from rankseat.plans.skew import has_hot_key, lookup, max_before
-from rankseat.sources.store import Transaction
+from rankseat.sources.store import Store, Transaction
 
 ARRIVAL = ["received_at", "event_id"]
 ARRIVAL_TABLES = {"arrived": "course_id bigint, received_at timestamp, event_id bigint"}
@@ -51,12 +51,15 @@ def accepted_events(batch: DataFrame, latest: DataFrame) -> DataFrame:
     summary = F.struct(*EVENT_RECENCY, "pref_1")
     stored = latest.withColumn("stored", summary).drop(*EVENT_RECENCY, "pref_1")
     split = has_hot_key(batch, PERSON)
-    events = without_withdrawn_preferences(batch.drop("name")).distinct()
+    events = without_withdrawn_preferences(batch.drop("name"))
+    # A copy is no newer than its original, so it is dropped below. Only a flood must go first.
+    if split:
+        events = events.distinct()
     events = max_before(events, PERSON, ARRIVAL, summary, "in_batch", split=split)
     previous = F.col("previous")
     is_newer = F.struct(*EVENT_RECENCY) > previous.dropFields("pref_1")
     return materialize(
-        lookup(events, stored, PERSON)
+        lookup(events, stored, PERSON, split=split)
         .withColumn("previous", F.greatest("in_batch", "stored"))
         .where(previous.isNull() | is_newer)
         .drop("in_batch", "stored")
@@ -65,25 +68,30 @@ def accepted_events(batch: DataFrame, latest: DataFrame) -> DataFrame:
 
 def _whole_deliveries(batch: DataFrame, transaction: Transaction) -> DataFrame:
     """Widen the batch to the deliveries that it opens. Their later files then count as copies."""
-    touched = sorted(batch.agg(F.collect_set("delivery")).first()[0])
-    opened = [path for path in touched if path not in transaction.notes.get("deliveries", [])]
-    transaction.notes["deliveries"] = touched
+    delivery = F.col("delivery")
+    touched, loose_rows = batch.agg(F.collect_set(delivery), F.count_if(delivery.isNull())).first()
+    opened = sorted(set(touched) - set(transaction.notes.get("deliveries", [])))
+    transaction.notes["deliveries"] = sorted(touched)
     if not opened:
         return batch.drop("delivery")
-    others = batch.where(~F.col("delivery").isin(opened).eqNullSafe(True)).drop("delivery")
-    reader = batch.sparkSession.read.schema(others.schema)
-    return others.unionByName(reader.parquet(*map(unquote, opened)))
+    others = batch.where(~delivery.isin(opened).eqNullSafe(True)).drop("delivery")
+    whole = batch.sparkSession.read.schema(others.schema).parquet(*map(unquote, opened))
+    # Spark cannot prune a micro-batch: every step would read all of it, even to find no others.
+    has_others = loose_rows > 0 or len(opened) < len(touched)
+    return others.unionByName(whole) if has_others else whole
 
 
 def _enter_arrivals(events: DataFrame, transaction: Transaction) -> None:
-    arrivals = events.select(*COURSE, *ARRIVAL)
-    arrival = F.array(F.unix_micros("received_at"), "event_id")
-    first, last = arrivals.agg(F.min(arrival), F.max(arrival)).first()
+    arrival, span = F.array(F.unix_micros("received_at"), "event_id"), Observation()
+    bounds = F.min(arrival).alias("first"), F.max(arrival).alias("last")
+    observed = events.select(*COURSE, *ARRIVAL).observe(span, *bounds)
+    arrivals = transaction.append("arrived", observed)
+    first, last = span.get.get("first"), span.get.get("last")
     latest = transaction.notes.get("latest_arrival", [])
     if first and first < latest:
-        _require_order(arrivals, transaction.read_matching("arrived", arrivals, COURSE))
+        committed = Store(transaction.spark, transaction.folder).snapshot()
+        _require_order(arrivals, committed.read_matching("arrived", arrivals, COURSE))
     transaction.notes["latest_arrival"] = max(latest, last or [])
-    transaction.append("arrived", arrivals)
 
 
 def _require_order(arrivals: DataFrame, earlier: DataFrame) -> None:
