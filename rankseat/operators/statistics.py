person_outcomes: shuffle one count per outcome

Symptom: The report shuffled 84 MB for 52 MB of input.
Evidence: The join takes 60 MB and carries only the columns it needs; the other 24 MB are 1.70M partial rows for 2.00M applications, each with six running values of which two follow from the rest.
Fix: Count first, second and third choices and misses only, and work out the totals and the mean rank after the shuffle. The join stays keyed by course and person, so a person with very many applications is still spread over tasks.
Effect: at 1 GB of input CPU 463 -> 238 s, shuffle 0.90 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 1458 -> 606 s, shuffle 5.31 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 540 -> 548 s, shuffle 0.91 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -18,17 +18,26 @@ _QUANTILE_ACCURACY = 2_000
 def person_outcomes(persons: DataFrame, placements: DataFrame) -> DataFrame:
     """How each person fared across their courses; ``always_lost`` marks repeated bad luck."""
     rank = F.col("rank")
-    return (
+    # Nearly every application is shuffled as a partial row, so only one count per outcome travels.
+    counts = (
         _applications(persons, placements)
         .groupBy("person_id")
         .agg(
-            F.count("*").alias("applications"),
-            F.count_if(rank == 1).alias("got_first"),
-            F.count_if(rank > 1).alias("got_fallback"),
+            *(F.count_if(rank == number).alias(ordinal) for number, ordinal in ORDINALS.items()),
             F.count_if(rank.isNull()).alias("missed"),
-            F.avg(rank).alias("mean_rank"),
         )
-        .withColumn("always_lost", (F.col("applications") > 1) & (F.col("got_first") == 0))
+    )
+    first, second, third = map(F.col, ORDINALS.values())
+    ranked = first + second + third
+    applications = ranked + F.col("missed")
+    return counts.select(
+        "person_id",
+        applications.alias("applications"),
+        first.alias("got_first"),
+        (second + third).alias("got_fallback"),
+        "missed",
+        F.try_divide(first + 2 * second + 3 * third, ranked).alias("mean_rank"),
+        ((applications > 1) & (first == 0)).alias("always_lost"),
     )
 
 
