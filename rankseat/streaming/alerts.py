stream_overfull_alerts: stop rereading every change in demand

Symptom: Each batch worked out its changes in demand three times, then wrote all of them with their running counters and read them back twice.
Evidence: With 1.17M events, 7.0M of the 18.9M rows read came from scratch tables; the last batch kept 422k ledger rows, although the whole stream raises only 23k alerts.
Fix: Sum up the changes once per group, and use that summary to find hot groups, to pick the stored counters and to keep only the alerts and each group's closing rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1059 -> 598 s, shuffle 2.87 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 3.36 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 446 -> 203 MB; at 6 GB of input CPU 3667 -> 1980 s, shuffle 17.15 -> 11.55 GB, spill 0.00 -> 0.00 GB, read 36.35 -> 19.84 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 948 -> 759 MB; with hot keys, at 1 GB of input CPU 883 -> 697 s, shuffle 2.87 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 3.36 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 446 -> 203 MB.

@@ -12,7 +12,7 @@ from rankseat.operators.signups import EVENT_RECENCY
 from rankseat.plans.parallel import side_by_side
 from rankseat.plans.rows import last_per_key, union_all
 from rankseat.plans.scratch import materialize
-from rankseat.plans.skew import has_hot_key, lookup, sum_before
+from rankseat.plans.skew import is_hot, lookup, sum_before
 from rankseat.sources.store import Store, Transaction
 from rankseat.streaming.arrivals import ARRIVAL, ARRIVAL_TABLES, accepted_events, take_arrivals
 from rankseat.streaming.sink import commit_each_batch
@@ -49,21 +49,25 @@ def _count_demand(events: DataFrame, transaction: Transaction, groups: DataFrame
     old, new = F.col("previous.pref_1"), F.col("pref_1")
     switches = events.where(~old.eqNullSafe(new))
     changes = size_changes(switches.select(*COURSE, *ARRIVAL, old.alias("src"), new.alias("dst")))
-    split = has_hot_key(changes, GROUP)
+    summary = F.count("*").alias("changes"), F.max("received_at").alias("latest")
+    touched = materialize(changes.groupBy(*GROUP).agg(*summary))
+    split = is_hot(touched, "changes")
     # Demand is counted for unlisted groups too, so that it is right if they are listed later.
-    known = union_all([groups.select(*GROUP, "capacity"), transaction.read("demand", events)])
+    known = union_all([groups.select(*GROUP, "capacity"), transaction.read("demand", touched)])
     standing = (
-        known.join(changes.select(*GROUP).distinct(), GROUP, "left_semi")
+        known.join(touched, GROUP)
         .groupBy(*GROUP)
-        .agg(*(F.max(column).alias(column) for column in ("capacity", "demand", "alert_no")))
+        .agg(*(F.max(name).alias(name) for name in ("capacity", "demand", "alert_no", "latest")))
     )
-    ledger = lookup(changes, standing, GROUP, split=split)
+    ledger = lookup(changes.drop("src", "dst"), standing, GROUP, split=split)
 
     is_alert = (F.col("change") == 1) & (F.col("demand") - F.col("capacity")).eqNullSafe(1)
     for counter, step in (("demand", F.col("change")), ("alert_no", is_alert.cast("int"))):
         ledger = sum_before(ledger, GROUP, ARRIVAL, step, "earlier", split=split)
         ledger = ledger.withColumn(counter, F.coalesce(counter, F.lit(0)) + F.col("earlier") + step)
-    ledger = materialize(ledger)
+    # Only the alerts and each group's closing counters are read again.
+    is_superseded = (F.col("received_at") < F.col("latest")).eqNullSafe(True)
+    ledger = materialize(ledger.where(is_alert | ~is_superseded))
 
     alerts = ledger.where(is_alert).select("event_id", *GROUP, "received_at", "alert_no")
     counters = last_per_key(ledger.select(*GROUP, *ARRIVAL, "demand", "alert_no"), GROUP, ARRIVAL)

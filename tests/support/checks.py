@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from rankseat.jobs.catalog import JOBS
@@ -17,6 +18,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return tuples(frame.toArrow())
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``rows`` as a frame that cannot be pruned, like a micro-batch, and a count of rows read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def run_jobs(spark: SparkSession, names: Iterable[str], data: DataSet) -> dict[str, Future]:
     """Run jobs side by side to their end. Each future holds a job's Arrow table or its error."""
 

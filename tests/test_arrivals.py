@@ -9,7 +9,7 @@ from rankseat.operators.signups import EVENT_RECENCY
 from rankseat.sources.store import Store
 from rankseat.streaming import arrivals
 from rankseat.streaming.arrivals import OutOfOrderError, accepted_events, take_arrivals
-from tests.support.checks import as_if_huge, assert_same_rows, rows_of, settings
+from tests.support.checks import as_if_huge, assert_same_rows, counting_reads, rows_of, settings
 from tests.support.data import as_arrow, moment
 
 
@@ -21,18 +21,6 @@ def as_frame(spark, events):
     return spark.createDataFrame(as_arrow("signup_events", events))
 
 
-def counting_reads(rows):
-    """``rows`` as a frame that cannot be pruned, like a micro-batch, and a count of rows read."""
-    reads = rows.sparkSession.sparkContext.accumulator(0)
-
-    def count(batches):
-        for batch in batches:
-            reads.add(len(batch))
-            yield batch
-
-    return rows.mapInArrow(count, rows.schema), reads
-
-
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Put events in a subfolder, and return a batch that has only the first of them."""
